@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import ColumnOrName
 from staylake.functions.numbers import band
-from staylake.operators.joins import skew_join
 from staylake.operators.medians import small_group_median
+from staylake.operators.snapshots import join_where_delivered
 from staylake.schema import SNAPSHOT
 
 # The price tiers with their exclusive upper limits, in local currency.
@@ -38,20 +38,17 @@ def with_gold_price(listings: DataFrame, calendar: DataFrame | None) -> DataFram
     Falling back to its listed price would mix two kinds of prices within one snapshot.
     """
     listed = listings.withColumnRenamed("price", "listed_price")
+    own = {"price": F.col("listed_price"), "price_source": F.lit("listing")}
     if calendar is None:
-        return listed.withColumns({"price": F.col("listed_price"), "price_source": F.lit("listing")})
-
-    medians = _median_prices(calendar).select(*SNAPSHOT, F.col("listing_id").alias("id"), "price")
-    # Deriving the flag from the prices keeps this branch's plan equal to that of the medians, so
-    # that Spark reuses their shuffle instead of reading the calendar a second time.
-    with_calendar = medians.groupBy(*SNAPSHOT).agg((F.count("price") >= 0).alias("has_calendar"))
-    joined = skew_join(listed.join(medians, [*SNAPSHOT, "id"], "left"), with_calendar, SNAPSHOT, "left")
-    has_calendar = F.col("has_calendar")
+        return listed.withColumns(own)
+    medians = _median_prices(calendar).withColumnRenamed("listing_id", "id")
+    from_calendar = {"price": F.col("price"), "price_source": F.lit("calendar")}
     chosen = {
-        "price": F.when(has_calendar, F.col("price")).otherwise(F.col("listed_price")),
-        "price_source": F.when(has_calendar, "calendar").otherwise("listing"),
+        name: F.when(F.col("delivered"), value).otherwise(own[name])
+        for name, value in from_calendar.items()
     }
-    return joined.withColumns(chosen).drop("has_calendar")
+    joined = join_where_delivered(listed, medians, "id", "price")
+    return joined.withColumns(chosen).drop("delivered")
 
 
 def _median_prices(calendar: DataFrame) -> DataFrame:

@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# At a few hundred bytes each, this many rows fit on any executor.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if their known upper count allows it."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
 
 def skew_join(
     left: DataFrame,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import from_iso_text
 from staylake.operators.dedup import top_per_key
+from staylake.operators.frames import union_all
+from staylake.operators.joins import skew_join
 from staylake.schema import SNAPSHOT
 from staylake.sources.scope import Scope
 
@@ -25,6 +27,13 @@ def count_per_snapshot(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*SNAPSHOT).agg(F.count("*").alias(name))
 
 
+def totals_per_snapshot(figures: Iterable[DataFrame]) -> DataFrame:
+    """Every figure of the frames added up per snapshot, 0 where a snapshot lacks it."""
+    rows = union_all(figures)
+    names = [name for name in rows.columns if name not in SNAPSHOT]
+    return rows.groupBy(*SNAPSHOT).agg(*(F.sum(name).alias(name) for name in names)).fillna(0)
+
+
 def latest_snapshots(rows: DataFrame) -> Scope:
     """Each city's latest snapshot. Selecting it lets scans skip all the older ones."""
     return Scope.of(rows.groupBy("city_slug").agg(F.max("snapshot_date").alias("snapshot_date")))
@@ -40,6 +49,22 @@ def newest_copy(rows: DataFrame, key: str) -> DataFrame:
     return top_per_key(rows, [key], newest_first(), 1, "_age").drop("_age")
 
 
+def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure: str) -> DataFrame:
+    """Left-join a ``figure`` per snapshot and ``key``, and say if the snapshot was ``delivered``.
+
+    That is, whether ``figures`` has any row of the snapshot, which tells a key without data from a
+    snapshot without the file.
+    """
+    figures = figures.select(*SNAPSHOT, key, figure)
+    # Reading the figure keeps Spark from pruning this branch into a plan of its own, so that both
+    # joins share one pass over the table behind the figures.
+    snapshots = figures.groupBy(*SNAPSHOT).agg(F.count(figure).alias("delivered"))
+    joined = rows.join(figures, [*SNAPSHOT, key], "left")
+    return skew_join(joined, snapshots, SNAPSHOT, "left").withColumn(
+        "delivered", F.isnotnull("delivered")
+    )
+
+
 def timeline(rows: DataFrame, series: Sequence[str] = _CITY) -> DataFrame:
     """One row per snapshot in ``rows`` with the ``previous_date`` and ``next_date`` of its series."""
     in_order = Window.partitionBy(*series).orderBy("snapshot_date")

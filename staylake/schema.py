@@ -66,6 +66,9 @@ TABLES = list(SOURCE_COLUMNS)
 # Older files lack these columns, and no layer depends on them.
 OPTIONAL_COLUMNS = ["description", "license"]
 
+# Columns that only newer files have. They get a column of their own when files are landed.
+NEWER_COLUMNS = {"listings": ["scrape_source"]}
+
 # Added to every record when its file is landed. ``row_id`` rises with the position in the file.
 _LANDING_FIELDS = "row_id bigint, city_slug string, snapshot_date date, landed_at timestamp_ntz"
 

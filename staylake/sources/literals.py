@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def text_frame(
@@ -18,3 +20,9 @@ def text_frame(
     rows = list(rows)
     arrays = [pa.array([row[index] for row in rows], pa.string()) for index in range(len(columns))]
     return spark.createDataFrame(pa.table(arrays, names=list(columns)))
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows, which Spark drops from any plan that it is part of."""
+    nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(nothing).select("row.*").limit(0)

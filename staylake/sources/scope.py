@@ -35,7 +35,9 @@ class Scope:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str] = SNAPSHOT) -> Scope:
-        """The values of ``columns`` that occur in ``rows``."""
+        """The values of ``columns`` that occur in ``rows``. No columns mean a whole table."""
+        if not columns:
+            return cls((), frozenset({()}))
         found = rows.select(*columns).distinct().limit(MAX_MEMBERS + 1).collect()
         if len(found) > MAX_MEMBERS:
             raise ValueError(f"{list(columns)} have too many values to be partition columns")
@@ -64,11 +66,16 @@ class Scope:
         members = frozenset(tuple(member[at] for at in positions) for member in self.members)
         return Scope(tuple(columns), members)
 
-    def within(self, column: str, *values: str) -> Scope:
-        """The narrower scope that also fixes ``column`` to one of ``values``."""
-        members = frozenset((value, *member) for value in values for member in self.members)
+    def within(self, column: str, value: str) -> Scope:
+        """The narrower scope that also fixes a new leading ``column`` to ``value``."""
+        members = frozenset((value, *member) for member in self.members)
         return Scope((column, *self.columns), members)
 
+    def below(self, value: str) -> Scope:
+        """The members that lead with ``value``, without that column. Undoes :meth:`within`."""
+        members = frozenset(member[1:] for member in self.members if member[0] == value)
+        return Scope(self.columns[1:], members)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the scope."""
         if len(self) <= MAX_FILTER_MEMBERS:

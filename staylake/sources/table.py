@@ -61,6 +61,11 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows.selectExpr(*map(self._stored_value, schema))
 
+    def read_for_update(self) -> DataFrame:
+        """The stored rows as the next write will find them, a stopped write being finished."""
+        with self._writing():
+            return self.read()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         with self._writing():
@@ -72,42 +77,41 @@ class Table:
             self._extend_schema(rows.schema)
             self._arranged(rows).write.parquet(self.path, "append", self.partition_by)
 
-    def replace(self, rows: DataFrame, scope: Scope) -> None:
-        """Make ``rows`` the whole content of ``scope``, leaving all other rows as they are.
+    def replace(self, rows: DataFrame, scope: Scope | None) -> None:
+        """Make ``rows`` the whole content of ``scope``, or of the table if there is none.
 
         The scope covers either the leading partition columns, or all of them and more.
         """
-        with self._writing():
-            if list(scope.columns) == self.partition_by[: len(scope.columns)]:
-                self._write(rows, scope)
-                return
 
-            def keep_others(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-                return scope.exclude(stored).unionByName(incoming, allowMissingColumns=True)
+        def keep_others(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return scope.exclude(stored).unionByName(incoming, allowMissingColumns=True)
 
-            self._update(rows, scope.project(self.partition_by), keep_others)
+        with self._writing():
+            if scope is None:
+                self._write_all(rows)
+            elif list(scope.columns) == self.partition_by[: len(scope.columns)]:
+                self._write(rows, scope)
+            else:
+                self._update(rows, scope.project(self.partition_by), keep_others)
 
     def update(self, incoming: DataFrame, scope: Scope, combine: Combine) -> None:
         """Replace the partitions in ``scope`` by ``combine(their stored rows, incoming)``."""
         with self._writing():
             self._update(incoming, scope, combine)
 
-    def merge(self, incoming: DataFrame, key: Sequence[str], combine: Combine) -> None:
-        """Like :meth:`update`, for the partitions that hold or will hold an incoming key."""
+    def merge(
+        self, incoming: DataFrame, key: str, combine: Combine, also: Scope | None = None
+    ) -> None:
+        """:meth:`update` the partitions that hold or will hold an incoming key, and ``also``."""
         with self._writing():
             touched = incoming.select(*self.partition_by)
-            if self.exists() and not set(self.partition_by) <= set(key):
-                moving = self.read().join(incoming, list(key), "left_semi")
+            if self.exists():
+                moving = self.read().join(incoming, key, "left_semi")
                 touched = touched.unionByName(moving.select(*self.partition_by))
-            self._update(incoming, Scope.of(touched, self.partition_by), combine)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let ``rows`` take the place of all stored rows that share a key with one of them."""
-
-        def prefer_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return incoming.unionByName(stored.join(incoming, list(key), "left_anti"))
-
-        self.merge(rows, key, prefer_incoming)
+            scope = Scope.of(touched, self.partition_by)
+            if also:
+                scope |= also.project(self.partition_by)
+            self._update(incoming, scope, combine)
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
