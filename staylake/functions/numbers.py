@@ -21,6 +21,12 @@ def is_positive_finite(value: ColumnOrName) -> Column:
     return (as_column(value) > 0) & is_finite(value)
 
 
+def clamped(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """The value pulled into a range. Null and NaN give null."""
+    within = F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+    return F.when(F.isnotnull(value) & ~F.isnan(value), within)
+
+
 def band(value: ColumnOrName, upper_limits: Mapping[str, float], top: str, missing: str) -> Column:
     """The first label whose exclusive upper limit lies above the value, else ``top``."""
     value = as_column(value)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.gold import pricing, star
-from staylake.operators.snapshots import latest_snapshots
+from staylake.gold.landed import read_priced
 from staylake.schema import SNAPSHOT
 from staylake.silver.queries import clean_calendar, clean_listings
 from staylake.sources.landing import Landing
@@ -51,12 +51,3 @@ def fact_listings(spark: SparkSession, folder: str) -> DataFrame:
     cities = Landing(spark, folder).table("cities")
     grain = star.listing_grain(clean_listings(spark, folder), clean_calendar(spark, folder), cities)
     return star.listing_facts(grain)
-
-
-def read_priced(spark: SparkSession, folder: str, *, latest_only: bool = False) -> DataFrame:
-    """Whole clean listings with their gold price, optionally of each city's latest snapshot."""
-    listings, calendar = clean_listings(spark, folder), clean_calendar(spark, folder)
-    if latest_only:
-        latest = latest_snapshots(listings)
-        listings, calendar = latest.select(listings), latest.select(calendar)
-    return pricing.with_gold_price(listings, calendar)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from staylake.history import ledgers
 from staylake.history.properties import PROPERTY_VERSIONS, property_sightings, property_versions
 from staylake.operators.snapshots import dated
+from staylake.plans.concurrency import concurrently
 from staylake.sources.lake import Lake
-from staylake.sources.scope import Scope
+from staylake.sources.scope import Scope, limited_to
 from staylake.sources.scratch import checkpointed
 
 PROPERTY_HISTORY = "property_history"
@@ -18,6 +19,18 @@ CURRENT_LISTINGS = "current_listings"
 REVIEW_LEDGER = "review_ledger"
 
 
+def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:
+    """Work the given snapshots of stored gold and silver, or all, into the three tables."""
+    properties, reviews = lake.gold("dim_property").read(), lake.silver("reviews").read()
+    if snapshots is None:
+        versions = partial(rebuild_history, lake, properties)
+    else:
+        versions = partial(repair_history, lake, properties, snapshots)
+    listings = partial(upsert_current_listings, lake, limited_to(properties, snapshots))
+    ledger = partial(merge_review_ledger, lake, limited_to(reviews, snapshots))
+    concurrently(lake.spark, [versions, listings, ledger])
+
+
 def rebuild_history(lake: Lake, properties: DataFrame) -> None:
     """Store the property history anew from the whole property dimension."""
     lake.history(PROPERTY_HISTORY).overwrite(property_versions(properties))

@@ -1,9 +1,10 @@
-"""Storing null rates and threshold breaches as monitoring tables."""
+"""Storing null rates, threshold breaches and review sketches as monitoring tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from staylake.analytics.reviews import snapshot_sketches
 from staylake.plans.silver import stored_metrics
 from staylake.quality import metrics
 from staylake.schema import TABLES
@@ -13,6 +14,7 @@ from staylake.sources.scratch import cached
 
 NULL_RATES = "null_rates"
 BREACHES = "threshold_breaches"
+REVIEW_SKETCHES = "review_sketches"
 
 
 def monitor_silver(lake: Lake, rules: DataFrame, snapshots: Scope | None = None) -> DataFrame:
@@ -26,3 +28,15 @@ def monitor_silver(lake: Lake, rules: DataFrame, snapshots: Scope | None = None)
         lake.monitoring(NULL_RATES).replace(metrics.column_null_rates(nulls), snapshots)
         lake.monitoring(BREACHES).replace(metrics.breaches(raw_counts, nulls, rules), snapshots)
     return limited_to(lake.monitoring(BREACHES).read(), snapshots)
+
+
+def update_review_sketches(
+    lake: Lake, reviews: DataFrame, snapshots: Scope | None = None
+) -> DataFrame:
+    """Sketch the given snapshots of clean reviews, or all, and return all stored sketches.
+
+    Distinct counts across snapshots then follow without reading the older reviews again.
+    """
+    sketches = lake.monitoring(REVIEW_SKETCHES)
+    sketches.replace(snapshot_sketches(limited_to(reviews, snapshots)), snapshots)
+    return sketches.read()

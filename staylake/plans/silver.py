@@ -34,12 +34,15 @@ class Refusal:
     file: bronze.CsvFile
     reason: str
 
+    def __str__(self) -> str:
+        return f"refused {self.file.url}: {self.reason}"
+
 
 class RefusedFiles(ValueError):
     """Some files can't be cleaned. The snapshot tables in ``loaded`` were stored all the same."""
 
     def __init__(self, refusals: Sequence[Refusal], loaded: Scope):
-        super().__init__("\n".join(f"{each.file.url}: {each.reason}" for each in refusals))
+        super().__init__("\n".join(map(str, refusals)))
         self.refusals = refusals
         self.loaded = loaded
 

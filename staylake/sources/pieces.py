@@ -15,7 +15,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from staylake.functions.columns import quoted
 from staylake.operators.tasks import ship_with_tasks
 from staylake.schema import TABLES
+from staylake.sources.filesystem import FileSystem
 
 ship_with_tasks(__name__)
 
@@ -33,6 +34,14 @@ _ROWS_PER_BATCH = 4096
 _LARGEST_FIELD = 2**31 - 1
 
 
+def mirrored_pieces(spark: SparkSession, mirror: str, base_url: str) -> DataFrame:
+    """The gzip files of a folder that mirrors the publisher's paths, each as one piece."""
+    files = spark.read.load(mirror, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
+    prefix_length = len(FileSystem(spark).stat(mirror).path)
+    url = F.concat(F.lit(base_url), F.substr("path", F.lit(prefix_length + 1)))
+    return files.select(F.xxhash64(url).alias("file_id"), url.alias("url"), "content")
+
+
 def is_file_of(table: str) -> Column:
     """Whether a piece's ``url`` names the file of ``table``."""
     return F.col("url").endswith(f"/{table}.csv.gz")
