@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.operators.frames import union_all
+from staylake.operators.frames import columns_first, union_all
 from staylake.operators.snapshots import newest_copy
 from staylake.schema import SNAPSHOT
 from staylake.sources.scratch import checkpointed
@@ -76,4 +76,4 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
         F.sum("review_rows").alias("review_rows"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
     )
-    return estimates.selectExpr("level", "* EXCEPT (level)")
+    return columns_first(estimates, ["level"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.parsing import to_string_array
 from staylake.gold.star import with_city
-from staylake.operators.frames import with_computed_once
+from staylake.operators.frames import columns_first, with_computed_once
 from staylake.operators.joins import skew_join
 from staylake.operators.medians import large_group_medians
 from staylake.operators.snapshots import beside_previous
@@ -33,7 +33,7 @@ def hierarchy_totals(facts: DataFrame, cities: DataFrame) -> DataFrame:
             F.sum("number_of_reviews").alias("total_reviews"),
         )
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return columns_first(totals, ["level"])
 
 
 def neighbourhood_changes(facts: DataFrame, steps: DataFrame) -> DataFrame:

@@ -1,12 +1,34 @@
-"""Helpers for naming columns."""
+"""Helpers for naming columns and building expressions over them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, wraps
+from typing import ParamSpec
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+Arguments = ParamSpec("Arguments")
+
+
+def reused(build: Callable[Arguments, Column]) -> Callable[Arguments, Column]:
+    """Build the expression for given column names only once.
+
+    Every operator in an expression costs a dozen calls into the JVM, which for the cleaning rules
+    adds up to seconds per job.
+    """
+    from_names = cache(build)
+
+    @wraps(build)
+    def expression(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Column:
+        has_columns = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (build if has_columns else from_names)(*args, **kwargs)
+
+    return expression
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import ColumnOrName, as_column
+from staylake.functions.columns import ColumnOrName, as_column, reused
 
 # Dates outside these years are typing errors or placeholders.
 FIRST_PLAUSIBLE_YEAR = 1900
@@ -24,11 +24,13 @@ def from_iso_text(text: ColumnOrName) -> Column:
     return as_column(text).try_cast("date")
 
 
+@reused
 def plausible_iso_text(day: ColumnOrName) -> Column:
     """Like :func:`iso_text`, but null for a date outside the plausible years."""
     return F.when(F.year(day).between(FIRST_PLAUSIBLE_YEAR, LAST_PLAUSIBLE_YEAR), iso_text(day))
 
 
+@reused
 def date_key(day: ColumnOrName) -> Column:
     """The date as the integer ``yyyyMMdd``."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

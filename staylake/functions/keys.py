@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import ColumnOrName, as_column
+from staylake.functions.columns import ColumnOrName, as_column, reused
 
 
+@reused
 def surrogate_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
     """The MD5 of the natural key's parts joined by ``|``, or null if a part is null.
 

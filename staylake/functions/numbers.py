@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import ColumnOrName, as_column
+from staylake.functions.columns import ColumnOrName, as_column, reused
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -21,6 +21,7 @@ def is_positive_finite(value: ColumnOrName) -> Column:
     return (as_column(value) > 0) & is_finite(value)
 
 
+@reused
 def clamped(value: ColumnOrName, lowest: float, highest: float) -> Column:
     """The value pulled into a range. Null and NaN give null."""
     within = F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
@@ -36,6 +37,7 @@ def band(value: ColumnOrName, upper_limits: Mapping[str, float], top: str, missi
     return label.otherwise(top)
 
 
+@reused
 def rounded_ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, digits: int, *, half_even: bool = False
 ) -> Column:
@@ -52,11 +54,13 @@ def rounded_percent(part: ColumnOrName, whole: ColumnOrName, digits: int) -> Col
     return rounded_ratio(as_column(part) * 100, whole, digits)
 
 
+@reused
 def rounded_integer_mean(value: ColumnOrName, digits: int) -> Column:
     """Aggregate: the mean of an integer column, halves away from zero."""
     return rounded_ratio(F.sum(value), F.count(value), digits)
 
 
+@reused
 def rounded_decimal_mean(value: ColumnOrName, digits: int) -> Column:
     """Aggregate: the mean of doubles that stand for decimals, halves away from zero.
 

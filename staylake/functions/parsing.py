@@ -1,7 +1,8 @@
-"""Lenient readers for dirty text: whatever can't be read becomes null.
+"""Lenient readers for dirty text: whatever can't be read becomes null, with ANSI mode on or off.
 
-Each reader checks the notation before it casts. The accepted forms are therefore the same with
-ANSI mode on or off, and a column full of junk costs a failed match per row, not an exception.
+Spark's casts forgive more at the ends of a text than these readers do, and pay for each failure
+with an exception. Ordinary values, which begin and end with a digit, are therefore cast at once,
+and all others only after a pattern, which is several times slower, has accepted their notation.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import ColumnOrName, as_column
+from staylake.functions.columns import ColumnOrName, as_column, reused
 
 _WHOLE_NUMBER = r"^\s*[+-]?\d+(?:\.\d*)?\s*\z"
 _BARE_FRACTION = r"^\s*[+-]?\.\d+\s*\z"
@@ -19,42 +20,50 @@ _DATE = r"(?s)^\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+@reused
 def to_id(text: ColumnOrName) -> Column:
     """A 64-bit id, exact in every digit: ``'7'``, ``'07'`` and ``'7.0'`` all give 7."""
     return _whole_number(as_column(text), "bigint")
 
 
+@reused
 def to_integer(text: ColumnOrName) -> Column:
     """A 32-bit integer. A fraction is cut off; exponents and overflow give null."""
     return _whole_number(as_column(text), "int")
 
 
+@reused
 def to_decimal(text: ColumnOrName) -> Column:
     """A double from plain or exponent notation, ``NaN`` or a signed ``Infinity``."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(_has_digit_ends(text) | text.rlike(_DECIMAL), text.try_cast("double"))
 
 
+@reused
 def to_money(text: ColumnOrName) -> Column:
     """An amount such as ``$1,234.50``. Any other currency sign gives null."""
     return to_decimal(_without(text, "$,"))
 
 
+@reused
 def to_percent(text: ColumnOrName) -> Column:
     """A percentage on the scale of 0 to 100: ``95%`` gives 95."""
     return to_decimal(_without(text, "%"))
 
 
+@reused
 def to_flag(text: ColumnOrName) -> Column:
     """True for exactly ``t``, false for exactly ``f``."""
     text = as_column(text)
     return F.when(text == "t", True).when(text == "f", False)
 
 
+@reused
 def to_date(text: ColumnOrName) -> Column:
     """A year-month-day date. A time is ignored, and a missing month or day is the first."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    ordinary = _has_digit_ends(text, lowest="1") & (F.instr(text, "-") == len("yyyy-"))
+    return F.when(ordinary | text.rlike(_DATE), F.try_to_date(text))
 
 
 def to_string_array(text: ColumnOrName) -> Column:
@@ -67,8 +76,17 @@ def to_string_array(text: ColumnOrName) -> Column:
 
 
 def _whole_number(text: Column, data_type: str) -> Column:
-    digits = F.substring_index(text, ".", 1).try_cast(data_type)
-    return F.when(text.rlike(_WHOLE_NUMBER), digits).when(text.rlike(_BARE_FRACTION), 0)
+    return (
+        F.when(_has_digit_ends(text) & ~text.contains("."), text.try_cast(data_type))
+        .when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+        .when(text.rlike(_BARE_FRACTION), 0)
+    )
+
+
+def _has_digit_ends(text: Column, lowest: str = "0") -> Column:
+    """Whether the text begins with a digit from ``lowest`` up and ends with any digit."""
+    after_nine = ":"
+    return (text >= lowest) & (text < after_nine) & text.substr(-1, 1).between("0", "9")
 
 
 def _without(text: ColumnOrName, characters: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import ColumnOrName
+from staylake.functions.columns import ColumnOrName, reused
 from staylake.functions.numbers import band
 from staylake.operators.medians import small_group_median
 from staylake.operators.snapshots import join_where_delivered
@@ -21,6 +21,7 @@ UNKNOWN_TIER = "unknown"
 PRICE_TIERS = (*TIER_LIMITS, TOP_TIER, UNKNOWN_TIER)
 
 
+@reused
 def price_tier(price: ColumnOrName) -> Column:
     """The tier that a nightly price falls into."""
     return band(price, TIER_LIMITS, TOP_TIER, UNKNOWN_TIER)

@@ -6,21 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from staylake.functions.columns import ColumnOrName, quoted
 
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The whole row with the lowest ``order`` of each key. Rows that tie must be copies.
 
-    As an aggregate, it reduces a key to one row per task before the shuffle however often the key
-    repeats, and Spark drops the columns that nothing reads afterwards.
+    However often a key repeats, each task sends only one of its rows into the shuffle. Values of
+    fixed width are picked in a hash table. Text forces Spark to sort, and ranking whole rows is
+    then cheaper than picking each column.
     """
-    picks = [
-        F.expr(f"min_by({quoted(name)}, {quoted(order)}) AS {quoted(name)}")
-        for name in rows.columns
-        if name not in key
-    ]
+    values = [field for field in rows.schema if field.name not in key]
+    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+        return top_per_key(rows, key, [order], 1, "_turn").drop("_turn")
+    names = [quoted(field.name) for field in values]
+    picks = [F.expr(f"min_by({name}, {quoted(order)}) AS {name}") for name in names]
     return rows.groupBy(*key).agg(*picks)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.functions.columns import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
@@ -19,6 +21,12 @@ def labelled_union(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def columns_first(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows with the columns ``names`` moved to the front."""
+    leading = list(map(quoted, names))
+    return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on afterwards.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.operators.frames import labelled_union
+from staylake.operators.frames import columns_first, labelled_union
 from staylake.quality import metrics, raw_audits, silver_audits
 from staylake.quality.drift import drifted_columns
 from staylake.silver.cleaning import clean_tables
@@ -37,7 +37,7 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def cast_failure_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw values lenient parsing turns into null, with the commonest offender."""
     failures = _per_table(raw_audits.parse_failures, Landing(spark, folder).raw_tables())
-    return _snapshot_first(failures)
+    return columns_first(failures, metrics.SNAPSHOT_TABLE)
 
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def listing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def wide_id_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows a consumer with 32-bit ids would lose or leave unlinked."""
     clean = clean_tables(Landing(spark, folder).raw_tables())
-    return _snapshot_first(_per_table(silver_audits.wide_ids, clean))
+    return columns_first(_per_table(silver_audits.wide_ids, clean), metrics.SNAPSHOT_TABLE)
 
 
 def _per_table(
@@ -68,7 +68,3 @@ def _per_table(
 ) -> DataFrame:
     findings = {table: audit(rows, table) for table, rows in tables.items()}
     return labelled_union(findings, "table_name")
-
-
-def _snapshot_first(findings: DataFrame) -> DataFrame:
-    return findings.select(*dict.fromkeys([*metrics.SNAPSHOT_TABLE, *findings.columns]))

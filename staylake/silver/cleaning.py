@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.operators.dedup import first_per_key
-from staylake.operators.frames import labelled_union, with_computed_once
+from staylake.operators.frames import columns_first, labelled_union, with_computed_once
 from staylake.operators.joins import skew_join
 from staylake.schema import SNAPSHOT, SOURCE_COLUMNS
 from staylake.silver.rules import RULES
@@ -40,7 +40,9 @@ def without_repeats(valid: DataFrame, table: str) -> DataFrame:
 
     The choice doesn't depend on how rows are grouped, so stored and new rows can be merged by it.
     """
-    return first_per_key(valid, silver_key(table), "row_id")
+    # Sorts decide most comparisons by the first key column alone, so the id goes first.
+    kept = first_per_key(valid, [*RULES[table].key, *SNAPSHOT], "row_id")
+    return columns_first(kept, silver_key(table))
 
 
 def clean(raw: DataFrame, table: str) -> DataFrame:
