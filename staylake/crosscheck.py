@@ -66,6 +66,11 @@ _RULES = {
 }
 
 
+def names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_sources())
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query over the input tables."""
     return compose(_sources()[name])

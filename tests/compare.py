@@ -1,9 +1,11 @@
-"""Comparing a Spark result with the result of a DuckDB statement."""
+"""Reading Spark results, and comparing them with expected rows or with a DuckDB statement."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,9 +24,22 @@ _DUCKDB_TYPES = {
 }
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples. Null comes first."""
+    rows = map(tuple, result.select(*(columns or ["*"])).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. It is the final one if ``result`` has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(folder: str):
     """A DuckDB connection with a view for each input table of a landing folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
