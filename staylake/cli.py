@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake import catalog
+from staylake.ingestion import inventory
 from staylake.ingestion.discovery import DEFAULT_BASE_URL
-from staylake.ingestion.marks import status_counts
+from staylake.ingestion.marks import STAGES, status_counts
 from staylake.ingestion.registry import Registry
+from staylake.operators.snapshots import dated
 from staylake.plans import gold, history, ingest, monitoring, refresh, silver, warehouse
 from staylake.schema import TABLES
 from staylake.session import build_session
 from staylake.sources.lake import Lake
 from staylake.sources.landing import Landing
+from staylake.sources.objects import list_objects
 from staylake.sources.pieces import mirrored_pieces
 from staylake.sources.scope import Scope, limited_to
 from staylake.streaming import jobs as streams
@@ -119,6 +122,26 @@ class Commands:
         """Count the registered snapshots by status."""
         _show(status_counts(Registry(self._lake).state()).orderBy("city_slug", "status"))
 
+    def mark(self) -> None:
+        """Set the status of snapshots by hand. Marking one as uploaded has it loaded again."""
+        registry = Registry(self._lake)
+        registry.mark(self._snapshots, self.options.stage)
+        _show(self._snapshots.select(registry.publish()))
+
+    def inventory(self) -> bool:
+        """Count the lake's files, and fail if a table that the registry promises has none."""
+        files = list_objects(self.spark, self._lake.root)
+        objects = inventory.classified(files, inventory.LAKE_LAYOUT)
+        missing = inventory.missing_tables(dated(Registry(self._lake).state()), objects)
+        _show(inventory.folder_totals(objects))
+        _show(missing)
+        return missing.isEmpty()
+
+    def sql(self) -> None:
+        """Run a Spark SQL statement over the gold tables, models and histories."""
+        warehouse.register_stored(self._lake)
+        self._deliver(self.spark.sql(self.options.statement))
+
     def stream(self) -> None:
         """Keep a table current from the Parquet files that arrive in a folder."""
         writer = self._stream_writer(self.options.name, self.options.inbox)
@@ -129,7 +152,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query over the landing folder."""
-        rows = catalog.all_queries()[self.options.name](self.spark, self.options.landing)
+        self._deliver(catalog.all_queries()[self.options.name](self.spark, self.options.landing))
+
+    def _deliver(self, rows: DataFrame) -> None:
         if self.options.output:
             rows.write.parquet(self.options.output)
         else:
@@ -188,8 +213,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"staylake {options.command}")
     try:
         outcome = getattr(Commands(spark, options), options.command)()
-    except silver.RefusedFiles as refused:
-        print(refused, file=sys.stderr)
+    except (silver.RefusedFiles, FileNotFoundError) as problem:
+        print(problem, file=sys.stderr)
         return FAILED
     return FAILED if outcome is False else 0
 
@@ -201,8 +226,9 @@ _OPTIONS = {
         "nargs": 2,
         "action": "append",
         "metavar": ("CITY", "DATE"),
-        "help": "work on this snapshot only; may be repeated (default: all)",
+        "help": "work on this snapshot only; may be repeated",
     },
+    "--output": {"help": "new folder for the result as Parquet (default: print it)"},
     "--source": {
         "choices": ["bronze", "landing"],
         "default": "bronze",
@@ -238,14 +264,18 @@ def _parser() -> ArgumentParser:
     command("reload", "--lake", "--landing")
     command("quarantine", "--lake", "--landing", "--snapshot")
     command("status", "--lake")
+    mark = command("mark", "--lake")
+    mark.add_argument("stage", choices=STAGES)
+    mark.add_argument("--snapshot", required=True, **_OPTIONS["--snapshot"])
+    command("inventory", "--lake")
+    command("sql", "--lake", "--output").add_argument("statement")
     stream = command("stream", "--lake", "--landing")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--every", help="keep running at an interval such as '10 minutes'")
     stream.add_argument("--max-bytes", type=int, help="most bytes of files to take in one batch")
-    query = command("query", "--landing")
+    query = command("query", "--landing", "--output")
     query.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: print it)")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,59 +19,61 @@ from staylake.sources.literals import text_frame
 OTHER_LAYER = "other"
 
 _FOLDER = ["layer", "table_name", *SNAPSHOT]
-_SNAPSHOT_FOLDERS = r"city=[^/]+/snapshot_date=\d{4}-\d{2}-\d{2}"
+_CITY_AND_DATE = r"[^/]+/snapshot_date=\d{4}-\d{2}-\d{2}"
 _PARQUET_FILE = r"[^/._][^/]*\.parquet"
 _WRITE_ID = "[0-9a-f]{32}"
 
+# Each layer with the stage of a load that fills it, and its tables.
+LAYERS = {
+    "bronze": (UPLOADED, TABLES),
+    "silver": (PROCESSED, TABLES),
+    "gold": (COMPLETE, GOLD_TABLES),
+}
+
 
 @dataclass(frozen=True)
-class Layer:
+class Naming:
     """How one layer names its data files.
 
     Attributes:
         key_pattern: Matches the whole key of a data file and captures its table.
         city_segment: Where in the key the city's folder stands, from 1. The date's follows it.
-        filled_by: The stage of a load that writes the layer's ``tables``.
+        escaped: Whether the city's folder spells special characters as ``%XX``.
     """
 
-    name: str
     key_pattern: str
     city_segment: int
-    filled_by: str
-    tables: list[str]
-
-
-LAYERS = [
-    Layer(
-        name="bronze",
-        key_pattern=rf"^raw/{_SNAPSHOT_FOLDERS}/([^/]+)\.csv\z",
-        city_segment=2,
-        filled_by=UPLOADED,
-        tables=TABLES,
-    ),
-    Layer(
-        name="silver",
-        key_pattern=rf"^cleaned/{_SNAPSHOT_FOLDERS}/([^/]+)/{_PARQUET_FILE}\z",
-        city_segment=2,
-        filled_by=PROCESSED,
-        tables=TABLES,
-    ),
-    Layer(
-        name="gold",
-        key_pattern=rf"^star_schema/table=([^/]+)/{_SNAPSHOT_FOLDERS}/{_PARQUET_FILE}\z",
-        city_segment=3,
-        filled_by=COMPLETE,
-        tables=GOLD_TABLES,
-    ),
-]
-
-
-def classified(objects: DataFrame) -> DataFrame:
+    escaped: bool = False
+
+
+# The folders of the object store that ``lake_objects`` lists.
+STORE_LAYOUT = {
+    "bronze": Naming(rf"raw/city={_CITY_AND_DATE}/([^/]+)\.csv", 2),
+    "silver": Naming(rf"cleaned/city={_CITY_AND_DATE}/([^/]+)/{_PARQUET_FILE}", 2),
+    "gold": Naming(rf"star_schema/table=([^/]+)/city={_CITY_AND_DATE}/{_PARQUET_FILE}", 3),
+}
+# The folders that the jobs write.
+LAKE_LAYOUT = {
+    "bronze": Naming(rf"raw/city={_CITY_AND_DATE}/(?:file=)?(\w+)\.csv(?:\.gz|/.+)?", 2, True),
+    "silver": Naming(rf"silver/([^/]+)/city_slug={_CITY_AND_DATE}/{_PARQUET_FILE}", 3, True),
+    "gold": Naming(rf"gold/([^/]+)/city_slug={_CITY_AND_DATE}/{_PARQUET_FILE}", 3, True),
+}
+
+
+def classified(objects: DataFrame, layout: Mapping[str, Naming] = STORE_LAYOUT) -> DataFrame:
     """Each object with its layer, table and snapshot. Anything but a data file is ``other``."""
-    located = with_computed_once(objects, {"place": F.coalesce(*map(_place_in, LAYERS))})
-    is_data_file = F.col("place.snapshot_date").isNotNull()
-    columns = {name: F.when(is_data_file, F.col(f"place.{name}")) for name in _FOLDER}
-    return located.withColumns(columns).drop("place").fillna({"layer": OTHER_LAYER})
+    place = F.coalesce(*(_place_in(layer, naming) for layer, naming in layout.items()))
+    named = {
+        name: F.when(F.isnotnull("snapshot_date"), F.col(f"place.{name}"))
+        for name in ("layer", "table_name", "city_slug")
+    }
+    return (
+        with_computed_once(objects, {"place": place})
+        .withColumn("snapshot_date", to_date("place.day"))
+        .withColumns(named)
+        .drop("place")
+        .fillna({"layer": OTHER_LAYER})
+    )
 
 
 def folder_totals(objects: DataFrame) -> DataFrame:
@@ -89,10 +92,10 @@ def missing_tables(state: DataFrame, objects: DataFrame) -> DataFrame:
     ``snapshot_absent`` tells a snapshot that was archived whole from one with holes.
     """
     promised = [
-        (stage, layer.name, table)
-        for layer in LAYERS
-        for stage in STAGES[STAGES.index(layer.filled_by) :]
-        for table in layer.tables
+        (stage, layer, table)
+        for layer, (filled_by, tables) in LAYERS.items()
+        for stage in STAGES[STAGES.index(filled_by) :]
+        for table in tables
     ]
     expected = text_frame(state.sparkSession, ["status", "layer", "table_name"], promised)
     stored = objects.where(F.col("layer") != OTHER_LAYER).select(*_FOLDER).distinct()
@@ -123,18 +126,21 @@ def stale_files(objects: DataFrame) -> DataFrame:
     )
 
 
-def _place_in(layer: Layer) -> Column:
-    """Where an object lies if its key fits the layer. An impossible date is left null."""
+def _place_in(layer: str, naming: Naming) -> Column:
+    """Where an object lies, or null if its key doesn't fit the layer."""
 
-    def folder_value(segment: int, name: str) -> Column:
+    def folder_value(segment: int) -> Column:
         folder = F.split_part("object_key", F.lit("/"), F.lit(segment))
-        return F.substr(folder, F.lit(len(f"{name}=") + 1))
+        return F.substr(folder, F.instr(folder, "=") + 1)
 
-    table = F.regexp_extract("object_key", layer.key_pattern, 1)
+    table = F.regexp_extract("object_key", rf"^{naming.key_pattern}\z", 1)
+    city = folder_value(naming.city_segment)
+    if naming.escaped:
+        city = F.try_url_decode(F.replace(city, F.lit("+"), F.lit("%2B")))
     place = F.struct(
-        F.lit(layer.name).alias("layer"),
+        F.lit(layer).alias("layer"),
         table.alias("table_name"),
-        folder_value(layer.city_segment, "city").alias("city_slug"),
-        to_date(folder_value(layer.city_segment + 1, "snapshot_date")).alias("snapshot_date"),
+        city.alias("city_slug"),
+        folder_value(naming.city_segment + 1).alias("day"),
     )
     return F.when(table != "", place)

@@ -17,6 +17,7 @@ from staylake.sources.scratch import checkpointed
 PROPERTY_HISTORY = "property_history"
 CURRENT_LISTINGS = "current_listings"
 REVIEW_LEDGER = "review_ledger"
+HISTORY_TABLES = [PROPERTY_HISTORY, CURRENT_LISTINGS, REVIEW_LEDGER]
 
 
 def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import quoted
 from staylake.functions.parsing import to_id
+from staylake.operators.dedup import first_per_key
 from staylake.operators.frames import union_all
 from staylake.operators.joins import broadcast_if_few
 from staylake.schema import INPUT_SCHEMAS, SNAPSHOT, SOURCE_COLUMNS
@@ -70,10 +71,7 @@ def write_chunks(chunks: DataFrame, root: str, snapshots: Scope) -> None:
 def find_files(
     spark: SparkSession, root: str, table: str, snapshots: Scope | None = None
 ) -> list[CsvFile]:
-    """The non-empty files of ``table`` with their headers, which the executors read.
-
-    A first line that can't be the table's header gives an empty one.
-    """
+    """The non-empty files of ``table`` with their headers, which the executors read."""
     names = f"{table}.csv,{table}.csv.gz,file={table}.csv"
     found = FileSystem(spark).glob(f"{root}/city=*/snapshot_date=*/{{{names}}}")
     paths = [
@@ -84,10 +82,9 @@ def find_files(
     if not paths:
         return []
     files = []
-    for line, urls in _files_by_first_line(spark, paths, table).toLocalIterator():
-        header = tuple(next(csv.reader([line]), []))
+    for url, line in _first_lines(spark, paths).toLocalIterator():
         line_end = "\r\n" if line.endswith("\r") else "\n"
-        files += [CsvFile(*_locate(unquote(url)), url, header, line_end) for url in urls]
+        files.append(CsvFile(*_locate(unquote(url)), url, _header(line), line_end))
     return sorted(files)
 
 
@@ -133,26 +130,24 @@ def _locate(path: str) -> tuple[tuple[str, str], int]:
     return (folder_value(city), folder_value(day)), int(piece or 0)
 
 
-def _files_by_first_line(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    # Blanking the lines that name none of these columns reduces a file to two rows in its task.
-    first, second, third = sorted(SOURCE_COLUMNS[table], key=len)[-3:]
-    names_a_column = line.contains(first) | line.contains(second) | line.contains(third)
-    return (
-        lines.where((F.col("_metadata.file_block_start") == 0) & ~line.isin("", "\r"))
-        .select(
-            F.col(_FILE_PATH).alias("url"),
-            F.when(names_a_column, line).otherwise("").alias("line"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-        .groupBy("url", "line")
-        .agg(F.min("position").alias("position"))
-        .groupBy("url")
-        .agg(F.min_by("line", "position").alias("line"))
-        .groupBy("line")
-        .agg(F.collect_list("url"))
+def _header(line: str) -> tuple[str, ...]:
+    """The names in a file's first line, or none if that isn't CSV."""
+    try:
+        return tuple(next(csv.reader([line])))
+    except csv.Error:
+        return ()
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per file with its ``url`` and its first ``line`` that isn't empty."""
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col(_FILE_PATH).alias("url"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    filled = lines.where(~F.col("line").isin("", "\r"))
+    return first_per_key(filled, ["url"], "position").drop("position")
 
 
 def _read_alike(spark: SparkSession, files: Sequence[CsvFile], table: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from staylake.functions.columns import quoted
 from staylake.operators.tasks import ship_with_tasks
 from staylake.schema import TABLES
-from staylake.sources.filesystem import FileSystem
+from staylake.sources.objects import list_objects
 
 ship_with_tasks(__name__)
 
@@ -36,9 +36,8 @@ _LARGEST_FIELD = 2**31 - 1
 
 def mirrored_pieces(spark: SparkSession, mirror: str, base_url: str) -> DataFrame:
     """The gzip files of a folder that mirrors the publisher's paths, each as one piece."""
-    files = spark.read.load(mirror, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
-    prefix_length = len(FileSystem(spark).stat(mirror).path)
-    url = F.concat(F.lit(base_url), F.substr("path", F.lit(prefix_length + 1)))
+    files = list_objects(spark, mirror, "*.gz")
+    url = F.concat(F.lit(f"{base_url}/"), "object_key")
     return files.select(F.xxhash64(url).alias("file_id"), url.alias("url"), "content")
 
 
