@@ -20,7 +20,9 @@ ship_with_tasks(__name__)
 
 BASE_INDEX = 100.0
 
-_SCHEMA = "city_slug string, snapshot_date date, base_date date, listings bigint, price_index double"
+_SCHEMA = (
+    "city_slug string, snapshot_date date, base_date date, listings bigint, price_index double"
+)
 
 
 def price_index(priced: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def amenity_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 def top_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest hosts of each snapshot, with their share of its listings."""
     listings = clean_listings(spark, folder)
-    return hosts.largest(dated(host_mart(hosted_listings(listings))), listings)
+    mart = host_mart(star.listing_grain(listings), star.host_dimension(listings))
+    return hosts.largest(dated(mart), listings)
 
 
 def host_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,7 @@ WITH located AS (
     WHERE north BETWEEN -90 AND 90 AND east BETWEEN -180 AND 180
 ), pairs AS (
     SELECT city_slug, snapshot_date, a.listing_id, b.listing_id AS comparable_id,
-           round(2 * 6371000 * asin(sqrt(least(1,
-               sin(radians(b.north - a.north) / 2) ** 2
-               + cos(radians(a.north)) * cos(radians(b.north))
-                   * sin(radians(b.east - a.east) / 2) ** 2
-           ))))::INTEGER AS distance_m,
-           a.price, b.price AS comparable_price
+           $metres(a, b) AS distance_m, a.price, b.price AS comparable_price
     FROM placed a JOIN placed b USING (city_slug, snapshot_date, room_type)
     WHERE a.listing_id <> b.listing_id AND b.price IS NOT NULL
 )

@@ -7,7 +7,8 @@ WITH figures AS (
 ), compared AS (
     SELECT t.city_slug, t.snapshot_date, neighbourhood, previous_date,
            coalesce(max(listings) FILTER (f.snapshot_date = t.snapshot_date), 0) AS listings,
-           coalesce(max(f.listings) FILTER (f.snapshot_date = previous_date), 0) AS previous_listings,
+           coalesce(max(f.listings) FILTER (f.snapshot_date = previous_date), 0)
+               AS previous_listings,
            max(median_price) FILTER (f.snapshot_date = t.snapshot_date) AS median_price,
            max(f.median_price) FILTER (f.snapshot_date = previous_date) AS previous_median_price
     FROM listing_timeline t

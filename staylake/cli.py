@@ -7,7 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +19,7 @@ from staylake.ingestion.marks import STAGES, status_counts
 from staylake.ingestion.registry import Registry
 from staylake.operators.snapshots import dated
 from staylake.plans import gold, history, ingest, monitoring, refresh, silver, warehouse
+from staylake.plans.concurrency import concurrently
 from staylake.schema import TABLES
 from staylake.session import build_session
 from staylake.sources.lake import Lake
@@ -32,7 +33,7 @@ from staylake.streaming.files import arriving, drain
 FAILED = 1
 
 _SHOWN_ROWS = 200
-_STREAMS = [*TABLES, "prices", "neighbourhoods", "history", "registry", "weekly-reviews"]
+_STREAMS = ["silver", "prices", "neighbourhoods", "history", "registry", "weekly-reviews"]
 
 
 class Commands:
@@ -75,7 +76,7 @@ class Commands:
 
     def models(self) -> None:
         """Build the warehouse models from the star schema."""
-        for model in warehouse.run_models(self._lake):
+        for model in warehouse.run_models(self._lake, self._snapshots):
             print(f"{model.schema_name}.{model.name} ({model.materialized})")
 
     def history(self) -> None:
@@ -97,7 +98,9 @@ class Commands:
 
     def refresh(self) -> bool:
         """Take the snapshots that the registry shows as unfinished through silver and gold."""
-        progress = refresh.refresh_pending(self._lake, self._cities, self._landed_tables)
+        progress = refresh.refresh_pending(
+            self._lake, self._cities, self._landed_tables, with_models=self.options.with_models
+        )
         print(f"cleaned {len(progress.cleaned)} snapshots, completed {len(progress.completed)}")
         for refusal in progress.refusals:
             print(refusal, file=sys.stderr)
@@ -143,12 +146,14 @@ class Commands:
         self._deliver(self.spark.sql(self.options.statement))
 
     def stream(self) -> None:
-        """Keep a table current from the Parquet files that arrive in a folder."""
-        writer = self._stream_writer(self.options.name, self.options.inbox)
-        if self.options.every:
-            writer.trigger(processingTime=self.options.every).start().awaitTermination()
-        else:
-            drain(writer)
+        """Keep tables current from the Parquet files that arrive in an inbox."""
+        writers = self._stream_writers(self.options.name)
+        if not self.options.every:
+            concurrently(self.spark, [partial(drain, writer) for writer in writers])
+            return
+        for writer in writers:
+            writer.trigger(processingTime=self.options.every).start()
+        self.spark.streams.awaitAnyTermination()
 
     def query(self) -> None:
         """Run a named query over the landing folder."""
@@ -183,25 +188,28 @@ class Commands:
             return None
         return Scope.snapshots(*((city, date.fromisoformat(day)) for city, day in chosen))
 
-    def _stream_writer(self, name: str, inbox: str) -> DataStreamWriter:
+    def _stream_writers(self, name: str) -> list[DataStreamWriter]:
+        """The three silver streams share their metrics table, and therefore one process."""
+        lake, options = self._lake, self.options
+
         def rows(table: str) -> DataFrame:
-            return arriving(self.spark, inbox, table, self.options.max_bytes)
+            return arriving(self.spark, f"{options.inbox}/{table}", table, options.max_bytes)
 
-        lake = self._lake
         match name:
+            case "silver":
+                return [streams.silver_stream(lake, rows(f"raw_{each}"), each) for each in TABLES]
             case "prices":
-                return streams.price_stream(lake, rows("raw_calendar"))
+                return [streams.price_stream(lake, rows("raw_calendar"))]
             case "neighbourhoods":
-                return streams.neighbourhood_stream(lake, rows("raw_listings"), self._cities)
+                return [streams.neighbourhood_stream(lake, rows("raw_listings"), self._cities)]
             case "history":
                 calendar = lake.silver("calendar").read()
-                return streams.history_stream(lake, rows("raw_listings"), calendar)
+                return [streams.history_stream(lake, rows("raw_listings"), calendar)]
             case "registry":
-                return streams.registry_stream(lake, rows("registry_events"))
+                return [streams.registry_stream(lake, rows("registry_events"))]
             case "weekly-reviews":
-                return streams.weekly_review_stream(lake, rows("raw_reviews"))
-            case table:
-                return streams.silver_stream(lake, rows(f"raw_{table}"), table)
+                return [streams.weekly_review_stream(lake, rows("raw_reviews"))]
+        raise ValueError(f"{name!r} is not one of {_STREAMS}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -229,6 +237,7 @@ _OPTIONS = {
         "help": "work on this snapshot only; may be repeated",
     },
     "--output": {"help": "new folder for the result as Parquet (default: print it)"},
+    "--with-models": {"action": "store_true", "help": "also update the marts and histories"},
     "--source": {
         "choices": ["bronze", "landing"],
         "default": "bronze",
@@ -255,11 +264,11 @@ def _parser() -> ArgumentParser:
     command("upload", "--lake", "--landing")
     command("silver", "--lake", "--snapshot")
     command("gold", "--lake", "--landing", "--snapshot")
-    command("models", "--lake")
+    command("models", "--lake", "--snapshot")
     command("history", "--lake", "--snapshot")
     command("test", "--lake")
     command("monitor", "--lake", "--landing", "--snapshot")
-    command("refresh", "--lake", "--landing", "--source")
+    command("refresh", "--lake", "--landing", "--source", "--with-models")
     command("rebuild", "--lake", "--landing", "--source")
     command("reload", "--lake", "--landing")
     command("quarantine", "--lake", "--landing", "--snapshot")
@@ -271,7 +280,7 @@ def _parser() -> ArgumentParser:
     command("sql", "--lake", "--output").add_argument("statement")
     stream = command("stream", "--lake", "--landing")
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
+    stream.add_argument("--inbox", required=True, help="has a folder for each input table")
     stream.add_argument("--every", help="keep running at an interval such as '10 minutes'")
     stream.add_argument("--max-bytes", type=int, help="most bytes of files to take in one batch")
     query = command("query", "--landing", "--output")

@@ -53,6 +53,14 @@ def _mean(value: str, digits: str) -> str:
     return f"if(count({billionths}) = count({value}), {exact}, avg({value}))"
 
 
+def _metres(a: str, b: str) -> str:
+    """The haversine distance between two rows that have ``north`` and ``east`` in degrees."""
+    along = f"sin(radians({b}.north - {a}.north) / 2) ** 2"
+    across = f"sin(radians({b}.east - {a}.east) / 2) ** 2"
+    haversine = f"{along} + cos(radians({a}.north)) * cos(radians({b}.north)) * {across}"
+    return f"round(2 * 6371000 * asin(sqrt(least(1, {haversine}))))::INTEGER"
+
+
 _RULES = {
     "id": lambda text: _whole_number(text, "BIGINT"),
     "integer": lambda text: _whole_number(text, "INTEGER"),
@@ -63,6 +71,7 @@ _RULES = {
     "date": _date,
     "title": _title,
     "mean": _mean,
+    "metres": _metres,
 }
 
 

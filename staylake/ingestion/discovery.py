@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.functions.parsing import to_date
+from staylake.ingestion.marks import COMPLETE
 from staylake.operators.joins import skew_join
 from staylake.schema import SNAPSHOT, TABLES
 
@@ -66,6 +68,27 @@ def file_urls(
     )
 
 
+def backlog(offered: DataFrame, state: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per configured city, how far its newest complete snapshot lags behind what is offered."""
+    day, complete = F.col("day"), F.col("newest_complete")
+    completed = (
+        state.where(F.col("status") == COMPLETE)
+        .groupBy("city_slug")
+        .agg(F.max("snapshot_date").alias("newest_complete"))
+    )
+    lag = F.datediff(F.max(day), complete)
+    return (
+        cities.join(completed, "city_slug", "left")
+        .join(offered.withColumn("day", to_date("snapshot_date")), "city_slug", "left")
+        .groupBy("city_slug", complete)
+        .agg(
+            F.max(day).alias("newest_offered"),
+            F.count(F.when(complete.isNull() | (day > complete), day)).alias("snapshots_behind"),
+            F.when(lag < 0, 0).otherwise(lag).alias("days_behind"),
+        )
+    )
+
+
 def _city_path() -> Column:
     """Null for a city that lacks a segment, which therefore has no links and no files."""
     slash = F.lit("/")

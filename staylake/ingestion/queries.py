@@ -34,6 +34,13 @@ def pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return urls.select(*SNAPSHOT, "file_name", "url", status)
 
 
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """By how many snapshots and days each city's loaded data lags behind the publisher."""
+    landing = Landing(spark, folder)
+    state = marks.replay(landing.table("registry_events"))
+    return discovery.backlog(discover_snapshots(spark, folder), state, landing.table("cities"))
+
+
 def read_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the readable review pieces, as text."""
     pieces = Landing(spark, folder).table("source_files").where(is_file_of("reviews"))

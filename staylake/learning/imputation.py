@@ -1,7 +1,13 @@
-"""Filling in missing prices with a ridge regression of ln(price) on a listing's attributes."""
+"""Filling in missing prices: ln(price) is a sum of parts for the city, home, place and season.
+
+Each part is fitted to what the parts before it leave unexplained, without iterating.
+The effects of cities, places and seasons are tables, so there may be any number of them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,16 +15,16 @@ from pyspark.sql import functions as F
 
 from staylake.functions.numbers import clamped, is_positive_finite
 from staylake.learning.splits import TRAIN, split
+from staylake.operators.joins import skew_join
 from staylake.schema import SNAPSHOT
 from staylake.sources.scratch import checkpointed
 
 UNPRICED = "unpriced"
 
-# Hashing gives the model a fixed size however many neighbourhoods there are.
-_HASHED_FEATURES = 1 << 16
-# A category's effect is shrunk as if it had this many further listings of average price.
+# Hashing keeps the regression small enough to solve exactly, however many types of home there are.
+_HASHED_FEATURES = 512
+# An effect is shrunk as if it had this many further listings that show none.
 _PRIOR_LISTINGS = 5.0
-_MAX_ITERATIONS = 40
 _TYPICAL_RATING = 4.5
 
 
@@ -27,13 +33,14 @@ def impute_prices(priced: DataFrame) -> DataFrame:
 
     The prediction is null only if there is nothing to learn from.
     """
-    features = _features()
+    features = _home_features()
     rows = checkpointed(
         priced.select(
             *SNAPSHOT,
             F.col("id").alias("listing_id"),
             split(is_positive_finite("price"), UNPRICED).alias("split"),
             "price",
+            F.col("neighbourhood_cleansed").alias("neighbourhood"),
             *(value.alias(name) for name, value in features.items()),
         )
     )
@@ -44,26 +51,52 @@ def impute_prices(priced: DataFrame) -> DataFrame:
 
 
 def _with_predictions(rows: DataFrame, features: list[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    encoded = hasher.transform(rows)
-    train = encoded.where(F.col("split") == TRAIN).withColumn("label", F.log("price"))
-    count, lowest, highest = train.agg(F.count("*"), F.min("price"), F.max("price")).first()
+    train = rows.where(F.col("split") == TRAIN)
+    count, lowest, highest, level = train.agg(
+        F.count("*"), F.min("price"), F.max("price"), F.avg(F.log("price"))
+    ).first()
     if lowest == highest:
         return rows.withColumn("predicted_price", F.lit(lowest).cast("double"))
-    regression = LinearRegression(
-        regParam=_PRIOR_LISTINGS / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+
+    rows = checkpointed(_add_group_effect(rows.withColumn("fitted", F.lit(level)), ["city_slug"]))
+    rows = checkpointed(_add_regression(rows, features, count))
+    rows = _add_group_effect(rows, ["city_slug", "neighbourhood"])
+    rows = _add_group_effect(rows, SNAPSHOT)
+    return rows.withColumn("predicted_price", clamped(F.exp("fitted"), lowest, highest))
+
+
+def _add_group_effect(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    effect = F.sum(_unexplained()) / (F.count(_unexplained()) + _PRIOR_LISTINGS)
+    joined = skew_join(rows, rows.groupBy(*group).agg(effect.alias("effect")), group, "left")
+    return _add_effect(joined.fillna({"effect": 0.0}))
+
+
+def _add_regression(rows: DataFrame, features: list[str], train_rows: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    encoded = hasher.transform(rows).drop(*features)
+    ridge = LinearRegression(
+        predictionCol="effect",
+        regParam=_PRIOR_LISTINGS / train_rows,
+        standardization=False,
+        solver="normal",
     )
-    predicted = regression.fit(train).transform(encoded)
-    return predicted.withColumn("predicted_price", clamped(F.exp("prediction"), lowest, highest))
+    model = ridge.fit(encoded.withColumn("label", _unexplained()).dropna(subset="label"))
+    return _add_effect(model.transform(encoded).drop("features"))
+
+
+def _add_effect(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fitted", F.col("fitted") + F.col("effect")).drop("effect")
+
+
+def _unexplained() -> Column:
+    """What the parts so far leave of ln(price), null for the rows that mustn't be learned from."""
+    return F.when(F.col("split") == TRAIN, F.log("price") - F.col("fitted"))
 
 
-def _features() -> dict[str, Column]:
-    """Text is a category and a number a slope. A null or unseen value contributes nothing."""
+def _home_features() -> dict[str, Column]:
+    """Text is a category and a number a slope. A null value contributes nothing."""
     guests = F.log(clamped("accommodates", 1, 32))
     return {
-        "market": F.col("city_slug"),
-        "season": F.concat_ws("/", *SNAPSHOT),
-        "place": F.concat("city_slug", F.lit("/"), "neighbourhood_cleansed"),
         "room": F.lower("room_type"),
         "home": F.lower("property_type"),
         "guests": guests,

@@ -12,6 +12,7 @@ from staylake.gold.queries import dim_property
 from staylake.history.properties import PROPERTY_VERSIONS, TRACKED
 from staylake.learning.delisting import score_delisting
 from staylake.learning.imputation import impute_prices
+from staylake.learning.neighbourhoods import suggest_neighbourhoods
 from staylake.learning.relisting import by_home, relistings
 from staylake.learning.segments import segment_listings
 from staylake.silver.queries import clean_listings
@@ -24,6 +25,11 @@ def price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return impute_prices(read_priced(spark, folder))
 
 
+def neighbourhood_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A neighbourhood for each listing that lacks one, by a vote of the nearest listings."""
+    return suggest_neighbourhoods(clean_listings(spark, folder))
+
+
 def delisting_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The probability, in each snapshot, that a listing is seen there for the last time."""
     return score_delisting(clean_listings(spark, folder))

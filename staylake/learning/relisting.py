@@ -1,8 +1,8 @@
 """Recognizing homes that left and came back under a new listing id.
 
-A listing that left and one that appeared later in the same city are one home if they lie close
-together and agree in everything that one of the :data:`RULES` names. Listings that agree so far are
-equally good partners, like the rooms of a hotel, and are paired off rather than compared.
+A listing that left and one that appeared later are one home if they lie close together, on either
+side of a city's border, and agree in everything that one of the :data:`RULES` names. Listings that
+agree so far are equally good partners, like the rooms of a hotel, and are paired off, not compared.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ from staylake.sources.scratch import checkpointed
 
 @dataclass(frozen=True)
 class Rule:
-    """Traits that identify a home. One that works ``anywhere`` does so without coordinates too."""
+    """Traits that identify a home. A ``citywide`` rule needs no coordinates, only the same city."""
 
     traits: Sequence[str]
-    anywhere: bool = False
+    citywide: bool = False
 
     @property
     def name(self) -> str:
@@ -39,13 +39,13 @@ class Rule:
 # From the strongest evidence to the weakest.
 RULES = [
     Rule(["title", "host", "layout", "amenities"]),
-    Rule(["licence", "title"], anywhere=True),
-    Rule(["licence", "layout"], anywhere=True),
+    Rule(["licence", "title"], citywide=True),
+    Rule(["licence", "layout"], citywide=True),
     Rule(["title", "amenities"]),
     Rule(["title", "host"]),
     Rule(["title", "layout"]),
     Rule(["host", "layout", "amenities"]),
-    Rule(["title", "host", "amenities"], anywhere=True),
+    Rule(["title", "host", "amenities"], citywide=True),
 ]
 
 # Published coordinates are shifted by up to 150 m from the true place, anew for each listing.
@@ -65,9 +65,10 @@ def relistings(listings: DataFrame) -> DataFrame:
     ``home_id`` is the first listing id of the home, also where it was relisted several times.
     """
     links = _link(checkpointed(_departures_and_arrivals(listings)))
-    homes = connected_components(links, "listing_id", "previous_listing_id").toDF("listing_id", "home")
-    first_id = F.first("previous_listing_id").over(Window.partitionBy("home").orderBy("relisted_on"))
-    return links.join(homes, "listing_id").select(first_id.alias("home_id"), *links.columns)
+    chains = connected_components(links, "listing_id", "previous_listing_id")
+    along_chain = Window.partitionBy("component").orderBy("relisted_on")
+    home_id = F.first("previous_listing_id").over(along_chain).alias("home_id")
+    return links.join(chains, links.listing_id == chains.node).select(home_id, *links.columns)
 
 
 def by_home(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -116,18 +117,14 @@ def _link(events: DataFrame) -> DataFrame:
     links = []
     while True:
         proposals = checkpointed(_proposals(events))
-        accepted = proposals.where("accepted").drop("accepted")
-        links.append(accepted)
-        taken = accepted.selectExpr(
-            "stack(2, previous_listing_id, true, listing_id, false) AS (id, ends)"
-        )
+        links.append(proposals.where("accepted").drop("accepted"))
         sides = proposals.selectExpr(
             "accepted", "stack(2, previous_listing_id, true, listing_id, false) AS (id, ends)"
         )
         outcomes = sides.groupBy("id", "ends").agg(F.bool_or("accepted").alias("linked"))
         if outcomes.where(~F.col("linked")).isEmpty():
             return union_all(links)
-        events = checkpointed(events.join(taken, ["id", "ends"], "left_anti"))
+        events = checkpointed(events.join(sides.where("accepted"), ["id", "ends"], "left_anti"))
 
 
 def _proposals(events: DataFrame) -> DataFrame:
@@ -173,10 +170,10 @@ def _proposals(events: DataFrame) -> DataFrame:
 
 def _blocks(rule: Rule) -> list[Column]:
     """Keys of which two events share at least one if the rule matches them."""
-    known = [*rule.traits] if rule.anywhere else [*rule.traits, "at"]
-    cells = [[]] if rule.anywhere else [_cell(grid) for grid in range(_GRIDS)]
+    known = [*rule.traits] if rule.citywide else [*rule.traits, "at"]
+    areas = [["city_slug"]] if rule.citywide else [_cell(grid) for grid in range(_GRIDS)]
     condition = " AND ".join(f"{name} IS NOT NULL" for name in known)
-    parts = [", ".join(["city_slug", *rule.traits, *cell]) for cell in cells]
+    parts = [", ".join([*rule.traits, *area]) for area in areas]
     return [F.expr(f"if({condition}, xxhash64({part}), NULL)") for part in parts]
 
 

@@ -20,18 +20,26 @@ _SEED = 7
 _MAX_ITERATIONS = 60
 # Centres that move less than this many standard deviations have settled.
 _TOLERANCE = 0.005
+_CELLS_PER_DEVIATION = 20
 
 
 def segment_listings(priced: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each listing that has all three measures, with its scores and its ``segment``."""
-    scored = checkpointed(standard_scores(priced))
-    if scored.isEmpty():
+    scored = standard_scores(priced)
+    cells = checkpointed(_grid_cells(scored))
+    segments = min(segments, cells.count())
+    if segments < 2:
         return scored.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=SCORES, outputCol="features").transform(scored)
+    as_points = VectorAssembler(inputCols=SCORES, outputCol="features").transform
     clustering = KMeans(
-        k=segments, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="segment"
+        k=segments,
+        weightCol="listings",
+        predictionCol="segment",
+        seed=_SEED,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
-    return clustering.fit(points).transform(points).drop("features")
+    return clustering.fit(as_points(cells)).transform(as_points(scored)).drop("features")
 
 
 def standard_scores(priced: DataFrame) -> DataFrame:
@@ -57,6 +65,14 @@ def standard_scores(priced: DataFrame) -> DataFrame:
     return skew_join(measured, spreads, ["city_slug"]).select(*SNAPSHOT, "listing_id", *scores)
 
 
+def _grid_cells(scored: DataFrame) -> DataFrame:
+    """Nearly equal listings as one weighted point, so that iterations don't grow with the data."""
+    cell = [F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in SCORES]
+    centre = [F.avg(name).alias(name) for name in SCORES]
+    cells = scored.groupBy(*cell).agg(F.count("*").alias("listings"), *centre)
+    return cells.select("listings", *SCORES)
+
+
 def _deviation(name: str) -> Column:
     """Null where all values are equal, and rounding alone would make up a deviation."""
     return F.when(F.min(name) < F.max(name), F.stddev_pop(name))

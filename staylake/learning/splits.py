@@ -1,4 +1,4 @@
-"""Which rows a model learns from, and which are held out to judge it."""
+"""Which rows a model learns from, and which are held out to measure it."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size and diameter.
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (SoCC 2014). It never adds edges and halves long chains with each
-step. Both steps are an aggregate and a join, so a node may have any number of neighbours.
+Components in MapReduce and Beyond" (SoCC 2014). It never adds edges and halves long chains with
+each step. Both steps are an aggregate and a join, so a node may have any number of neighbours.
 """
 
 from __future__ import annotations

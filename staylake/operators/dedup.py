@@ -22,19 +22,24 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """
     values = [field for field in rows.schema if field.name not in key]
     if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
-        return top_per_key(rows, key, [order], 1, "_turn").drop("_turn")
+        return top_per_key(rows, key, [order], 1)
     names = [quoted(field.name) for field in values]
     picks = [F.expr(f"min_by({name}, {quoted(order)}) AS {name}") for name in names]
     return rows.groupBy(*key).agg(*picks)
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    count: int,
+    rank: str | None = None,
 ) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
+    """The first ``count`` rows of each key, numbered from 1 in the column ``rank`` if given.
 
     Spark applies the limit on both sides of the shuffle, so each task sends at most ``count`` rows
     of a key.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    first = rows.withColumn("_position", position).where(f"_position <= {count}")
+    return first.withColumnRenamed("_position", rank) if rank else first.drop("_position")

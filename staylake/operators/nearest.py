@@ -4,7 +4,7 @@ A fixed grid compares all pairs in a crowded district. Here the grid adapts in t
 
 1. Places with equal coordinates are searched once, and offer only as many targets as can be chosen.
 2. Each place looks at cells just large enough to be sure of holding its neighbours.
-3. A crowded cell offers its targets in batches, lowest ids first. What remains is dealt into smaller
+3. A crowded cell offers its targets in batches, lowest ids first. The rest is dealt into smaller
    cells, and a place goes on to those only while they could still beat one of its neighbours.
 """
 
@@ -55,7 +55,7 @@ class NearestSearch:
         """
         sites = places.select(*self._site).distinct().withColumn("at", position(*POINT))
         members = (
-            top_per_key(targets, self._site, ["target.id"], self.count, "turn")
+            top_per_key(targets, self._site, ["target.id"], self.count)
             .select(*self.group, "target", position(*POINT).alias("target_at"))
             .transform(self._in_cells_of_all_levels, "target_at")
         )
@@ -129,7 +129,7 @@ class NearestSearch:
     def _best(self, offers: DataFrame) -> DataFrame:
         """Each site's nearest targets so far, and all the rests that it was offered."""
         order = ["distance_m", "target.id"]
-        return top_per_key(offers, [*self._site, "rest_of"], order, self.count, "rank").drop("rank")
+        return top_per_key(offers, [*self._site, "rest_of"], order, self.count)
 
     def _promising_rests(self, found: DataFrame) -> DataFrame:
         """The rests that could still displace one of their site's neighbours, or add one."""

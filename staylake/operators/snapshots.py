@@ -46,7 +46,7 @@ def newest_first(day: str = "snapshot_date") -> list[Column]:
 
 def newest_copy(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` across all cities and snapshots."""
-    return top_per_key(rows, [key], newest_first(), 1, "_age").drop("_age")
+    return top_per_key(rows, [key], newest_first(), 1)
 
 
 def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure: str) -> DataFrame:
@@ -66,7 +66,7 @@ def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure:
 
 
 def timeline(rows: DataFrame, series: Sequence[str] = _CITY) -> DataFrame:
-    """One row per snapshot in ``rows`` with the ``previous_date`` and ``next_date`` of its series."""
+    """Each snapshot in ``rows`` with the ``previous_date`` and ``next_date`` of its series."""
     in_order = Window.partitionBy(*series).orderBy("snapshot_date")
     neighbours = {
         "previous_date": F.lag("snapshot_date").over(in_order),

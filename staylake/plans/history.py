@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.history import ledgers
 from staylake.history.properties import PROPERTY_VERSIONS, property_sightings, property_versions
@@ -25,6 +26,8 @@ def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:
     properties, reviews = lake.gold("dim_property").read(), lake.silver("reviews").read()
     if snapshots is None:
         versions = partial(rebuild_history, lake, properties)
+    elif _come_after_all_others(lake, properties, snapshots):
+        versions = partial(merge_history, lake, snapshots.select(properties))
     else:
         versions = partial(repair_history, lake, properties, snapshots)
     listings = partial(upsert_current_listings, lake, limited_to(properties, snapshots))
@@ -76,3 +79,13 @@ def merge_review_ledger(lake: Lake, reviews: DataFrame) -> None:
         merged.append(new.frame(lake.spark).coalesce(1))
     fold = partial(ledgers.fold_reviews, snapshots=dated((known | new).frame(lake.spark)))
     lake.history(REVIEW_LEDGER).merge(ledgers.review_entries(reviews), "review_id", fold)
+
+
+def _come_after_all_others(lake: Lake, properties: DataFrame, snapshots: Scope) -> bool:
+    """Whether the snapshots only continue the stored history, so that no older one is needed."""
+    history = lake.history(PROPERTY_HISTORY)
+    if not (snapshots and history.exists()):
+        return False
+    from_then_on = F.col("snapshot_date") >= min(day for _, day in snapshots)
+    known = [snapshots.exclude(properties), history.read_for_update()]
+    return all(rows.where(from_then_on).isEmpty() for rows in known)

@@ -12,7 +12,7 @@ from staylake.ingestion.marks import COMPLETE, PROCESSED, UPLOADED
 from staylake.ingestion.registry import Registry
 from staylake.plans.concurrency import concurrently
 from staylake.plans.gold import build_gold
-from staylake.plans.history import rebuild_history
+from staylake.plans.history import rebuild_history, update_histories
 from staylake.plans.silver import Refusal, RefusedFiles, load_silver, load_silver_from_bronze
 from staylake.plans.warehouse import run_data_tests, run_models
 from staylake.schema import SNAPSHOT
@@ -45,13 +45,19 @@ def refresh_all(lake: Lake, cities: DataFrame, raw: Mapping[str, DataFrame] | No
 
 
 def refresh_pending(
-    lake: Lake, cities: DataFrame, raw: Mapping[str, DataFrame] | None = None
+    lake: Lake,
+    cities: DataFrame,
+    raw: Mapping[str, DataFrame] | None = None,
+    *,
+    with_models: bool = False,
 ) -> Progress:
     """Take uploaded snapshots to silver and processed ones to gold, and mark them accordingly.
 
     Each mark follows its stage's output, and a stage replaces whatever it finds of a snapshot, so
     running again after a stop finishes the load. A snapshot that lacks a stage's input, or has a
     refused file, keeps the status it reached.
+
+    With ``with_models``, a snapshot is complete only once the marts and histories have it too.
     """
     registry = Registry(lake)
     try:
@@ -62,6 +68,9 @@ def refresh_pending(
     registry.mark(cleaned, PROCESSED)
 
     completed = build_gold(lake, cities, registry.snapshots_in(PROCESSED))
+    if with_models and completed:
+        updates = [partial(update, lake, completed) for update in (run_models, update_histories)]
+        concurrently(lake.spark, updates)
     registry.mark(completed, COMPLETE)
     registry.publish()
     return Progress(cleaned, completed, refusals)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -20,12 +19,14 @@ from staylake.silver.cleaning import clean, rejected
 from staylake.silver.rules import RULES
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
-from staylake.sources.scope import Scope
-from staylake.sources.scratch import temporary_folder
+from staylake.sources.scope import Scope, is_iso_date
+from staylake.sources.scratch import checkpointed, temporary_folder
 
 METRICS = "quality_metrics"
 INGESTED_AT = "_ingested_at"
 
+_SNAPSHOT_TABLES = ["table_name", *SNAPSHOT]
+
 
 @dataclass(frozen=True)
 class Refusal:
@@ -52,7 +53,11 @@ def load_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> Scope:
 
     Only the snapshot tables that have raw rows are replaced, and those are returned.
     """
-    return store_metrics(lake, row_counts(raw, "raw_row_count"), store_silver(lake, raw))
+    raw_counts = checkpointed(row_counts(raw, "raw_row_count"))
+    received = Scope.of(raw_counts, _SNAPSHOT_TABLES)
+    _store_tables(lake, raw, received)
+    store_metrics(lake, raw_counts, {table: received.below(table) for table in raw})
+    return received
 
 
 def load_silver_from_bronze(lake: Lake, snapshots: Scope | None = None) -> Scope:
@@ -92,7 +97,7 @@ def reload_changed(lake: Lake, raw: Mapping[str, DataFrame]) -> Scope:
     grown = row_counts(raw, "raw_row_count").join(
         known, [*SNAPSHOT_TABLE, "raw_row_count"], "left_anti"
     )
-    changed = Scope.of(grown, ["table_name", *SNAPSHOT])
+    changed = Scope.of(grown, _SNAPSHOT_TABLES)
     if not changed:
         return changed
     affected = {table: changed.below(table).select(rows) for table, rows in raw.items()}
@@ -104,13 +109,12 @@ def quarantine_rejected(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
     lake.quarantine().replace(rejected(raw), Scope.of(row_counts(raw, "rows")))
 
 
-def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> dict[str, Scope]:
-    """Clean and store raw tables without measuring them, and return each one's snapshots."""
-    stores = [partial(_store_table, lake, table, rows) for table, rows in raw.items()]
-    return dict(zip(raw, concurrently(lake.spark, stores)))
+def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
+    """Like :func:`load_silver`, without the quality metrics."""
+    _store_tables(lake, raw, Scope.of(labelled_union(raw, "table_name"), _SNAPSHOT_TABLES))
 
 
-def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> Scope:
+def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> None:
     """Store how the snapshots ``loaded`` into each silver table compare with ``raw_counts``."""
     stored = {table: scope.select(lake.silver(table).read()) for table, scope in loaded.items()}
     measured = reduce(
@@ -118,7 +122,6 @@ def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]
     )
     metrics = drop_rates(raw_counts, stored).withColumn("measured_at", utc_now())
     lake.monitoring(METRICS).replace(metrics, measured)
-    return measured
 
 
 def stored_metrics(lake: Lake) -> DataFrame:
@@ -126,27 +129,22 @@ def stored_metrics(lake: Lake) -> DataFrame:
     return lake.monitoring(METRICS).read().drop("measured_at")
 
 
-def _store_table(lake: Lake, table: str, raw: DataFrame) -> Scope:
-    snapshots = Scope.of(raw)
-    lake.silver(table).replace(clean(raw, table).withColumn(INGESTED_AT, utc_now()), snapshots)
-    return snapshots
+def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], received: Scope) -> None:
+    def store(table: str) -> None:
+        rows = clean(raw[table], table).withColumn(INGESTED_AT, utc_now())
+        lake.silver(table).replace(rows, received.below(table))
+
+    concurrently(lake.spark, [partial(store, table) for table in raw])
 
 
 def _why_refused(file: bronze.CsvFile, table: str) -> str | None:
     _, day = file.snapshot
-    if not _is_iso_date(day):
+    if not is_iso_date(day):
         return f"{day!r} is not a date"
     missing = [name for name in RULES[table].columns if name not in file.header]
     return f"lacks the columns {', '.join(missing)}" if missing else None
 
 
-def _is_iso_date(text: str) -> bool:
-    try:
-        return date.fromisoformat(text).isoformat() == text
-    except ValueError:
-        return False
-
-
 def _load_files(lake: Lake, files: Mapping[str, Sequence[bronze.CsvFile]]) -> Scope:
     with temporary_folder(lake.spark, "landed") as folder:
         landings = [
@@ -160,5 +158,5 @@ def _record_schemas(lake: Lake, files: Mapping[str, Sequence[bronze.CsvFile]]) -
     headers = {table: bronze.header_columns(lake.spark, each) for table, each in files.items()}
     columns = labelled_union(headers, "table_name")
     recorded = lake.monitoring("file_columns")
-    recorded.replace(columns, Scope.of(columns, ["table_name", *SNAPSHOT]))
+    recorded.replace(columns, Scope.of(columns, _SNAPSHOT_TABLES))
     lake.monitoring("schema_drift").overwrite(drifted_files(recorded.read()))

@@ -12,9 +12,9 @@ from staylake.plans.concurrency import concurrently
 from staylake.plans.gold import stored_gold
 from staylake.plans.history import HISTORY_TABLES
 from staylake.sources.lake import Lake
-from staylake.sources.table import Table
+from staylake.sources.scope import Scope, limited_to
 from staylake.warehouse import data_tests, marts
-from staylake.warehouse.enriched import enriched_from_star
+from staylake.warehouse.enriched import enriched_from_star, with_properties
 from staylake.warehouse.staging import staged
 
 NEIGHBOURHOOD_MART = "mart_neighbourhood_summary"
@@ -65,20 +65,31 @@ def register_stored(lake: Lake) -> None:
             table.read().createOrReplaceTempView(name)
 
 
-def run_models(lake: Lake) -> list[Model]:
-    """Register the six views, and store the two marts and the monitoring table anew."""
+def run_models(lake: Lake, snapshots: Scope | None = None) -> list[Model]:
+    """Register the six views, and store the two marts and the monitoring table.
+
+    No row of these tables depends on another snapshot, so given ``snapshots`` are all that is read
+    and replaced. Without them the tables are built anew.
+    """
     views = register_views(lake)
-    enriched, facts = views["int_listing_enriched"].rows, views["stg_fact_listings"].rows
+
+    def view(name: str) -> DataFrame:
+        return limited_to(views[name].rows, snapshots)
+
+    def store(name: str, schema_name: str, rows: DataFrame) -> Model:
+        table = lake.monitoring(name) if schema_name == "monitoring" else lake.mart(name)
+        table.replace(rows, snapshots)
+        return _named(Model(name, schema_name, "table", table.read()))
+
+    facts = view("stg_fact_listings")
+    listings = with_properties(facts, view("stg_dim_property"))
     tables = [
-        (NEIGHBOURHOOD_MART, "gold", lake.mart, marts.neighbourhood_mart(enriched)),
-        (HOST_MART, "gold", lake.mart, marts.host_mart(enriched)),
-        (FACT_COMPLETENESS, "monitoring", lake.monitoring, marts.fact_completeness(facts)),
+        (NEIGHBOURHOOD_MART, "gold", marts.neighbourhood_mart(view("int_listing_enriched"))),
+        (HOST_MART, "gold", marts.host_mart(listings, view("stg_dim_host"))),
+        (FACT_COMPLETENESS, "monitoring", marts.fact_completeness(facts)),
     ]
-    stores = [
-        partial(_materialize, name, schema_name, place(name), rows)
-        for name, schema_name, place, rows in tables
-    ]
-    return [*views.values(), *concurrently(lake.spark, stores)]
+    stored = concurrently(lake.spark, [partial(store, *table) for table in tables])
+    return [*views.values(), *stored]
 
 
 def run_data_tests(lake: Lake) -> bool:
@@ -88,11 +99,6 @@ def run_data_tests(lake: Lake) -> bool:
     return results.read().where(~F.col("passed")).isEmpty()
 
 
-def _materialize(name: str, schema_name: str, table: Table, rows: DataFrame) -> Model:
-    table.overwrite(rows)
-    return _named(Model(name, schema_name, "table", table.read()))
-
-
 def _named(model: Model) -> Model:
     model.rows.createOrReplaceTempView(model.name)
     return model

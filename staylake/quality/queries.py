@@ -6,8 +6,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.gold.queries import dim_property
+from staylake.history.properties import TRACKED
 from staylake.operators.frames import columns_first, labelled_union
-from staylake.quality import metrics, raw_audits, silver_audits
+from staylake.operators.snapshots import dated
+from staylake.quality import gold_audits, metrics, raw_audits, silver_audits
 from staylake.quality.drift import drifted_columns
 from staylake.silver.cleaning import clean_tables
 from staylake.sources.landing import Landing
@@ -63,6 +66,16 @@ def wide_id_audit(spark: SparkSession, folder: str) -> DataFrame:
     return columns_first(_per_table(silver_audits.wide_ids, clean), metrics.SNAPSHOT_TABLE)
 
 
+def value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the mix of each tracked property attribute moved since the previous snapshot."""
+    return gold_audits.share_shifts(dated(dim_property(spark, folder)), TRACKED)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold prices that are impossible, or off their snapshot's median more than tenfold."""
+    return gold_audits.implausible_prices(dated(dim_property(spark, folder)))
+
+
 def _per_table(
     audit: Callable[[DataFrame, str], DataFrame], tables: Mapping[str, DataFrame]
 ) -> DataFrame:

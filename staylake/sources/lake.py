@@ -59,8 +59,8 @@ class Lake:
         return self._table(f"gold/{table}", SNAPSHOT)
 
     def mart(self, name: str) -> Table:
-        """An aggregate for analysts."""
-        return self._table(f"marts/{name}", _BY_CITY)
+        """An aggregate for analysts, with one set of rows per snapshot."""
+        return self._table(f"marts/{name}", SNAPSHOT)
 
     def history(self, name: str) -> Table:
         """A table that spans snapshots. A merge rewrites only the cities that it touches."""

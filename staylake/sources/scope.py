@@ -8,9 +8,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from staylake.schema import SNAPSHOT
 from staylake.sources.literals import text_frame
@@ -79,19 +81,25 @@ class Scope:
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the scope."""
         if len(self) <= MAX_FILTER_MEMBERS:
-            return rows.where(self._condition())
+            return rows.where(self._possible_in(rows)._condition())
         return self._join(rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows outside the scope."""
         if len(self) <= MAX_FILTER_MEMBERS:
-            return rows.where(~self._condition())
+            return rows.where(~self._possible_in(rows)._condition())
         return self._join(rows, "left_anti")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row of text per member."""
         return text_frame(spark, self.columns, self)
 
+    def _possible_in(self, rows: DataFrame) -> Scope:
+        """The publisher also names days that don't exist, and no date column can hold those."""
+        is_date = [rows.schema[name].dataType == DateType() for name in self.columns]
+        members = (member for member in self if all(map(is_iso_date, compress(member, is_date))))
+        return replace(self, members=frozenset(members))
+
     def _condition(self) -> Column:
         if not self.columns or not self.members:
             return F.lit(bool(self.members))
@@ -116,6 +124,14 @@ def limited_to(rows: DataFrame, scope: Scope | None) -> DataFrame:
     return rows if scope is None else scope.select(rows)
 
 
+def is_iso_date(text: str) -> bool:
+    """Whether the text is a real day as ``yyyy-MM-dd``."""
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
 def _any_of(options: Sequence[Column]) -> Column:
     """A balanced OR, which stays shallow enough for Spark to analyze."""
     if len(options) == 1:

@@ -31,7 +31,7 @@ from staylake.warehouse.enriched import hosted_listings
 from staylake.warehouse.marts import neighbourhood_mart
 
 CALENDAR_PRICES = "calendar_prices"
-WEEKLY_REVIEWS = "mart_weekly_reviews"
+WEEKLY_REVIEWS = "weekly_reviews"
 
 
 def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
@@ -127,7 +127,7 @@ def weekly_review_stream(lake: Lake, raw_reviews: DataFrame) -> DataStreamWriter
         cities = Scope.of(batch, ["city_slug"])
         tallies.update(review_tallies.tally(batch, batch_id), cities, review_tallies.add_once)
         weeks = review_tallies.weekly_counts(cities.select(tallies.read()))
-        lake.mart(WEEKLY_REVIEWS).replace(weeks, cities)
+        lake.history(WEEKLY_REVIEWS).replace(weeks, cities)
 
     return for_each_batch(review_tallies.deliveries(raw_reviews), lake, WEEKLY_REVIEWS, apply)
 

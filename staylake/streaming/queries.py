@@ -64,8 +64,9 @@ def stream_weekly_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw reviews, and return their counts per city and week of writing."""
     lake = Lake.scratch(spark)
     _replay_raw(Landing(spark, folder), "reviews", partial(jobs.weekly_review_stream, lake))
-    return lake.mart(jobs.WEEKLY_REVIEWS).read()
+    return lake.history(jobs.WEEKLY_REVIEWS).read()
 
 
 def _replay_raw(landing: Landing, table: str, stream: Stream) -> None:
-    replay(landing.raw(table), f"raw_{table}", "landed_at", stream)
+    name = f"raw_{table}"
+    replay(landing.table(name), name, "landed_at", stream)

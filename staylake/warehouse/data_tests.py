@@ -29,7 +29,7 @@ class DataTest:
 
     Attributes:
         accepted: The values that pass ``accepted_values``.
-        per_snapshot: Judge ``unique`` within each snapshot, for keys that recur by design.
+        per_snapshot: Check ``unique`` within each snapshot, for keys that recur by design.
     """
 
     model: str

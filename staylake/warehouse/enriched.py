@@ -50,12 +50,16 @@ _FROM_LOCATION = ["country", "latitude", "longitude"]
 _COLUMNS = [*SNAPSHOT, *_FROM_FACT, *_FROM_PROPERTY, *_FROM_HOST, *_FROM_LOCATION]
 
 
+def with_properties(facts: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each fact with the attributes of its property."""
+    return _attach(facts, properties, "property_key", _FROM_PROPERTY)
+
+
 def enriched_from_star(
     facts: DataFrame, properties: DataFrame, hosts: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """One wide row per fact. A missing dimension key leaves that dimension's columns null."""
-    rows = _attach(facts, properties, "property_key", _FROM_PROPERTY)
-    rows = _attach(rows, hosts, "host_key", _FROM_HOST)
+    rows = _attach(with_properties(facts, properties), hosts, "host_key", _FROM_HOST)
     return _attach(rows, locations, "location_key", _FROM_LOCATION).select(*_COLUMNS)
 
 
@@ -71,7 +75,7 @@ def enriched_from_silver(
 def hosted_listings(
     listings: DataFrame, calendar: DataFrame | None = None, cities: DataFrame | None = None
 ) -> DataFrame:
-    """Enriched rows without the neighbourhood's point: all that the marts need, in one join."""
+    """Enriched rows without the neighbourhood's point, which take just one join."""
     grain = star.listing_grain(listings, calendar, cities)
     return _attach(grain, star.host_dimension(listings), "host_key", _FROM_HOST)
 

@@ -27,7 +27,6 @@ _HOST_PROFILE = [
     "host_since",
     "host_response_rate_pct",
     "host_acceptance_rate_pct",
-    "city",
 ]
 
 
@@ -50,16 +49,21 @@ def neighbourhood_mart(enriched: DataFrame) -> DataFrame:
     )
 
 
-def host_mart(enriched: DataFrame) -> DataFrame:
-    """Portfolio size, rating, reviews and availability per snapshot and host."""
-    hosted = enriched.where(F.col("host_id").isNotNull())
-    return hosted.groupBy(*SNAPSHOT, *_HOST_PROFILE).agg(
+def host_mart(listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Portfolio size, rating, reviews and availability per snapshot and host.
+
+    ``listings`` are facts with their property attributes. They are added up before they meet the
+    host dimension, so the join is one to one however many listings a host has.
+    """
+    host = [*SNAPSHOT, "host_key"]
+    portfolios = listings.groupBy(*host, "city").agg(
         F.count("*").alias("total_listings"),
         rounded_decimal_mean("review_scores_rating", 2).alias("avg_rating"),
         F.sum("number_of_reviews").alias("total_reviews"),
         rounded_integer_mean("availability_365", 0).alias("avg_availability_days"),
         F.max("accommodates").alias("max_accommodates"),
     )
+    return hosts.select(*host, *_HOST_PROFILE).join(portfolios, host).drop("host_key")
 
 
 def fact_completeness(facts: DataFrame) -> DataFrame:

@@ -55,8 +55,9 @@ def neighbourhood_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio size, rating, reviews and availability of each host, per city and snapshot."""
-    cities = Landing(spark, folder).table("cities")
-    return marts.host_mart(hosted_listings(clean_listings(spark, folder), cities=cities))
+    listings = clean_listings(spark, folder)
+    grain = star.listing_grain(listings, cities=Landing(spark, folder).table("cities"))
+    return marts.host_mart(grain, star.host_dimension(listings))
 
 
 def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def raw_rows(*rows: Mapping) -> list[dict]:
 def raw(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     """A raw table. Source values that aren't text are written as text."""
     records = [
-        {name: _text(value) if name in SOURCE_COLUMNS[table] else value for name, value in row.items()}
+        row | {name: _text(row.get(name)) for name in SOURCE_COLUMNS[table]}
         for row in raw_rows(*rows)
     ]
     return frame(spark, INPUT_SCHEMAS[f"raw_{table}"], records)
@@ -69,7 +69,7 @@ def cities(spark: SparkSession) -> DataFrame:
 def night(listing_id: int, days_ahead: int, price: object, available: str = "t", **more) -> dict:
     """A raw calendar record, counted from the day of the winter snapshot."""
     values = {"listing_id": listing_id, "date": WINTER + timedelta(days_ahead), "price": price}
-    return {**{name: _text(value) for name, value in values.items()}, "available": available, **more}
+    return {name: _text(value) for name, value in values.items()} | {"available": available} | more
 
 
 def mark(event_id: int, status: str, minute: int, day: date = WINTER) -> dict:

@@ -33,7 +33,7 @@ _LISTING_VALUES = {
     "longitude": ["179.999", "179.999", "-179.999", "179.99", "east"],
     "property_type": ["Loft", "Loft", " Loft", None],
     "room_type": ["Entire home/apt", "Entire home/apt ", "Private room", "shared room", None],
-    "amenities": ['["Wifi", " wifi", "Caf\\u00e9"]', '["Pool", null, ""]', "[]", '["Wi', "{}", None],
+    "amenities": ['["Wifi", " wifi", "Caf\\u00e9"]', '["Spa", null, ""]', "[]", '["Wi', "{}", None],
     "price": _MONEY * 4 + _BAD_MONEY,
     **dict.fromkeys(["host_response_rate", "host_acceptance_rate"], ["95%", "0%", "N/A", None]),
     **dict.fromkeys(["host_is_superhost", "instant_bookable", "has_availability"], _FLAGS),
@@ -66,7 +66,7 @@ def _raw_table(random: Random, record, size: int, absent: int, unreadable: int)
         delays = [0, 0, 0, 30] if number % 2 else [0]
         for _ in range(0 if number == absent else size):
             landed_at = arrival + timedelta(days=random.choice(delays))
-            row = {"city_slug": slug, "snapshot_date": day, "landed_at": landed_at, **record(random)}
+            row = dict(record(random), city_slug=slug, snapshot_date=day, landed_at=landed_at)
             rows.append({**row, "id": "?", "listing_id": "?"} if number == unreadable else row)
     return random.sample(raw_rows(*rows), len(rows))
 

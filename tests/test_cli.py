@@ -11,7 +11,17 @@ from staylake import catalog
 from staylake.cli import FAILED, main
 from staylake.ingestion.discovery import DEFAULT_BASE_URL
 from staylake.schema import SOURCE_COLUMNS
-from tests.builders import CITIES, SPRING, WINTER, csv_text, file_url, night, write_landing
+from tests.builders import (
+    CITIES,
+    SPRING,
+    WINTER,
+    csv_text,
+    data_files,
+    file_url,
+    night,
+    raw_rows,
+    write_landing,
+)
 from tests.compare import rows_of
 
 _LISTING = {
@@ -44,8 +54,7 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
 
     _publish(mirror, WINTER, listings=[_LISTING], calendar=[night(7, 0, 150)], reviews=[_REVIEW])
     fetch(WINTER)
-    assert main(["refresh", *with_inputs]) == 0
-    assert main(["history", *in_lake]) == 0
+    assert main(["refresh", *with_inputs, "--with-models"]) == 0
     assert main(["inventory", *in_lake]) == 0
     assert main(["test", *in_lake]) == 0
 
@@ -54,7 +63,7 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
     assert main(["silver", *in_lake, *spring]) == 0
     assert main(["gold", *with_inputs, *spring]) == 0
     assert main(["history", *in_lake, *spring]) == 0
-    assert main(["models", *in_lake]) == 0
+    assert main(["models", *in_lake, *spring]) == 0
     # Spring has no calendar, a listing without a neighbourhood, and a repeated review.
     assert main(["inventory", *in_lake]) == FAILED
     assert main(["test", *in_lake]) == FAILED
@@ -77,6 +86,27 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
     assert "aria|complete|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_landed_tables_are_streamed_quarantined_and_rebuilt(spark, lake, tmp_path):
+    tables = {
+        "raw_listings": raw_rows(_LISTING),
+        "raw_calendar": raw_rows(night(7, 0, 150)),
+        "raw_reviews": raw_rows(_REVIEW, _REVIEW),
+    }
+    landing, inbox = write_landing(tmp_path / "landing", **tables), str(tmp_path / "inbox")
+    for name in tables:
+        spark.read.parquet(f"{landing}/{name}.parquet").write.parquet(f"{inbox}/{name}")
+    with_inputs = ["--lake", lake.root, "--landing", landing]
+
+    assert main(["stream", "silver", *with_inputs, "--inbox", inbox]) == 0
+    streamed = data_files(f"{lake.root}/silver")
+    assert main(["reload", *with_inputs]) == 0
+    assert data_files(f"{lake.root}/silver") == streamed
+    assert main(["quarantine", *with_inputs]) == 0
+    assert rows_of(lake.quarantine().read(), "table_name", "reason") == [("reviews", "duplicate")]
+    assert main(["rebuild", *with_inputs, "--source", "landing"]) == 0
+    assert rows_of(lake.gold("fact_listings").read(), "listing_id", "price") == [(7, 150.0)]
+
+
 def test_a_named_query_is_written_as_parquet(spark, messy_folder, tmp_path):
     output = str(tmp_path / "answer")
     assert main(["query", "normalize_text", "--landing", messy_folder, "--output", output]) == 0

@@ -73,5 +73,6 @@ def test_distinct_authors_follow_from_sketches_added_one_snapshot_at_a_time(spar
 
     estimates = {row[:3]: row[3:] for row in distinct_estimates(sketches).collect()}
     assert estimates == {
-        group: (len(ids), pytest.approx(len(set(ids)), rel=0.05), 1) for group, ids in groups.items()
+        group: (len(ids), pytest.approx(len(set(ids)), rel=0.05), 1)
+        for group, ids in groups.items()
     }

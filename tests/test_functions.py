@@ -72,7 +72,8 @@ def test_price_tiers_include_their_lower_limit(spark):
 
 
 def test_a_key_with_a_null_part_is_null(spark):
-    parts = frame(spark, "id bigint, day date", [(42, date(2026, 2, 13)), (None, date(2026, 2, 13))])
+    day = date(2026, 2, 13)
+    parts = frame(spark, "id bigint, day date", [(42, day), (None, day)])
     digest = hashlib.md5(b"42|2026-02-13").hexdigest()
     assert rows_of(parts.select(surrogate_key("id", "day"))) == [(None,), (digest,)]
 
@@ -81,7 +82,8 @@ def test_exact_halves_of_ratios_go_up_or_to_even(spark):
     ratios = frame(spark, "a bigint, b bigint", [(1, 8), (3, 8), (-1, 8), (5, 0)]).select(
         "a", numbers.rounded_ratio("a", "b", 2), numbers.rounded_ratio("a", "b", 2, half_even=True)
     )
-    assert rows_of(ratios) == [(-1, -0.13, -0.12), (1, 0.13, 0.12), (3, 0.38, 0.38), (5, None, None)]
+    expected = [(-1, -0.13, -0.12), (1, 0.13, 0.12), (3, 0.38, 0.38), (5, None, None)]
+    assert rows_of(ratios) == expected
 
 
 def test_means_of_decimals_are_exact_and_survive_extreme_values(spark):

@@ -96,12 +96,13 @@ def test_the_registry_refuses_an_unknown_stage(lake):
 def test_review_files_round_trip_in_any_column_order_and_line_ending(spark, tmp_path):
     random = Random(2)
     fragments = ['"', '""', ",", "\n", "\r\n", "\\", " ", "é", "很好", "😀", "null", "x" * 200]
+
+    def text() -> str:
+        return "".join(random.choices(fragments, k=random.randrange(4)))
+
     pieces, expected = [], []
     for number, line_end in enumerate(["\n", "\r\n"]):
-        records = [
-            {name: "".join(random.choices(fragments, k=random.randrange(4))) for name in REVIEW_COLUMNS}
-            for _ in range(5000)
-        ]
+        records = [{name: text() for name in REVIEW_COLUMNS} for _ in range(5000)]
         records[0]["comments"] = "long " * 100_000
         header = random.sample(REVIEW_COLUMNS, len(REVIEW_COLUMNS))
         pieces.append(piece(number, REVIEWS_URL, csv_text(header, records, line_end)))

@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows of markets whose rules the tests know."""
+"""The models, measured on held-out rows of markets whose rules the tests know."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 from staylake.learning import queries
 from staylake.learning.delisting import score_delisting
 from staylake.learning.imputation import impute_prices
+from staylake.learning.neighbourhoods import suggest_neighbourhoods
 from staylake.learning.relisting import relistings
 from staylake.learning.segments import SCORES, segment_listings
 from tests.builders import AUTUMN, SPRING, SUMMER, WINTER, raw_rows, silver, write_landing
@@ -112,10 +113,35 @@ def test_segments_are_compact_and_each_listing_is_in_the_nearest(spark):
     assert to_own.sum() <= 0.45 * (points**2).sum()
 
 
-def test_equal_listings_score_zero_and_share_a_segment(spark):
-    alike = {"price": 99.9, "accommodates": 3, "availability_365": 7}
-    segments = segment_listings(silver(spark, "listings", *({"id": n, **alike} for n in range(7))))
-    assert rows_of(segments, *SCORES, "segment") == [(0.0, 0.0, 0.0, 0)] * 7
+@pytest.mark.parametrize(("sizes", "scores"), [([3], {0.0}), ([2, 4], {-1.0, 1.0})])
+def test_equal_values_score_zero_and_equal_listings_share_a_segment(spark, sizes, scores):
+    records = [
+        {"id": number, "price": 99.9, "accommodates": size, "availability_365": 7}
+        for number, size in enumerate(sizes * 7)
+    ]
+    rows = segment_listings(silver(spark, "listings", *records)).toPandas()
+    assert len(rows) == len(records)
+    assert set(rows.price_score) == set(rows.availability_score) == {0.0}
+    assert set(rows.size_score.round(9)) == scores
+    assert sorted(rows.drop_duplicates(["size_score", "segment"]).segment) == [*range(len(sizes))]
+
+
+def test_hidden_neighbourhoods_are_recovered_from_the_listings_around(spark):
+    random, records, hidden = Random(3), [], {}
+    for number in range(1500):
+        north, east = random.uniform(0, 3), random.uniform(0, 3)
+        ward = f"Ward {int(north)}{int(east)}"
+        if number % 10 == 0:
+            hidden[number], ward = ward, None
+        point = {"latitude": 50 + north / 100, "longitude": 8 + east / 100}
+        records.append({"id": number, "neighbourhood_cleansed": ward, **point})
+    records += [{"id": -1, "latitude": 50, "longitude": 9}, {"id": -2, "latitude": "NaN"}]
+
+    suggestions = suggest_neighbourhoods(silver(spark, "listings", *records))
+    suggested = dict(rows_of(suggestions, "listing_id", "neighbourhood"))
+    assert (suggested.pop(-1), suggested.pop(-2)) == (None, None)
+    assert suggested.keys() == hidden.keys()
+    assert len(suggested.items() & hidden.items()) >= 0.9 * len(hidden)
 
 
 def _seen(number: int, days: list, **changes: str | None) -> list[dict]:
@@ -129,11 +155,11 @@ def test_a_home_is_followed_through_relistings_and_look_alikes_are_not(spark):
         "listings",
         *_seen(30, [WINTER]),
         *_seen(20, [SPRING], name="NEW! Sunny Loft by the Docks", latitude="50.001"),
-        *_seen(10, [AUTUMN], host_id="6"),
+        *_seen(10, [AUTUMN], host_id="6", city_slug="brill"),
         *_seen(40, [SPRING], latitude="50.5", amenities="[]"),
         *_seen(50, [WINTER, SPRING], **tower),
         *_seen(51, [SPRING, SUMMER, AUTUMN], **tower),
-        {"id": 60},
+        {"id": 60, "city_slug": "brill"},
         {"id": 61, "snapshot_date": AUTUMN},
     )
     links = rows_of(relistings(listings), "listing_id", "previous_listing_id", "home_id")

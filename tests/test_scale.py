@@ -45,15 +45,17 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, settings):
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     rows = spark.range(200_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
     joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("count") == 100_000))
-    hot_rows = [count for _, count in per_task.collect()]
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    hot_rows = placed[placed.key == 0].task.value_counts()
     assert sum(hot_rows) == 100_000
     assert max(hot_rows) < 50_000
 
 
 def test_only_the_needed_tables_and_columns_are_read(spark, messy_folder):
-    assert not re.findall("raw_calendar|description", plan_of(neighbourhood_summary(spark, messy_folder)))
-    assert not re.findall("adjusted_price|_nights", plan_of(calendar_price_lookup(spark, messy_folder)))
+    mart = plan_of(neighbourhood_summary(spark, messy_folder))
+    prices = plan_of(calendar_price_lookup(spark, messy_folder))
+    assert not re.findall("raw_calendar|description", mart)
+    assert not re.findall("adjusted_price|_nights", prices)
 
 
 def test_a_choice_of_snapshots_reaches_the_scan_below_the_cleaning(spark, messy_folder):

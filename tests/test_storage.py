@@ -107,6 +107,11 @@ def test_a_scope_splits_rows_alike_as_a_filter_and_as_a_join(spark, size):
     assert rows_of(chosen.exclude(_rows(spark, rows))) == sorted(rows[size:])
 
 
+def test_a_day_that_does_not_exist_selects_nothing(spark):
+    chosen = Scope.snapshots(("007", "2025-02-30"), ("007", SPRING))
+    assert rows_of(chosen.select(_rows(spark, STORED)), "id") == [(3,)]
+
+
 def test_a_scope_refuses_columns_that_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(scope, "MAX_MEMBERS", 3)
     with pytest.raises(ValueError, match="too many values"):

@@ -122,5 +122,5 @@ def test_a_resent_review_is_another_delivery_but_not_another_review(spark, lake,
         raw(spark, "reviews", review, {**review, "id": 3}, {**review, "date": "never"}),
         raw(spark, "reviews", review, review, {**review, "id": 2}),
     )
-    weeks = rows_of(lake.mart(jobs.WEEKLY_REVIEWS).read())
+    weeks = rows_of(lake.history(jobs.WEEKLY_REVIEWS).read())
     assert weeks == [("aria", WINTER - timedelta(WINTER.weekday()), 5, 3, 1)]

@@ -55,8 +55,9 @@ def test_the_neighbourhood_mart_keeps_listings_without_host_or_neighbourhood(enr
     }
 
 
-def test_the_host_mart_has_one_row_for_a_host_whose_listings_disagree(enriched):
-    hosts = rows_of(marts.host_mart(enriched), "host_id", "is_superhost", "total_listings")
+def test_the_host_mart_has_one_row_for_a_host_whose_listings_disagree(listings):
+    mart = marts.host_mart(star.listing_grain(listings), star.host_dimension(listings))
+    hosts = rows_of(mart, "host_id", "is_superhost", "total_listings")
     assert hosts == [(5, True, 2)] * 2 + [(6, False, 1)] * 2
 
 
