@@ -8,7 +8,7 @@ from staylake.analytics import calendars, hosts, reviews, supply
 from staylake.analytics.comparables import comparables
 from staylake.analytics.price_index import price_index
 from staylake.gold import star
-from staylake.gold.landed import read_priced
+from staylake.gold.landed import read_priced, read_prices, read_snapshots
 from staylake.gold.queries import dim_property
 from staylake.operators.snapshots import dated, latest_snapshots, timeline
 from staylake.plans.monitoring import update_review_sketches
@@ -21,16 +21,15 @@ from staylake.warehouse.marts import host_mart
 
 def location_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Current supply and ratings per neighbourhood, city, country and in total."""
-    listings = clean_listings(spark, folder)
-    facts = star.listing_facts(star.listing_grain(latest_snapshots(listings).select(listings)))
+    latest = latest_snapshots(read_snapshots(spark, folder))
+    facts = star.listing_facts(star.listing_grain(latest.select(clean_listings(spark, folder))))
     return supply.hierarchy_totals(facts, Landing(spark, folder).table("cities"))
 
 
 def neighbourhood_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How each neighbourhood's supply and median price changed since the previous snapshot."""
-    listings = clean_listings(spark, folder)
-    facts = star.listing_facts(star.listing_grain(listings, clean_calendar(spark, folder)))
-    return supply.neighbourhood_changes(dated(facts), timeline(listings))
+    grain = star.listing_grain(clean_listings(spark, folder), read_prices(spark, folder))
+    return supply.neighbourhood_changes(dated(grain), timeline(read_snapshots(spark, folder)))
 
 
 def amenity_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def superhost_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Superhosts against other hosts on rating, reviews and availability, by price tier."""
-    enriched = hosted_listings(clean_listings(spark, folder), clean_calendar(spark, folder))
+    enriched = hosted_listings(clean_listings(spark, folder), read_prices(spark, folder))
     return dated(hosts.superhost_gap(enriched))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake import catalog
+from staylake.gold.pricing import calendar_prices
 from staylake.ingestion import inventory
 from staylake.ingestion.discovery import DEFAULT_BASE_URL
 from staylake.ingestion.marks import STAGES, status_counts
@@ -203,8 +204,8 @@ class Commands:
             case "neighbourhoods":
                 return [streams.neighbourhood_stream(lake, rows("raw_listings"), self._cities)]
             case "history":
-                calendar = lake.silver("calendar").read()
-                return [streams.history_stream(lake, rows("raw_listings"), calendar)]
+                prices = calendar_prices(lake.silver("calendar").read())
+                return [streams.history_stream(lake, rows("raw_listings"), prices)]
             case "registry":
                 return [streams.registry_stream(lake, rows("registry_events"))]
             case "weekly-reviews":

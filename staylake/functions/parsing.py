@@ -7,6 +7,8 @@ and all others only after a pattern, which is several times slower, has accepted
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def _whole_number(text: Column, data_type: str) -> Column:
 def _has_digit_ends(text: Column, lowest: str = "0") -> Column:
     """Whether the text begins with a digit from ``lowest`` up and ends with any digit."""
     after_nine = ":"
-    return (text >= lowest) & (text < after_nine) & text.substr(-1, 1).between("0", "9")
+    return (text >= lowest) & (text < after_nine) & F.lit(digits).contains(text.substr(-1, 1))
 
 
 def _without(text: ColumnOrName, characters: str) -> Column:

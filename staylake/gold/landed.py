@@ -1,18 +1,32 @@
-"""Priced listings read from a landing folder, as the input of reports and models."""
+"""The inputs that reports and models share, computed straight from a landing folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.gold.pricing import with_gold_price
+from staylake.gold.pricing import raw_calendar_prices, with_gold_price
 from staylake.operators.snapshots import latest_snapshots
-from staylake.silver.queries import clean_calendar, clean_listings
+from staylake.schema import SNAPSHOT
+from staylake.silver.cleaning import valid_rows
+from staylake.silver.queries import clean_listings
+from staylake.sources.landing import Landing
+
+
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots that have clean listings. Finding them takes no deduplication."""
+    listings = valid_rows(Landing(spark, folder).table("raw_listings"), "listings")
+    return listings.select(*SNAPSHOT).distinct()
+
+
+def read_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar's price of each listing and snapshot that it names."""
+    return raw_calendar_prices(Landing(spark, folder).raw("calendar"))
 
 
 def read_priced(spark: SparkSession, folder: str, *, latest_only: bool = False) -> DataFrame:
     """Whole clean listings with their gold price, optionally of each city's latest snapshot."""
-    listings, calendar = clean_listings(spark, folder), clean_calendar(spark, folder)
+    listings, prices = clean_listings(spark, folder), read_prices(spark, folder)
     if latest_only:
-        latest = latest_snapshots(listings)
-        listings, calendar = latest.select(listings), latest.select(calendar)
-    return with_gold_price(listings, calendar)
+        latest = latest_snapshots(read_snapshots(spark, folder))
+        listings, prices = latest.select(listings), latest.select(prices)
+    return with_gold_price(listings, prices)

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from staylake.functions.columns import ColumnOrName, reused
 from staylake.functions.numbers import band
-from staylake.operators.medians import small_group_median
+from staylake.operators.dedup import first_value_per_day
+from staylake.operators.medians import array_median
 from staylake.operators.snapshots import join_where_delivered
 from staylake.schema import SNAPSHOT
+from staylake.silver.cleaning import valid_rows
 
 # The price tiers with their exclusive upper limits, in local currency.
 TIER_LIMITS = {"budget": 100, "mid-range": 200, "premium": 400}
@@ -20,6 +22,8 @@ TOP_TIER = "luxury"
 UNKNOWN_TIER = "unknown"
 PRICE_TIERS = (*TIER_LIMITS, TOP_TIER, UNKNOWN_TIER)
 
+_LISTING = [*SNAPSHOT, "listing_id"]
+
 
 @reused
 def price_tier(price: ColumnOrName) -> Column:
@@ -28,33 +32,45 @@ def price_tier(price: ColumnOrName) -> Column:
 
 
 def calendar_prices(calendar: DataFrame) -> DataFrame:
-    """Each listing's number of open, priced nights per snapshot and their lower median price."""
-    return _median_prices(calendar.where(F.col("available") & F.col("price").isNotNull()))
+    """Per snapshot and listing of a clean calendar, its open, priced nights and their lower median.
+
+    A listing without such a night has a null price. A clean calendar holds a night once, so a group
+    is no larger than the booking horizon.
+    """
+    return _medians(calendar, F.collect_list(_open_price()))
+
 
+def raw_calendar_prices(raw: DataFrame) -> DataFrame:
+    """The same prices straight from the raw calendar, without shuffling its nights one by one."""
+    nights = valid_rows(raw, "calendar")
+    blocks = first_value_per_day(nights, _LISTING, "date", "row_id", _open_price())
+    return _medians(blocks, F.array_compact(F.flatten(F.collect_list("values"))))
 
-def with_gold_price(listings: DataFrame, calendar: DataFrame | None) -> DataFrame:
+
+def with_gold_price(listings: DataFrame, prices: DataFrame | None) -> DataFrame:
     """Clean listings with the ``price`` that gold uses, its ``price_source`` and ``listed_price``.
 
-    In a snapshot with a calendar, a listing without an open, priced night has no price at all.
-    Falling back to its listed price would mix two kinds of prices within one snapshot.
+    In a snapshot with :func:`calendar_prices`, a listing without one has no price at all. Falling
+    back to its listed price would mix two kinds of prices within one snapshot.
     """
     listed = listings.withColumnRenamed("price", "listed_price")
     own = {"price": F.col("listed_price"), "price_source": F.lit("listing")}
-    if calendar is None:
+    if prices is None:
         return listed.withColumns(own)
-    medians = _median_prices(calendar).withColumnRenamed("listing_id", "id")
     from_calendar = {"price": F.col("price"), "price_source": F.lit("calendar")}
     chosen = {
         name: F.when(F.col("delivered"), value).otherwise(own[name])
         for name, value in from_calendar.items()
     }
-    joined = join_where_delivered(listed, medians, "id", "price")
-    return joined.withColumns(chosen).drop("delivered")
+    by_id = prices.withColumnRenamed("listing_id", "id")
+    return join_where_delivered(listed, by_id, "id", "price").withColumns(chosen).drop("delivered")
+
+
+def _open_price() -> Column:
+    return F.when(F.col("available"), F.col("price"))
 
 
-def _median_prices(calendar: DataFrame) -> DataFrame:
-    """A clean calendar holds a night once, so a group is no larger than the booking horizon."""
-    open_price = F.when(F.col("available"), F.col("price"))
-    return calendar.groupBy(*SNAPSHOT, "listing_id").agg(
-        F.count(open_price).alias("priced_days"), small_group_median(open_price).alias("price")
-    )
+def _medians(rows: DataFrame, open_prices: Column) -> DataFrame:
+    gathered = rows.groupBy(*_LISTING).agg(open_prices.alias("prices"))
+    priced_days = F.size("prices").cast("bigint").alias("priced_days")
+    return gathered.select(*_LISTING, priced_days, array_median("prices").alias("price"))

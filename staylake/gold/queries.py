@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.gold import pricing, star
-from staylake.gold.landed import read_priced
+from staylake.gold import star
+from staylake.gold.landed import read_priced, read_prices
 from staylake.schema import SNAPSHOT
-from staylake.silver.queries import clean_calendar, clean_listings
+from staylake.silver.queries import clean_listings
 from staylake.sources.landing import Landing
 
 
 def calendar_price_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's median price over its open calendar nights, per snapshot."""
-    return pricing.calendar_prices(clean_calendar(spark, folder))
+    return read_prices(spark, folder).where(F.col("priced_days") > 0)
 
 
 def priced_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,12 +42,12 @@ def dim_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_property(spark: SparkSession, folder: str) -> DataFrame:
     """The property dimension: what each listing offers and its price tier."""
-    grain = star.listing_grain(clean_listings(spark, folder), clean_calendar(spark, folder))
+    grain = star.listing_grain(clean_listings(spark, folder), read_prices(spark, folder))
     return star.property_dimension(grain)
 
 
 def fact_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: one row per listing and snapshot with its measures and dimension keys."""
     cities = Landing(spark, folder).table("cities")
-    grain = star.listing_grain(clean_listings(spark, folder), clean_calendar(spark, folder), cities)
+    grain = star.listing_grain(clean_listings(spark, folder), read_prices(spark, folder), cities)
     return star.listing_facts(grain)

@@ -84,14 +84,15 @@ def with_city(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
 
 
 def listing_grain(
-    listings: DataFrame, calendar: DataFrame | None = None, cities: DataFrame | None = None
+    listings: DataFrame, prices: DataFrame | None = None, cities: DataFrame | None = None
 ) -> DataFrame:
     """Clean listings with their gold price, typed measures and the keys of all four dimensions.
 
-    The property dimension and the fact table are both projections of these rows. As in the
-    location dimension, ``country`` belongs to the neighbourhood and is null without one.
+    ``prices`` are the calendar's, if there is one. The property dimension and the fact table are
+    both projections of these rows. As in the location dimension, ``country`` belongs to the
+    neighbourhood and is null without one.
     """
-    priced = with_gold_price(listings, calendar).withColumnsRenamed(
+    priced = with_gold_price(listings, prices).withColumnsRenamed(
         {"id": "listing_id", "name": "listing_name", "neighbourhood_cleansed": "neighbourhood"}
     )
     listing_key = surrogate_key("listing_id", "snapshot_date")

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.gold import star
-from staylake.gold.queries import dim_property
+from staylake.gold.landed import read_snapshots
+from staylake.gold.queries import dim_host, dim_property
 from staylake.history import movements
 from staylake.history.hosts import host_versions
 from staylake.history.properties import PROPERTY_VERSIONS, TRACKED, property_versions
@@ -50,14 +50,13 @@ def property_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How listings enter, leave and move between price tiers from snapshot to snapshot."""
-    steps = timeline(clean_listings(spark, folder))
+    steps = timeline(read_snapshots(spark, folder))
     return movements.tier_transitions(dated(dim_property(spark, folder)), steps)
 
 
 def host_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which a host was present in a city with one status and response time."""
-    listings = clean_listings(spark, folder)
-    return host_versions(dated(star.host_dimension(listings)), timeline(listings))
+    return host_versions(dated(dim_host(spark, folder)), timeline(read_snapshots(spark, folder)))
 
 
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:

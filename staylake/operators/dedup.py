@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 from staylake.functions.columns import ColumnOrName, quoted
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
+_DAYS_PER_BLOCK = 8
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -28,6 +29,28 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(*picks)
 
 
+def first_value_per_day(
+    rows: DataFrame, key: Sequence[str], day: str, order: str, value: Column
+) -> DataFrame:
+    """The ``value`` that :func:`first_per_key` would keep of each key and day, without the days.
+
+    A key gets one row per block of consecutive days, whose array ``values`` has nulls for the gaps.
+    Where a key's days lie together, that many times fewer rows are shuffled.
+    """
+    day_no = F.unix_date(day)
+    slot = F.pmod(day_no, F.lit(_DAYS_PER_BLOCK))
+    picks = ", ".join(
+        f"min_by(_value, {quoted(order)}) FILTER (WHERE _slot = {number})"
+        for number in range(_DAYS_PER_BLOCK)
+    )
+    return (
+        rows.withColumns({"_value": value, "_slot": slot, "_block": day_no - slot})
+        .groupBy(*key, "_block")
+        .agg(F.expr(f"array({picks})").alias("values"))
+        .drop("_block")
+    )
+
+
 def top_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -14,10 +14,9 @@ _BANDS_PER_LOG_UNIT = 1000
 _LOG_OF_LARGEST_DOUBLE = 710.0
 
 
-def small_group_median(value: ColumnOrName) -> Column:
-    """Aggregate: the lower median, for groups whose size is bounded, like a listing's nights."""
-    values = F.sort_array(F.collect_list(value))
-    return F.get(values, F.shiftright(F.size(values) - 1, 1))
+def array_median(values: ColumnOrName) -> Column:
+    """The lower median of an array without nulls, for groups of a bounded size."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
 
 
 def large_group_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:

@@ -55,9 +55,9 @@ def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure:
     That is, whether ``figures`` has any row of the snapshot, which tells a key without data from a
     snapshot without the file.
     """
-    figures = figures.select(*SNAPSHOT, key, figure)
-    # Reading the figure keeps Spark from pruning this branch into a plan of its own, so that both
-    # joins share one pass over the table behind the figures.
+    # Both joins share one pass over the table behind the figures only if Spark plans it alike for
+    # both. Hence the filter that it would infer for the first, and the figure read by the second.
+    figures = figures.select(*SNAPSHOT, key, figure).where(F.isnotnull(key))
     snapshots = figures.groupBy(*SNAPSHOT).agg(F.count(figure).alias("delivered"))
     joined = rows.join(figures, [*SNAPSHOT, key], "left")
     return skew_join(joined, snapshots, SNAPSHOT, "left").withColumn(

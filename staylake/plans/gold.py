@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from staylake.gold import star
+from staylake.gold.pricing import calendar_prices
 from staylake.plans.concurrency import concurrently
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope, limited_to
@@ -19,11 +20,11 @@ def build_gold(lake: Lake, cities: DataFrame, snapshots: Scope | None = None) ->
     Returns the snapshots that have clean listings. The others get no rows.
     """
     listings = limited_to(lake.silver("listings").read(), snapshots)
-    calendar = None
+    prices = None
     if lake.silver("calendar").exists():
-        calendar = limited_to(lake.silver("calendar").read(), snapshots)
+        prices = calendar_prices(limited_to(lake.silver("calendar").read(), snapshots))
 
-    with cached(star.listing_grain(listings, calendar, cities)) as grain:
+    with cached(star.listing_grain(listings, prices, cities)) as grain:
         stores = [
             partial(lake.gold(table).replace, rows, snapshots)
             for table, rows in star.star_tables(listings, grain, cities).items()

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise the checkpoints of a stream that runs for months would pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh runs several hundred distinct stages, and a stream runs its stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind each expression makes plans several times slower to build.

@@ -69,7 +69,8 @@ def price_stream(lake: Lake, raw_calendar: DataFrame) -> DataStreamWriter:
             *SNAPSHOT, "listing_id", "date", "row_id", "available", "price"
         )
         calendar = _merge_clean(nights, incoming, "calendar", touched)
-        lake.gold(CALENDAR_PRICES).replace(calendar_prices(calendar), touched)
+        prices = calendar_prices(calendar).where(F.col("priced_days") > 0)
+        lake.gold(CALENDAR_PRICES).replace(prices, touched)
 
     return for_each_batch(raw_calendar, lake, CALENDAR_PRICES, apply)
 
@@ -89,8 +90,8 @@ def neighbourhood_stream(
     return for_each_batch(raw_listings, lake, NEIGHBOURHOOD_MART, apply)
 
 
-def history_stream(lake: Lake, raw_listings: DataFrame, calendar: DataFrame) -> DataStreamWriter:
-    """Keep the property history current, with prices from the clean, static ``calendar``."""
+def history_stream(lake: Lake, raw_listings: DataFrame, prices: DataFrame) -> DataStreamWriter:
+    """Keep the property history current, given the ``prices`` of a static calendar."""
     stream = "property_history"
     received = lake.stream_table(stream, "listings", SNAPSHOT)
     properties = lake.stream_table(stream, "properties", SNAPSHOT)
@@ -98,7 +99,7 @@ def history_stream(lake: Lake, raw_listings: DataFrame, calendar: DataFrame) ->
     def apply(batch: DataFrame, _: int) -> None:
         touched = Scope.of(batch)
         listings = _merge_clean(received, _modelled_listings(batch), "listings", touched)
-        grain = star.listing_grain(listings, touched.select(calendar))
+        grain = star.listing_grain(listings, touched.select(prices))
         properties.replace(star.property_dimension(grain), touched)
         repair_history(lake, properties.read(), touched)
 

@@ -6,15 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylake.gold.landed import read_prices
 from staylake.operators.snapshots import dated
 from staylake.plans.concurrency import concurrently
 from staylake.plans.history import PROPERTY_HISTORY
 from staylake.plans.silver import stored_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
 from staylake.schema import TABLES
-from staylake.silver.queries import clean_calendar
 from staylake.sources.lake import Lake
 from staylake.sources.landing import Landing
+from staylake.sources.scratch import checkpointed
 from staylake.streaming import jobs
 from staylake.streaming.replay import Stream, replay
 
@@ -48,7 +49,7 @@ def stream_neighbourhood_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_property_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw listings, older snapshots after newer ones too, and return the history."""
     lake = Lake.scratch(spark)
-    stream = partial(jobs.history_stream, lake, calendar=clean_calendar(spark, folder))
+    stream = partial(jobs.history_stream, lake, prices=checkpointed(read_prices(spark, folder)))
     _replay_raw(Landing(spark, folder), "listings", stream)
     return lake.history(PROPERTY_HISTORY).read()
 

@@ -64,19 +64,19 @@ def enriched_from_star(
 
 
 def enriched_from_silver(
-    listings: DataFrame, calendar: DataFrame | None, cities: DataFrame | None
+    listings: DataFrame, prices: DataFrame | None, cities: DataFrame | None
 ) -> DataFrame:
     """The same rows without stored gold, where fact and property are still one row."""
-    rows = hosted_listings(listings, calendar, cities).drop("country")
+    rows = hosted_listings(listings, prices, cities).drop("country")
     locations = star.location_dimension(listings, cities)
     return _attach(rows, locations, "location_key", _FROM_LOCATION).select(*_COLUMNS)
 
 
 def hosted_listings(
-    listings: DataFrame, calendar: DataFrame | None = None, cities: DataFrame | None = None
+    listings: DataFrame, prices: DataFrame | None = None, cities: DataFrame | None = None
 ) -> DataFrame:
     """Enriched rows without the neighbourhood's point, which take just one join."""
-    grain = star.listing_grain(listings, calendar, cities)
+    grain = star.listing_grain(listings, prices, cities)
     return _attach(grain, star.host_dimension(listings), "host_key", _FROM_HOST)
 
 

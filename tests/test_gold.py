@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+from random import Random
 
 from staylake.gold import star
-from staylake.gold.pricing import with_gold_price
-from tests.builders import SPRING, cities, night, silver
-from tests.compare import rows_of
+from staylake.gold.pricing import calendar_prices, raw_calendar_prices, with_gold_price
+from tests.builders import SPRING, cities, night, raw, silver
+from tests.compare import assert_same_frames, rows_of
 
 
 def _md5(text: str) -> str:
@@ -25,7 +26,8 @@ def test_a_calendar_replaces_all_listed_prices_of_its_snapshot_only(spark):
     )
     open_nights = [night(1, day, price) for day, price in enumerate([40, 10, 30, 20, None])]
     calendar = silver(spark, "calendar", *open_nights, night(1, 9, 1, "f"), night(2, 0, 5, "f"))
-    assert rows_of(with_gold_price(listings, calendar), "id", "price", "price_source") == [
+    priced = with_gold_price(listings, calendar_prices(calendar))
+    assert rows_of(priced, "id", "price", "price_source") == [
         (1, 20.0, "calendar"),
         (2, None, "calendar"),
         (3, None, "calendar"),
@@ -33,6 +35,22 @@ def test_a_calendar_replaces_all_listed_prices_of_its_snapshot_only(spark):
     ]
 
 
+def test_prices_from_the_raw_calendar_equal_those_from_the_clean_one(spark):
+    random = Random(1)
+    around_1970, ahead = range(-20_120, -20_080), range(40)
+    nights = [
+        night(
+            random.choice([1, random.randrange(300)]),
+            random.choice([*around_1970, *ahead]),
+            random.choice([None, "NaN", *range(20)]),
+            random.choice("ttf?"),
+        )
+        for _ in range(3000)
+    ]
+    from_raw = raw_calendar_prices(raw(spark, "calendar", *nights).repartition(3))
+    assert_same_frames(from_raw, calendar_prices(silver(spark, "calendar", *nights)))
+
+
 def test_dates_have_iso_weeks_but_calendar_years(spark):
     days = ["2025-12-28", "2025-12-29", "2025-12-29 08:00", "never"]
     scraped = [{"id": number, "last_scraped": day} for number, day in enumerate(days)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylake.operators.components import connected_components
 from staylake.operators.dedup import first_per_key
 from staylake.operators.joins import skew_join
-from staylake.operators.medians import large_group_medians, small_group_median
+from staylake.operators.medians import array_median, large_group_medians
 from staylake.operators.nearest import NearestSearch
 from staylake.operators.pairing import pair_off
 from staylake.operators.scd2 import Scd2
@@ -52,7 +52,7 @@ def test_both_medians_are_the_lower_middle_value(spark):
     expected |= {"nan": math.nan, "none": None}
 
     values = frame(spark, "name string, value double", rows)
-    small = values.groupBy("name").agg(small_group_median("value"))
+    small = values.groupBy("name").agg(array_median(F.collect_list("value")))
     large = large_group_medians(values, ["name"], "value").select("name", "median")
     assert_same_rows(small.collect(), expected.items())
     assert_same_rows(large.collect(), expected.items())

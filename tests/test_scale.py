@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake import catalog
+from staylake.gold.pricing import calendar_prices, with_gold_price
 from staylake.gold.queries import calendar_price_lookup
 from staylake.operators.joins import skew_join
 from staylake.schema import TABLES
@@ -15,7 +16,7 @@ from staylake.silver.cleaning import clean
 from staylake.silver.queries import clean_calendar
 from staylake.sources.scope import Scope
 from staylake.warehouse.queries import neighbourhood_summary
-from tests.builders import WINTER, raw
+from tests.builders import WINTER, night, raw, silver
 from tests.compare import plan_of
 
 CORE_QUERIES = [
@@ -51,6 +52,15 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, settings):
     assert max(hot_rows) < 50_000
 
 
+def test_pricing_reads_a_stored_calendar_once(spark, lake):
+    lake.silver("calendar").overwrite(silver(spark, "calendar", night(1, 0, 80)))
+    prices = calendar_prices(lake.silver("calendar").read())
+    priced = with_gold_price(silver(spark, "listings", {"id": 1}), prices)
+    assert len(priced.collect()) == 1
+    final_plan, _ = plan_of(priced).split("== Initial Plan ==")
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_only_the_needed_tables_and_columns_are_read(spark, messy_folder):
     mart = plan_of(neighbourhood_summary(spark, messy_folder))
     prices = plan_of(calendar_price_lookup(spark, messy_folder))

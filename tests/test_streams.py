@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from staylake.gold.pricing import calendar_prices
 from staylake.plans.history import PROPERTY_HISTORY
 from staylake.plans.silver import stored_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
@@ -89,7 +90,7 @@ def test_an_older_snapshot_splits_a_stored_version(spark, lake, deliver):
     calendar = silver(spark, "calendar", night(1, 0, 500, snapshot_date=SPRING))
     seen = [{"id": 1, "price": 50, "snapshot_date": day} for day in (WINTER, SUMMER, SPRING)]
     deliver(
-        partial(jobs.history_stream, lake, calendar=calendar),
+        partial(jobs.history_stream, lake, prices=calendar_prices(calendar)),
         "raw_listings",
         raw(spark, "listings", *seen[:2]),
         raw(spark, "listings", seen[2]),
