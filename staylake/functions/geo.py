@@ -33,15 +33,24 @@ def position(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     )
 
 
-def arc_length(offsets: Iterable[Column]) -> Column:
-    """The metres along the surface between two points that lie ``offsets`` apart on the axes."""
+def length(offsets: Iterable[Column]) -> Column:
+    """The metres in a straight line between two points that lie ``offsets`` apart on the axes."""
     x, y, z = offsets
-    chord = F.sqrt(x * x + y * y + z * z)
+    return F.sqrt(x * x + y * y + z * z)
+
+
+def chord_between(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The straight line between two positions: cheap, and never longer than their distance."""
+    left, right = as_column(left), as_column(right)
+    return length(left[axis] - right[axis] for axis in AXES)
+
+
+def arc_over(chord: Column) -> Column:
+    """The metres along the surface between the ends of a straight line of that length."""
     diameter = 2 * EARTH_RADIUS_M
     return F.asin(F.when(chord > diameter, 1.0).otherwise(chord / diameter)) * diameter
 
 
 def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The great-circle distance between two positions in metres, null if one is null."""
-    left, right = as_column(left), as_column(right)
-    return arc_length(left[axis] - right[axis] for axis in AXES)
+    return arc_over(chord_between(left, right))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.gold.pricing import raw_calendar_prices, with_gold_price
+from staylake.gold.pricing import deduplicated_prices, with_gold_price
 from staylake.operators.snapshots import latest_snapshots
 from staylake.schema import SNAPSHOT
 from staylake.silver.cleaning import valid_rows
@@ -20,7 +20,7 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar's price of each listing and snapshot that it names."""
-    return raw_calendar_prices(Landing(spark, folder).raw("calendar"))
+    return deduplicated_prices(valid_rows(Landing(spark, folder).raw("calendar"), "calendar"))
 
 
 def read_priced(spark: SparkSession, folder: str, *, latest_only: bool = False) -> DataFrame:

@@ -14,7 +14,6 @@ from staylake.operators.dedup import first_value_per_day
 from staylake.operators.medians import array_median
 from staylake.operators.snapshots import join_where_delivered
 from staylake.schema import SNAPSHOT
-from staylake.silver.cleaning import valid_rows
 
 # The price tiers with their exclusive upper limits, in local currency.
 TIER_LIMITS = {"budget": 100, "mid-range": 200, "premium": 400}
@@ -40,9 +39,8 @@ def calendar_prices(calendar: DataFrame) -> DataFrame:
     return _medians(calendar, F.collect_list(_open_price()))
 
 
-def raw_calendar_prices(raw: DataFrame) -> DataFrame:
-    """The same prices straight from the raw calendar, without shuffling its nights one by one."""
-    nights = valid_rows(raw, "calendar")
+def deduplicated_prices(nights: DataFrame) -> DataFrame:
+    """The same prices from valid nights that may still repeat, far sooner than by cleaning them."""
     blocks = first_value_per_day(nights, _LISTING, "date", "row_id", _open_price())
     return _medians(blocks, F.array_compact(F.flatten(F.collect_list("values"))))
 

@@ -158,7 +158,7 @@ def host_dimension(listings: DataFrame) -> DataFrame:
     hosted = listings.select(
         *SNAPSHOT, to_id("host_id").alias("host_id"), "row_id", *_HOST_ATTRIBUTES
     ).where(F.col("host_id").isNotNull())
-    hosts = first_per_key(hosted, [*SNAPSHOT, "host_id"], "row_id")
+    hosts = first_per_key(hosted, ["host_id", *SNAPSHOT], "row_id")
     return hosts.withColumn("host_since", plausible_iso_text("host_since")).select(
         *_snapshot_as_text(),
         "host_id",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylake.operators.snapshots import beside_previous
+from staylake.operators.snapshots import beside_previous, timeline
 from staylake.schema import SNAPSHOT
+from staylake.sources.scratch import checkpointed
 
 ABSENT_TIER = "absent"
 
@@ -58,7 +59,7 @@ def tier_transitions(properties: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def night_changes(calendar: DataFrame, steps: DataFrame) -> DataFrame:
+def night_changes(calendar: DataFrame) -> DataFrame:
     """Per listing, the nights that closed, reopened or changed price since the previous calendar.
 
     Each night looks back at its own last sighting, and the per-listing totals are then kept only
@@ -73,16 +74,21 @@ def night_changes(calendar: DataFrame, steps: DataFrame) -> DataFrame:
     available, was_available = F.col("available"), F.col("was_available")
     closed = was_available & ~available
     closed_value = F.sum(F.when(closed, F.col("previous_price")))
-    totals = (
-        calendar.where(available.isNotNull())
-        .withColumns(earlier)
+    compared = available.isNotNull() & was_available.isNotNull()
+    repriced = compared & (F.col("price") != F.col("previous_price"))
+    totals = checkpointed(
+        calendar.withColumns(earlier)
         .groupBy(*SNAPSHOT, "listing_id", "previous_date")
         .agg(
-            F.count("*").alias("nights_compared"),
+            F.count_if(compared).alias("nights_compared"),
             F.count_if(closed).alias("nights_closed"),
             F.count_if(available & ~was_available).alias("nights_reopened"),
-            F.count_if(F.col("price") != F.col("previous_price")).alias("nights_repriced"),
+            F.count_if(repriced).alias("nights_repriced"),
             F.coalesce(closed_value, F.lit(0.0)).alias("closed_value"),
         )
     )
-    return totals.join(steps, [*SNAPSHOT, "previous_date"]).select(*totals.columns)
+    return (
+        totals.where(F.col("nights_compared") > 0)
+        .join(timeline(totals), [*SNAPSHOT, "previous_date"])
+        .select(*totals.columns)
+    )

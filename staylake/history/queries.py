@@ -66,5 +66,4 @@ def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Likely bookings, reopenings and repricing per listing between successive calendars."""
-    calendar = clean_calendar(spark, folder)
-    return movements.night_changes(calendar, timeline(calendar))
+    return movements.night_changes(clean_calendar(spark, folder))

@@ -130,7 +130,7 @@ def _place_in(layer: str, naming: Naming) -> Column:
     """Where an object lies, or null if its key doesn't fit the layer."""
 
     def folder_value(segment: int) -> Column:
-        folder = F.split_part("object_key", F.lit("/"), F.lit(segment))
+        folder = F.substring_index(F.substring_index("object_key", "/", segment), "/", -1)
         return F.substr(folder, F.instr(folder, "=") + 1)
 
     table = F.regexp_extract("object_key", rf"^{naming.key_pattern}\z", 1)

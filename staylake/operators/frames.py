@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.columns import quoted
+from staylake.functions.columns import ColumnOrName, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +27,11 @@ def columns_first(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
+def spread(rows: DataFrame, *key: ColumnOrName) -> DataFrame:
+    """Deal rows out to all cores by ``key``, ahead of work that their size doesn't foretell."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on afterwards.
 

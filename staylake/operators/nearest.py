@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.geo import AXES, arc_length, distance, position
+from staylake.functions.geo import AXES, arc_over, chord_between, length, position
 from staylake.operators.dedup import top_per_key
+from staylake.operators.frames import spread, with_computed_once
 from staylake.operators.joins import skew_join
 from staylake.sources.scratch import checkpointed
 
@@ -53,7 +54,8 @@ class NearestSearch:
         Both frames have the group columns, ``latitude`` and ``longitude``. Targets also have a
         struct ``target`` whose field ``id`` is unique within the group.
         """
-        sites = places.select(*self._site).distinct().withColumn("at", position(*POINT))
+        distinct_places = spread(places.select(*self._site).distinct(), *self._site)
+        sites = distinct_places.withColumn("at", position(*POINT))
         members = (
             top_per_key(targets, self._site, ["target.id"], self.count)
             .select(*self.group, "target", position(*POINT).alias("target_at"))
@@ -69,7 +71,8 @@ class NearestSearch:
 
     @property
     def _site(self) -> list[str]:
-        return [*self.group, *POINT]
+        """Sorts decide most comparisons by the first column alone, so a coordinate leads."""
+        return [*POINT, *self.group]
 
     @property
     def _cell(self) -> list[str]:
@@ -95,10 +98,10 @@ class NearestSearch:
             )
             .where(F.col("targets") >= self.count)
         )
-        far_corner = arc_length(
+        far_corner = length(
             F.expr(f"greatest(at.{axis} - min_{axis}, max_{axis} - at.{axis})") for axis in AXES
         )
-        reach = F.least(F.ceil(F.min(far_corner)), F.lit(self.radius_m)).cast("int")
+        reach = F.least(F.ceil(arc_over(F.min(far_corner))), F.lit(self.radius_m)).cast("int")
         return (
             skew_join(self._in_cells_of_all_levels(sites, "at"), boxes, self._cell, "left")
             .groupBy(*self._site, "at")
@@ -111,19 +114,16 @@ class NearestSearch:
         Where a cell has more, the next target stands for the ``rest_of`` that cell, at the least
         distance that any of them can have.
         """
-        batch = top_per_key(members, self._cell, ["target.id"], self.batch + 1, "turn")
+        batch = top_per_key(members, ["cell.x", *self._cell], ["target.id"], self.batch + 1, "turn")
         is_rest = F.col("turn") > self.batch
-        metres = F.when(is_rest, _distance_to_cell()).otherwise(distance("at", "target_at"))
+        chord = F.when(is_rest, _chord_to_cell()).otherwise(chord_between("at", "target_at"))
+        near = skew_join(probes, batch, self._cell, condition=chord <= _margin())
+        metres = F.floor(arc_over(F.col("chord")) + 0.5).cast("int")
         return (
-            skew_join(probes, batch, self._cell)
-            .select(
-                *self._site,
-                "reach",
-                "target",
-                _whole_metres(metres).alias("distance_m"),
-                F.when(is_rest, F.col("cell")).alias("rest_of"),
-            )
+            with_computed_once(near, {"chord": chord})
+            .withColumns({"distance_m": metres, "rest_of": F.when(is_rest, F.col("cell"))})
             .where(F.col("distance_m") <= F.col("reach"))
+            .select(*self._site, "reach", "target", "distance_m", "rest_of")
         )
 
     def _best(self, offers: DataFrame) -> DataFrame:
@@ -169,13 +169,12 @@ class NearestSearch:
         parent = [*self.group, "parent"]
         children = members.select(*parent, "cell").distinct()
         sites = rests.withColumnRenamed("cell", "parent").withColumn("at", position(*POINT))
-        within_reach = _whole_metres(_distance_to_cell()) <= F.col("reach")
-        return skew_join(sites, children, parent, condition=within_reach)
+        return skew_join(sites, children, parent, condition=_chord_to_cell() <= _margin())
 
 
 def _cells_within_reach(sites: DataFrame) -> DataFrame:
     """The at most eight cells that cover everything within each site's reach."""
-    margin = F.col("reach") + 0.75
+    margin = _margin()
     rows = sites.withColumn("level", F.ceil(F.log2(margin * 2)).cast("int"))
     edge = _edge(F.col("level"))
     for axis in AXES:
@@ -190,19 +189,20 @@ def _cell_of(at: str, level: Column) -> Column:
     return F.struct(level.alias("level"), *indices)
 
 
-def _distance_to_cell() -> Column:
+def _chord_to_cell() -> Column:
     edge = _edge(F.col("cell.level"))
 
     def gap(axis: str) -> Column:
         offset = F.col(f"at.{axis}") - F.col(f"cell.{axis}") * edge
         return F.greatest(-offset, offset - edge, F.lit(0.0))
 
-    return arc_length(map(gap, AXES)) - _SLACK_M
+    return length(map(gap, AXES)) - _SLACK_M
 
 
 def _edge(level: Column) -> Column:
     return F.pow(2.0, level)
 
 
-def _whole_metres(metres: Column) -> Column:
-    return F.floor(metres + 0.5).cast("int")
+def _margin() -> Column:
+    """Safely more than any distance that rounds to a site's reach."""
+    return F.col("reach") + 0.75

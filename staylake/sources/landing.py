@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.operators.frames import spread
 from staylake.schema import INPUT_SCHEMAS, TABLES
 from staylake.sources.filesystem import FileSystem
 
@@ -39,7 +40,7 @@ class Landing:
         cores = self.spark.sparkContext.defaultParallelism
         fills_half_the_cores = stored.size >= _SMALLEST_SPLIT_BYTES * cores / 2
         if stored.is_file and stored.size >= _WORTH_SPREADING_BYTES and not fills_half_the_cores:
-            return rows.repartition(cores, F.shiftright("row_id", _BLOCK_BITS))
+            return spread(rows, F.shiftright("row_id", _BLOCK_BITS))
         return rows
 
     def raw_tables(self) -> dict[str, DataFrame]:

@@ -1,0 +1,27 @@
+"""What a stream has received so far."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylake.schema import SNAPSHOT
+from staylake.sources.lake import Lake
+from staylake.sources.scope import Scope
+
+
+class BatchLog:
+    """Rows filed under their batch. A replayed batch replaces its own, and none rewrites others."""
+
+    def __init__(self, lake: Lake, stream: str, partition_by: Sequence[str] = SNAPSHOT):
+        self._table = lake.stream_table(stream, "received", ["batch_id", *partition_by])
+
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[Scope, DataFrame]:
+        """Store a batch, and return its snapshots and all the rows ever received for those."""
+        this_batch = Scope(("batch_id",), frozenset({(str(batch_id),)}))
+        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), this_batch)
+        received = self._table.read()
+        touched = Scope.of(this_batch.select(received))
+        return touched, touched.select(received).drop("batch_id")

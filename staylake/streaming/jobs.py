@@ -2,7 +2,7 @@
 
 No row is ever too late: a record may arrive months after its snapshot and still displace a stored
 one. No watermark could then release state, so state that grows with the rows is kept in lake
-tables, of which a batch rewrites only the snapshots or cities that it touches.
+tables, of which a batch works on only the snapshots or cities that it touches.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.dates import utc_now
 from staylake.gold import star
-from staylake.gold.pricing import calendar_prices
+from staylake.gold.pricing import deduplicated_prices
 from staylake.ingestion.marks import decisive_marks
 from staylake.ingestion.registry import Registry
 from staylake.operators.snapshots import count_per_snapshot
-from staylake.plans.history import repair_history
+from staylake.plans.history import PROPERTY_HISTORY, repair_history
 from staylake.plans.silver import INGESTED_AT, store_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
 from staylake.schema import SNAPSHOT
 from staylake.silver.cleaning import valid_rows, without_repeats
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope
-from staylake.sources.table import Table
 from staylake.streaming import review_tallies
+from staylake.streaming.batch_log import BatchLog
 from staylake.streaming.files import for_each_batch
 from staylake.warehouse.enriched import hosted_listings
 from staylake.warehouse.marts import neighbourhood_mart
@@ -37,22 +37,17 @@ WEEKLY_REVIEWS = "weekly_reviews"
 def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
     """Keep one silver table and its quality metrics current."""
     stream = f"silver_{table}"
-    receipts = lake.stream_table(stream, "receipts", ["batch_id"])
+    receipts = BatchLog(lake, stream, partition_by=[])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Counts are filed under their batch, so that a replayed batch overwrites its own.
-        this_batch = Scope(("batch_id",), frozenset({(str(batch_id),)}))
-        received = count_per_snapshot(batch, "rows").withColumn("batch_id", F.lit(batch_id))
-        receipts.replace(received, this_batch)
-        all_received = receipts.read()
-        touched = Scope.of(this_batch.select(all_received))
+    def first_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return without_repeats(stored.unionByName(incoming, allowMissingColumns=True), table)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched, counts = receipts.add(count_per_snapshot(batch, "rows"), batch_id)
         incoming = valid_rows(batch, table).withColumn(INGESTED_AT, utc_now())
-        _merge_clean(lake.silver(table), incoming, table, touched)
-        raw_counts = (
-            touched.select(all_received)
-            .groupBy(*SNAPSHOT, F.lit(table).alias("table_name"))
-            .agg(F.sum("rows").alias("raw_row_count"))
+        lake.silver(table).update(incoming, touched, first_wins)
+        raw_counts = counts.groupBy(*SNAPSHOT, F.lit(table).alias("table_name")).agg(
+            F.sum("rows").alias("raw_row_count")
         )
         store_metrics(lake, raw_counts, {table: touched})
 
@@ -61,49 +56,45 @@ def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
 
 def price_stream(lake: Lake, raw_calendar: DataFrame) -> DataStreamWriter:
     """Keep each listing's median calendar price current."""
-    nights = lake.stream_table(CALENDAR_PRICES, "nights", SNAPSHOT)
+    log = BatchLog(lake, CALENDAR_PRICES)
+    nights = valid_rows(raw_calendar, "calendar").select(
+        *SNAPSHOT, "listing_id", "date", "row_id", "available", "price"
+    )
 
-    def apply(batch: DataFrame, _: int) -> None:
-        touched = Scope.of(batch)
-        incoming = valid_rows(batch, "calendar").select(
-            *SNAPSHOT, "listing_id", "date", "row_id", "available", "price"
-        )
-        calendar = _merge_clean(nights, incoming, "calendar", touched)
-        prices = calendar_prices(calendar).where(F.col("priced_days") > 0)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched, received = log.add(batch, batch_id)
+        prices = deduplicated_prices(received).where(F.col("priced_days") > 0)
         lake.gold(CALENDAR_PRICES).replace(prices, touched)
 
-    return for_each_batch(raw_calendar, lake, CALENDAR_PRICES, apply)
+    return for_each_batch(nights, lake, CALENDAR_PRICES, apply)
 
 
 def neighbourhood_stream(
     lake: Lake, raw_listings: DataFrame, cities: DataFrame
 ) -> DataStreamWriter:
     """Keep the neighbourhood mart current."""
-    received = lake.stream_table(NEIGHBOURHOOD_MART, "listings", SNAPSHOT)
+    log = BatchLog(lake, NEIGHBOURHOOD_MART)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        touched = Scope.of(batch)
-        listings = _merge_clean(received, _modelled_listings(batch), "listings", touched)
-        summary = neighbourhood_mart(hosted_listings(listings, cities=cities))
-        lake.mart(NEIGHBOURHOOD_MART).replace(summary, touched)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched, received = log.add(batch, batch_id)
+        enriched = hosted_listings(without_repeats(received, "listings"), cities=cities)
+        lake.mart(NEIGHBOURHOOD_MART).replace(neighbourhood_mart(enriched), touched)
 
-    return for_each_batch(raw_listings, lake, NEIGHBOURHOOD_MART, apply)
+    return for_each_batch(_modelled_listings(raw_listings), lake, NEIGHBOURHOOD_MART, apply)
 
 
 def history_stream(lake: Lake, raw_listings: DataFrame, prices: DataFrame) -> DataStreamWriter:
     """Keep the property history current, given the ``prices`` of a static calendar."""
-    stream = "property_history"
-    received = lake.stream_table(stream, "listings", SNAPSHOT)
-    properties = lake.stream_table(stream, "properties", SNAPSHOT)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        touched = Scope.of(batch)
-        listings = _merge_clean(received, _modelled_listings(batch), "listings", touched)
-        grain = star.listing_grain(listings, touched.select(prices))
+    log = BatchLog(lake, PROPERTY_HISTORY)
+    properties = lake.stream_table(PROPERTY_HISTORY, "properties", SNAPSHOT)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched, received = log.add(batch, batch_id)
+        grain = star.listing_grain(without_repeats(received, "listings"), touched.select(prices))
         properties.replace(star.property_dimension(grain), touched)
         repair_history(lake, properties.read(), touched)
 
-    return for_each_batch(raw_listings, lake, stream, apply)
+    return for_each_batch(_modelled_listings(raw_listings), lake, PROPERTY_HISTORY, apply)
 
 
 def registry_stream(lake: Lake, marks: DataFrame) -> DataStreamWriter:
@@ -133,16 +124,6 @@ def weekly_review_stream(lake: Lake, raw_reviews: DataFrame) -> DataStreamWriter
     return for_each_batch(review_tallies.deliveries(raw_reviews), lake, WEEKLY_REVIEWS, apply)
 
 
-def _merge_clean(target: Table, incoming: DataFrame, table: str, touched: Scope) -> DataFrame:
-    """Merge valid rows into a clean table, and return all its rows in the touched snapshots."""
-
-    def first_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return without_repeats(stored.unionByName(new, allowMissingColumns=True), table)
-
-    target.update(incoming, touched, first_wins)
-    return touched.select(target.read())
-
-
 def _modelled_listings(raw_listings: DataFrame) -> DataFrame:
     """Valid listings without the long text that no model reads."""
     return valid_rows(raw_listings, "listings").drop("description")

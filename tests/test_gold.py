@@ -6,7 +6,8 @@ import hashlib
 from random import Random
 
 from staylake.gold import star
-from staylake.gold.pricing import calendar_prices, raw_calendar_prices, with_gold_price
+from staylake.gold.pricing import calendar_prices, deduplicated_prices, with_gold_price
+from staylake.silver.cleaning import valid_rows
 from tests.builders import SPRING, cities, night, raw, silver
 from tests.compare import assert_same_frames, rows_of
 
@@ -35,7 +36,7 @@ def test_a_calendar_replaces_all_listed_prices_of_its_snapshot_only(spark):
     ]
 
 
-def test_prices_from_the_raw_calendar_equal_those_from_the_clean_one(spark):
+def test_prices_from_repeated_nights_equal_those_from_the_clean_calendar(spark):
     random = Random(1)
     around_1970, ahead = range(-20_120, -20_080), range(40)
     nights = [
@@ -47,8 +48,9 @@ def test_prices_from_the_raw_calendar_equal_those_from_the_clean_one(spark):
         )
         for _ in range(3000)
     ]
-    from_raw = raw_calendar_prices(raw(spark, "calendar", *nights).repartition(3))
-    assert_same_frames(from_raw, calendar_prices(silver(spark, "calendar", *nights)))
+    repeated = valid_rows(raw(spark, "calendar", *nights).repartition(3), "calendar")
+    expected = calendar_prices(silver(spark, "calendar", *nights))
+    assert_same_frames(deduplicated_prices(repeated), expected)
 
 
 def test_dates_have_iso_weeks_but_calendar_years(spark):

@@ -65,7 +65,7 @@ def test_nights_are_compared_with_the_previous_calendar_only(spark):
         night(1, 200, 90, "f", snapshot_date=SPRING),
         night(2, 200, 50, "f", snapshot_date=SUMMER),
     )
-    changes = movements.night_changes(calendar, timeline(calendar))
+    changes = movements.night_changes(calendar)
     assert rows_of(changes) == [("aria", SPRING, 1, WINTER, 1, 1, 0, 1, 80.0)]
 
 
