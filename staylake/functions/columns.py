@@ -38,3 +38,8 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier. File headers may hold dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """``text`` as an SQL constant. As hex, no character of it can mean anything to the parser."""
+    return f"string(X'{text.encode().hex()}')"

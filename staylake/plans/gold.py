@@ -10,7 +10,7 @@ from staylake.gold import star
 from staylake.gold.pricing import calendar_prices
 from staylake.plans.concurrency import concurrently
 from staylake.sources.lake import Lake
-from staylake.sources.scope import Scope, limited_to
+from staylake.sources.scope import Scope
 from staylake.sources.scratch import cached
 
 
@@ -19,10 +19,10 @@ def build_gold(lake: Lake, cities: DataFrame, snapshots: Scope | None = None) ->
 
     Returns the snapshots that have clean listings. The others get no rows.
     """
-    listings = limited_to(lake.silver("listings").read(), snapshots)
+    listings = lake.silver("listings").read(snapshots)
     prices = None
     if lake.silver("calendar").exists():
-        prices = calendar_prices(limited_to(lake.silver("calendar").read(), snapshots))
+        prices = calendar_prices(lake.silver("calendar").read(snapshots))
 
     with cached(star.listing_grain(listings, prices, cities)) as grain:
         stores = [

@@ -23,7 +23,7 @@ HISTORY_TABLES = [PROPERTY_HISTORY, CURRENT_LISTINGS, REVIEW_LEDGER]
 
 def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:
     """Work the given snapshots of stored gold and silver, or all, into the three tables."""
-    properties, reviews = lake.gold("dim_property").read(), lake.silver("reviews").read()
+    properties = lake.gold("dim_property").read()
     if snapshots is None:
         versions = partial(rebuild_history, lake, properties)
     elif _come_after_all_others(lake, properties, snapshots):
@@ -31,7 +31,7 @@ def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:
     else:
         versions = partial(repair_history, lake, properties, snapshots)
     listings = partial(upsert_current_listings, lake, limited_to(properties, snapshots))
-    ledger = partial(merge_review_ledger, lake, limited_to(reviews, snapshots))
+    ledger = partial(merge_review_ledger, lake, lake.silver("reviews").read(snapshots))
     concurrently(lake.spark, [versions, listings, ledger])
 
 

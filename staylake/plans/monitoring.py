@@ -22,12 +22,12 @@ def monitor_silver(lake: Lake, rules: DataFrame, snapshots: Scope | None = None)
 
     The silver tables are read once for both monitoring tables.
     """
-    clean = {table: limited_to(lake.silver(table).read(), snapshots) for table in TABLES}
+    clean = {table: lake.silver(table).read(snapshots) for table in TABLES}
     raw_counts = limited_to(stored_metrics(lake), snapshots)
     with cached(metrics.null_counts(clean)) as nulls:
         lake.monitoring(NULL_RATES).replace(metrics.column_null_rates(nulls), snapshots)
         lake.monitoring(BREACHES).replace(metrics.breaches(raw_counts, nulls, rules), snapshots)
-    return limited_to(lake.monitoring(BREACHES).read(), snapshots)
+    return lake.monitoring(BREACHES).read(snapshots)
 
 
 def update_review_sketches(

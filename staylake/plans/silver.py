@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from staylake.silver.cleaning import clean, rejected
 from staylake.silver.rules import RULES
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
-from staylake.sources.scope import Scope, is_iso_date
+from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed, temporary_folder
 
 METRICS = "quality_metrics"
@@ -116,7 +117,7 @@ def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
 
 def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> None:
     """Store how the snapshots ``loaded`` into each silver table compare with ``raw_counts``."""
-    stored = {table: scope.select(lake.silver(table).read()) for table, scope in loaded.items()}
+    stored = {table: lake.silver(table).read(scope) for table, scope in loaded.items()}
     measured = reduce(
         operator.or_, (scope.within("table_name", table) for table, scope in loaded.items())
     )
@@ -139,12 +140,19 @@ def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], received: Scope) ->
 
 def _why_refused(file: bronze.CsvFile, table: str) -> str | None:
     _, day = file.snapshot
-    if not is_iso_date(day):
+    if not _is_iso_date(day):
         return f"{day!r} is not a date"
     missing = [name for name in RULES[table].columns if name not in file.header]
     return f"lacks the columns {', '.join(missing)}" if missing else None
 
 
+def _is_iso_date(text: str) -> bool:
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
 def _load_files(lake: Lake, files: Mapping[str, Sequence[bronze.CsvFile]]) -> Scope:
     with temporary_folder(lake.spark, "landed") as folder:
         landings = [

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import date_key, plausible_iso_text
 from staylake.functions.parsing import to_decimal, to_flag, to_id, to_percent
-from staylake.schema import SNAPSHOT, SOURCE_COLUMNS
+from staylake.operators.frames import columns_first
+from staylake.schema import SNAPSHOT
 from staylake.silver.cleaning import clean
 from staylake.silver.rules import RULES
 from staylake.sources.landing import Landing
@@ -16,7 +17,7 @@ from staylake.sources.landing import Landing
 def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed listings with a readable id and a believable price, one per snapshot and id."""
     listings = clean(Landing(spark, folder).raw("listings"), "listings")
-    return listings.select(*SNAPSHOT, "row_id", *SOURCE_COLUMNS["listings"])
+    return columns_first(listings, [*SNAPSHOT, "row_id"])
 
 
 def clean_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import operator
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
-from itertools import compress
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import StructType
 
+from staylake.functions.columns import quoted, text_literal
+from staylake.operators.joins import broadcast_if_few, skew_join
 from staylake.schema import SNAPSHOT
 from staylake.sources.literals import text_frame
 
@@ -21,7 +20,8 @@ from staylake.sources.literals import text_frame
 # means that it was taken over the wrong columns.
 MAX_MEMBERS = 1_000_000
 
-# Up to this size a scope becomes a filter that prunes folders and row groups; beyond it, a join.
+# Up to this size a scope becomes an exact filter that prunes folders and row groups. Beyond it,
+# each column is filtered on its own and a join does the rest.
 MAX_FILTER_MEMBERS = 500
 
 
@@ -62,6 +62,11 @@ class Scope:
     def __sub__(self, other: Scope) -> Scope:
         return replace(self, members=self.members - other.members)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the members are few enough to be named one by one."""
+        return len(self) <= MAX_FILTER_MEMBERS
+
     def project(self, columns: Sequence[str]) -> Scope:
         """The wider scope over only some of the columns."""
         positions = [self.columns.index(name) for name in columns]
@@ -80,61 +85,44 @@ class Scope:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the scope."""
-        if len(self) <= MAX_FILTER_MEMBERS:
-            return rows.where(self._possible_in(rows)._condition())
+        if self.is_small:
+            return rows.where(self._condition(rows.schema))
+        for name in self.columns:
+            rows = rows.where(self.project([name])._condition(rows.schema))
         return self._join(rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows outside the scope."""
-        if len(self) <= MAX_FILTER_MEMBERS:
-            return rows.where(~self._possible_in(rows)._condition())
+        if self.is_small:
+            return rows.where(f"({self._condition(rows.schema)}) IS NOT TRUE")
         return self._join(rows, "left_anti")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row of text per member."""
         return text_frame(spark, self.columns, self)
 
-    def _possible_in(self, rows: DataFrame) -> Scope:
-        """The publisher also names days that don't exist, and no date column can hold those."""
-        is_date = [rows.schema[name].dataType == DateType() for name in self.columns]
-        members = (member for member in self if all(map(is_iso_date, compress(member, is_date))))
-        return replace(self, members=frozenset(members))
+    def _condition(self, schema: StructType) -> str:
+        """SQL for the members. One that a column can't hold, like 30 February, matches nothing."""
+
+        def is_in(name: str, values: Sequence[str]) -> str:
+            data_type = schema[name].dataType.simpleString()
+            typed = (f"try_cast({text_literal(value)} AS {data_type})" for value in values)
+            return f"{quoted(name)} IN ({', '.join(typed)})"
 
-    def _condition(self) -> Column:
         if not self.columns or not self.members:
-            return F.lit(bool(self.members))
-        *leading, last = map(F.col, self.columns)
-        last_values = defaultdict(list)
-        for member in self:
-            last_values[member[:-1]].append(member[-1])
-        options = [
-            reduce(operator.and_, map(operator.eq, leading, prefix), last.isin(values))
-            for prefix, values in last_values.items()
-        ]
-        return _any_of(options)
+            return "true" if self.members else "false"
+        options = []
+        for leading, members in groupby(self, lambda member: member[:-1]):
+            values = [*([value] for value in leading), [member[-1] for member in members]]
+            options.append(" AND ".join(map(is_in, self.columns, values)))
+        return " OR ".join(options)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in self.columns]
         members = self.frame(rows.sparkSession).select(*typed).toDF(*self.columns)
-        return rows.join(members, list(self.columns), how)
+        return skew_join(rows, broadcast_if_few(members, len(self)), self.columns, how)
 
 
 def limited_to(rows: DataFrame, scope: Scope | None) -> DataFrame:
     """The rows inside ``scope``, or all of them without one."""
     return rows if scope is None else scope.select(rows)
-
-
-def is_iso_date(text: str) -> bool:
-    """Whether the text is a real day as ``yyyy-MM-dd``."""
-    try:
-        return date.fromisoformat(text).isoformat() == text
-    except ValueError:
-        return False
-
-
-def _any_of(options: Sequence[Column]) -> Column:
-    """A balanced OR, which stays shallow enough for Spark to analyze."""
-    if len(options) == 1:
-        return options[0]
-    middle = len(options) // 2
-    return _any_of(options[:middle]) | _any_of(options[middle:])

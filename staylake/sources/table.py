@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staylake.functions.columns import quoted
 from staylake.sources.filesystem import FileSystem
 from staylake.sources.partitions import folders, replace_partitions
-from staylake.sources.scope import Scope
+from staylake.sources.scope import Scope, limited_to
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -53,13 +53,17 @@ class Table:
         """Whether the table has been written, possibly without rows."""
         return self._files.exists(f"{self.path}/{_SCHEMA_FILE}")
 
-    def read(self) -> DataFrame:
-        """The rows stored now."""
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The rows stored now, or those in ``scope``. Folders outside it aren't even listed."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}: run the job that stores it first")
         schema = self._stored_schema()
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.selectExpr(*map(self._stored_value, schema))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if scope is not None and scope.is_small and self._has_folders_for(scope):
+            paths = filter(self._files.exists, folders(self.path, self.partition_by, scope))
+            return reader.parquet(*paths).selectExpr(*map(self._stored_value, schema))
+        rows = reader.parquet(self.path).selectExpr(*map(self._stored_value, schema))
+        return limited_to(rows, scope)
 
     def read_for_update(self) -> DataFrame:
         """The stored rows as the next write will find them, a stopped write being finished."""
@@ -89,7 +93,7 @@ class Table:
         with self._writing():
             if scope is None:
                 self._write_all(rows)
-            elif list(scope.columns) == self.partition_by[: len(scope.columns)]:
+            elif self._has_folders_for(scope):
                 self._write(rows, scope)
             else:
                 self._update(rows, scope.project(self.partition_by), keep_others)
@@ -128,7 +132,7 @@ class Table:
             self._write(combine(incoming.limit(0), incoming), scope)
             return
         staging = self._files.work_folder(self._staging, "update")
-        Table(self.spark, staging.path)._write_all(combine(scope.select(self.read()), incoming))
+        Table(self.spark, staging.path)._write_all(combine(self.read(scope), incoming))
         self._files.write_text(f"{staging.path}/{_SCOPE_FILE}", json.dumps(list(scope)))
         self._files.write_text(f"{staging.path}/{_STAGED}", "")
         self._publish(staging.path)
@@ -154,6 +158,9 @@ class Table:
         writer.parquet(self.path, "overwrite", self.partition_by)
         self._extend_schema(rows.schema)
 
+    def _has_folders_for(self, scope: Scope) -> bool:
+        return list(scope.columns) == self.partition_by[: len(scope.columns)]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a good size, splitting large partitions."""
         if not self.partition_by:

@@ -20,8 +20,8 @@ from staylake.sources.table import Table
 from tests.builders import SPRING, WINTER, data_files, frame
 from tests.compare import rows_of
 
-# Every character in it has a meaning in paths, globs or SQL.
-ODD_SLUG = "são tomé/50%=[x]*'+"
+# Made up of characters that have a meaning in paths, globs or SQL.
+ODD_SLUG = "são tomé/50%=[x]*'+\\${env:HOME}"
 
 STORED = [("", WINTER, 1), ("007", WINTER, 2), ("007", SPRING, 3), (ODD_SLUG, WINTER, 4)]
 
@@ -45,6 +45,8 @@ def test_replacing_snapshots_also_empties_those_that_get_no_rows(spark, tmp_path
     table = _table(spark, tmp_path, partition_by)
     assert rows_of(table.read()) == STORED
     replaced = Scope.snapshots(("", WINTER), ("007", WINTER), (ODD_SLUG, WINTER))
+    assert rows_of(table.read(replaced), "id") == [(1,), (2,), (4,)]
+    assert rows_of(table.read(Scope.snapshots(("007", "2025-02-30")))) == []
     table.replace(_rows(spark, [("007", WINTER, 9)]), replaced)
     assert rows_of(table.read()) == [("007", WINTER, 9), ("007", SPRING, 3)]
 
@@ -110,6 +112,7 @@ def test_a_scope_splits_rows_alike_as_a_filter_and_as_a_join(spark, size):
 def test_a_day_that_does_not_exist_selects_nothing(spark):
     chosen = Scope.snapshots(("007", "2025-02-30"), ("007", SPRING))
     assert rows_of(chosen.select(_rows(spark, STORED)), "id") == [(3,)]
+    assert rows_of(chosen.exclude(_rows(spark, STORED)), "id") == [(1,), (2,), (4,)]
 
 
 def test_a_scope_refuses_columns_that_grow_with_the_rows(spark, monkeypatch):
