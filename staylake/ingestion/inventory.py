@@ -98,13 +98,16 @@ def missing_tables(state: DataFrame, objects: DataFrame) -> DataFrame:
         for table in tables
     ]
     expected = text_frame(state.sparkSession, ["status", "layer", "table_name"], promised)
-    stored = objects.where(F.col("layer") != OTHER_LAYER).select(*_FOLDER).distinct()
-    present = stored.select(*SNAPSHOT, F.lit(True).alias("present")).distinct()
+    table = F.concat_ws("/", "layer", "table_name")
+    # Leaving out stray tables keeps a snapshot's set small whatever the store holds.
+    known_table = F.when(F.col("table_name").isin(*TABLES, *GOLD_TABLES), table)
+    stored = objects.groupBy(*SNAPSHOT).agg(F.collect_set(known_table).alias("stored"))
+    absent = F.isnull("stored")
     return (
-        state.join(expected, "status")
-        .join(stored, _FOLDER, "left_anti")
-        .join(present, SNAPSHOT, "left")
-        .select(*SNAPSHOT, "layer", "table_name", F.isnull("present").alias("snapshot_absent"))
+        state.join(stored, SNAPSHOT, "left")
+        .join(expected, "status")
+        .where(absent | ~F.array_contains("stored", table))
+        .select(*SNAPSHOT, "layer", "table_name", absent.alias("snapshot_absent"))
     )
 
 

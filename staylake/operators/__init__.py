@@ -1 +1 @@
-"""General DataFrame operators that know nothing about rentals."""
+"""General DataFrame operators. They know of snapshots, but not of listings, hosts or prices."""

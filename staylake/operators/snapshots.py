@@ -58,7 +58,7 @@ def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure:
     # Both joins share one pass over the table behind the figures only if Spark plans it alike for
     # both. Hence the filter that it would infer for the first, and the figure read by the second.
     figures = figures.select(*SNAPSHOT, key, figure).where(F.isnotnull(key))
-    snapshots = figures.groupBy(*SNAPSHOT).agg(F.count(figure).alias("delivered"))
+    snapshots = figures.groupBy(*SNAPSHOT).agg(F.struct(F.max(figure)).alias("delivered"))
     joined = rows.join(figures, [*SNAPSHOT, key], "left")
     return skew_join(joined, snapshots, SNAPSHOT, "left").withColumn(
         "delivered", F.isnotnull("delivered")

@@ -89,7 +89,8 @@ def download(
             F.sum("csv_bytes").alias("csv_bytes"),
         )
     )
-    lake.downloads().replace(piece_chunks(fetched), _with_good_pieces(tallies))
+    chunks = piece_chunks(fetched).withColumn("csv_bytes", F.length("csv"))
+    lake.downloads().replace(chunks, _with_good_pieces(tallies))
     return tallies
 
 
@@ -110,7 +111,7 @@ def upload(lake: Lake, cities: DataFrame) -> DataFrame:
     tallies = checkpointed(
         chunks.groupBy(*SNAPSHOT).agg(
             F.count_if(F.col("chunk_no") == 0).alias("pieces"),
-            F.sum(F.length("csv")).alias("csv_bytes"),
+            F.sum("csv_bytes").alias("csv_bytes"),
             F.array_join(F.sort_array(F.collect_set("table_name")), ",").alias("table_names"),
         )
     )

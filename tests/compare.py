@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -37,6 +38,14 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scans_of(result: DataFrame, column: str) -> int:
+    """Compute ``result``, and count the Parquet scans that it took which read ``column``."""
+    result.collect()
+    final_tree, details = plan_of(result).split("== Initial Plan ==", 1)
+    scans = re.findall(r"Scan parquet +\((\d+)\)", final_tree)
+    return sum(bool(re.search(rf"\({scan}\) Scan.*\n.*\b{column}#", details)) for scan in scans)
+
+
 def connect(folder: str):
     """A DuckDB connection with a view for each input table of a landing folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -17,7 +17,7 @@ from staylake.silver.queries import clean_calendar
 from staylake.sources.scope import Scope
 from staylake.warehouse.queries import neighbourhood_summary
 from tests.builders import WINTER, night, raw, silver
-from tests.compare import plan_of
+from tests.compare import plan_of, scans_of
 
 CORE_QUERIES = [
     name for package in ("silver", "gold", "warehouse") for name in catalog.queries_of(package)
@@ -56,9 +56,15 @@ def test_pricing_reads_a_stored_calendar_once(spark, lake):
     lake.silver("calendar").overwrite(silver(spark, "calendar", night(1, 0, 80)))
     prices = calendar_prices(lake.silver("calendar").read())
     priced = with_gold_price(silver(spark, "listings", {"id": 1}), prices)
-    assert len(priced.collect()) == 1
-    final_plan, _ = plan_of(priced).split("== Initial Plan ==")
-    assert final_plan.count("Scan parquet") == 1
+    assert scans_of(priced, "listing_id") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [("fact_listings", 1), ("data_test_suite", 1), ("listing_reconciliation", 2)],
+)
+def test_the_raw_calendar_and_reviews_are_scanned_once_each(spark, messy_folder, name, tables):
+    assert scans_of(catalog.all_queries()[name](spark, messy_folder), "listing_id") == tables
 
 
 def test_only_the_needed_tables_and_columns_are_read(spark, messy_folder):
