@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylake.functions.columns import quoted
 from staylake.functions.parsing import to_id
 from staylake.operators.dedup import first_per_key
-from staylake.operators.frames import union_all
+from staylake.operators.frames import spread, union_all
 from staylake.operators.joins import broadcast_if_few
 from staylake.schema import INPUT_SCHEMAS, SNAPSHOT, SOURCE_COLUMNS
 from staylake.sources.filesystem import FileSystem
@@ -64,7 +64,7 @@ def write_chunks(chunks: DataFrame, root: str, snapshots: Scope) -> None:
         "chunk_no",
         text,
     )
-    in_order = located.repartition(*LAYOUT).sortWithinPartitions(*LAYOUT, "chunk_no")
+    in_order = spread(located, *LAYOUT).sortWithinPartitions(*LAYOUT, "chunk_no")
     replace_partitions(in_order.drop("chunk_no"), root, LAYOUT, snapshots, "text")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from random import Random
 
@@ -166,6 +167,35 @@ def test_a_home_is_followed_through_relistings_and_look_alikes_are_not(spark):
     assert links == [(10, 20, 30), (20, 30, 30)]
 
 
+def test_planted_relistings_are_found_among_similar_homes(spark):
+    random = Random(4)
+
+    def home() -> dict:
+        return {
+            "name": " ".join(random.sample("sunny quiet old loft flat barn docks park".split(), 3)),
+            "host_id": random.choice([1, random.randrange(200), random.randrange(200)]),
+            "room_type": "Private room",
+            "accommodates": random.randint(1, 4),
+            "amenities": json.dumps(random.sample("abcdefghijkl", 5)),
+            "latitude": random.uniform(50, 50.3),
+            "longitude": random.uniform(8, 8.3),
+        }
+
+    records, planted = [], set()
+    for number in range(600):
+        old, new = home(), home()
+        if number % 2:
+            edited = random.choice(["name", "host_id", "accommodates", "amenities"])
+            moved = {"latitude": old["latitude"] + random.uniform(-0.002, 0.002)}
+            new = old | moved | {edited: random.choice([new[edited], None])}
+            planted.add((number, -number))
+        records += [{**old, "id": number}, {**new, "id": -number, "snapshot_date": SUMMER}]
+
+    links = relistings(silver(spark, "listings", *records))
+    found = set(rows_of(links, "previous_listing_id", "listing_id"))
+    assert len(found & planted) >= 0.97 * max(len(found), len(planted))
+
+
 def test_identical_rooms_are_paired_one_to_one(spark):
     rooms = [row for number in range(500) for row in _seen(number, [WINTER])]
     relisted = [row for number in range(500, 800) for row in _seen(number, [SPRING])]
