@@ -23,41 +23,40 @@ from staylake.operators.pairing import pair_off
 from staylake.schema import SNAPSHOT
 from staylake.sources.scratch import checkpointed
 
+# Published coordinates are shifted by up to 150 m from the true place, anew for each listing.
+MAX_DISTANCE_M = 300
+
+# Words that hosts add to the title of a fresh listing.
+PROMOTION_WORDS = ["new", "newly", "brand", "just", "listed", "relisted"]
+
+# Of four grids offset by a quarter of a cell, one has any two points that close in the same cell.
+_GRIDS = len(AXES) + 1
+
 
 @dataclass(frozen=True)
 class Rule:
-    """Traits that identify a home. A ``citywide`` rule needs no coordinates, only the same city."""
+    """Traits that identify a home ``within_m`` metres, or with None anywhere in its city."""
 
     traits: Sequence[str]
-    citywide: bool = False
+    within_m: int | None = MAX_DISTANCE_M
 
     @property
     def name(self) -> str:
         return "+".join(self.traits)
 
 
-# From the strongest evidence to the weakest.
+# From the strongest evidence to the weakest. Of several look-alikes, the nearer is stronger.
 RULES = [
-    Rule(["title", "host", "layout", "amenities"]),
-    Rule(["licence", "title"], citywide=True),
-    Rule(["licence", "layout"], citywide=True),
+    *(Rule(["title", "host", "layout", "amenities"], near) for near in (20, 75, MAX_DISTANCE_M)),
+    Rule(["licence", "title"], within_m=None),
+    Rule(["licence", "layout"], within_m=None),
     Rule(["title", "amenities"]),
     Rule(["title", "host"]),
     Rule(["title", "layout"]),
     Rule(["host", "layout", "amenities"]),
-    Rule(["title", "host", "amenities"], citywide=True),
+    Rule(["title", "host", "amenities"], within_m=None),
 ]
 
-# Published coordinates are shifted by up to 150 m from the true place, anew for each listing.
-MAX_DISTANCE_M = 300
-
-# Words that hosts add to the title of a fresh listing.
-PROMOTION_WORDS = ["new", "newly", "brand", "just", "listed", "relisted"]
-
-# Of four grids offset by a quarter of a cell, one has any two close points in the same cell.
-_GRIDS = len(AXES) + 1
-_CELL_M = _GRIDS * MAX_DISTANCE_M
-
 
 def relistings(listings: DataFrame) -> DataFrame:
     """One row per listing that continues an earlier one, with the evidence and its ``home_id``.
@@ -170,12 +169,14 @@ def _proposals(events: DataFrame) -> DataFrame:
 
 def _blocks(rule: Rule) -> list[Column]:
     """Keys of which two events share at least one if the rule matches them."""
-    known = [*rule.traits] if rule.citywide else [*rule.traits, "at"]
-    areas = [["city_slug"]] if rule.citywide else [_cell(grid) for grid in range(_GRIDS)]
+    if rule.within_m is None:
+        known, areas = rule.traits, [["city_slug"]]
+    else:
+        known, areas = [*rule.traits, "at"], [_cell(grid, rule.within_m) for grid in range(_GRIDS)]
     condition = " AND ".join(f"{name} IS NOT NULL" for name in known)
     parts = [", ".join([*rule.traits, *area]) for area in areas]
     return [F.expr(f"if({condition}, xxhash64({part}), NULL)") for part in parts]
 
 
-def _cell(grid: int) -> list[str]:
-    return [f"floor((at.{axis} + {grid * MAX_DISTANCE_M}) / {_CELL_M})" for axis in AXES]
+def _cell(grid: int, within_m: int) -> list[str]:
+    return [f"floor((at.{axis} + {grid * within_m}) / {_GRIDS * within_m})" for axis in AXES]

@@ -52,8 +52,7 @@ def implausible_prices(properties: DataFrame, factor: float = OUTLIER_FACTOR) ->
     snapshot's positive prices works in any currency.
     """
     price, typical = F.col("price"), F.col("median")
-    priced = properties.select(*SNAPSHOT, "listing_id", price).where(price.isNotNull())
-    priced = checkpointed(priced)
+    priced = checkpointed(properties.select(*SNAPSHOT, "listing_id", price).dropna())
     medians = large_group_medians(priced.where(is_positive_finite(price)), SNAPSHOT, "price")
     problem = (
         F.when(~is_positive_finite(price), "impossible")

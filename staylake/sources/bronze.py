@@ -7,10 +7,11 @@ A table lies there as one file, ``<table>.csv`` or ``<table>.csv.gz``, or in pie
 from __future__ import annotations
 
 import csv
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from urllib.parse import unquote
 
@@ -94,14 +95,9 @@ def land_files(spark: SparkSession, files: Sequence[CsvFile], table: str, folder
     Multi-line CSV can't be split, so each file is parsed once and all later steps read the copy.
     Unknown columns are kept. A file without ``row_id`` gets one from its records' positions.
     """
-    template = empty_frame(spark, INPUT_SCHEMAS[f"raw_{table}"]).drop("landed_at")
     if not files:
-        return template
-    layout = attrgetter("header", "line_end")
-    alike = groupby(sorted(files, key=layout), layout)
-    records = union_all(_read_alike(spark, list(group), table) for _, group in alike)
-    placed = records.join(broadcast_if_few(_file_frame(spark, files), len(files)), "_url")
-    landed = union_all([template, placed.drop("_url")])
+        return empty_frame(spark, INPUT_SCHEMAS[f"raw_{table}"]).drop("landed_at")
+    landed = _named_records(spark, files, table)
     landed.write.parquet(folder)
     rows = spark.read.schema(landed.schema).parquet(folder)
     if not all("row_id" in file.header for file in files):
@@ -150,21 +146,40 @@ def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return first_per_key(filled, ["url"], "position").drop("position")
 
 
-def _read_alike(spark: SparkSession, files: Sequence[CsvFile], table: str) -> DataFrame:
-    """Read files that share a header. Naming the line end keeps those within quotes as they are."""
-    names = _column_names(files[0].header, table)
-    by_position = ", ".join(f"_c{at} string" for at in range(len(names)))
-    reader = spark.read.schema(by_position).options(**CSV_DIALECT, lineSep=files[0].line_end)
-    records = reader.csv([unquote(file.url) for file in files]).selectExpr(
-        *(f"_c{at} AS {quoted(name)}" for at, name in enumerate(names)),
+def _named_records(spark: SparkSession, files: Sequence[CsvFile], table: str) -> DataFrame:
+    """Fields are read by position and then named by their file's header, in one plan for all."""
+    headers = dict.fromkeys(file.header for file in files)
+    names = {header: _column_names(header, table) for header in headers}
+    columns = list(dict.fromkeys(chain(["row_id"], SOURCE_COLUMNS[table], *names.values())))
+    places = {
+        header: [own.index(name) if name in own else None for name in columns]
+        for header, own in names.items()
+    }
+    values = [f"get(_fields, _places[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
+    line_end = attrgetter("line_end")
+    by_line_end = groupby(sorted(files, key=line_end), line_end)
+    return (
+        union_all(_records(spark, list(alike)) for _, alike in by_line_end)
+        .join(broadcast_if_few(_file_frame(spark, files, places), len(files)), "_url")
+        .selectExpr(*SNAPSHOT, "_file_no", "_position", *values)
+        .withColumn("row_id", to_id("row_id"))
+    )
+
+
+def _records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Read files that share a line end. Naming it keeps line ends within quotes as they are."""
+    fields = [f"_c{at}" for at in range(max(len(file.header) for file in files))]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
+    reader = reader.options(**CSV_DIALECT, lineSep=files[0].line_end)
+    return reader.csv([unquote(file.url) for file in files]).selectExpr(
+        f"array({', '.join(fields)}) AS _fields",
         f"{_FILE_PATH} AS _url",
         "monotonically_increasing_id() AS _position",
     )
-    return records.withColumn("row_id", to_id("row_id")) if "row_id" in names else records
 
 
 def _column_names(header: Sequence[str], table: str) -> list[str]:
-    """The header's names, with the position added to those that Spark couldn't tell apart."""
+    """The header's names in lower case, with the position added to those that would clash."""
     expected = {"row_id", *SOURCE_COLUMNS[table]}
     taken = {"", "landed_at", *SNAPSHOT, *expected}
     names = []
@@ -174,21 +189,25 @@ def _column_names(header: Sequence[str], table: str) -> list[str]:
         elif name.lower() in taken or name.startswith("_"):
             name = f"{name}_column_{position}"
         taken.add(name.lower())
-        names.append(name)
+        names.append(name.lower())
     return names
 
 
-def _file_frame(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+def _file_frame(
+    spark: SparkSession, files: Sequence[CsvFile], places: Mapping[tuple[str, ...], list]
+) -> DataFrame:
+    """Each file's snapshot, its number in it, and the places of the table's columns in the file."""
     rows = [
-        (file.url, *snapshot, str(number))
+        (file.url, *snapshot, str(number), json.dumps(places[file.header]))
         for snapshot, pieces in groupby(sorted(files), attrgetter("snapshot"))
         for number, file in enumerate(pieces)
     ]
     typed = {
         "snapshot_date": F.col("snapshot_date").cast("date"),
         "_file_no": F.col("_file_no").cast("bigint"),
+        "_places": F.from_json("_places", "array<int>"),
     }
-    return text_frame(spark, ["_url", *SNAPSHOT, "_file_no"], rows).withColumns(typed)
+    return text_frame(spark, ["_url", *SNAPSHOT, "_file_no", "_places"], rows).withColumns(typed)
 
 
 def _with_positions_as_row_ids(rows: DataFrame, file_count: int) -> DataFrame:

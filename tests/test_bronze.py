@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,13 +57,26 @@ def test_values_round_trip_whatever_the_header_line_ending_and_packing(spark, la
 
 def test_unknown_and_clashing_columns_are_kept_under_names_of_their_own(spark, lake, tmp_path):
     _put(lake, WINTER, "reviews.csv", "id,ID,city_slug,stars.avg\n1,2,3,4,5\n6\n")
-    columns = ["id", "ID_column_2", "city_slug_column_3", "`stars.avg`", "city_slug"]
+    _put(lake, SPRING, "reviews.csv", "Stars.Avg,id\n8,7\n")
+    columns = ["id", "id_column_2", "city_slug_column_3", "`stars.avg`", "city_slug"]
     assert rows_of(_landed(spark, lake, tmp_path), *columns) == [
         ("1", "2", "3", "4", "aria"),
         ("6", None, None, None, "aria"),
+        ("7", None, None, "8", "aria"),
     ]
 
 
+def test_every_piece_may_have_a_header_of_its_own(spark, lake, tmp_path):
+    random, expected = Random(1), []
+    for number in range(60):
+        header = random.sample(REVIEW_COLUMNS, random.randint(1, len(REVIEW_COLUMNS)))
+        record = ",".join([*(f"{name} {number}" for name in header), "surplus"])
+        _put(lake, WINTER, f"file=reviews.csv/piece={number}/part", f"{','.join(header)}\n{record}")
+        expected.append([f"{name} {number}" if name in header else None for name in REVIEW_COLUMNS])
+    in_order = rows_of(_landed(spark, lake, tmp_path), "row_id", *REVIEW_COLUMNS)
+    assert [values for _, *values in in_order] == expected
+
+
 def test_pieces_are_stored_byte_for_byte_and_read_in_their_order(spark, lake, tmp_path):
     slug = "são tomé/50%"
     texts = {

@@ -196,6 +196,16 @@ def test_planted_relistings_are_found_among_similar_homes(spark):
     assert len(found & planted) >= 0.97 * max(len(found), len(planted))
 
 
+def test_look_alikes_across_a_district_are_each_paired_with_their_own_building(spark):
+    records = []
+    for number in range(1, 101):
+        north, east = 50 + number // 10 * 0.0015, str(8 + number % 10 * 0.0025)
+        records += _seen(number, [WINTER], latitude=str(north), longitude=east)
+        records += _seen(-number, [SPRING], latitude=str(north + 0.0001), longitude=east)
+    links = relistings(silver(spark, "listings", *records))
+    assert rows_of(links, "previous_listing_id", "listing_id") == [(n, -n) for n in range(1, 101)]
+
+
 def test_identical_rooms_are_paired_one_to_one(spark):
     rooms = [row for number in range(500) for row in _seen(number, [WINTER])]
     relisted = [row for number in range(500, 800) for row in _seen(number, [SPRING])]
