@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staylake import catalog
+from staylake.analytics.reviews import distinct_estimates
 from staylake.gold.pricing import calendar_prices
 from staylake.ingestion import inventory
 from staylake.ingestion.discovery import DEFAULT_BASE_URL
@@ -47,14 +48,10 @@ class Commands:
     def ingest(self) -> None:
         """Download the published snapshots that aren't in the lake yet."""
         options = self.options
-        if options.mirror:
-            pieces = mirrored_pieces(self.spark, options.mirror, options.base_url)
-        else:
-            pieces = self._landing.table("source_files")
         report = ingest.ingest(
             self._lake,
             self._cities,
-            pieces,
+            self._pieces,
             pages=None if options.dates else self._landing.table("index_pages"),
             dates=options.dates,
             base_url=options.base_url,
@@ -65,6 +62,12 @@ class Commands:
         """Copy downloaded snapshots into the bronze layer."""
         _show(ingest.upload(self._lake, self._cities))
 
+    def land(self) -> None:
+        """Store the records of the publisher's files as text tables, whatever their headers."""
+        lake, pieces = self._lake, self._pieces
+        landings = [partial(ingest.land_pieces, lake, pieces, table) for table in TABLES]
+        concurrently(self.spark, landings)
+
     def silver(self) -> None:
         """Clean the bronze CSV files into the silver layer."""
         loaded = silver.load_silver_from_bronze(self._lake, self._snapshots)
@@ -97,6 +100,12 @@ class Commands:
         _show(breaches)
         return breaches.isEmpty()
 
+    def sketch(self) -> None:
+        """Sketch the silver reviews, and estimate distinct authors from all stored sketches."""
+        reviews = self._lake.silver("reviews").read(self._snapshots)
+        sketches = monitoring.update_review_sketches(self._lake, reviews, self._snapshots)
+        _show(distinct_estimates(sketches))
+
     def refresh(self) -> bool:
         """Take the snapshots that the registry shows as unfinished through silver and gold."""
         progress = refresh.refresh_pending(
@@ -178,6 +187,12 @@ class Commands:
     def _cities(self) -> DataFrame:
         return self._landing.table("cities")
 
+    @property
+    def _pieces(self) -> DataFrame:
+        if self.options.mirror:
+            return mirrored_pieces(self.spark, self.options.mirror, self.options.base_url)
+        return self._landing.table("source_files")
+
     @property
     def _landed_tables(self) -> dict[str, DataFrame] | None:
         return self._landing.raw_tables() if self.options.source == "landing" else None
@@ -231,6 +246,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"required": True, "help": "folder of the input tables, such as cities.parquet"},
+    "--mirror": {"help": "folder that mirrors the publisher's files"},
+    "--base-url": {"default": DEFAULT_BASE_URL, "help": "start of the files' urls"},
     "--snapshot": {
         "nargs": 2,
         "action": "append",
@@ -258,17 +275,17 @@ def _parser() -> ArgumentParser:
             added.add_argument(flag, **_OPTIONS[flag])
         return added
 
-    fetch = command("ingest", "--lake", "--landing")
+    fetch = command("ingest", "--lake", "--landing", "--mirror", "--base-url")
     fetch.add_argument("--dates", nargs="+", default=[], help="try these instead of the pages")
-    fetch.add_argument("--mirror", help="folder that mirrors the publisher's files")
-    fetch.add_argument("--base-url", default=DEFAULT_BASE_URL, help="start of the files' urls")
     command("upload", "--lake", "--landing")
+    command("land", "--lake", "--landing", "--mirror", "--base-url")
     command("silver", "--lake", "--snapshot")
     command("gold", "--lake", "--landing", "--snapshot")
     command("models", "--lake", "--snapshot")
     command("history", "--lake", "--snapshot")
     command("test", "--lake")
     command("monitor", "--lake", "--landing", "--snapshot")
+    command("sketch", "--lake", "--snapshot")
     command("refresh", "--lake", "--landing", "--source", "--with-models")
     command("rebuild", "--lake", "--landing", "--source")
     command("reload", "--lake", "--landing")

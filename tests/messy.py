@@ -11,25 +11,31 @@ from random import Random
 from staylake.schema import SOURCE_COLUMNS, TABLES
 from tests.builders import AUTUMN, CITIES, NOON, SPRING, SUMMER, WINTER, file_url, raw_rows
 
-# The last slug isn't configured, and needs escaping in a folder name.
-SLUGS = ["aria", "brill", "são tomé/50%=x"]
-SNAPSHOTS = [(slug, day) for slug in SLUGS for day in (WINTER, SPRING, SUMMER, AUTUMN)][:-1]
+# Only the first two slugs are configured, and the others are awkward as folder names.
+SNAPSHOTS = [
+    *((slug, day) for slug in ("aria", "brill") for day in (WINTER, SPRING, SUMMER, AUTUMN)),
+    *((slug, day) for slug in ("são tomé/50%=x", "") for day in (WINTER, SUMMER)),
+    ("007", date(1500, 1, 1)),
+]
 
 _UNREADABLE = [None, "", "  ", "N/A", "#7", "6.1e+17", "9" * 25, "٣", "1.2.3"]
-_LISTING_IDS = [*range(1, 13), 2**31, 612_345_678_901_234_567, 612_345_678_901_234_568]
+_LISTING_IDS = [*range(1, 11), 0, -5, 2**31, 2**63 - 2, 2**63 - 1, -(2**63)]
 _MONEY = ["$45.00", "$99.99", "$100", "$250.50", "$400.00", "$1,234.50", "0", " $80 "]
-_BAD_MONEY = ["£10", "NaN", "-$5.00", "$10,000.01", "Infinity", None]
+_BAD_MONEY = ["£10", "NaN", "-$5.00", "$10,000.01", "Infinity", "-Infinity", "1e-300", None]
 _FLAGS = ["t", "t", "t", "f", "f", "T", " t", None]
-_DATES = ["2025-03-08", "2025-3-8", "2025-12-29 10:00:00", "1899-12-31", "2020", "2025-02-30", None]
-_COUNTS = ["0", "1", "2", "2", "2.0", "3.7", "365", "-2.9", "1e3", None]
-_SCORES = ["4.83", "4.84", "5", "1.0", "4.5e0", "x", None]
+_DATES = [
+    *("2025-03-08", "2025-3-8", "2025-12-29 10:00:00", "2020", "2025-02-30", None),
+    *("0001-01-01", "1582-10-10", "1899-12-31", "9999-12-31"),
+]
+_COUNTS = ["0", "1", "2", "2", "2.0", "3.7", "365", "-2.9", "1e3", "2147483647", "2147483648", None]
+_SCORES = ["4.83", "4.84", "5", "-4.835", "4.5e0", "x", None] * 3 + ["NaN", "Infinity", "1e15"]
 _LISTING_VALUES = {
     "name": ["Quiet loft", 'The "Nest", 2nd floor', "a\\b", "two\nlines", None],
-    "host_id": ["1", "1", "01", "2.0", "3", "4", "5", "6", "7", "3000000000", "#8", None],
+    "host_id": ["1", "1", "01", "2.0", "3", "4", "5", "6", "-7", str(2**63 - 1), "#8", None],
     "host_name": ["Ode", " Ilm ", "  ", None],
     "host_response_time": ["within a day", "within a day", "Within a day", None],
     "neighbourhood_cleansed": ["old town", " OLD TOWN ", "île-on-sea east", "Docks", "  ", None],
-    "latitude": ["50.0", "50.0", "50.001", "50.004", "50.02", "91", None],
+    "latitude": ["50.0", "50.0", "50.001", "50.004", "50.02", "90", "91", "NaN", None],
     "longitude": ["179.999", "179.999", "-179.999", "179.99", "east"],
     "property_type": ["Loft", "Loft", " Loft", None],
     "room_type": ["Entire home/apt", "Entire home/apt ", "Private room", "shared room", None],

@@ -31,7 +31,7 @@ _LISTING = {
     "neighbourhood_cleansed": "docks",
     "price": "$50",
 }
-_REVIEW = {"id": "1", "listing_id": "7", "comments": "two\nlines"}
+_REVIEW = {"id": "1", "listing_id": "7", "reviewer_id": "3", "comments": "two\nlines"}
 _RULE = {"rule_id": 1, "table_name": "reviews", "metric": "drop_rate", "max_value": 0.1}
 
 
@@ -80,6 +80,11 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
         (str(SPRING), 1, "budget", None),
     ]
 
+    assert main(["land", *with_inputs, "--mirror", str(mirror)]) == 0
+    assert rows_of(lake.landed("reviews").read(), "comments") == [("two\nlines",)] * 3
+    assert main(["sketch", *in_lake]) == 0
+    assert "|total|NULL|NULL|2|1|1|" in capsys.readouterr().out.replace(" ", "")
+
     assert main(["mark", "complete", *in_lake, *spring]) == 0
     capsys.readouterr()
     assert main(["status", *in_lake]) == 0

@@ -136,6 +136,19 @@ def test_late_records_have_only_their_own_snapshot_table_rewritten(spark, lake):
     assert rows_of(stored_metrics(lake), "raw_row_count", "clean_row_count") == [(1, 1), (3, 2)]
 
 
+def test_newer_snapshots_are_merged_and_only_an_older_one_needs_a_repair(spark, lake):
+    lake.silver("reviews").overwrite(silver(spark, "reviews"))
+    with patch.object(history, "repair_history", wraps=history.repair_history) as repair:
+        for day, bedrooms in [(WINTER, 1), (SUMMER, 1), (SPRING, 2)]:
+            record = {"id": 1, "snapshot_date": day, "bedrooms": bedrooms}
+            grain = star.listing_grain(silver(spark, "listings", record))
+            lake.gold("dim_property").replace(star.property_dimension(grain), _aria(day))
+            history.update_histories(lake, None if day == WINTER else _aria(day))
+            assert repair.called == (day == SPRING)
+    stored = lake.history(history.PROPERTY_HISTORY).read()
+    assert rows_of(stored, "valid_from", "bedrooms") == [(WINTER, 1), (SPRING, 2), (SUMMER, 1)]
+
+
 def test_a_repair_splits_moves_and_removes_versions(spark, lake):
     def properties(*sightings):
         records = [dict(zip(["id", "snapshot_date", "bedrooms"], seen)) for seen in sightings]

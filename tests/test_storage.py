@@ -133,6 +133,14 @@ def test_scratch_data_lies_in_the_sessions_shared_folder_until_its_block_ends(sp
     assert not Path(folder).exists()
 
 
+def test_a_checkpoint_is_written_to_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = data_files(shared)
+    rows = scratch.checkpointed(_rows(spark, STORED))
+    assert data_files(shared) - before
+    assert rows_of(rows) == STORED
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
