@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from staylake.operators.joins import skew_join
 from staylake.operators.tasks import ship_with_tasks
@@ -26,14 +27,18 @@ _BATCHES_AT_ONCE = 256
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` that is linked to another, with the smallest node of its ``component``."""
-    edges = links.select(
-        F.greatest(left, right).cast("bigint").alias("high"),
-        F.least(left, right).cast("bigint").alias("low"),
-    ).where(F.col("high") != F.col("low"))
-    edges = _contracted(edges)
+    """Each ``node`` that is linked to another, with the smallest node of its ``component``.
+
+    Nodes may be of any type that has an order. Only whole numbers are also contracted by Python
+    within the tasks; all other types take built-in functions alone.
+    """
+    edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    edges = edges.where(F.col("high") != F.col("low"))
+    are_numbers = isinstance(edges.schema["high"].dataType, IntegralType)
+    settled = _contracted if are_numbers else _distinct
+    edges = settled(edges)
     while not _forms_stars(edges):
-        edges = _contracted(_small_star(_large_star(edges)))
+        edges = settled(_small_star(_large_star(edges)))
     centres = edges.select("low", "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
@@ -63,8 +68,13 @@ def _forms_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(tangled).where("tangled").isEmpty()
 
 
+def _distinct(edges: DataFrame) -> DataFrame:
+    return checkpointed(edges.distinct())
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     """Turn each task's share of the edges into stars, which saves most of the global steps."""
+    edges = edges.selectExpr("bigint(high) AS high", "bigint(low) AS low")
     return checkpointed(edges.distinct().mapInArrow(_contract, "high bigint, low bigint"))
 
 
