@@ -43,6 +43,17 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return edges.union(centres).toDF("node", "component")
 
 
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For edges that fit in one task: the smallest node that each of ``range(count)`` reaches."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        pairs = root[left], root[right]
+        np.minimum.at(root, np.maximum(*pairs), np.minimum(*pairs))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Let every node hand its larger neighbours to its smallest one."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
@@ -82,12 +93,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while share := list(islice(batches, _BATCHES_AT_ONCE)):
         ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(share).columns])
         nodes, positions = np.unique(ends, return_inverse=True)
-        high, low = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            pairs = root[high], root[low]
-            np.minimum.at(root, np.maximum(*pairs), np.minimum(*pairs))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_connected(len(nodes), *np.split(positions, 2))
         is_leaf = nodes != nodes[root]
         yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], ["high", "low"])

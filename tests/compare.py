@@ -12,8 +12,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from staylake.schema import INPUT_SCHEMAS
-
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -47,13 +45,11 @@ def scans_of(result: DataFrame, column: str) -> int:
 
 
 def connect(folder: str):
-    """A DuckDB connection with a view for each input table of a landing folder."""
+    """A DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in INPUT_SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
