@@ -4,11 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import exact_dedup, jaccard_join, packing, substring_dedup, url_filter
+from staylake.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    packing,
+    sentence_pieces,
+    substring_dedup,
+    token_archive,
+    toxicity,
+    url_filter,
+)
 from staylake.sources.literals import text_frame
+from staylake.sources.scratch import checkpointed, temporary_folder
 
 SEQUENCE_TOKENS = 2048
 URL_RULES = [
@@ -29,12 +41,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """True for the fifth of the ids whose labels are kept from training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels that aren't held out."""
+    labels = corpus_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(corpus_table(spark, folder, "documents"), labels)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of each piece of the documents in its sequence, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out."""
+    docs = corpus_table(spark, folder, "documents")
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the paragraphs and passages that an earlier one has."""
     docs = corpus_table(spark, folder, "documents")
@@ -57,6 +88,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(corpus_table(spark, folder, "documents"))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95, and whether it is the one kept."""
+    return embedding_dedup.embedding_duplicates(corpus_table(spark, folder, "embeddings"))
+
+
+def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from a fresh token archive."""
+    docs = corpus_table(spark, folder, "documents")
+    with temporary_folder(spark, "token-archive") as archive:
+        token_archive.write_archive(docs, archive, tokenizer_file("byte_bpe_50k.json"))
+        tokens = token_archive.read_archive(spark, archive)
+        return checkpointed(tokens.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return licenses.scan_licenses(corpus_table(spark, folder, "documents"))
+
+
+def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best SentencePiece segmentations of each document, each decoded again."""
+    docs = corpus_table(spark, folder, "documents")
+    return sentence_pieces.encode_n_best(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own url or by those of its aliases."""
     rules = text_frame(spark, ["host", "path", "verdict"], URL_RULES)

@@ -71,21 +71,19 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     document stay, and rows that share an id are one document. A text may end up empty. An empty
     table gives an empty result.
     """
-    spans = repeated_spans(docs, rules).withColumnRenamed("spans", "cuts")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
-    rows = rows.join(spans, ["doc_id", "version"], "left")
-    affected = F.when(F.isnotnull("cuts"), F.col("row.text"))
-    cut_text = F.arrow_udf(_cut_texts, "string")(affected, "cuts")
-    removed = F.coalesce("cuts", F.array())
-    lengths = F.transform(removed, lambda span: span["end_word"] - span["first_word"])
+    lengths = F.transform("spans", lambda span: span["end_word"] - span["first_word"])
     total = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
-    row = (
-        F.col("row")
-        .withField("text", F.coalesce(cut_text, "row.text"))
-        .withField("removed_spans", removed)
-        .withField("n_removed_words", total)
-    )
-    return rows.select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("removed_spans", F.col("spans"))
+    row = row.withField("n_removed_words", total).alias("row")
+    return _cut_rows(docs, rules).select(row).select("row.*")
+
+
+def without_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
+    """Like :func:`remove_repeats`, but adds no column and drops rows of which nothing is left."""
+    is_used_up = (F.size("spans") > 0) & (F.col("row.text") == "")
+    rows = _cut_rows(docs, rules).select(F.when(~is_used_up, F.array("row")).alias("kept"))
+    # A filter would be pushed below the cutting, which would then run twice.
+    return rows.select(F.inline("kept"))
 
 
 def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -120,6 +118,16 @@ def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         return checkpointed(_merged(judged.select("doc_id", "version", F.inline(spans))))
 
 
+def _cut_rows(docs: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each ``row`` as a struct with its shortened text, and the ``spans`` that were cut."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    rows = rows.join(repeated_spans(docs, rules), ["doc_id", "version"], "left")
+    affected = F.when(F.isnotnull("spans"), F.col("row.text"))
+    text = F.coalesce(F.arrow_udf(_cut_texts, "string")(affected, "spans"), "row.text")
+    row = F.col("row").withField("text", text).alias("row")
+    return rows.select(row, F.coalesce("spans", F.array()).alias("spans"))
+
+
 def _keys(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     """The band keys of each document's paragraphs and the anchors of its windows."""
 
