@@ -110,7 +110,9 @@ def fit_toxicity(
     with workspace(docs.sparkSession, "toxicity") as work:
         labels = work.store(labels)
         examples = work.store(_sample(docs, labels, training.max_examples))
-        counts = work.store(_word_counts(examples))
+        # Only clean texts that the machine hasn't seen show how often it errs on a word.
+        is_unseen = ~F.col("toxic") & (F.pmod(F.hash("doc_id"), 3) == 0)
+        counts = work.store(_word_counts(examples.where(~is_unseen)))
         in_toxic, in_clean, distinct = counts.agg(
             F.sum("in_toxic"), F.sum("in_clean"), F.count("*")
         ).first()
@@ -120,7 +122,8 @@ def fit_toxicity(
         witnesses = _witnesses(examples, suspects, convincing=math.log(distinct))
         svm = _train(witnesses, counts, training)
         toxic_share = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        return ToxicityModel(svm, _calibrate(examples, ToxicityModel(svm), toxic_share))
+        gauges = examples.where(F.col("toxic") | is_unseen)
+        return ToxicityModel(svm, _calibrate(gauges, ToxicityModel(svm), toxic_share))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -264,7 +267,8 @@ def _calibrate(examples: DataFrame, model: ToxicityModel, toxic_share: float) ->
     schema = ", ".join(f"{name} double" for name in ["toxic", *names])
     table = np.array(sorted(map_batches(examples, measure, schema).collect()))
     toxic, signals, weights = table[:, 0], table[:, 1:], _PRIOR_WEIGHTS
-    importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
+    importance = np.where(toxic, toxic_share, 1 - toxic_share)
+    importance /= np.where(toxic, toxic.mean(), 1 - toxic.mean())
     for _ in range(50):
         scores = _logistic(signals @ weights)
         slope = signals.T @ (importance * (scores - toxic)) + weights - _PRIOR_WEIGHTS
