@@ -8,6 +8,7 @@ each step. Both steps are an aggregate and a join, so a node may have any number
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -24,18 +25,22 @@ ship_with_tasks(__name__)
 
 # A task contracts this many Arrow batches at a time, a few million edges.
 _BATCHES_AT_ONCE = 256
+_EDGES_PER_TASK = 250_000
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, left: str, right: str, at_most: int | None = None
+) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``.
 
     Nodes may be of any type that has an order. Only whole numbers are also contracted by Python
-    within the tasks; all other types take built-in functions alone.
+    within the tasks; all other types take built-in functions alone. Given that there are
+    ``at_most`` so many links, each task gets a full share to contract, which saves global steps.
     """
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
     are_numbers = isinstance(edges.schema["high"].dataType, IntegralType)
-    settled = _contracted if are_numbers else _distinct
+    settled = partial(_contracted, at_most=at_most) if are_numbers else _distinct
     edges = settled(edges)
     while not _forms_stars(edges):
         edges = settled(_small_star(_large_star(edges)))
@@ -83,10 +88,12 @@ def _distinct(edges: DataFrame) -> DataFrame:
     return checkpointed(edges.distinct())
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, at_most: int | None) -> DataFrame:
     """Turn each task's share of the edges into stars, which saves most of the global steps."""
-    edges = edges.selectExpr("bigint(high) AS high", "bigint(low) AS low")
-    return checkpointed(edges.distinct().mapInArrow(_contract, "high bigint, low bigint"))
+    edges = edges.selectExpr("bigint(high) AS high", "bigint(low) AS low").distinct()
+    if at_most is not None:
+        edges = edges.coalesce(at_most // _EDGES_PER_TASK + 1)
+    return checkpointed(edges.mapInArrow(_contract, "high bigint, low bigint"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
