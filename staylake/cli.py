@@ -20,7 +20,7 @@ from staylake.ingestion.discovery import DEFAULT_BASE_URL
 from staylake.ingestion.marks import STAGES, status_counts
 from staylake.ingestion.registry import Registry
 from staylake.operators.snapshots import dated
-from staylake.plans import gold, history, ingest, monitoring, refresh, silver, warehouse
+from staylake.plans import gold, history, ingest, monitoring, refresh, schemas, silver, warehouse
 from staylake.plans.concurrency import concurrently
 from staylake.schema import TABLES
 from staylake.session import build_session
@@ -56,11 +56,11 @@ class Commands:
             dates=options.dates,
             base_url=options.base_url,
         )
-        _show(report)
+        self._deliver(report)
 
     def upload(self) -> None:
         """Copy downloaded snapshots into the bronze layer."""
-        _show(ingest.upload(self._lake, self._cities))
+        self._deliver(ingest.upload(self._lake, self._cities))
 
     def land(self) -> None:
         """Store the records of the publisher's files as text tables, whatever their headers."""
@@ -71,7 +71,7 @@ class Commands:
     def silver(self) -> None:
         """Clean the bronze CSV files into the silver layer."""
         loaded = silver.load_silver_from_bronze(self._lake, self._snapshots)
-        _show(loaded.select(silver.stored_metrics(self._lake)))
+        self._deliver(loaded.select(silver.stored_metrics(self._lake)))
 
     def gold(self) -> None:
         """Build the star schema from the silver layer."""
@@ -96,20 +96,25 @@ class Commands:
     def monitor(self) -> bool:
         """Measure the silver layer, and fail if an alert rule is breached."""
         rules = self._landing.table("dq_thresholds")
-        breaches = monitoring.monitor_silver(self._lake, rules, self._snapshots)
-        _show(breaches)
+        monitoring.monitor_silver(self._lake, rules, self._snapshots)
+        breaches = self._lake.monitoring(monitoring.BREACHES).read(self._snapshots)
+        self._deliver(breaches)
         return breaches.isEmpty()
 
     def sketch(self) -> None:
         """Sketch the silver reviews, and estimate distinct authors from all stored sketches."""
         reviews = self._lake.silver("reviews").read(self._snapshots)
         sketches = monitoring.update_review_sketches(self._lake, reviews, self._snapshots)
-        _show(distinct_estimates(sketches))
+        self._deliver(distinct_estimates(sketches))
 
     def refresh(self) -> bool:
         """Take the snapshots that the registry shows as unfinished through silver and gold."""
         progress = refresh.refresh_pending(
-            self._lake, self._cities, self._landed_tables, with_models=self.options.with_models
+            self._lake,
+            self._cities,
+            self._landed_tables,
+            with_models=self.options.with_models,
+            alert_rules=self._alert_rules,
         )
         print(f"cleaned {len(progress.cleaned)} snapshots, completed {len(progress.completed)}")
         for refusal in progress.refusals:
@@ -118,12 +123,13 @@ class Commands:
 
     def rebuild(self) -> bool:
         """Rebuild every layer for every snapshot, and fail if a data test does."""
-        return refresh.refresh_all(self._lake, self._cities, self._landed_tables)
+        raw, rules = self._landed_tables, self._alert_rules
+        return refresh.refresh_all(self._lake, self._cities, raw, alert_rules=rules)
 
     def reload(self) -> None:
         """Clean again the landed snapshot tables that have received late records."""
         reloaded = silver.reload_changed(self._lake, self._landing.raw_tables())
-        _show(reloaded.select(silver.stored_metrics(self._lake)))
+        self._deliver(reloaded.select(silver.stored_metrics(self._lake)))
 
     def quarantine(self) -> None:
         """Store the landed rows that cleaning drops, with the reasons."""
@@ -132,8 +138,10 @@ class Commands:
         silver.quarantine_rejected(self._lake, chosen)
 
     def status(self) -> None:
-        """Count the registered snapshots by status."""
-        _show(status_counts(Registry(self._lake).state()).orderBy("city_slug", "status"))
+        """Count the registered snapshots by status, or list each with its stage times."""
+        state = Registry(self._lake).state()
+        report = state if self.options.entries else status_counts(state)
+        self._deliver(report.orderBy(*report.columns))
 
     def mark(self) -> None:
         """Set the status of snapshots by hand. Marking one as uploaded has it loaded again."""
@@ -146,13 +154,14 @@ class Commands:
         files = list_objects(self.spark, self._lake.root)
         objects = inventory.classified(files, inventory.LAKE_LAYOUT)
         missing = inventory.missing_tables(dated(Registry(self._lake).state()), objects)
-        _show(inventory.folder_totals(objects))
-        _show(missing)
+        self._deliver(inventory.folder_totals(objects), "folders")
+        self._deliver(missing, "missing")
         return missing.isEmpty()
 
     def sql(self) -> None:
-        """Run a Spark SQL statement over the gold tables, models and histories."""
-        warehouse.register_stored(self._lake)
+        """Run a Spark SQL statement over the lake's tables, models, measurements and registry."""
+        schemas.register_lake(self._lake)
+        schemas.register_foreign(self.spark, self.options.lake)
         self._deliver(self.spark.sql(self.options.statement))
 
     def stream(self) -> None:
@@ -169,9 +178,9 @@ class Commands:
         """Run a named query over the landing folder."""
         self._deliver(catalog.all_queries()[self.options.name](self.spark, self.options.landing))
 
-    def _deliver(self, rows: DataFrame) -> None:
+    def _deliver(self, rows: DataFrame, part: str = "") -> None:
         if self.options.output:
-            rows.write.parquet(self.options.output)
+            rows.write.parquet(f"{self.options.output}/{part}")
         else:
             _show(rows)
 
@@ -187,6 +196,10 @@ class Commands:
     def _cities(self) -> DataFrame:
         return self._landing.table("cities")
 
+    @property
+    def _alert_rules(self) -> DataFrame | None:
+        return self._landing.table("dq_thresholds") if self._landing.has("dq_thresholds") else None
+
     @property
     def _pieces(self) -> DataFrame:
         if self.options.mirror:
@@ -254,7 +267,7 @@ _OPTIONS = {
         "metavar": ("CITY", "DATE"),
         "help": "work on this snapshot only; may be repeated",
     },
-    "--output": {"help": "new folder for the result as Parquet (default: print it)"},
+    "--output": {"help": "new folder for the whole result as Parquet (default: print a part)"},
     "--with-models": {"action": "store_true", "help": "also update the marts and histories"},
     "--source": {
         "choices": ["bronze", "landing"],
@@ -275,26 +288,27 @@ def _parser() -> ArgumentParser:
             added.add_argument(flag, **_OPTIONS[flag])
         return added
 
-    fetch = command("ingest", "--lake", "--landing", "--mirror", "--base-url")
+    fetch = command("ingest", "--lake", "--landing", "--mirror", "--base-url", "--output")
     fetch.add_argument("--dates", nargs="+", default=[], help="try these instead of the pages")
-    command("upload", "--lake", "--landing")
+    command("upload", "--lake", "--landing", "--output")
     command("land", "--lake", "--landing", "--mirror", "--base-url")
-    command("silver", "--lake", "--snapshot")
+    command("silver", "--lake", "--snapshot", "--output")
     command("gold", "--lake", "--landing", "--snapshot")
     command("models", "--lake", "--snapshot")
     command("history", "--lake", "--snapshot")
     command("test", "--lake")
-    command("monitor", "--lake", "--landing", "--snapshot")
-    command("sketch", "--lake", "--snapshot")
+    command("monitor", "--lake", "--landing", "--snapshot", "--output")
+    command("sketch", "--lake", "--snapshot", "--output")
     command("refresh", "--lake", "--landing", "--source", "--with-models")
     command("rebuild", "--lake", "--landing", "--source")
-    command("reload", "--lake", "--landing")
+    command("reload", "--lake", "--landing", "--output")
     command("quarantine", "--lake", "--landing", "--snapshot")
-    command("status", "--lake")
+    status = command("status", "--lake", "--output")
+    status.add_argument("--entries", action="store_true", help="list every snapshot")
     mark = command("mark", "--lake")
     mark.add_argument("stage", choices=STAGES)
     mark.add_argument("--snapshot", required=True, **_OPTIONS["--snapshot"])
-    command("inventory", "--lake")
+    command("inventory", "--lake", "--output")
     command("sql", "--lake", "--output").add_argument("statement")
     stream = command("stream", "--lake", "--landing")
     stream.add_argument("name", choices=_STREAMS)

@@ -11,39 +11,46 @@ from staylake.history import ledgers
 from staylake.history.properties import PROPERTY_VERSIONS, property_sightings, property_versions
 from staylake.operators.snapshots import dated
 from staylake.plans.concurrency import concurrently
-from staylake.sources.lake import Lake
-from staylake.sources.scope import Scope, limited_to
+from staylake.sources.lake import OPEN_VERSIONS, Lake
+from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed
 
 PROPERTY_HISTORY = "property_history"
 CURRENT_LISTINGS = "current_listings"
 REVIEW_LEDGER = "review_ledger"
-HISTORY_TABLES = [PROPERTY_HISTORY, CURRENT_LISTINGS, REVIEW_LEDGER]
 
 
 def update_histories(lake: Lake, snapshots: Scope | None = None) -> None:
     """Work the given snapshots of stored gold and silver, or all, into the three tables."""
-    properties = lake.gold("dim_property").read()
-    if snapshots is None:
-        versions = partial(rebuild_history, lake, properties)
-    elif _come_after_all_others(lake, properties, snapshots):
-        versions = partial(merge_history, lake, snapshots.select(properties))
-    else:
-        versions = partial(repair_history, lake, properties, snapshots)
-    listings = partial(upsert_current_listings, lake, limited_to(properties, snapshots))
+    versions = partial(update_property_history, lake, snapshots)
+    listings = partial(upsert_current_listings, lake, lake.gold("dim_property").read(snapshots))
     ledger = partial(merge_review_ledger, lake, lake.silver("reviews").read(snapshots))
     concurrently(lake.spark, [versions, listings, ledger])
 
 
+def update_property_history(lake: Lake, snapshots: Scope | None = None) -> None:
+    """Work the given snapshots of stored gold, or all, into the history in the cheapest way."""
+    properties = lake.gold("dim_property")
+    if snapshots is None:
+        rebuild_history(lake, properties.read())
+    elif _only_continue(lake, properties.read(), snapshots):
+        merge_history(lake, properties.read(snapshots))
+    else:
+        repair_history(lake, properties.read(), snapshots)
+
+
 def rebuild_history(lake: Lake, properties: DataFrame) -> None:
     """Store the property history anew from the whole property dimension."""
-    lake.history(PROPERTY_HISTORY).overwrite(property_versions(properties))
+    lake.versions(PROPERTY_HISTORY).overwrite(property_versions(properties))
 
 
 def merge_history(lake: Lake, newest: DataFrame) -> None:
-    """Continue the stored history with snapshots newer than all in it, or start it with them."""
-    history = lake.history(PROPERTY_HISTORY)
-    history.merge(property_sightings(newest), "listing_id", PROPERTY_VERSIONS.merge)
+    """Continue the stored history with each listing's newer sightings, or start it with them.
+
+    Only open versions are read.
+    """
+    history, sightings = lake.versions(PROPERTY_HISTORY), property_sightings(newest)
+    history.merge(sightings, "listing_id", PROPERTY_VERSIONS.merge, among=OPEN_VERSIONS)
 
 
 def repair_history(lake: Lake, properties: DataFrame, changed: Scope) -> None:
@@ -52,16 +59,24 @@ def repair_history(lake: Lake, properties: DataFrame, changed: Scope) -> None:
     A history doesn't record when a listing was seen unchanged, so the versions of the affected
     listings are rebuilt from the whole dimension ``properties``. All other versions stay.
     """
-    history = lake.history(PROPERTY_HISTORY)
+    history = lake.versions(PROPERTY_HISTORY)
     affected = changed.select(properties).select("listing_id")
     if history.exists():
         affected = affected.union(changed.select(history.read_for_update()).select("listing_id"))
+    replace_versions(lake, properties.join(affected, "listing_id", "left_semi"), changed)
+
+
+def replace_versions(lake: Lake, properties: DataFrame, void: Scope = Scope.snapshots()) -> None:
+    """Rebuild the versions of some listings from all their rows of the property dimension.
+
+    Other listings' versions stay, unless they were opened by one of the snapshots ``void``.
+    """
 
     def swap(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-        return changed.exclude(stored).join(rebuilt, "listing_id", "left_anti").unionByName(rebuilt)
+        return void.exclude(stored).join(rebuilt, "listing_id", "left_anti").unionByName(rebuilt)
 
-    versions = property_versions(properties.join(affected, "listing_id", "left_semi"))
-    history.merge(checkpointed(versions), "listing_id", swap, also=changed)
+    versions = checkpointed(property_versions(properties))
+    lake.versions(PROPERTY_HISTORY).merge(versions, "listing_id", swap, also=void)
 
 
 def upsert_current_listings(lake: Lake, properties: DataFrame) -> None:
@@ -81,11 +96,17 @@ def merge_review_ledger(lake: Lake, reviews: DataFrame) -> None:
     lake.history(REVIEW_LEDGER).merge(ledgers.review_entries(reviews), "review_id", fold)
 
 
-def _come_after_all_others(lake: Lake, properties: DataFrame, snapshots: Scope) -> bool:
-    """Whether the snapshots only continue the stored history, so that no older one is needed."""
-    history = lake.history(PROPERTY_HISTORY)
+def _only_continue(lake: Lake, properties: DataFrame, snapshots: Scope) -> bool:
+    """Whether the snapshots are new to the history, and none of their listings was seen since.
+
+    Each city has dates of its own, so a later snapshot matters only if it shares a listing.
+    """
+    history = lake.versions(PROPERTY_HISTORY)
     if not (snapshots and history.exists()):
         return False
+    if not snapshots.select(history.read_for_update()).isEmpty():
+        return False
+    ours = snapshots.select(properties).select("listing_id", F.col("snapshot_date").alias("ours"))
     from_then_on = F.col("snapshot_date") >= min(day for _, day in snapshots)
-    known = [snapshots.exclude(properties), history.read_for_update()]
-    return all(rows.where(from_then_on).isEmpty() for rows in known)
+    others = snapshots.exclude(properties).where(from_then_on)
+    return others.join(ours, "listing_id").where("snapshot_date >= ours").isEmpty()

@@ -16,13 +16,15 @@ from staylake.ingestion.discovery import DEFAULT_BASE_URL, file_urls, offered_sn
 from staylake.ingestion.marks import DONE, DOWNLOADED, UPLOADED
 from staylake.ingestion.registry import Registry
 from staylake.operators.joins import broadcast_if_few
-from staylake.schema import NEWER_COLUMNS, SNAPSHOT, SOURCE_COLUMNS, TABLES
+from staylake.schema import NEWER_COLUMNS, SNAPSHOT, SOURCE_COLUMNS
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
-from staylake.sources.pieces import is_file_of, piece_chunks, piece_records, piece_sizes
+from staylake.sources.pieces import is_file_of, piece_chunks, piece_records
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed
 
+_PIECE = [*SNAPSHOT, "table_name", "file_id"]
+
 
 def ingest(
     lake: Lake,
@@ -40,14 +42,15 @@ def ingest(
     """
     if dates:
         each_date = F.explode(F.lit([str(day) for day in dates])).alias("snapshot_date")
-        candidates = Scope.of(cities.select("city_slug", each_date))
+        candidates = cities.select("city_slug", each_date).distinct()
     elif pages is not None:
-        candidates = Scope.of(offered_snapshots(pages, cities))
+        candidates = checkpointed(offered_snapshots(pages, cities).select(*SNAPSHOT))
     else:
         raise ValueError("give either the download pages or a list of dates")
 
     registry = Registry(lake)
-    tallies = download(lake, candidates - registry.snapshots_in(*DONE), cities, pieces, base_url)
+    done = registry.state().where(F.col("status").isin(DONE))
+    tallies = download(lake, candidates.join(done, SNAPSHOT, "left_anti"), cities, pieces, base_url)
     registry.mark(_with_good_pieces(tallies), DOWNLOADED)
 
     outcome = (
@@ -57,8 +60,7 @@ def ingest(
     )
     counts = ["good_pieces", "bad_pieces", "csv_bytes"]
     return (
-        candidates.frame(lake.spark)
-        .join(tallies, SNAPSHOT, "left")
+        candidates.join(tallies, SNAPSHOT, "left")
         .join(registry.publish(), SNAPSHOT, "left")
         .select(*SNAPSHOT, outcome.alias("outcome"), *counts, "status")
         .fillna(0, counts)
@@ -67,7 +69,7 @@ def ingest(
 
 def download(
     lake: Lake,
-    snapshots: Scope,
+    snapshots: DataFrame,
     cities: DataFrame,
     pieces: DataFrame,
     base_url: str = DEFAULT_BASE_URL,
@@ -76,22 +78,25 @@ def download(
 
     A snapshot's earlier download is replaced, unless not one of its pieces is readable now.
     """
-    urls = file_urls(snapshots.frame(lake.spark), cities, base_url)
-    fetched = pieces.join(broadcast_if_few(urls, len(snapshots) * len(TABLES)), "url").select(
-        *SNAPSHOT, "table_name", "file_id", "content"
+    urls = checkpointed(file_urls(snapshots, cities, base_url))
+    fetched = pieces.join(broadcast_if_few(urls, urls.count()), "url")
+    chunks = checkpointed(piece_chunks(fetched.select(*_PIECE, "content")))
+    sizes = chunks.groupBy(*_PIECE).agg(
+        F.count_if("is_last").alias("copies"),
+        F.every(F.isnotnull("csv")).alias("is_good"),
+        F.sum(F.length("csv")).alias("csv_bytes"),
     )
-    tallies = checkpointed(
-        piece_sizes(fetched)
-        .groupBy(*SNAPSHOT)
-        .agg(
-            F.count("csv_bytes").alias("good_pieces"),
-            F.count_if(F.isnull("csv_bytes")).alias("bad_pieces"),
-            F.sum("csv_bytes").alias("csv_bytes"),
-        )
+    sizes, is_good = checkpointed(sizes), F.col("is_good")
+    tallies = sizes.groupBy(*SNAPSHOT).agg(
+        F.sum(F.when(is_good, F.col("copies"))).alias("good_pieces"),
+        F.sum(F.when(~is_good, F.col("copies"))).alias("bad_pieces"),
+        F.sum(F.when(is_good, F.col("csv_bytes"))).alias("csv_bytes"),
     )
-    chunks = piece_chunks(fetched).withColumn("csv_bytes", F.length("csv"))
-    lake.downloads().replace(chunks, _with_good_pieces(tallies))
-    return tallies
+    bad = sizes.where(~is_good)
+    good_chunks = chunks.join(broadcast_if_few(bad, bad.count()), _PIECE, "left_anti")
+    stored = good_chunks.withColumn("csv_bytes", F.length("csv"))
+    lake.downloads().replace(stored, _with_good_pieces(tallies))
+    return tallies.fillna(0)
 
 
 def pending_uploads(lake: Lake, cities: DataFrame) -> Scope:

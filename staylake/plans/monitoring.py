@@ -10,24 +10,25 @@ from staylake.quality import metrics
 from staylake.schema import TABLES
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope, limited_to
-from staylake.sources.scratch import cached
+from staylake.sources.scratch import checkpointed
 
 NULL_RATES = "null_rates"
 BREACHES = "threshold_breaches"
 REVIEW_SKETCHES = "review_sketches"
 
 
-def monitor_silver(lake: Lake, rules: DataFrame, snapshots: Scope | None = None) -> DataFrame:
-    """Measure the given snapshots of stored silver, or all, and return their breaches of ``rules``.
+def monitor_silver(lake: Lake, rules: DataFrame | None, snapshots: Scope | None = None) -> None:
+    """Store the null rates of the given snapshots of silver, or all, and any breaches of ``rules``.
 
     The silver tables are read once for both monitoring tables.
     """
-    clean = {table: lake.silver(table).read(snapshots) for table in TABLES}
-    raw_counts = limited_to(stored_metrics(lake), snapshots)
-    with cached(metrics.null_counts(clean)) as nulls:
-        lake.monitoring(NULL_RATES).replace(metrics.column_null_rates(nulls), snapshots)
+    tables = {table: lake.silver(table) for table in TABLES}
+    clean = {name: table.read(snapshots) for name, table in tables.items() if table.exists()}
+    nulls = checkpointed(metrics.null_counts(clean))
+    lake.monitoring(NULL_RATES).replace(metrics.column_null_rates(nulls), snapshots)
+    if rules is not None:
+        raw_counts = limited_to(stored_metrics(lake), snapshots)
         lake.monitoring(BREACHES).replace(metrics.breaches(raw_counts, nulls, rules), snapshots)
-    return lake.monitoring(BREACHES).read(snapshots)
 
 
 def update_review_sketches(

@@ -59,7 +59,7 @@ def upload_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the snapshots registered as downloaded into the bronze layer, and report on each."""
     landing = Landing(spark, folder)
     lake, cities = _lake_with_registry(landing), landing.table("cities")
-    pending = ingest.pending_uploads(lake, cities)
+    pending = ingest.pending_uploads(lake, cities).frame(spark)
     ingest.download(lake, pending, cities, landing.table("source_files"))
     return dated(ingest.upload(lake, cities))
 
@@ -153,7 +153,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         count_per_snapshot(neighbourhoods, "neighbourhood_rows"),
         count_per_snapshot(lake.mart(warehouse.HOST_MART).read(), "host_rows"),
         neighbourhoods.select(*SNAPSHOT, "total_reviews", "superhost_listings"),
-        count_per_snapshot(lake.history(history.PROPERTY_HISTORY).read(), "versions_opened"),
+        count_per_snapshot(lake.versions(history.PROPERTY_HISTORY).read(), "versions_opened"),
     ]
     return totals_per_snapshot([loaded, *map(dated, modelled)])
 
@@ -170,19 +170,18 @@ def property_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("valid_to") >= quarter, "closed")
         .otherwise("kept")
     )
-    return lake.history(history.PROPERTY_HISTORY).read().withColumn("merge_action", action)
+    return lake.versions(history.PROPERTY_HISTORY).read().withColumn("merge_action", action)
 
 
 def property_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the history with the snapshots that arrived out of order, and say what changed."""
     lake, properties = Lake.scratch(spark), checkpointed(dim_property(spark, folder))
     late = arrivals.late_snapshots(Landing(spark, folder).table("raw_listings"))
-    stored = lake.history(history.PROPERTY_HISTORY)
-    before = lake.history(f"{history.PROPERTY_HISTORY}_before_repair")
+    stored = lake.versions(history.PROPERTY_HISTORY)
     history.rebuild_history(lake, late.exclude(properties))
-    before.overwrite(stored.read())
+    before = checkpointed(stored.read())
     history.repair_history(lake, properties, late)
-    return history_difference(before.read(), stored.read())
+    return history_difference(before, stored.read())
 
 
 def current_listings_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +196,7 @@ def review_ledger_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the snapshots in their order of arrival, and return one row per review."""
     lake, reviews = Lake.scratch(spark), clean_reviews(spark, folder)
     for run in arrivals.arrival_runs(Landing(spark, folder).table("raw_reviews"), REPLAY_RUNS):
-        history.merge_review_ledger(lake, run.select(reviews))
+        history.merge_review_ledger(lake, checkpointed(run.select(reviews)))
     return lake.history(history.REVIEW_LEDGER).read()
 
 

@@ -13,6 +13,7 @@ from staylake.ingestion.registry import Registry
 from staylake.plans.concurrency import concurrently
 from staylake.plans.gold import build_gold
 from staylake.plans.history import rebuild_history, update_histories
+from staylake.plans.monitoring import monitor_silver
 from staylake.plans.silver import Refusal, RefusedFiles, load_silver, load_silver_from_bronze
 from staylake.plans.warehouse import run_data_tests, run_models
 from staylake.schema import SNAPSHOT
@@ -29,14 +30,21 @@ class Progress:
     refusals: Sequence[Refusal]
 
 
-def refresh_all(lake: Lake, cities: DataFrame, raw: Mapping[str, DataFrame] | None = None) -> bool:
+def refresh_all(
+    lake: Lake,
+    cities: DataFrame,
+    raw: Mapping[str, DataFrame] | None = None,
+    *,
+    alert_rules: DataFrame | None = None,
+) -> bool:
     """Rebuild every layer from the ``raw`` tables, or from the lake's bronze files without them.
 
     A stage that fails stops those that depend on it. Failed data tests stop nothing; the result
-    says whether all of them passed.
+    says whether all of them passed. Null rates and breaches of ``alert_rules`` are stored too.
     """
     _load(lake, raw, None)
-    build_gold(lake, cities)
+    monitor = partial(monitor_silver, lake, alert_rules)
+    concurrently(lake.spark, [partial(build_gold, lake, cities), monitor])
     history = partial(rebuild_history, lake, lake.gold("dim_property").read())
     tests_passed, *_ = concurrently(
         lake.spark, [partial(run_data_tests, lake), partial(run_models, lake), history]
@@ -50,12 +58,14 @@ def refresh_pending(
     raw: Mapping[str, DataFrame] | None = None,
     *,
     with_models: bool = False,
+    alert_rules: DataFrame | None = None,
 ) -> Progress:
     """Take uploaded snapshots to silver and processed ones to gold, and mark them accordingly.
 
     Each mark follows its stage's output, and a stage replaces whatever it finds of a snapshot, so
     running again after a stop finishes the load. A snapshot that lacks a stage's input, or has a
-    refused file, keeps the status it reached.
+    refused file, keeps the status it reached. The silver stage includes storing the null rates and
+    the breaches of ``alert_rules``.
 
     With ``with_models``, a snapshot is complete only once the marts and histories have it too.
     """
@@ -65,6 +75,8 @@ def refresh_pending(
     except RefusedFiles as refused:
         loaded, refusals = refused.loaded, refused.refusals
     cleaned = loaded.project(SNAPSHOT)
+    if cleaned:
+        monitor_silver(lake, alert_rules, cleaned)
     registry.mark(cleaned, PROCESSED)
 
     completed = build_gold(lake, cities, registry.snapshots_in(PROCESSED))

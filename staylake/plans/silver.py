@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylake.functions.dates import utc_now
-from staylake.operators.frames import labelled_union
+from staylake.operators.frames import union_all
+from staylake.operators.snapshots import dated
 from staylake.plans.concurrency import concurrently
 from staylake.quality.drift import drifted_files
 from staylake.quality.metrics import SNAPSHOT_TABLE, drop_rates, row_counts
@@ -20,24 +22,29 @@ from staylake.silver.cleaning import clean, rejected
 from staylake.silver.rules import RULES
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
+from staylake.sources.literals import text_frame
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed, temporary_folder
 
 METRICS = "quality_metrics"
+FILE_COLUMNS = "file_columns"
+SCHEMA_DRIFT = "schema_drift"
 INGESTED_AT = "_ingested_at"
 
 _SNAPSHOT_TABLES = ["table_name", *SNAPSHOT]
+_LANDING_COLUMNS = ["row_id", *SNAPSHOT, "landed_at"]
 
 
 @dataclass(frozen=True)
 class Refusal:
-    """A bronze file that can't be cleaned."""
+    """Bronze files that can't be cleaned: those of one snapshot table with one header."""
 
-    file: bronze.CsvFile
+    header: bronze.Header
     reason: str
 
     def __str__(self) -> str:
-        return f"refused {self.file.url}: {self.reason}"
+        others = f" and {self.header.files - 1} like it" if self.header.files > 1 else ""
+        return f"refused {self.header.first_url}{others}: {self.reason}"
 
 
 class RefusedFiles(ValueError):
@@ -50,40 +57,43 @@ class RefusedFiles(ValueError):
 
 
 def load_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> Scope:
-    """Clean and store raw tables, given by name, and store their quality metrics.
+    """Clean and store raw tables, given by name, with their quality metrics and their columns.
 
-    Only the snapshot tables that have raw rows are replaced, and those are returned.
+    A snapshot with rows in any of the tables is replaced in all of them, so nothing of an earlier
+    load stays behind. Returns the snapshot tables that have rows.
     """
-    raw_counts = checkpointed(row_counts(raw, "raw_row_count"))
-    received = Scope.of(raw_counts, _SNAPSHOT_TABLES)
-    _store_tables(lake, raw, received)
-    store_metrics(lake, raw_counts, {table: received.below(table) for table in raw})
+    received = _load(lake, raw, Scope.snapshots())
+    columns = [
+        (table, *snapshot, name, str(number), data_type)
+        for table, rows in raw.items()
+        for number, (name, data_type) in enumerate(rows.drop(*_LANDING_COLUMNS).dtypes, start=1)
+        for snapshot in received.below(table)
+    ]
+    _record_columns(lake, columns, _with_tables(received.project(SNAPSHOT), raw))
     return received
 
 
 def load_silver_from_bronze(lake: Lake, snapshots: Scope | None = None) -> Scope:
     """:func:`load_silver` from the CSV files of the given snapshots, or of all.
 
-    Also records each file's columns and whether they drifted. A snapshot with a file that can't be
+    Every snapshot that has a file is replaced in all three tables. One with a file that can't be
     cleaned is left out whole, and :class:`RefusedFiles` is raised once the others are stored.
     """
     spark = lake.spark
     search = partial(bronze.find_files, spark, lake.raw_folder, snapshots=snapshots)
     found = dict(zip(TABLES, concurrently(spark, [partial(search, table) for table in TABLES])))
     refusals = [
-        Refusal(file, reason)
+        Refusal(header, reason)
         for table, files in found.items()
-        for file in files
-        if (reason := _why_refused(file, table))
+        for header in files.headers
+        if (reason := _why_refused(header, table))
     ]
-    refused = {refusal.file.snapshot for refusal in refusals}
-    accepted = {
-        table: [file for file in files if file.snapshot not in refused]
-        for table, files in found.items()
-    }
-    loaded, _ = concurrently(
-        spark, [partial(_load_files, lake, accepted), partial(_record_schemas, lake, accepted)]
-    )
+    refused = {refusal.header.snapshot for refusal in refusals}
+    accepted = {table: files.without(refused) for table, files in found.items()}
+    delivered = reduce(operator.or_, (files.snapshots for files in accepted.values()))
+    columns = [(table, *column) for table, files in accepted.items() for column in files.columns()]
+    record = partial(_record_columns, lake, columns, _with_tables(delivered, TABLES))
+    loaded, _ = concurrently(spark, [partial(_load_files, lake, accepted, delivered), record])
     if refusals:
         raise RefusedFiles(refusals, loaded)
     return loaded
@@ -95,14 +105,14 @@ def reload_changed(lake: Lake, raw: Mapping[str, DataFrame]) -> Scope:
     Raw tables only ever grow, so their row counts against the stored metrics tell which these are.
     """
     known = lake.monitoring(METRICS).read_for_update()
-    grown = row_counts(raw, "raw_row_count").join(
-        known, [*SNAPSHOT_TABLE, "raw_row_count"], "left_anti"
-    )
+    counts = row_counts(raw, "raw_row_count")
+    grown = checkpointed(counts.join(known, [*SNAPSHOT_TABLE, "raw_row_count"], "left_anti"))
     changed = Scope.of(grown, _SNAPSHOT_TABLES)
-    if not changed:
-        return changed
-    affected = {table: changed.below(table).select(rows) for table, rows in raw.items()}
-    return load_silver(lake, affected)
+    if changed:
+        affected = {table: changed.below(table).select(rows) for table, rows in raw.items()}
+        _store_tables(lake, affected, changed)
+        store_metrics(lake, grown, {table: changed.below(table) for table in raw})
+    return changed
 
 
 def quarantine_rejected(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
@@ -111,8 +121,8 @@ def quarantine_rejected(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
 
 
 def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
-    """Like :func:`load_silver`, without the quality metrics."""
-    _store_tables(lake, raw, Scope.of(labelled_union(raw, "table_name"), _SNAPSHOT_TABLES))
+    """Like :func:`load_silver`, without the quality metrics and the columns."""
+    _store_tables(lake, raw, _with_tables(Scope.of(union_all(raw.values())), raw))
 
 
 def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> None:
@@ -130,19 +140,33 @@ def stored_metrics(lake: Lake) -> DataFrame:
     return lake.monitoring(METRICS).read().drop("measured_at")
 
 
-def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], received: Scope) -> None:
+def _load(lake: Lake, raw: Mapping[str, DataFrame], delivered: Scope) -> Scope:
+    """Replace the snapshots that have rows, and those that were ``delivered`` without any."""
+    raw_counts = checkpointed(row_counts(raw, "raw_row_count"))
+    received = Scope.of(raw_counts, _SNAPSHOT_TABLES)
+    snapshots = received.project(SNAPSHOT) | delivered
+    _store_tables(lake, raw, _with_tables(snapshots, raw))
+    store_metrics(lake, raw_counts, dict.fromkeys(raw, snapshots))
+    return received
+
+
+def _with_tables(snapshots: Scope, tables: Iterable[str]) -> Scope:
+    return reduce(operator.or_, (snapshots.within("table_name", table) for table in tables))
+
+
+def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], replaced: Scope) -> None:
     def store(table: str) -> None:
         rows = clean(raw[table], table).withColumn(INGESTED_AT, utc_now())
-        lake.silver(table).replace(rows, received.below(table))
+        lake.silver(table).replace(rows, replaced.below(table))
 
     concurrently(lake.spark, [partial(store, table) for table in raw])
 
 
-def _why_refused(file: bronze.CsvFile, table: str) -> str | None:
-    _, day = file.snapshot
+def _why_refused(header: bronze.Header, table: str) -> str | None:
+    _, day = header.snapshot
     if not _is_iso_date(day):
         return f"{day!r} is not a date"
-    missing = [name for name in RULES[table].columns if name not in file.header]
+    missing = [name for name in RULES[table].columns if name not in header.names]
     return f"lacks the columns {', '.join(missing)}" if missing else None
 
 
@@ -153,18 +177,18 @@ def _is_iso_date(text: str) -> bool:
         return False
 
 
-def _load_files(lake: Lake, files: Mapping[str, Sequence[bronze.CsvFile]]) -> Scope:
+def _load_files(lake: Lake, files: Mapping[str, bronze.CsvFiles], delivered: Scope) -> Scope:
     with temporary_folder(lake.spark, "landed") as folder:
         landings = [
             partial(bronze.land_files, lake.spark, of_table, table, f"{folder}/{table}")
             for table, of_table in files.items()
         ]
-        return load_silver(lake, dict(zip(files, concurrently(lake.spark, landings))))
+        return _load(lake, dict(zip(files, concurrently(lake.spark, landings))), delivered)
 
 
-def _record_schemas(lake: Lake, files: Mapping[str, Sequence[bronze.CsvFile]]) -> None:
-    headers = {table: bronze.header_columns(lake.spark, each) for table, each in files.items()}
-    columns = labelled_union(headers, "table_name")
-    recorded = lake.monitoring("file_columns")
-    recorded.replace(columns, Scope.of(columns, _SNAPSHOT_TABLES))
-    lake.monitoring("schema_drift").overwrite(drifted_files(recorded.read()))
+def _record_columns(lake: Lake, columns: Iterable[Sequence[str]], replaced: Scope) -> None:
+    """Store the columns of the ``replaced`` snapshot tables, and which tables have drifted."""
+    names = [*_SNAPSHOT_TABLES, "column_name", "column_no", "data_type"]
+    rows, recorded = dated(text_frame(lake.spark, names, columns)), lake.monitoring(FILE_COLUMNS)
+    recorded.replace(rows.withColumn("column_no", F.col("column_no").cast("int")), replaced)
+    lake.monitoring(SCHEMA_DRIFT).overwrite(drifted_files(recorded.read()))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from staylake.plans.concurrency import concurrently
 from staylake.plans.gold import stored_gold
-from staylake.plans.history import HISTORY_TABLES
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope, limited_to
 from staylake.warehouse import data_tests, marts
@@ -52,19 +51,6 @@ def register_views(lake: Lake) -> dict[str, Model]:
     return {view.name: _named(view) for view in views}
 
 
-def register_stored(lake: Lake) -> None:
-    """Name the views, and the marts and histories stored so far, for a session that only reads."""
-    register_views(lake)
-    tables = {
-        **{name: lake.mart(name) for name in (NEIGHBOURHOOD_MART, HOST_MART)},
-        **{name: lake.monitoring(name) for name in (FACT_COMPLETENESS, TEST_RESULTS)},
-        **{name: lake.history(name) for name in HISTORY_TABLES},
-    }
-    for name, table in tables.items():
-        if table.exists():
-            table.read().createOrReplaceTempView(name)
-
-
 def run_models(lake: Lake, snapshots: Scope | None = None) -> list[Model]:
     """Register the six views, and store the two marts and the monitoring table.
 

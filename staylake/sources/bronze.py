@@ -9,172 +9,263 @@ from __future__ import annotations
 import csv
 import json
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import attrgetter
-from urllib.parse import unquote
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.columns import quoted
 from staylake.functions.parsing import to_id
-from staylake.operators.dedup import first_per_key
-from staylake.operators.frames import spread, union_all
 from staylake.operators.joins import broadcast_if_few
+from staylake.operators.tasks import ship_with_tasks
 from staylake.schema import INPUT_SCHEMAS, SNAPSHOT, SOURCE_COLUMNS
 from staylake.sources.filesystem import FileSystem
 from staylake.sources.literals import empty_frame, text_frame
-from staylake.sources.partitions import folder_value, replace_partitions
+from staylake.sources.partitions import (
+    folder_name,
+    folder_value,
+    folder_value_in,
+    replace_partitions,
+)
 from staylake.sources.scope import Scope
+from staylake.sources.scratch import checkpointed
+
+ship_with_tasks(__name__)
 
 LAYOUT = ["city", "snapshot_date", "file", "piece"]
 
 # Quoted fields may span lines, a doubled quote stands for one, and a backslash is ordinary.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
 
-_LOCATION = re.compile(r".*/(city=[^/]*)/(snapshot_date=[^/]*)/(?:[^/]*/piece=(-?\d+)/)?")
+_LOCATION = re.compile(r".*/(city=[^/]*)/(snapshot_date=[^/]*)/")
 _FILE_PATH = "_metadata.file_path"
 # A derived row id holds the record's position in these low bits, and the file's number above.
 _POSITION_BITS = 36
 
 
 @dataclass(frozen=True, order=True)
-class CsvFile:
-    """A file of the bronze layer. Files sort by snapshot, then in the order of their pieces."""
+class Header:
+    """A first line that some ``files`` of one snapshot share."""
 
     snapshot: tuple[str, str]
-    piece: int
-    url: str
-    header: tuple[str, ...]
-    line_end: str
+    first_file_no: int
+    first_url: str
+    line: str
+    files: int
+    follows_blank_line: bool
+
+    @property
+    def names(self) -> list[str]:
+        """The names in the line, or none if it isn't CSV."""
+        try:
+            return next(csv.reader([self.line]))
+        except csv.Error:
+            return []
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The files of one table.
+
+    Attributes:
+        paths: The table's file or folder in each snapshot.
+        headers: Each snapshot's distinct headers, in the order of its pieces.
+        listing: One row per file that isn't empty. It grows with the data and stays in Spark.
+    """
+
+    paths: Sequence[str]
+    headers: Sequence[Header]
+    listing: DataFrame | None
+
+    @property
+    def snapshots(self) -> Scope:
+        """The snapshots that have a file, be it empty."""
+        return Scope.snapshots(*map(_snapshot_of, self.paths))
+
+    def without(self, snapshots: Collection[tuple[str, str]]) -> CsvFiles:
+        """The files of all other snapshots."""
+        paths = [path for path in self.paths if _snapshot_of(path) not in snapshots]
+        headers = [header for header in self.headers if header.snapshot not in snapshots]
+        return replace(self, paths=paths, headers=headers)
+
+    def columns(self) -> list[tuple[str, ...]]:
+        """The city, date, name, position and type of each column that a snapshot declares."""
+        positions: dict[tuple[str, ...], str] = {}
+        for header in self.headers:
+            for number, name in enumerate(header.names, start=1):
+                positions.setdefault((*header.snapshot, name), str(number))
+        return [(*column, number, "string") for column, number in positions.items()]
 
 
 def write_chunks(chunks: DataFrame, root: str, snapshots: Scope) -> None:
-    """Store unpacked pieces as the whole content of ``snapshots``, one file per piece."""
-    # The text writer ends every value with a line feed, which restores the one taken off here.
-    text = F.expr(
-        "string(if(endswith(csv, X'0A'), substring(csv, 1, length(csv) - 1), csv)) AS text"
-    )
-    located = chunks.where(F.length("csv") > 0).select(
-        F.col("city_slug").alias("city"),
-        "snapshot_date",
-        F.concat("table_name", F.lit(".csv")).alias("file"),
-        F.col("file_id").alias("piece"),
-        "chunk_no",
-        text,
-    )
-    in_order = spread(located, *LAYOUT).sortWithinPartitions(*LAYOUT, "chunk_no")
-    replace_partitions(in_order.drop("chunk_no"), root, LAYOUT, snapshots, "text")
+    """Store unpacked pieces byte for byte as the whole content of ``snapshots``, a file each.
+
+    Spark's text writer ends every value with a separator. So each chunk is written without its
+    last byte and with that byte as the separator, in one write per byte in which pieces end.
+    """
+    chunks = chunks.withColumnsRenamed({"city_slug": "city", "file_id": "piece"})
+    chunks = chunks.withColumn("file", F.concat("table_name", F.lit(".csv")))
+    endings = chunks.where("is_last").select(*LAYOUT, F.substring("csv", -1, 1).alias("ending"))
+    unusual = checkpointed(endings.where(F.col("ending") != b"\n"))
+    counts = {bytes(ending): count for ending, count in unusual.groupBy("ending").count().collect()}
+    unusual = broadcast_if_few(unusual, sum(counts.values()))
+
+    usual = _in_order(chunks.join(unusual, LAYOUT, "left_anti"))
+    replace_partitions(_without_last_byte(usual), root, LAYOUT, snapshots, "text")
+    for ending in counts:
+        pieces = unusual.where(F.col("ending") == ending).select(*LAYOUT)
+        if ending:
+            _write_ending_in(ending, chunks.join(pieces, LAYOUT, "left_semi"), root)
+        else:
+            _write_empty(pieces, root)
 
 
 def find_files(
     spark: SparkSession, root: str, table: str, snapshots: Scope | None = None
-) -> list[CsvFile]:
-    """The non-empty files of ``table`` with their headers, which the executors read."""
+) -> CsvFiles:
+    """The files of ``table`` with their headers, which the executors read."""
     names = f"{table}.csv,{table}.csv.gz,file={table}.csv"
     found = FileSystem(spark).glob(f"{root}/city=*/snapshot_date=*/{{{names}}}")
-    paths = [
-        entry.path
-        for entry in found
-        if snapshots is None or _locate(entry.path)[0] in snapshots.members
-    ]
+    paths = [entry.path for entry in found]
+    if snapshots is not None:
+        paths = [path for path in paths if _snapshot_of(path) in snapshots.members]
     if not paths:
-        return []
-    files = []
-    for url, line in _first_lines(spark, paths).toLocalIterator():
-        line_end = "\r\n" if line.endswith("\r") else "\n"
-        files.append(CsvFile(*_locate(unquote(url)), url, _header(line), line_end))
-    return sorted(files)
+        return CsvFiles([], [], None)
+    listing = checkpointed(_listing(spark, paths))
+    alike = listing.groupBy(*SNAPSHOT, "_line").agg(
+        F.min(F.struct("_file_no", "_url")), F.count("*"), F.bool_or("_after_blank")
+    )
+    headers = [
+        Header((city, day), *first, line, files, after_blank)
+        for city, day, line, first, files, after_blank in alike.collect()
+    ]
+    return CsvFiles(paths, sorted(headers), listing)
 
 
-def land_files(spark: SparkSession, files: Sequence[CsvFile], table: str, folder: str) -> DataFrame:
+def land_files(spark: SparkSession, files: CsvFiles, table: str, folder: str) -> DataFrame:
     """The records of ``files`` as a raw table, by way of Parquet in the new ``folder``.
 
     Multi-line CSV can't be split, so each file is parsed once and all later steps read the copy.
     Unknown columns are kept. A file without ``row_id`` gets one from its records' positions.
     """
-    if not files:
+    if not files.headers:
         return empty_frame(spark, INPUT_SCHEMAS[f"raw_{table}"]).drop("landed_at")
-    landed = _named_records(spark, files, table)
+    file_count = sum(header.files for header in files.headers)
+    landed = _named_records(spark, files, table, file_count)
     landed.write.parquet(folder)
     rows = spark.read.schema(landed.schema).parquet(folder)
-    if not all("row_id" in file.header for file in files):
-        rows = _with_positions_as_row_ids(rows, len(files))
-    return rows.drop("_file_no", "_position")
-
-
-def header_columns(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """One row per snapshot and column that any of its ``files`` declares."""
-    positions: dict[tuple[str, ...], str] = {}
-    for snapshot, header in dict.fromkeys((file.snapshot, file.header) for file in files):
-        for number, name in enumerate(header, start=1):
-            positions.setdefault((*snapshot, name), str(number))
-    rows = [(*column, number) for column, number in positions.items()]
-    return text_frame(spark, [*SNAPSHOT, "column_name", "column_no"], rows).withColumns(
-        {
-            "snapshot_date": F.col("snapshot_date").cast("date"),
-            "column_no": F.col("column_no").cast("int"),
-            "data_type": F.lit("string"),
-        }
-    )
+    if any(header.follows_blank_line or "row_id" not in header.names for header in files.headers):
+        rows = _numbered(rows, file_count)
+    return rows.drop("_file_no", "_position", "_after_blank")
+
+
+def _in_order(chunks: DataFrame) -> DataFrame:
+    gathered = chunks.repartition(*LAYOUT).sortWithinPartitions(*LAYOUT, "chunk_no")
+    return gathered.select(*LAYOUT, "csv")
+
+
+def _without_last_byte(chunks: DataFrame) -> DataFrame:
+    return chunks.selectExpr(*LAYOUT, "string(substring(csv, 1, length(csv) - 1)) AS text")
+
 
+def _write_ending_in(ending: bytes, chunks: DataFrame, root: str) -> None:
+    chunks = _in_order(chunks)
+    recut = _without_last_byte(chunks.mapInArrow(partial(_cut_after, ending), chunks.schema))
+    writer = recut.write.options(lineSep=ending.decode("iso-8859-1"), encoding="iso-8859-1")
+    writer.save(root, "text", "overwrite", LAYOUT, partitionOverwriteMode="dynamic")
 
-def _locate(path: str) -> tuple[tuple[str, str], int]:
-    city, day, piece = _LOCATION.match(path).groups()
-    return (folder_value(city), folder_value(day)), int(piece or 0)
 
+def _cut_after(ending: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand what follows a chunk's last ``ending`` on to the next chunk of its piece."""
+    rest = b""
+    for batch in batches:
+        for row in batch.to_pylist():
+            head, found, rest = (rest + row["csv"]).rpartition(ending)
+            if found:
+                yield pa.RecordBatch.from_pylist([row | {"csv": head + found}], batch.schema)
 
-def _header(line: str) -> tuple[str, ...]:
-    """The names in a file's first line, or none if that isn't CSV."""
-    try:
-        return tuple(next(csv.reader([line])))
-    except csv.Error:
-        return ()
 
+def _write_empty(pieces: DataFrame, root: str) -> None:
+    """Spark writes no file for a partition without rows."""
+    files = FileSystem(pieces.sparkSession)
+    for piece in pieces.toLocalIterator():
+        folders = map(folder_name, LAYOUT, map(str, piece))
+        files.write_bytes("/".join([root, *folders, "part-empty.txt"]), b"")
 
-def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per file with its ``url`` and its first ``line`` that isn't empty."""
+
+def _snapshot_of(path: str) -> tuple[str, str]:
+    city, day = _LOCATION.match(path).groups()
+    return folder_value(city), folder_value(day)
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's snapshot, its number in it, and its first line that isn't blank."""
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_block_start") == 0).select(
-        F.col(_FILE_PATH).alias("url"),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("position"),
+    lines = text.where("_metadata.file_block_start = 0 AND value != ''").selectExpr(
+        f"{_FILE_PATH} AS _url", "value", "monotonically_increasing_id() AS position"
+    )
+    first = F.min(F.when(F.col("value") != "\r", F.struct("position", "value")))
+    files = lines.groupBy("_url").agg(
+        first["value"].alias("_line"), (first["position"] > F.min("position")).alias("_after_blank")
+    )
+    url = F.col("_url")
+    piece = F.zeroifnull(F.regexp_extract(url, r"/piece=(-?\d+)/", 1).try_cast("bigint"))
+    in_order = Window.partitionBy(*SNAPSHOT).orderBy(piece, url)
+    return (
+        files.dropna()
+        .withColumns({name: folder_value_in(url, level) for name, level in zip(SNAPSHOT, LAYOUT)})
+        .withColumn("_file_no", F.row_number().over(in_order).cast("bigint") - 1)
     )
-    filled = lines.where(~F.col("line").isin("", "\r"))
-    return first_per_key(filled, ["url"], "position").drop("position")
 
 
-def _named_records(spark: SparkSession, files: Sequence[CsvFile], table: str) -> DataFrame:
+def _named_records(spark: SparkSession, files: CsvFiles, table: str, file_count: int) -> DataFrame:
     """Fields are read by position and then named by their file's header, in one plan for all."""
-    headers = dict.fromkeys(file.header for file in files)
-    names = {header: _column_names(header, table) for header in headers}
+    names = {header.line: _column_names(header.names, table) for header in files.headers}
     columns = list(dict.fromkeys(chain(["row_id"], SOURCE_COLUMNS[table], *names.values())))
-    places = {
-        header: [own.index(name) if name in own else None for name in columns]
-        for header, own in names.items()
+    places = [
+        (line, json.dumps([own.index(name) if name in own else None for name in columns]))
+        for line, own in names.items()
+    ]
+    described = files.listing.join(text_frame(spark, ["_line", "_places"], places), "_line")
+    typed = {
+        "snapshot_date": F.col("snapshot_date").try_cast("date"),
+        "_places": F.from_json("_places", "array<int>"),
     }
     values = [f"get(_fields, _places[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)]
-    line_end = attrgetter("line_end")
-    by_line_end = groupby(sorted(files, key=line_end), line_end)
     return (
-        union_all(_records(spark, list(alike)) for _, alike in by_line_end)
-        .join(broadcast_if_few(_file_frame(spark, files, places), len(files)), "_url")
-        .selectExpr(*SNAPSHOT, "_file_no", "_position", *values)
+        _records(spark, files.paths, width=max(map(len, names.values())))
+        .join(broadcast_if_few(described.withColumns(typed), file_count), "_url")
+        .selectExpr(*SNAPSHOT, "_file_no", "_position", "_after_blank", *values)
         .withColumn("row_id", to_id("row_id"))
     )
 
 
-def _records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """Read files that share a line end. Naming it keeps line ends within quotes as they are."""
-    fields = [f"_c{at}" for at in range(max(len(file.header) for file in files))]
+def _records(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    """The first ``width`` fields of each record, and one more to show that there were more.
+
+    One file may end records with both LF and CRLF, while the reader takes a single line end. So it
+    gets LF, and the CR that this leaves on a last field without quotes is taken off.
+    """
+    fields = [f"_c{at}" for at in range(width + 1)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
-    reader = reader.options(**CSV_DIALECT, lineSep=files[0].line_end)
-    return reader.csv([unquote(file.url) for file in files]).selectExpr(
-        f"array({', '.join(fields)}) AS _fields",
-        f"{_FILE_PATH} AS _url",
-        "monotonically_increasing_id() AS _position",
+    reader = reader.options(**CSV_DIALECT, lineSep="\n", recursiveFileLookup=True)
+    listed = ", ".join(fields)
+    is_last = f"array_join(slice(array({listed}), at + 2, {width}), '') = ''"
+    has_stray_cr = rf"""endswith(field, '\r') AND field NOT RLIKE '[,\n]' AND {is_last}"""
+    mended = f"if({has_stray_cr}, nullif(left(field, length(field) - 1), ''), field)"
+    return (
+        reader.csv(list(paths))
+        .where(rf"NOT (_c0 <=> '\r' AND concat_ws('', {listed}) = '\r')")
+        .selectExpr(
+            rf"""if(endswith(coalesce({", ".join(reversed(fields))}), '\r'),
+                transform(array({listed}), (field, at) -> {mended}), array({listed})) AS _fields""",
+            f"{_FILE_PATH} AS _url",
+            "monotonically_increasing_id() AS _position",
+        )
     )
 
 
@@ -193,30 +284,18 @@ def _column_names(header: Sequence[str], table: str) -> list[str]:
     return names
 
 
-def _file_frame(
-    spark: SparkSession, files: Sequence[CsvFile], places: Mapping[tuple[str, ...], list]
-) -> DataFrame:
-    """Each file's snapshot, its number in it, and the places of the table's columns in the file."""
-    rows = [
-        (file.url, *snapshot, str(number), json.dumps(places[file.header]))
-        for snapshot, pieces in groupby(sorted(files), attrgetter("snapshot"))
-        for number, file in enumerate(pieces)
-    ]
-    typed = {
-        "snapshot_date": F.col("snapshot_date").cast("date"),
-        "_file_no": F.col("_file_no").cast("bigint"),
-        "_places": F.from_json("_places", "array<int>"),
-    }
-    return text_frame(spark, ["_url", *SNAPSHOT, "_file_no", "_places"], rows).withColumns(typed)
+def _numbered(rows: DataFrame, file_count: int) -> DataFrame:
+    """Fill in row ids from each file's start, so that they don't depend on what else was read.
 
-
-def _with_positions_as_row_ids(rows: DataFrame, file_count: int) -> DataFrame:
-    """Positions count from each file's start, so ids don't depend on what else was read."""
+    Where the reader took a blank line for the header, the first record is the header and goes.
+    """
     file = [*SNAPSHOT, "_file_no"]
-    starts = rows.groupBy(*file).agg(F.min("_position").alias("_start"))
+    start = F.min("_position") + F.bool_or("_after_blank").cast("int")
+    starts = rows.groupBy(*file).agg(start.alias("_start"))
     derived = F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position") - F.col("_start") + 1
     return (
         rows.join(broadcast_if_few(starts, file_count), file)
+        .where("_position >= _start")
         .withColumn("row_id", F.coalesce("row_id", derived))
         .drop("_start")
     )

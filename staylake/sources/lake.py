@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from staylake.schema import SNAPSHOT
+from staylake.sources.scope import Scope
 from staylake.sources.scratch import scratch_folder
 from staylake.sources.table import Table
 
+OPEN_VERSIONS = Scope(("closed_on",), frozenset({("open",)}))
+
 _BY_CITY = ["city_slug"]
 _SILVER_ORDER = {"listings": ["id"], "calendar": ["listing_id", "date"], "reviews": ["id"]}
 
@@ -63,9 +66,14 @@ class Lake:
         return self._table(f"marts/{name}", SNAPSHOT)
 
     def history(self, name: str) -> Table:
-        """A table that spans snapshots. A merge rewrites only the cities that it touches."""
+        """A table that spans snapshots. A merge rewrites only the cities that it changes."""
         return self._table(f"history/{name}", _BY_CITY)
 
+    def versions(self, name: str) -> Table:
+        """A type 2 history. Closed versions lie apart by their last day, and so stay untouched."""
+        closed_on = {"closed_on": "coalesce(string(valid_to), 'open')"}
+        return self._table(f"history/{name}", [*closed_on, *_BY_CITY], derived=closed_on)
+
     def monitoring(self, name: str) -> Table:
         """Measurements with a few rows per snapshot."""
         return self._table(f"monitoring/{name}")
@@ -79,9 +87,13 @@ class Lake:
         return self._table(f"streams/{stream}/{name}", partition_by)
 
     def _table(
-        self, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+        self,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        derived: Mapping[str, str] | None = None,
     ) -> Table:
         if path not in self._tables:
-            table = Table(self.spark, f"{self.root}/{path}", partition_by, sort_by)
+            table = Table(self.spark, f"{self.root}/{path}", partition_by, sort_by, derived)
             self._tables.setdefault(path, table)
         return self._tables[path]

@@ -3,19 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staylake.operators.frames import spread
 from staylake.schema import INPUT_SCHEMAS, TABLES
 from staylake.sources.filesystem import FileSystem
 
-# Spark gives a task at least this many bytes of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this size one task is done sooner than a shuffle.
-_WORTH_SPREADING_BYTES = 2 << 20
-# Neighbouring rows are spread together, so that repeats of a key still meet before a shuffle.
-_BLOCK_BITS = 12
-
 
 class Landing:
     """Reads the input tables of a landing folder with their declared schemas."""
@@ -24,24 +15,17 @@ class Landing:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an input table."""
+        return FileSystem(self.spark).exists(self._path(name))
+
     def table(self, name: str) -> DataFrame:
         """Any input table, as it is stored."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
 
     def raw(self, table: str) -> DataFrame:
-        """The landed records of ``listings``, ``calendar`` or ``reviews``, ready to be parsed.
-
-        Raw text compresses so well that a file of a few megabytes can hold a million records.
-        A file that would leave most cores idle is spread over all of them.
-        """
-        name = f"raw_{table}"
-        rows = self.table(name)
-        stored = FileSystem(self.spark).stat(self._path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        fills_half_the_cores = stored.size >= _SMALLEST_SPLIT_BYTES * cores / 2
-        if stored.is_file and stored.size >= _WORTH_SPREADING_BYTES and not fills_half_the_cores:
-            return spread(rows, F.shiftright("row_id", _BLOCK_BITS))
-        return rows
+        """The landed records of ``listings``, ``calendar`` or ``reviews``."""
+        return self.table(f"raw_{table}")
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The three raw tables by name."""

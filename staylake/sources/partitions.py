@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.sources.filesystem import FileSystem
 from staylake.sources.scope import Scope
+from staylake.sources.scratch import checkpointed
 
 # How Spark spells a value in a folder name: the characters it escapes, and its name for ''.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -29,6 +30,16 @@ def folder_value(name: str) -> str:
     return "" if value == _EMPTY_VALUE else unquote(value)
 
 
+def folder_value_in(url: Column, column: str) -> Column:
+    """The value of the last ``column=value`` folder in a file's url, which escapes it once more."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    value = unescaped(unescaped(F.regexp_extract(url, f".*/{column}=([^/]*)/", 1)))
+    return F.replace(value, F.lit(_EMPTY_VALUE))
+
+
 def folders(root: str, partition_by: Sequence[str], scope: Scope) -> Iterator[str]:
     """The folder of each member of a scope over the leading partition columns."""
     for member in scope:
@@ -43,25 +54,34 @@ def replace_partitions(
     Spark's dynamic overwrite only replaces the folders that receive rows. A folder in scope that
     received none would go on serving an earlier run's rows, so it is overwritten with no rows.
     """
-    files = FileSystem(rows.sparkSession)
-    depth = len(partition_by) - len(scope.columns)
-    earlier = [
-        path
-        for folder in folders(root, partition_by, scope)
-        for path in _one_file_per_partition(files, folder, depth)
-    ]
+    spark, members = rows.sparkSession, list(folders(root, partition_by, scope))
+    watch = _watch_partitions if len(scope.columns) == len(partition_by) else _watch_below
+    untouched = watch(spark, members)
     writer = rows.write.format(file_format).option("partitionOverwriteMode", "dynamic")
     writer.save(root, mode="overwrite", partitionBy=list(partition_by))
-    for survivor in filter(files.exists, earlier):
-        nothing = rows.drop(*partition_by).limit(0)
-        nothing.write.save(survivor.rsplit("/", 1)[0], file_format, "overwrite")
-
-
-def _one_file_per_partition(files: FileSystem, folder: str, depth: int) -> Iterator[str]:
-    entries = files.children(folder)
-    if depth == 0:
-        yield from (entry.path for entry in islice(entries, 1))
-        return
-    for entry in entries:
-        if not entry.is_file:
-            yield from _one_file_per_partition(files, entry.path, depth - 1)
+    for folder in untouched():
+        rows.drop(*partition_by).limit(0).write.save(folder, file_format, "overwrite")
+
+
+def _watch_partitions(spark: SparkSession, partitions: list[str]) -> Callable[[], list[str]]:
+    """A function that names those of the partitions that still have the files they have now."""
+    files = FileSystem(spark)
+    samples = {folder: next(files.children(folder), None) for folder in partitions}
+    return lambda: [folder for folder, file in samples.items() if file and files.exists(file.path)]
+
+
+def _watch_below(spark: SparkSession, parents: list[str]) -> Callable[[], list[str]]:
+    """The same for all partitions below some folders. They can be many, so Spark lists them."""
+    parents = list(filter(FileSystem(spark).exists, parents))
+    if not parents:
+        return list
+
+    def paths() -> DataFrame:
+        return spark.read.load(parents, "binaryFile", recursiveFileLookup=True).select("path")
+
+    def untouched() -> list[str]:
+        survivors = paths().intersect(earlier).select(F.regexp_replace("path", "/[^/]*$", ""))
+        return [folder for (folder,) in survivors.distinct().collect()]
+
+    earlier = checkpointed(paths())
+    return untouched

@@ -14,7 +14,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,9 +31,11 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES = 4 << 20
 
-_CHUNKS_PER_BATCH = 16
 _ROWS_PER_BATCH = 4096
-_LARGEST_FIELD = 2**31 - 1
+_LARGEST_FIELD = _NOWHERE = 2**31 - 1
+
+# Some rows, as one list or array per column.
+_Columns = tuple[Sequence, ...]
 
 
 def mirrored_pieces(spark: SparkSession, mirror: str, base_url: str) -> DataFrame:
@@ -51,20 +55,19 @@ def table_of_url() -> Column:
     return F.coalesce(*(F.when(is_file_of(table), table) for table in TABLES))
 
 
-def piece_sizes(pieces: DataFrame) -> DataFrame:
-    """Each piece's unpacked ``csv_bytes``, null unless its content is complete, valid gzip."""
-    return _expand(pieces, lambda content: [(_unpacked_size(content),)], "csv_bytes bigint")
-
-
 def piece_shapes(pieces: DataFrame) -> DataFrame:
     """Each piece's ``header``, ``records`` and ``ragged_records``, all null if it is unreadable."""
     return _expand(pieces, _shape, "header array<string>, records bigint, ragged_records bigint")
 
 
 def piece_chunks(pieces: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The unpacked bytes of each readable piece, as numbered chunks that end at a line break."""
+    """Each piece unpacked once, as numbered chunks of ``csv`` that end at a line break.
+
+    One chunk of each piece ``is_last``. Its ``csv`` is null if the piece turned out not to be
+    complete, valid gzip, and any chunks before it are then void.
+    """
     produce = partial(_chunks, chunk_bytes=chunk_bytes)
-    return _expand(pieces, produce, "chunk_no int, csv binary", _CHUNKS_PER_BATCH)
+    return _expand(pieces, produce, "chunk_no int, csv binary, is_last boolean")
 
 
 def piece_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,15 +78,12 @@ def piece_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     produce = partial(_named_records, columns=list(columns))
     records = _expand(pieces, produce, "fields array<string>, extra_columns map<string,string>")
-    named = [f"nullif(fields[{at}], '') AS {quoted(name)}" for at, name in enumerate(columns)]
+    named = [f"fields[{at}] AS {quoted(name)}" for at, name in enumerate(columns)]
     return records.selectExpr("* EXCEPT (fields, extra_columns)", *named, "extra_columns")
 
 
 def _expand(
-    pieces: DataFrame,
-    produce: Callable[[bytes | None], Iterable[tuple]],
-    produced_schema: str,
-    batch_rows: int = _ROWS_PER_BATCH,
+    pieces: DataFrame, produce: Callable[[bytes | None], Iterable[_Columns]], produced_schema: str
 ) -> DataFrame:
     """Replace ``content`` by the rows that ``produce`` makes of it, keeping the other columns."""
     produced = StructType.fromDDL(produced_schema)
@@ -92,34 +92,32 @@ def _expand(
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = enumerate(batch.column("content"))
-            rows = ((at, *row) for at, content in contents for row in produce(content.as_py()))
-            while block := list(islice(rows, batch_rows)):
-                origins, *values = zip(*block)
-                kept = batch.drop_columns("content").take(pa.array(origins)).columns
-                yield pa.record_batch([*kept, *map(pa.array, values, produced_types)], schema.names)
+            others = batch.drop_columns("content")
+            for at, content in enumerate(batch["content"]):
+                for columns in produce(content.as_py()):
+                    made = list(map(pa.array, columns, produced_types))
+                    kept = others.take(np.full(len(made[0]), at)).columns
+                    yield pa.record_batch([*kept, *made], schema.names)
 
     return pieces.mapInArrow(expand, schema)
 
 
-def _unpacked_size(content: bytes | None) -> int | None:
-    """The checksum comes last, so only reading to the end shows that a piece is whole."""
-    if not content:
-        return None
+def _chunks(content: bytes | None, chunk_bytes: int) -> Iterator[_Columns]:
+    number, chunk = 0, None
     try:
         with gzip.open(io.BytesIO(content)) as stream:
-            return sum(map(len, iter(partial(stream.read, 1 << 16), b"")))
+            chunk = stream.read(chunk_bytes) + stream.readline()
+            while stream.peek(1):
+                yield [number], [chunk], [False]
+                number, chunk = number + 1, stream.read(chunk_bytes) + stream.readline()
     except (OSError, EOFError, zlib.error):
-        return None
+        chunk = None
+    yield [number], [chunk if content else None], [True]
 
 
-def _chunks(content: bytes | None, chunk_bytes: int) -> Iterator[tuple[int, bytes]]:
-    size = _unpacked_size(content)
-    if size == 0:
-        yield 0, b""
-    elif size:
-        with gzip.open(io.BytesIO(content)) as stream:
-            yield from enumerate(iter(lambda: stream.read(chunk_bytes) + stream.readline(), b""))
+def _is_whole(content: bytes | None) -> bool:
+    """The checksum comes last, so only reading to the end shows that a piece is whole."""
+    return all(chunk is not None for _, (chunk,), _ in _chunks(content, 1 << 16))
 
 
 def _csv_records(content: bytes) -> Iterator[list[str]]:
@@ -129,24 +127,38 @@ def _csv_records(content: bytes) -> Iterator[list[str]]:
         yield from filter(None, csv.reader(text))
 
 
-def _shape(content: bytes | None) -> list[tuple]:
-    if _unpacked_size(content) is None:
-        return [(None, None, None)]
+def _shape(content: bytes | None) -> list[_Columns]:
+    if not _is_whole(content):
+        return [([None], [None], [None])]
     records = _csv_records(content)
     header = next(records, [])
     total = ragged = 0
     for record in records:
         total += 1
         ragged += len(record) != len(header)
-    return [(header, total, ragged)]
+    return [([header], [total], [ragged])]
 
 
-def _named_records(content: bytes | None, columns: list[str]) -> Iterator[tuple]:
-    if _unpacked_size(content) is None:
+def _named_records(content: bytes | None, columns: list[str]) -> Iterator[_Columns]:
+    if not _is_whole(content):
         return
     records = _csv_records(content)
-    header = next(records, [])
-    extra = [name for name in dict.fromkeys(header) if name not in columns]
-    for record in records:
-        value_of = dict(zip(header, record)).get
-        yield list(map(value_of, columns)), [(name, value_of(name) or None) for name in extra]
+    places = {name: at for at, name in enumerate(next(records, []))}
+    extra = [name for name in places if name not in columns]
+    while block := list(islice(records, _ROWS_PER_BATCH)):
+        fields, rows = pa.array(block, pa.list_(pa.string())), np.arange(len(block) + 1)
+        named = _fields_at(fields, [places.get(name, _NOWHERE) for name in columns])
+        others = _fields_at(fields, [places[name] for name in extra])
+        names = pa.array(extra * len(block), pa.string())
+        yield (
+            pa.ListArray.from_arrays(rows * len(columns), named),
+            pa.MapArray.from_arrays(rows * len(extra), names, others),
+        )
+
+
+def _fields_at(records: pa.ListArray, places: list[int]) -> pa.Array:
+    """The fields at some places of every record, end to end. Empty and missing ones are null."""
+    offsets = records.offsets.to_numpy()[:, None]
+    wanted = offsets[:-1] + np.array(places, np.int64)
+    values = records.values.take(pa.array(wanted.ravel(), mask=(wanted >= offsets[1:]).ravel()))
+    return pc.if_else(pc.equal(values, ""), None, values)

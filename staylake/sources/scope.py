@@ -5,14 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake.functions.columns import quoted, text_literal
-from staylake.operators.joins import broadcast_if_few, skew_join
 from staylake.schema import SNAPSHOT
 from staylake.sources.literals import text_frame
 
@@ -20,10 +17,6 @@ from staylake.sources.literals import text_frame
 # means that it was taken over the wrong columns.
 MAX_MEMBERS = 1_000_000
 
-# Up to this size a scope becomes an exact filter that prunes folders and row groups. Beyond it,
-# each column is filtered on its own and a join does the rest.
-MAX_FILTER_MEMBERS = 500
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -62,11 +55,6 @@ class Scope:
     def __sub__(self, other: Scope) -> Scope:
         return replace(self, members=self.members - other.members)
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the members are few enough to be named one by one."""
-        return len(self) <= MAX_FILTER_MEMBERS
-
     def project(self, columns: Sequence[str]) -> Scope:
         """The wider scope over only some of the columns."""
         positions = [self.columns.index(name) for name in columns]
@@ -85,42 +73,34 @@ class Scope:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows inside the scope."""
-        if self.is_small:
-            return rows.where(self._condition(rows.schema))
-        for name in self.columns:
-            rows = rows.where(self.project([name])._condition(rows.schema))
-        return self._join(rows, "left_semi")
+        return rows.where(self._condition(rows.schema))
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows outside the scope."""
-        if self.is_small:
-            return rows.where(f"({self._condition(rows.schema)}) IS NOT TRUE")
-        return self._join(rows, "left_anti")
+        return rows.where(f"({self._condition(rows.schema)}) IS NOT TRUE")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row of text per member."""
         return text_frame(spark, self.columns, self)
 
     def _condition(self, schema: StructType) -> str:
-        """SQL for the members. One that a column can't hold, like 30 February, matches nothing."""
-
-        def is_in(name: str, values: Sequence[str]) -> str:
-            data_type = schema[name].dataType.simpleString()
-            typed = (f"try_cast({text_literal(value)} AS {data_type})" for value in values)
-            return f"{quoted(name)} IN ({', '.join(typed)})"
+        """SQL for the members. One that a column can't hold, like 30 February, matches nothing.
 
+        A list of values per column prunes folders and row groups, and the list of whole members
+        then decides.
+        """
         if not self.columns or not self.members:
             return "true" if self.members else "false"
-        options = []
-        for leading, members in groupby(self, lambda member: member[:-1]):
-            values = [*([value] for value in leading), [member[-1] for member in members]]
-            options.append(" AND ".join(map(is_in, self.columns, values)))
-        return " OR ".join(options)
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in self.columns]
-        members = self.frame(rows.sparkSession).select(*typed).toDF(*self.columns)
-        return skew_join(rows, broadcast_if_few(members, len(self)), self.columns, how)
+        types = {name: schema[name].dataType.simpleString() for name in self.columns}
+
+        def typed(name: str, value: str) -> str:
+            return f"try_cast({text_literal(value)} AS {types[name]})"
+
+        def is_member(names: tuple[str, ...]) -> str:
+            members = (f"({', '.join(map(typed, names, each))})" for each in self.project(names))
+            return f"({', '.join(map(quoted, names))}) IN ({', '.join(members)})"
+
+        return " AND ".join(map(is_member, dict.fromkeys([*zip(self.columns), self.columns])))
 
 
 def limited_to(rows: DataFrame, scope: Scope | None) -> DataFrame:

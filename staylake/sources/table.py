@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.functions.columns import quoted
-from staylake.sources.filesystem import FileSystem
+from staylake.sources.filesystem import FileSystem, WorkFolder
 from staylake.sources.partitions import folders, replace_partitions
 from staylake.sources.scope import Scope, limited_to
 
@@ -31,6 +32,9 @@ class Table:
 
     Rows that are computed from the table itself can't be recomputed once it is half overwritten.
     They are staged in full first, and the next write finishes what a stopped one left staged.
+
+    ``derived`` gives the SQL of partition columns that follow from the others. They exist only in
+    the folder names; writers and readers never see them.
     """
 
     def __init__(
@@ -39,11 +43,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        derived: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self._sort_by = list(sort_by)
+        self._derived = dict(derived or {})
         self._files = FileSystem(spark)
         parent, _, name = path.rpartition("/")
         self._staging = f"{parent}/_staging/{name}"
@@ -59,11 +65,24 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}: run the job that stores it first")
         schema = self._stored_schema()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        if scope is not None and scope.is_small and self._has_folders_for(scope):
+        values = [self._stored_value(field) for field in schema if field.name not in self._derived]
+        if scope is not None and self._has_folders_for(scope):
             paths = filter(self._files.exists, folders(self.path, self.partition_by, scope))
-            return reader.parquet(*paths).selectExpr(*map(self._stored_value, schema))
-        rows = reader.parquet(self.path).selectExpr(*map(self._stored_value, schema))
-        return limited_to(rows, scope)
+            return reader.parquet(*paths).selectExpr(*values)
+        return limited_to(reader.parquet(self.path).selectExpr(*values), scope)
+
+    def partitions_of(self, rows: DataFrame) -> Scope:
+        """The partitions in which ``rows`` belong."""
+        return Scope.of(self._located(rows), self.partition_by)
+
+    def register(self, name: str) -> None:
+        """Enter the table in Spark's catalog as an external one, with the columns it has now."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a table or view that the catalog owns")
+            self.spark.sql(f"DROP TABLE {name}")
+        location = self._files.stat(self.path).path
+        self.spark.catalog.createTable(name, location, "parquet", self._stored_schema())
 
     def read_for_update(self) -> DataFrame:
         """The stored rows as the next write will find them, a stopped write being finished."""
@@ -78,7 +97,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         with self._writing():
-            self._extend_schema(rows.schema)
+            self._extend_schema(rows)
             self._arranged(rows).write.parquet(self.path, "append", self.partition_by)
 
     def replace(self, rows: DataFrame, scope: Scope | None) -> None:
@@ -104,18 +123,33 @@ class Table:
             self._update(incoming, scope, combine)
 
     def merge(
-        self, incoming: DataFrame, key: str, combine: Combine, also: Scope | None = None
+        self,
+        incoming: DataFrame,
+        key: str,
+        combine: Combine,
+        also: Scope | None = None,
+        among: Scope | None = None,
     ) -> None:
-        """:meth:`update` the partitions that hold or will hold an incoming key, and ``also``."""
+        """Combine ``incoming`` with the partitions that hold or will hold one of its keys.
+
+        Keys are sought ``among`` some partitions, or in all. Partitions with rows in ``also`` are
+        combined too. Only partitions whose rows come out different are rewritten.
+        """
         with self._writing():
-            touched = incoming.select(*self.partition_by)
-            if self.exists():
-                moving = self.read().join(incoming, key, "left_semi")
-                touched = touched.unionByName(moving.select(*self.partition_by))
-            scope = Scope.of(touched, self.partition_by)
+            if not self.exists():
+                self._write_all(combine(incoming.limit(0), incoming))
+                return
+            holding = self.read(among).join(incoming, key, "left_semi")
             if also:
-                scope |= also.project(self.partition_by)
-            self._update(incoming, scope, combine)
+                holding = holding.unionByName(self.read(also))
+            touched = self.partitions_of(holding.unionByName(incoming, allowMissingColumns=True))
+            staging = self._files.work_folder(self._staging, "update")
+            stored, staged = self.read(touched), Table(self.spark, staging.path)
+            staged._write_all(combine(stored, incoming))
+            changed = self._differing(stored, staged.read())
+            if entered := changed - touched:
+                staged.append(self.read(entered))
+            self._commit(staging, changed)
 
     @contextmanager
     def _writing(self) -> Iterator[None]:
@@ -133,6 +167,21 @@ class Table:
             return
         staging = self._files.work_folder(self._staging, "update")
         Table(self.spark, staging.path)._write_all(combine(self.read(scope), incoming))
+        self._commit(staging, scope)
+
+    def _differing(self, before: DataFrame, after: DataFrame) -> Scope:
+        """The partitions whose rows differ, judged by the sums of the rows' hashes."""
+
+        def hashes(rows: DataFrame, sign: int) -> DataFrame:
+            values = [quoted(name) for name in sorted(rows.columns)]
+            hashed = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20, 0)")
+            return self._located(rows).select(*self.partition_by, (hashed * sign).alias("_hash"))
+
+        both = hashes(before, -1).union(hashes(after, 1)).groupBy(*self.partition_by)
+        balances = both.agg(F.sum("_hash").alias("_balance"))
+        return Scope.of(balances.where("_balance != 0"), self.partition_by)
+
+    def _commit(self, staging: WorkFolder, scope: Scope) -> None:
         self._files.write_text(f"{staging.path}/{_SCOPE_FILE}", json.dumps(list(scope)))
         self._files.write_text(f"{staging.path}/{_STAGED}", "")
         self._publish(staging.path)
@@ -141,11 +190,11 @@ class Table:
     def _publish(self, staged: str) -> None:
         members = json.loads(self._files.read_text(f"{staged}/{_SCOPE_FILE}"))
         scope = Scope(tuple(self.partition_by), frozenset(map(tuple, members)))
-        self._write(Table(self.spark, staged).read(), scope)
+        self._write(scope.select(self._located(Table(self.spark, staged).read())), scope)
         self._files.write_text(f"{staged}/{_PUBLISHED}", "")
 
     def _write(self, rows: DataFrame, scope: Scope) -> None:
-        self._extend_schema(rows.schema)
+        self._extend_schema(rows)
         if not scope:
             return
         if self.partition_by:
@@ -156,16 +205,21 @@ class Table:
     def _write_all(self, rows: DataFrame) -> None:
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, "overwrite", self.partition_by)
-        self._extend_schema(rows.schema)
+        self._extend_schema(rows)
 
     def _has_folders_for(self, scope: Scope) -> bool:
         return list(scope.columns) == self.partition_by[: len(scope.columns)]
 
+    def _located(self, rows: DataFrame) -> DataFrame:
+        for name, sql in self._derived.items():
+            rows = rows.withColumn(name, F.expr(sql))
+        return rows
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a good size, splitting large partitions."""
         if not self.partition_by:
             return rows
-        gathered = rows.hint("rebalance", *self.partition_by)
+        gathered = self._located(rows).hint("rebalance", *self.partition_by)
         return gathered.sortWithinPartitions(*self.partition_by, *self._sort_by)
 
     def _stored_value(self, field: StructField) -> str:
@@ -178,7 +232,8 @@ class Table:
     def _stored_schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._files.read_text(f"{self.path}/{_SCHEMA_FILE}")))
 
-    def _extend_schema(self, schema: StructType) -> None:
+    def _extend_schema(self, rows: DataFrame) -> None:
+        schema = self._located(rows).schema
         fields = list(self._stored_schema()) if self.exists() else []
         known = {field.name.lower() for field in fields}
         added = [field for field in schema if field.name.lower() not in known]

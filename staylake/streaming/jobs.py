@@ -2,7 +2,7 @@
 
 No row is ever too late: a record may arrive months after its snapshot and still displace a stored
 one. No watermark could then release state, so state that grows with the rows is kept in lake
-tables, of which a batch works on only the snapshots or cities that it touches.
+tables, of which a batch works on only the snapshots or key buckets that it touches.
 """
 
 from __future__ import annotations
@@ -13,58 +13,61 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staylake.functions.dates import utc_now
 from staylake.gold import star
-from staylake.gold.pricing import deduplicated_prices
+from staylake.gold.pricing import deduplicated_prices, with_gold_price
 from staylake.ingestion.marks import decisive_marks
 from staylake.ingestion.registry import Registry
-from staylake.operators.snapshots import count_per_snapshot
-from staylake.plans.history import PROPERTY_HISTORY, repair_history
+from staylake.plans.history import PROPERTY_HISTORY, replace_versions
 from staylake.plans.silver import INGESTED_AT, store_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
 from staylake.schema import SNAPSHOT
 from staylake.silver.cleaning import valid_rows, without_repeats
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope
+from staylake.sources.scratch import checkpointed
+from staylake.sources.table import Combine
 from staylake.streaming import review_tallies
-from staylake.streaming.batch_log import BatchLog
 from staylake.streaming.files import for_each_batch
+from staylake.streaming.state import BatchLog, RunningCounts
 from staylake.warehouse.enriched import hosted_listings
 from staylake.warehouse.marts import neighbourhood_mart
 
 CALENDAR_PRICES = "calendar_prices"
 WEEKLY_REVIEWS = "weekly_reviews"
 
+# State that spans snapshots lies in this many buckets. A stream must keep the number it began with.
+STATE_BUCKETS = 32
+
 
 def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
     """Keep one silver table and its quality metrics current."""
     stream = f"silver_{table}"
-    receipts = BatchLog(lake, stream, partition_by=[])
+    receipts = RunningCounts(lake.stream_table(stream, "receipts", []), SNAPSHOT, "raw_row_count")
 
     def first_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return without_repeats(stored.unionByName(incoming, allowMissingColumns=True), table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, counts = receipts.add(count_per_snapshot(batch, "rows"), batch_id)
-        incoming = valid_rows(batch, table).withColumn(INGESTED_AT, utc_now())
-        lake.silver(table).update(incoming, touched, first_wins)
-        raw_counts = counts.groupBy(*SNAPSHOT, F.lit(table).alias("table_name")).agg(
-            F.sum("rows").alias("raw_row_count")
-        )
-        store_metrics(lake, raw_counts, {table: touched})
+        touched, incoming = Scope.of(batch), valid_rows(batch, table)
+        lake.silver(table).update(incoming.withColumn(INGESTED_AT, utc_now()), touched, first_wins)
+        raw_counts = touched.select(receipts.add(batch, batch_id))
+        store_metrics(lake, raw_counts.withColumn("table_name", F.lit(table)), {table: touched})
 
     return for_each_batch(raw, lake, stream, apply)
 
 
 def price_stream(lake: Lake, raw_calendar: DataFrame) -> DataStreamWriter:
-    """Keep each listing's median calendar price current."""
-    log = BatchLog(lake, CALENDAR_PRICES)
-    nights = valid_rows(raw_calendar, "calendar").select(
-        *SNAPSHOT, "listing_id", "date", "row_id", "available", "price"
-    )
+    """Keep each listing's median calendar price current. A batch reprices only its listings."""
+    listing = [*SNAPSHOT, "listing_id"]
+    log = BatchLog(lake.stream_table(CALENDAR_PRICES, "received", SNAPSHOT), "calendar")
+    nights = valid_rows(raw_calendar, "calendar")
+    nights = nights.select(*listing, "date", "row_id", "available", "price")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, received = log.add(batch, batch_id)
+        listings = checkpointed(batch.select(*listing).distinct())
+        touched = Scope.of(listings)
+        received = log.add(batch, batch_id, touched).join(listings, listing, "left_semi")
         prices = deduplicated_prices(received).where(F.col("priced_days") > 0)
-        lake.gold(CALENDAR_PRICES).replace(prices, touched)
+        lake.gold(CALENDAR_PRICES).update(prices, touched, _replacing(listings))
 
     return for_each_batch(nights, lake, CALENDAR_PRICES, apply)
 
@@ -73,26 +76,29 @@ def neighbourhood_stream(
     lake: Lake, raw_listings: DataFrame, cities: DataFrame
 ) -> DataStreamWriter:
     """Keep the neighbourhood mart current."""
-    log = BatchLog(lake, NEIGHBOURHOOD_MART)
+    log = BatchLog(lake.stream_table(NEIGHBOURHOOD_MART, "received", SNAPSHOT), "listings")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, received = log.add(batch, batch_id)
-        enriched = hosted_listings(without_repeats(received, "listings"), cities=cities)
-        lake.mart(NEIGHBOURHOOD_MART).replace(neighbourhood_mart(enriched), touched)
+        touched = Scope.of(batch)
+        listings = without_repeats(log.add(batch, batch_id, touched), "listings")
+        mart = neighbourhood_mart(hosted_listings(listings, cities=cities))
+        lake.mart(NEIGHBOURHOOD_MART).replace(mart, touched)
 
     return for_each_batch(_modelled_listings(raw_listings), lake, NEIGHBOURHOOD_MART, apply)
 
 
-def history_stream(lake: Lake, raw_listings: DataFrame, prices: DataFrame) -> DataStreamWriter:
+def history_stream(
+    lake: Lake, raw_listings: DataFrame, prices: DataFrame, buckets: int = STATE_BUCKETS
+) -> DataStreamWriter:
     """Keep the property history current, given the ``prices`` of a static calendar."""
-    log = BatchLog(lake, PROPERTY_HISTORY)
-    properties = lake.stream_table(PROPERTY_HISTORY, "properties", SNAPSHOT)
+    log = BatchLog(lake.stream_table(PROPERTY_HISTORY, "received", ["bucket"]), "listings")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, received = log.add(batch, batch_id)
-        grain = star.listing_grain(without_repeats(received, "listings"), touched.select(prices))
-        properties.replace(star.property_dimension(grain), touched)
-        repair_history(lake, properties.read(), touched)
+        priced = with_gold_price(batch, Scope.of(batch).select(prices)).drop("listed_price")
+        priced = checkpointed(_bucketed(priced, ["id"], buckets))
+        received = log.add(priced, batch_id, Scope.of(priced, ["bucket"]))
+        sightings = without_repeats(received.join(priced, "id", "left_semi"), "listings")
+        replace_versions(lake, star.property_dimension(star.listing_grain(sightings)))
 
     return for_each_batch(_modelled_listings(raw_listings), lake, PROPERTY_HISTORY, apply)
 
@@ -111,17 +117,30 @@ def registry_stream(lake: Lake, marks: DataFrame) -> DataStreamWriter:
     return for_each_batch(decisive_marks(marks), lake, "registry", apply)
 
 
-def weekly_review_stream(lake: Lake, raw_reviews: DataFrame) -> DataStreamWriter:
+def weekly_review_stream(
+    lake: Lake, raw_reviews: DataFrame, buckets: int = STATE_BUCKETS
+) -> DataStreamWriter:
     """Keep the counts of reviews per city and week of writing current."""
-    tallies = lake.stream_table(WEEKLY_REVIEWS, "tallies", ["city_slug"])
+    stored = lake.stream_table(WEEKLY_REVIEWS, "tallies", ["bucket"])
+    tallies = RunningCounts(stored, ["bucket", *review_tallies.REVIEW], "deliveries")
+    deliveries = _bucketed(review_tallies.deliveries(raw_reviews), review_tallies.WEEK, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cities = Scope.of(batch, ["city_slug"])
-        tallies.update(review_tallies.tally(batch, batch_id), cities, review_tallies.add_once)
-        weeks = review_tallies.weekly_counts(cities.select(tallies.read()))
-        lake.history(WEEKLY_REVIEWS).replace(weeks, cities)
+        weeks = checkpointed(batch.select(*review_tallies.WEEK).distinct())
+        reviews = tallies.add(batch, batch_id).join(weeks, weeks.columns, "left_semi")
+        counts, cities = review_tallies.weekly_counts(reviews), Scope.of(weeks, ["city_slug"])
+        lake.history(WEEKLY_REVIEWS).update(counts, cities, _replacing(weeks))
+
+    return for_each_batch(deliveries, lake, WEEKLY_REVIEWS, apply)
+
+
+def _bucketed(rows: DataFrame, key: list[str], buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+
 
-    return for_each_batch(review_tallies.deliveries(raw_reviews), lake, WEEKLY_REVIEWS, apply)
+def _replacing(keys: DataFrame) -> Combine:
+    """Combines by letting the incoming rows stand in for all stored ones with these keys."""
+    return lambda stored, new: stored.join(keys, keys.columns, "left_anti").unionByName(new)
 
 
 def _modelled_listings(raw_listings: DataFrame) -> DataFrame:

@@ -51,13 +51,13 @@ def stream_property_history(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     stream = partial(jobs.history_stream, lake, prices=checkpointed(read_prices(spark, folder)))
     _replay_raw(Landing(spark, folder), "listings", stream)
-    return lake.history(PROPERTY_HISTORY).read()
+    return lake.versions(PROPERTY_HISTORY).read()
 
 
 def stream_registry_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the registry's marks in the order they were sent, and return its state."""
     lake, marks = Lake.scratch(spark), Landing(spark, folder).table("registry_events")
-    replay(marks, "registry_events", "event_id", partial(jobs.registry_stream, lake))
+    replay(marks, "registry_events", ["event_id"], partial(jobs.registry_stream, lake))
     return dated(lake.registry("state").read())
 
 
@@ -70,4 +70,4 @@ def stream_weekly_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay_raw(landing: Landing, table: str, stream: Stream) -> None:
     name = f"raw_{table}"
-    replay(landing.table(name), name, "landed_at", stream)
+    replay(landing.table(name), name, ["landed_at", "row_id"], stream)

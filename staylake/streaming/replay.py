@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ Stream = Callable[[DataFrame], DataStreamWriter]
 
 DELIVERIES = 3
 
+# The borders between the parts are chosen among this many keys.
+_SAMPLED_KEYS = 1000
+
 
 def replay(
-    rows: DataFrame, name: str, order: str, stream: Stream, deliveries: int = DELIVERIES
+    rows: DataFrame, name: str, order: Sequence[str], stream: Stream, deliveries: int = DELIVERIES
 ) -> None:
-    """Deliver the input table ``name`` to ``stream`` in parts, by rising ``order``.
+    """Deliver the input table ``name`` to ``stream`` in parts, by the rising columns ``order``.
 
     The stream stops after each part and starts again from its saved progress for the next.
     """
@@ -30,13 +33,14 @@ def replay(
             drain(stream(arriving(spark, inbox, name)))
 
 
-def _parts(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Consecutive ranges of ``order`` with about the same number of rows."""
-    shares = [part / count for part in range(1, count + 1)]
-    limits = rows.agg(F.percentile_approx(order, shares, 100).cast("array<string>")).first()[0]
+def _parts(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
+    """Consecutive ranges of ``order`` of about equal size, none empty if there are keys enough."""
+    drawn = rows.select(*order).distinct().orderBy(F.xxhash64(*order)).limit(_SAMPLED_KEYS)
+    keys = drawn.orderBy(*order).select(*(F.col(name).cast("string") for name in order)).collect()
     parts, rest = [], rows
-    for limit in (limits or [])[:-1]:
-        early = F.col(order) <= F.lit(limit).cast(rows.schema[order].dataType)
+    for part in range(1, count if keys else 0):
+        border = keys[len(keys) * part // count]
+        early = F.struct(*order) < F.struct(*map(F.lit, border)).cast(drawn.schema.simpleString())
         parts.append(rest.where(early))
         rest = rest.where(~early)
     return [*parts, rest]

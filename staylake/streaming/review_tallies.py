@@ -8,37 +8,19 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import week_start
 from staylake.silver.cleaning import valid_rows
 
-_WEEK = ["city_slug", "week_start"]
-_REVIEW = [*_WEEK, "id", "listing_id"]
+WEEK = ["city_slug", "week_start"]
+REVIEW = [*WEEK, "id", "listing_id"]
 
 
 def deliveries(raw_reviews: DataFrame) -> DataFrame:
     """The city, week, review and listing of each raw row in which all of them are readable."""
     dated = valid_rows(raw_reviews, "reviews").where(F.col("date").isNotNull())
-    return dated.withColumn("week_start", week_start("date")).select(*_REVIEW)
-
-
-def tally(batch: DataFrame, batch_id: int) -> DataFrame:
-    """How often each review occurs in one batch of :func:`deliveries`."""
-    return batch.groupBy(*_REVIEW).agg(
-        F.count("*").alias("deliveries"), F.lit(batch_id).cast("bigint").alias("batch_id")
-    )
-
-
-def add_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add a batch's tallies to the stored ones, unless these already end with that batch."""
-    is_new_batch = F.min("batch_id") < F.max("batch_id")
-    total = F.when(is_new_batch, F.sum("deliveries")).otherwise(F.max("deliveries"))
-    return (
-        stored.unionByName(incoming)
-        .groupBy(*_REVIEW)
-        .agg(total.alias("deliveries"), F.max("batch_id").alias("batch_id"))
-    )
+    return dated.withColumn("week_start", week_start("date")).select(*REVIEW)
 
 
 def weekly_counts(tallies: DataFrame) -> DataFrame:
     """Deliveries, distinct reviews and distinct listings per city and week."""
-    return tallies.groupBy(*_WEEK).agg(
+    return tallies.groupBy(*WEEK).agg(
         F.sum("deliveries").alias("deliveries"),
         F.count_distinct("id").alias("reviews"),
         F.count_distinct("listing_id").alias("listings"),

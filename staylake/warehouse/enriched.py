@@ -47,6 +47,7 @@ _FROM_HOST = [
     "host_since",
 ]
 _FROM_LOCATION = ["country", "latitude", "longitude"]
+_FROM_DIMENSIONS = {"property": _FROM_PROPERTY, "host": _FROM_HOST, "location": _FROM_LOCATION}
 _COLUMNS = [*SNAPSHOT, *_FROM_FACT, *_FROM_PROPERTY, *_FROM_HOST, *_FROM_LOCATION]
 
 
@@ -63,6 +64,16 @@ def enriched_from_star(
     return _attach(rows, locations, "location_key", _FROM_LOCATION).select(*_COLUMNS)
 
 
+def enriched_sql(staging_schema: str) -> str:
+    """The same view as a statement over the catalog's staging models."""
+    joins = [
+        f"LEFT JOIN (SELECT {', '.join([*SNAPSHOT, f'{name}_key', *columns])}"
+        f" FROM {staging_schema}.stg_dim_{name}) USING ({', '.join(SNAPSHOT)}, {name}_key)"
+        for name, columns in _FROM_DIMENSIONS.items()
+    ]
+    return f"SELECT {', '.join(_COLUMNS)} FROM {staging_schema}.stg_fact_listings {' '.join(joins)}"
+
+
 def enriched_from_silver(
     listings: DataFrame, prices: DataFrame | None, cities: DataFrame | None
 ) -> DataFrame:

@@ -23,6 +23,11 @@ class StagingModel:
     def build(self, gold: DataFrame) -> DataFrame:
         return gold.drop(*self.hidden).where(F.isnotnull(self.member))
 
+    def sql(self, gold_schema: str) -> str:
+        """The model as a statement over the catalog's gold table."""
+        hidden = f" EXCEPT ({', '.join(self.hidden)})" if self.hidden else ""
+        return f"SELECT *{hidden} FROM {gold_schema}.{self.source} WHERE {self.member} IS NOT NULL"
+
 
 STAGING_MODELS = {
     "stg_dim_date": StagingModel("dim_date", "date", hidden=["day_of_month", "week_of_year"]),

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake.plans import silver
+from staylake.plans.gold import build_gold
 from staylake.schema import INPUT_SCHEMAS, SOURCE_COLUMNS
 from staylake.sources import bronze
-from staylake.sources.pieces import piece_chunks
+from staylake.sources.pieces import piece_chunks, piece_records
 from staylake.sources.scope import Scope
-from tests.builders import SPRING, SUMMER, WINTER, csv_text, frame, piece
+from tests.builders import SPRING, SUMMER, WINTER, cities, csv_text, frame, night, piece
 from tests.compare import rows_of
 
 REVIEW_COLUMNS = SOURCE_COLUMNS["reviews"]
@@ -55,6 +56,60 @@ def test_values_round_trip_whatever_the_header_line_ending_and_packing(spark, la
     ]
 
 
+def test_both_readers_agree_on_files_that_mix_line_ends(spark, lake, tmp_path):
+    body = '1,c\n2,\r\n\r\n3,"a\r\nb"\r\n\n4\r\n"5\r",x \r\n6,"y,\r"\n7,"z\r",surplus\r\n8,""\r\n'
+    texts = {WINTER: "id,comments\r\n", SPRING: "id,comments\n", SUMMER: "\r\n\nid,comments\r\n"}
+    for day, header in texts.items():
+        _put(lake, day, "reviews.csv", header + body)
+    ids = ["1", "2", "3", "4", "5\r", "6", "7", "8"]
+    records = list(zip(ids, ["c", None, "a\r\nb", None, "x ", "y,\r", "z\r", None]))
+    assert rows_of(_landed(spark, lake, tmp_path), "snapshot_date", "row_id", "id", "comments") == [
+        (day, number, *record) for day in texts for number, record in enumerate(records, start=1)
+    ]
+    pieces = [piece(1, "", header + body) for header in texts.values()]
+    unpacked = piece_records(frame(spark, INPUT_SCHEMAS["source_files"], pieces), REVIEW_COLUMNS)
+    assert rows_of(unpacked, "id", "comments") == sorted(records * 3)
+
+
+def test_a_rerun_without_nights_leaves_none_and_gold_takes_listed_prices(spark, lake):
+    calendar, listings = SOURCE_COLUMNS["calendar"], SOURCE_COLUMNS["listings"]
+    for day in (WINTER, SPRING, SUMMER):
+        _put(lake, day, "listings.csv", csv_text(listings, [{"id": 7, "price": 50}]))
+        _put(lake, day, "calendar.csv", csv_text(calendar, [night(7, 0, 150)]))
+    silver.load_silver_from_bronze(lake)
+
+    _put(lake, WINTER, "calendar.csv", csv_text(calendar, []))
+    Path(lake.raw_folder, f"city=aria/snapshot_date={SPRING}/calendar.csv").unlink()
+    silver.load_silver_from_bronze(lake)
+
+    build_gold(lake, cities(spark))
+    prices = rows_of(lake.gold("fact_listings").read(), "snapshot_date", "price")
+    assert [price for _, price in prices] == [50.0, 50.0, 150.0]
+    for name in (silver.METRICS, silver.SCHEMA_DRIFT):
+        recorded = lake.monitoring(name).read().where("table_name = 'calendar'")
+        header_only = [(WINTER,)] if name == silver.SCHEMA_DRIFT else []
+        assert rows_of(recorded, "snapshot_date") == [*header_only, (SUMMER,)]
+
+
+def test_pieces_keep_their_bytes_however_they_end_and_replace_earlier_ones(spark, lake):
+    def store(*texts: str) -> dict[str, str]:
+        pieces = [piece(number, "", text) for number, text in enumerate(texts)]
+        place = {"city_slug": "aria", "snapshot_date": str(WINTER), "table_name": "reviews"}
+        placed = frame(spark, INPUT_SCHEMAS["source_files"], pieces).withColumns(
+            {name: F.lit(value) for name, value in place.items()}
+        )
+        bronze.write_chunks(piece_chunks(placed, 2), lake.raw_folder, Scope.of(placed))
+        return {
+            folder.name: b"".join(map(Path.read_bytes, files)).decode()
+            for folder in Path(lake.raw_folder).rglob("piece=*")
+            if (files := list(folder.glob("part-*")))
+        }
+
+    texts = ["", "id\n1", "id\n11\n2\n3\n41", "id\né\n\nxé", "id\r\n"]
+    assert store(*texts) == {f"piece={number}": text for number, text in enumerate(texts)}
+    assert {text for text in store("new\n", "").values() if text} == {"new\n"}
+
+
 def test_unknown_and_clashing_columns_are_kept_under_names_of_their_own(spark, lake, tmp_path):
     _put(lake, WINTER, "reviews.csv", "id,ID,city_slug,stars.avg\n1,2,3,4,5\n6\n")
     _put(lake, SPRING, "reviews.csv", "Stars.Avg,id\n8,7\n")

@@ -10,6 +10,7 @@ import pytest
 from staylake import catalog
 from staylake.cli import FAILED, main
 from staylake.ingestion.discovery import DEFAULT_BASE_URL
+from staylake.plans.warehouse import register_views
 from staylake.schema import SOURCE_COLUMNS
 from tests.builders import (
     CITIES,
@@ -22,7 +23,7 @@ from tests.builders import (
     raw_rows,
     write_landing,
 )
-from tests.compare import rows_of
+from tests.compare import assert_same_frames, rows_of
 
 _LISTING = {
     "id": "7",
@@ -65,7 +66,9 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
     assert main(["history", *in_lake, *spring]) == 0
     assert main(["models", *in_lake, *spring]) == 0
     # Spring has no calendar, a listing without a neighbourhood, and a repeated review.
-    assert main(["inventory", *in_lake]) == FAILED
+    assert main(["inventory", *in_lake, "--output", str(tmp_path / "inventory")]) == FAILED
+    missing = spark.read.parquet(str(tmp_path / "inventory" / "missing"))
+    assert rows_of(missing, "table_name") == [("calendar",)]
     assert main(["test", *in_lake]) == FAILED
     assert main(["monitor", *with_inputs, *spring]) == FAILED
 
@@ -80,6 +83,12 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
         (str(SPRING), 1, "budget", None),
     ]
 
+    in_session = register_views(lake)
+    for name in ("staging.stg_dim_host", "intermediate.int_listing_enriched"):
+        assert_same_frames(spark.table(name), in_session[name.split(".")[1]].rows)
+    assert rows_of(spark.table("monitoring.threshold_breaches"), "snapshot_date") == [(SPRING,)]
+    assert rows_of(spark.table("registry.state"), "status") == [("complete",), ("uploaded",)]
+
     assert main(["land", *with_inputs, "--mirror", str(mirror)]) == 0
     assert rows_of(lake.landed("reviews").read(), "comments") == [("two\nlines",)] * 3
     assert main(["sketch", *in_lake]) == 0
@@ -89,6 +98,8 @@ def test_two_quarters_from_the_publisher_to_the_marts(spark, lake, tmp_path, cap
     capsys.readouterr()
     assert main(["status", *in_lake]) == 0
     assert "aria|complete|2|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["status", *in_lake, "--entries"]) == 0
+    assert f"aria|{SPRING}|complete|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_landed_tables_are_streamed_quarantined_and_rebuilt(spark, lake, tmp_path):

@@ -12,14 +12,15 @@ from staylake.gold import star
 from staylake.history.properties import property_versions
 from staylake.ingestion.marks import COMPLETE, DOWNLOADED, PROCESSED, UPLOADED
 from staylake.ingestion.registry import Registry
-from staylake.plans import history, ingest, refresh
-from staylake.plans.silver import load_silver, reload_changed, stored_metrics
+from staylake.plans import history, ingest, monitoring, queries, refresh
+from staylake.plans.silver import SCHEMA_DRIFT, load_silver, reload_changed, stored_metrics
 from staylake.schema import INPUT_SCHEMAS
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed
 from tests.builders import (
     AUTUMN,
+    CITIES,
     NOON,
     SPRING,
     SUMMER,
@@ -28,10 +29,12 @@ from tests.builders import (
     data_files,
     file_url,
     frame,
+    mark,
     night,
     piece,
     raw,
     silver,
+    write_landing,
 )
 from tests.compare import assert_same_frames, rows_of
 
@@ -77,6 +80,42 @@ def test_a_second_download_replaces_the_first_and_a_stopped_upload_stays_pending
     assert data_files(lake.raw_folder) == stored
 
 
+def test_offered_snapshots_are_ingested_uploaded_and_landed(spark, tmp_path):
+    days = [WINTER, SPRING, SUMMER, "2025-02-30"]
+    urls = [file_url("aria", day, "listings") for day in days]
+    large = piece(4, urls[1], "id\n" + "1234567\n" * 600_000)
+    folder = write_landing(
+        tmp_path,
+        cities=CITIES,
+        index_pages=[{"page_id": 1, "fetched_at": NOON, "html": " ".join(urls)}],
+        registry_events=[mark(1, UPLOADED, 0), mark(2, DOWNLOADED, 0, SPRING)],
+        source_files=[
+            piece(1, urls[0], "id\n1\n"),
+            piece(2, urls[1], "id\n2"),
+            piece(3, urls[1], ""),
+            {**large, "content": large["content"][:-1]},
+        ],
+    )
+    assert rows_of(queries.ingest_new_snapshots(spark, folder).drop("city_slug")) == [
+        (str(WINTER), "skipped", 0, 0, 0, UPLOADED),
+        ("2025-02-30", "failed", 0, 0, 0, None),
+        (str(SPRING), "downloaded", 2, 1, 4, DOWNLOADED),
+        (str(SUMMER), "failed", 0, 0, 0, None),
+    ]
+    uploaded = rows_of(queries.upload_to_bronze(spark, folder))
+    assert uploaded == [("aria", SPRING, 2, 4, "listings", UPLOADED)]
+    landed = queries.land_listing_files(spark, folder)
+    assert rows_of(landed, "file_id", "id") == [(1, "1"), (2, "2")]
+
+
+def test_a_load_of_over_500_snapshots_reads_only_their_folders(spark, lake):
+    days = [WINTER + timedelta(number) for number in range(510)]
+    reviews = [{"id": 1, "listing_id": 2, "snapshot_date": day} for day in days]
+    assert len(load_silver(lake, {"reviews": raw(spark, "reviews", *reviews)})) == len(days)
+    assert rows_of(stored_metrics(lake), "clean_row_count") == [(1,)] * len(days)
+    assert len(lake.silver("reviews").read(_aria(*days[:501])).inputFiles()) == 501
+
+
 def test_landing_a_piece_again_adds_no_rows_and_unknown_columns_are_kept(spark, lake):
     url = file_url("aria", WINTER, "listings")
     first, second = piece(1, url, "id,name\n7,Loft\n7,Loft\n"), piece(2, url, "view,id\nsea,8\n")
@@ -108,6 +147,9 @@ def test_a_refresh_takes_up_each_snapshot_at_the_stage_it_reached(spark, lake):
     assert (progress.cleaned, progress.completed) == (_aria(), _aria(WINTER))
     assert rows_of(lake.gold("fact_listings").read(), "price") == [(80.0,)]
 
+    for name in (monitoring.NULL_RATES, SCHEMA_DRIFT):
+        assert Scope.of(lake.monitoring(name).read()) == _aria(WINTER, SPRING)
+
     gold_files = data_files(f"{lake.root}/gold")
     refresh.refresh_pending(lake, cities(spark), tables)
     assert _statuses(lake) == [COMPLETE, PROCESSED, UPLOADED, DOWNLOADED]
@@ -145,10 +187,47 @@ def test_newer_snapshots_are_merged_and_only_an_older_one_needs_a_repair(spark,
             lake.gold("dim_property").replace(star.property_dimension(grain), _aria(day))
             history.update_histories(lake, None if day == WINTER else _aria(day))
             assert repair.called == (day == SPRING)
-    stored = lake.history(history.PROPERTY_HISTORY).read()
+    stored = lake.versions(history.PROPERTY_HISTORY).read()
     assert rows_of(stored, "valid_from", "bedrooms") == [(WINTER, 1), (SPRING, 2), (SUMMER, 1)]
 
 
+def test_a_merge_rewrites_only_open_versions_that_changed_whatever_other_cities_do(spark, lake):
+    stored = lake.versions(history.PROPERTY_HISTORY)
+
+    def rewritten_by(city: str, day, **listing) -> set[str]:
+        before = data_files(stored.path)
+        record = {"city_slug": city, "snapshot_date": day, **listing}
+        properties = star.property_dimension(star.listing_grain(silver(spark, "listings", record)))
+        lake.gold("dim_property").append(properties)
+        history.update_property_history(lake, Scope.snapshots((city, day)))
+        return {path.rpartition("/")[0] for path in before ^ data_files(stored.path)}
+
+    rewritten_by("brill", AUTUMN + timedelta(3), id=2)
+    still_open = "closed_on=open/city_slug=aria"
+    with _stopping_at("plans.history.repair_history"):
+        assert rewritten_by("aria", WINTER, id=1, bedrooms=1) == {still_open}
+        for day, bedrooms in [(SPRING, 2), (SUMMER, 3)]:
+            closed = f"closed_on={day}/city_slug=aria"
+            assert rewritten_by("aria", day, id=1, bedrooms=bedrooms) == {still_open, closed}
+        assert rewritten_by("aria", AUTUMN, id=1, bedrooms=3) == set()
+    assert rows_of(stored.read(), "listing_id", "bedrooms", "valid_to") == [
+        (1, 1, SPRING),
+        (1, 2, SUMMER),
+        (1, 3, None),
+        (2, None, None),
+    ]
+
+
+def test_versions_closed_on_one_day_by_two_merges_both_stay(spark, lake):
+    batches = [[{"id": 1}, {"id": 2}]]
+    batches += [[{"id": number, "snapshot_date": SPRING, "bedrooms": 2}] for number in (1, 2)]
+    for records in batches:
+        grain = star.listing_grain(silver(spark, "listings", *records))
+        history.merge_history(lake, star.property_dimension(grain))
+    versions = rows_of(lake.versions(history.PROPERTY_HISTORY).read(), "listing_id", "valid_to")
+    assert versions == [(1, None), (1, SPRING), (2, None), (2, SPRING)]
+
+
 def test_a_repair_splits_moves_and_removes_versions(spark, lake):
     def properties(*sightings):
         records = [dict(zip(["id", "snapshot_date", "bedrooms"], seen)) for seen in sightings]
@@ -160,5 +239,5 @@ def test_a_repair_splits_moves_and_removes_versions(spark, lake):
     corrected = properties(*others, (1, SPRING, 2), (2, SPRING, 2))
     for _ in range(2):
         history.repair_history(lake, corrected, _aria(SPRING))
-        stored = lake.history(history.PROPERTY_HISTORY).read()
+        stored = lake.versions(history.PROPERTY_HISTORY).read()
         assert_same_frames(stored, property_versions(corrected))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylake.schema import SNAPSHOT
 from staylake.sources import scope, scratch
+from staylake.sources.foreign import foreign_gold, foreign_silver
 from staylake.sources.lake import Lake
 from staylake.sources.partitions import replace_partitions
 from staylake.sources.scope import Scope
@@ -101,8 +102,8 @@ def test_a_merge_stopped_halfway_through_the_table_is_finished_later(spark, tmp_
     assert rows_of(restarted.read_for_update(), "id") == [(number,) for number in range(1, 7)]
 
 
-@pytest.mark.parametrize("size", [0, scope.MAX_FILTER_MEMBERS, scope.MAX_FILTER_MEMBERS + 1])
-def test_a_scope_splits_rows_alike_as_a_filter_and_as_a_join(spark, size):
+@pytest.mark.parametrize("size", [0, 1, 500, 501, 3000])
+def test_a_scope_of_any_size_splits_rows(spark, size):
     rows = [(f"{ODD_SLUG}{n // 2}", WINTER + timedelta(n % 7), n) for n in range(size + 10)]
     chosen = Scope.snapshots(*(row[:2] for row in rows[:size]))
     assert rows_of(chosen.select(_rows(spark, rows))) == sorted(rows[:size])
@@ -121,6 +122,21 @@ def test_a_scope_refuses_columns_that_grow_with_the_rows(spark, monkeypatch):
         Scope.of(_rows(spark, STORED), ["id"])
 
 
+def test_another_pipelines_silver_and_gold_are_read_with_their_own_columns(spark, tmp_path):
+    winter, spring = (f"city=007/snapshot_date={day}" for day in (WINTER, SPRING))
+    files = {
+        f"cleaned/{winter}/reviews": ("id int", (1,)),
+        f"cleaned/{spring}/reviews": ("id int, stars int", (2, 5)),
+        f"star_schema/table=dim_host/{winter}": ("city string, snapshot_date string", ("Aria", "")),
+    }
+    for folder, (schema, row) in files.items():
+        frame(spark, schema, [row]).write.parquet(str(tmp_path / folder))
+    reviews = foreign_silver(spark, str(tmp_path), "reviews")
+    assert rows_of(reviews) == [("007", WINTER, 1, None), ("007", SPRING, 2, 5)]
+    assert rows_of(foreign_gold(spark, str(tmp_path), "dim_host")) == [("007", str(WINTER), "Aria")]
+    assert foreign_silver(spark, str(tmp_path), "calendar") is None
+
+
 def test_a_lake_needs_a_location(spark):
     with pytest.raises(ValueError, match="target location"):
         Lake(spark, " ")

@@ -14,11 +14,25 @@ from staylake.gold.pricing import calendar_prices
 from staylake.plans.history import PROPERTY_HISTORY
 from staylake.plans.silver import stored_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
-from staylake.schema import INPUT_SCHEMAS
-from staylake.streaming import jobs
+from staylake.schema import INPUT_SCHEMAS, SNAPSHOT
+from staylake.silver.cleaning import valid_rows
+from staylake.sources.scope import Scope
+from staylake.streaming import jobs, state
 from staylake.streaming.files import arriving, drain, for_each_batch
-from staylake.streaming.replay import Stream
-from tests.builders import NOON, SPRING, SUMMER, WINTER, cities, frame, mark, night, raw, silver
+from staylake.streaming.replay import Stream, replay
+from tests.builders import (
+    NOON,
+    SPRING,
+    SUMMER,
+    WINTER,
+    cities,
+    data_files,
+    frame,
+    mark,
+    night,
+    raw,
+    silver,
+)
 from tests.compare import rows_of
 
 
@@ -95,7 +109,7 @@ def test_an_older_snapshot_splits_a_stored_version(spark, lake, deliver):
         raw(spark, "listings", *seen[:2]),
         raw(spark, "listings", seen[2]),
     )
-    history = lake.history(PROPERTY_HISTORY).read()
+    history = lake.versions(PROPERTY_HISTORY).read()
     assert rows_of(history, "valid_from", "valid_to", "price_tier") == [
         (WINTER, SPRING, "budget"),
         (SPRING, SUMMER, "luxury"),
@@ -125,3 +139,34 @@ def test_a_resent_review_is_another_delivery_but_not_another_review(spark, lake,
     )
     weeks = rows_of(lake.history(jobs.WEEKLY_REVIEWS).read())
     assert weeks == [("aria", WINTER - timedelta(WINTER.weekday()), 5, 3, 1)]
+
+
+def test_one_late_review_rewrites_one_bucket_of_the_state(spark, lake, tmp_path):
+    inbox, tallies = str(tmp_path / "inbox"), f"{lake.root}/streams/{jobs.WEEKLY_REVIEWS}/tallies"
+    reviews = [{"id": n, "listing_id": 7, "date": WINTER - timedelta(7 * n)} for n in range(40)]
+    rewritten = []
+    for batch in (reviews, reviews[:1]):
+        before = data_files(tallies)
+        raw(spark, "reviews", *batch).write.parquet(inbox, mode="append")
+        drain(jobs.weekly_review_stream(lake, arriving(spark, inbox, "raw_reviews")))
+        rewritten.append(len(data_files(tallies) - before))
+    assert rewritten[0] > 15 and rewritten[1] == 1
+    assert rows_of(lake.history(jobs.WEEKLY_REVIEWS).read(), "deliveries") == [(1,)] * 39 + [(2,)]
+
+
+def test_a_log_is_compacted_to_the_first_row_of_each_key(spark, lake, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_COMPACTION", 3)
+    stored = lake.stream_table("trial", "received", SNAPSHOT)
+    for batch_id, row_id in enumerate([5, 2, 9]):
+        rows = valid_rows(raw(spark, "calendar", night(1, 0, row_id, row_id=row_id)), "calendar")
+        received = state.BatchLog(stored, "calendar").add(rows, batch_id, Scope.of(rows))
+    assert rows_of(received, "price") == [(2.0,)]
+    assert len(data_files(stored.path)) == 1
+
+
+def test_a_replay_has_three_batches_although_arrival_times_tie(spark, lake):
+    sizes, rows = [], raw(spark, "reviews", *[{}] * 7, *[{"landed_at": None}] * 2)
+    stream = partial(for_each_batch, lake=lake, stream="trial")
+    counting = partial(stream, apply=lambda batch, _: sizes.append(batch.count()))
+    replay(rows, "raw_reviews", ["landed_at", "row_id"], counting)
+    assert sizes == [3, 3, 3]
