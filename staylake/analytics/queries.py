@@ -8,7 +8,7 @@ from staylake.analytics import calendars, hosts, reviews, supply
 from staylake.analytics.comparables import comparables
 from staylake.analytics.price_index import price_index
 from staylake.gold import star
-from staylake.gold.landed import read_priced, read_prices, read_snapshots
+from staylake.gold.landed import read_modelled, read_priced, read_prices, read_snapshots
 from staylake.gold.queries import dim_property
 from staylake.operators.snapshots import dated, latest_snapshots, timeline
 from staylake.plans.monitoring import update_review_sketches
@@ -28,8 +28,9 @@ def location_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbourhood_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How each neighbourhood's supply and median price changed since the previous snapshot."""
-    grain = star.listing_grain(clean_listings(spark, folder), read_prices(spark, folder))
-    return supply.neighbourhood_changes(dated(grain), timeline(read_snapshots(spark, folder)))
+    listings = read_modelled(spark, folder)
+    grain = star.listing_grain(listings, read_prices(spark, folder))
+    return supply.neighbourhood_changes(dated(grain), timeline(listings))
 
 
 def amenity_prevalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def amenity_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest hosts of each snapshot, with their share of its listings."""
-    listings = clean_listings(spark, folder)
+    listings = read_modelled(spark, folder)
     mart = host_mart(star.listing_grain(listings), star.host_dimension(listings))
     return hosts.largest(dated(mart), listings)
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.gold.pricing import deduplicated_prices, with_gold_price
+from staylake.operators.frames import with_computed_once
 from staylake.operators.snapshots import latest_snapshots
 from staylake.schema import SNAPSHOT
 from staylake.silver.cleaning import valid_rows
 from staylake.silver.queries import clean_listings
 from staylake.sources.landing import Landing
 
+_FREE_TEXT = ["name", "description", "amenities", "license"]
+
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots that have clean listings. Finding them takes no deduplication."""
@@ -18,6 +22,16 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return listings.select(*SNAPSHOT).distinct()
 
 
+def read_modelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings with their free text blanked, for plans that use them more than once.
+
+    Spark can't prune these columns further for each use, so all uses share one scan and shuffle.
+    """
+    listings = clean_listings(spark, folder).drop(*_FREE_TEXT)
+    shared = with_computed_once(listings, {"_row": F.struct("*")}).select("_row.*")
+    return shared.withColumns(dict.fromkeys(_FREE_TEXT, F.lit(None).cast("string")))
+
+
 def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar's price of each listing and snapshot that it names."""
     return deduplicated_prices(valid_rows(Landing(spark, folder).raw("calendar"), "calendar"))

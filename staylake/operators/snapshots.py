@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from staylake.functions.dates import from_iso_text
 from staylake.operators.dedup import top_per_key
 from staylake.operators.frames import union_all
-from staylake.operators.joins import skew_join
 from staylake.schema import SNAPSHOT
-from staylake.sources.scope import Scope
+from staylake.sources.scope import MAX_MEMBERS, Scope
 
 _CITY = ("city_slug",)
 
@@ -55,14 +54,18 @@ def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure:
     That is, whether ``figures`` has any row of the snapshot, which tells a key without data from a
     snapshot without the file.
     """
-    # Both joins share one pass over the table behind the figures only if Spark plans it alike for
-    # both. Hence the filter that it would infer for the first, and the figure read by the second.
+    # The join and the subquery share one pass over the table behind the figures only if Spark plans
+    # it alike for both. Hence the filter that it would infer, and the figure that isn't needed.
     figures = figures.select(*SNAPSHOT, key, figure).where(F.isnotnull(key))
-    snapshots = figures.groupBy(*SNAPSHOT).agg(F.struct(F.max(figure)).alias("delivered"))
-    joined = rows.join(figures, [*SNAPSHOT, key], "left")
-    return skew_join(joined, snapshots, SNAPSHOT, "left").withColumn(
-        "delivered", F.isnotnull("delivered")
-    )
+    snapshots = figures.groupBy(*SNAPSHOT).agg(F.max(figure).alias(figure))
+    days = F.collect_list(F.struct("snapshot_date", figure)).alias("days")
+    by_city = F.map_from_entries(F.collect_list(F.struct("city_slug", "days")))
+    too_many = F.when(F.sum(F.size("days")) > MAX_MEMBERS, F.raise_error("too many snapshots"))
+    # As a single value the snapshots reach every task, where a join could shuffle on them alone.
+    lookup = snapshots.groupBy("city_slug").agg(days).agg(too_many.otherwise(by_city)).scalar()
+    delivered_on = F.try_element_at(lookup, F.col("city_slug"))["snapshot_date"]
+    delivered = F.array_contains(delivered_on, F.col("snapshot_date")).eqNullSafe(True)
+    return rows.join(figures, [*SNAPSHOT, key], "left").withColumn("delivered", delivered)
 
 
 def timeline(rows: DataFrame, series: Sequence[str] = _CITY) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.gold import queries as gold
 from staylake.gold import star
-from staylake.gold.landed import read_prices
+from staylake.gold.landed import read_modelled, read_prices
 from staylake.silver.queries import clean_listings
 from staylake.sources.landing import Landing
 from staylake.warehouse import data_tests, marts
@@ -44,7 +44,7 @@ def stg_fact_listings(spark: SparkSession, folder: str) -> DataFrame:
 def listing_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact with the property, host and location attributes of its own snapshot."""
     cities = Landing(spark, folder).table("cities")
-    return enriched_from_silver(clean_listings(spark, folder), read_prices(spark, folder), cities)
+    return enriched_from_silver(read_modelled(spark, folder), read_prices(spark, folder), cities)
 
 
 def neighbourhood_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +72,6 @@ def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staging_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     cities = Landing(spark, folder).table("cities")
-    listings = clean_listings(spark, folder)
+    listings = read_modelled(spark, folder)
     grain = star.listing_grain(listings, read_prices(spark, folder), cities)
     return staged(star.star_tables(listings, grain, cities))

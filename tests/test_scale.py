@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylake import catalog
+from staylake.gold import star
 from staylake.gold.pricing import calendar_prices, with_gold_price
 from staylake.gold.queries import calendar_price_lookup
+from staylake.history.properties import PROPERTY_VERSIONS, property_versions
 from staylake.operators.joins import skew_join
-from staylake.schema import TABLES
-from staylake.silver.cleaning import clean
+from staylake.schema import SNAPSHOT, TABLES
+from staylake.silver.cleaning import clean, rejected, valid_rows
 from staylake.silver.queries import clean_calendar
 from staylake.sources.scope import Scope
 from staylake.warehouse.queries import neighbourhood_summary
-from tests.builders import WINTER, night, raw, silver
+from tests.builders import SPRING, WINTER, night, raw, silver
 from tests.compare import plan_of, scans_of
 
 CORE_QUERIES = [
@@ -67,6 +69,41 @@ def test_the_raw_calendar_and_reviews_are_scanned_once_each(spark, messy_folder,
     assert scans_of(catalog.all_queries()[name](spark, messy_folder), "listing_id") == tables
 
 
+@pytest.mark.parametrize(
+    "name", ["listing_enriched", "data_test_suite", "top_hosts", "neighbourhood_trend"]
+)
+def test_the_raw_listings_are_scanned_once(spark, messy_folder, name):
+    assert scans_of(catalog.all_queries()[name](spark, messy_folder), "id") == 1
+
+
+def test_pricing_joins_on_listings_and_never_on_the_snapshot_alone(spark, messy_folder):
+    plan = plan_of(catalog.all_queries()["priced_listings"](spark, messy_folder))
+    joins = re.findall(r"Left keys .*", plan)
+    assert joins and all(re.search(r"\bid#", keys) for keys in joins)
+
+
+@pytest.mark.parametrize("job", ["rejected rows", "reviews at their version"])
+def test_a_listing_with_half_the_reviews_is_split_over_tasks(spark, settings, job):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.shuffle.partitions", "64")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = F.expr("string(if(row_id % 2 = 0, 0, row_id))")
+    numbers = spark.range(100_000, numPartitions=8).toDF("row_id")
+    fixed = raw(spark, "reviews", {"date": SPRING}).drop("row_id").select(F.struct("*")).scalar()
+    reviews = numbers.select("row_id", fixed.alias("fixed")).select("row_id", "fixed.*")
+    reviews = reviews.withColumns({"id": key, "listing_id": key}).checkpoint()
+    if job == "rejected rows":
+        hot_rows = rejected({"reviews": reviews})
+    else:
+        grain = star.listing_grain(silver(spark, "listings", {"id": 0}))
+        versions = property_versions(star.property_dimension(grain)).drop(*SNAPSHOT)
+        hot_rows = PROPERTY_VERSIONS.attach(valid_rows(reviews, "reviews"), "date", versions)
+    tasks = hot_rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert len(tasks) >= 49_999 and tasks.value_counts().max() < 15_000
+
+
 def test_only_the_needed_tables_and_columns_are_read(spark, messy_folder):
     mart = plan_of(neighbourhood_summary(spark, messy_folder))
     prices = plan_of(calendar_price_lookup(spark, messy_folder))
