@@ -1,8 +1,12 @@
 """Recognizing homes that left and came back under a new listing id.
 
-A listing that left and one that appeared later are one home if they lie close together, on either
-side of a city's border, and agree in everything that one of the :data:`RULES` names. Listings that
-agree so far are equally good partners, like the rooms of a hotel, and are paired off, not compared.
+A listing that left and one that appeared later are one home if they agree in everything that a rule
+names. The :data:`NEARBY_RULES` hold for listings close together, on either side of a city's border.
+The :data:`CITY_RULES` then hold at any distance within a city, for those that are still unmatched.
+
+Listings that agree and are close enough are equally good partners, like the rooms of a hotel, and
+are paired off, not compared. Where look-alikes are spread so widely that this pairs some that are
+too far apart, each arrival is offered its nearest departure first.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from staylake.functions.text import jaccard, words
 from staylake.operators.components import connected_components
 from staylake.operators.frames import union_all, with_computed_once
 from staylake.operators.joins import skew_join
+from staylake.operators.nearest import POINT, NearestSearch
 from staylake.operators.pairing import pair_off
 from staylake.schema import SNAPSHOT
 from staylake.sources.scratch import checkpointed
@@ -31,6 +36,9 @@ PROMOTION_WORDS = ["new", "newly", "brand", "just", "listed", "relisted"]
 
 # Of four grids offset by a quarter of a cell, one has any two points that close in the same cell.
 _GRIDS = len(AXES) + 1
+# The ways to find a pair, from the most trusted: by distance, and then in each grid.
+_BY_DISTANCE = -1
+_KIND = ["rule", "traits"]
 
 
 @dataclass(frozen=True)
@@ -46,14 +54,18 @@ class Rule:
 
 
 # From the strongest evidence to the weakest. Of several look-alikes, the nearer is stronger.
-RULES = [
+NEARBY_RULES = [
     *(Rule(["title", "host", "layout", "amenities"], near) for near in (20, 75, MAX_DISTANCE_M)),
-    Rule(["licence", "title"], within_m=None),
-    Rule(["licence", "layout"], within_m=None),
+    Rule(["licence", "title"]),
+    Rule(["licence", "layout"]),
     Rule(["title", "amenities"]),
     Rule(["title", "host"]),
     Rule(["title", "layout"]),
     Rule(["host", "layout", "amenities"]),
+]
+CITY_RULES = [
+    Rule(["licence", "title"], within_m=None),
+    Rule(["licence", "layout"], within_m=None),
     Rule(["title", "host", "amenities"], within_m=None),
 ]
 
@@ -63,7 +75,7 @@ def relistings(listings: DataFrame) -> DataFrame:
 
     ``home_id`` is the first listing id of the home, also where it was relisted several times.
     """
-    links = _link(checkpointed(_departures_and_arrivals(listings)))
+    links = _link(_departures_and_arrivals(listings))
     chains = connected_components(links, "listing_id", "previous_listing_id")
     along_chain = Window.partitionBy("component").orderBy("relisted_on")
     home_id = F.first("previous_listing_id").over(along_chain).alias("home_id")
@@ -101,6 +113,7 @@ def _traits() -> dict[str, Column]:
     title = F.array_except(words("name"), F.lit(PROMOTION_WORDS))
     amenities = F.sort_array(F.array_distinct(to_string_array("amenities")))
     return {
+        **dict(zip(POINT, point)),
         "at": F.when(on_earth(*point), position(*point)),
         "title": F.when(F.size(title) > 0, title),
         "host": to_id("host_id"),
@@ -114,69 +127,92 @@ def _traits() -> dict[str, Column]:
 def _link(events: DataFrame) -> DataFrame:
     """Link partners that are each other's strongest, and go on while some lost theirs to others."""
     links = []
-    while True:
-        proposals = checkpointed(_proposals(events))
-        links.append(proposals.where("accepted").drop("accepted"))
-        sides = proposals.selectExpr(
-            "accepted", "stack(2, previous_listing_id, true, listing_id, false) AS (id, ends)"
-        )
-        outcomes = sides.groupBy("id", "ends").agg(F.bool_or("accepted").alias("linked"))
-        if outcomes.where(~F.col("linked")).isEmpty():
-            return union_all(links)
-        events = checkpointed(events.join(sides.where("accepted"), ["id", "ends"], "left_anti"))
-
-
-def _proposals(events: DataFrame) -> DataFrame:
+    for rules in (NEARBY_RULES, CITY_RULES):
+        is_settled = False
+        while not is_settled:
+            events = checkpointed(events)
+            proposals = checkpointed(_proposals(events, rules))
+            links.append(proposals.where("accepted").drop("accepted", "was_nearest"))
+            sides = proposals.selectExpr(
+                "*", "stack(2, previous_listing_id, true, listing_id, false) AS (id, ends)"
+            )
+            # A departure that went to its nearest arrival may have left others looking.
+            is_open = (~F.bool_or("accepted") | F.bool_or("was_nearest")).alias("is_open")
+            is_settled = sides.groupBy("id", "ends").agg(is_open).where("is_open").isEmpty()
+            events = events.join(sides.where("accepted"), ["id", "ends"], "left_anti")
+    return union_all(links)
+
+
+def _proposals(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The pairs that any rule makes, ``accepted`` where neither side has a stronger one."""
-    blocks = [(rule, block) for rule in RULES for block in _blocks(rule)]
-    in_blocks = events.select(
-        "id",
-        F.col("snapshot_date").alias("day"),
-        "ends",
-        F.posexplode(F.array(*(block for _, block in blocks))).alias("weakness", "block"),
-    ).where(F.col("block").isNotNull())
-    pairs = (
-        pair_off(in_blocks, ["weakness", "block"])
-        .groupBy("ended_id", "begun_id")
-        .agg(F.min("weakness").alias("weakness"))
+    kinds = F.array(*(_kind(number, rule) for number, rule in enumerate(rules)))
+    alike = events.withColumnRenamed("snapshot_date", "day").select(
+        "id", "city_slug", "day", "ends", "at", *POINT, F.inline(F.array_compact(kinds))
     )
-    details = F.struct(*SNAPSHOT, "at", "title", "host")
-    departures = events.where("ends").select(F.col("id").alias("ended_id"), details.alias("old"))
-    arrivals = events.where("NOT ends").select(F.col("id").alias("begun_id"), details.alias("new"))
+    pairs = checkpointed(_described(_paired_off(alike), events))
+    is_too_far = (F.col("distance_m") > F.col("within_m")).eqNullSafe(True)
+    spread_out = pairs.where(is_too_far & (F.col("within_m") == MAX_DISTANCE_M))
+    pairs = pairs.where(~is_too_far)
+    if not spread_out.isEmpty():
+        nearest = _nearest(skew_join(alike, spread_out.select(*_KIND), _KIND, "left_semi"))
+        pairs = pairs.unionByName(_described(nearest, events))
 
     def is_strongest_of(side: str) -> Column:
-        return F.col("weakness") == F.min("weakness").over(Window.partitionBy(side))
-
-    return (
-        pairs.join(departures, "ended_id")
-        .join(arrivals, "begun_id")
-        .withColumn("distance_m", F.round(distance("old.at", "new.at")).cast("int"))
-        .where(F.isnull("distance_m") | (F.col("distance_m") <= MAX_DISTANCE_M))
-        .select(
-            F.col("begun_id").alias("listing_id"),
-            F.col("ended_id").alias("previous_listing_id"),
-            "new.city_slug",
-            F.col("old.snapshot_date").alias("last_seen"),
-            F.col("new.snapshot_date").alias("relisted_on"),
-            F.get(F.lit([rule.name for rule, _ in blocks]), "weakness").alias("matched_on"),
-            "distance_m",
-            jaccard("old.title", "new.title").alias("title_similarity"),
-            (F.col("old.host") == F.col("new.host")).alias("same_host"),
-            (is_strongest_of("ended_id") & is_strongest_of("begun_id")).alias("accepted"),
-        )
+        weakness = F.struct("rule", "way")
+        return weakness == F.min(weakness).over(Window.partitionBy(side))
+
+    return pairs.select(
+        F.col("begun_id").alias("listing_id"),
+        F.col("ended_id").alias("previous_listing_id"),
+        "new.city_slug",
+        F.col("old.snapshot_date").alias("last_seen"),
+        F.col("new.snapshot_date").alias("relisted_on"),
+        F.get(F.lit([rule.name for rule in rules]), "rule").alias("matched_on"),
+        "distance_m",
+        jaccard("old.title", "new.title").alias("title_similarity"),
+        (F.col("old.host") == F.col("new.host")).alias("same_host"),
+        (is_strongest_of("ended_id") & is_strongest_of("begun_id")).alias("accepted"),
+        (F.col("way") == _BY_DISTANCE).alias("was_nearest"),
     )
 
 
-def _blocks(rule: Rule) -> list[Column]:
-    """Keys of which two events share at least one if the rule matches them."""
-    if rule.within_m is None:
-        known, areas = rule.traits, [["city_slug"]]
-    else:
-        known, areas = [*rule.traits, "at"], [_cell(grid, rule.within_m) for grid in range(_GRIDS)]
-    condition = " AND ".join(f"{name} IS NOT NULL" for name in known)
-    parts = [", ".join([*rule.traits, *area]) for area in areas]
-    return [F.expr(f"if({condition}, xxhash64({part}), NULL)") for part in parts]
+def _kind(number: int, rule: Rule) -> Column:
+    """What two events have in common if they agree in a rule's traits. Null if one is unknown."""
+    known = [*rule.traits, "at"] if rule.within_m else rule.traits
+    kind = F.struct(F.lit(number), F.lit(rule.within_m), F.xxhash64(*rule.traits))
+    typed = kind.cast("struct<rule: int, within_m: int, traits: bigint>")
+    return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in known)), typed)
+
+
+def _paired_off(alike: DataFrame) -> DataFrame:
+    """Pairs of one kind within a cell of each grid, or within a city. ``way`` is the grid."""
+    cell = [f"floor((at.{axis} + way * within_m) / ({_GRIDS} * within_m))" for axis in AXES]
+    area = f"if(isnull(within_m), xxhash64(city_slug), xxhash64({', '.join(cell)}))"
+    ways = F.expr(f"explode(sequence(0, if(isnull(within_m), 0, {_GRIDS - 1})))")
+    placed = alike.withColumn("way", ways).withColumn("area", F.expr(area))
+    placed = placed.withColumn("kind", F.struct(*_KIND, "within_m", "way"))
+    return pair_off(placed, ["area", "kind"]).select("kind.*", "ended_id", "begun_id")
+
+
+def _nearest(alike: DataFrame) -> DataFrame:
+    """Each departure with the nearest of those later arrivals whose nearest departure it is."""
+    group = [*_KIND, "within_m", "arrived_on"]
+    arrivals = alike.where("NOT ends").withColumnRenamed("day", "arrived_on")
+    days, is_later = arrivals.select(*_KIND, "arrived_on").distinct(), F.expr("day < arrived_on")
+    departures = skew_join(alike.where("ends"), days, _KIND, condition=is_later)
+    targets = checkpointed(departures.withColumn("target", F.struct("id")))
+    found = NearestSearch(group, 1, MAX_DISTANCE_M).run(arrivals, targets)
+    return (
+        skew_join(arrivals, found, [*POINT, *group])
+        .groupBy(*_KIND, "within_m", F.col("target.id").alias("ended_id"))
+        .agg(F.min(F.struct("distance_m", "arrived_on", "id"))["id"].alias("begun_id"))
+        .withColumn("way", F.lit(_BY_DISTANCE))
+    )
 
 
-def _cell(grid: int, within_m: int) -> list[str]:
-    return [f"floor((at.{axis} + {grid * within_m}) / {_GRIDS * within_m})" for axis in AXES]
+def _described(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    details = F.struct(*SNAPSHOT, "at", "title", "host")
+    departures = events.where("ends").select(F.col("id").alias("ended_id"), details.alias("old"))
+    arrivals = events.where("NOT ends").select(F.col("id").alias("begun_id"), details.alias("new"))
+    both = pairs.join(departures, "ended_id").join(arrivals, "begun_id")
+    return both.withColumn("distance_m", F.round(distance("old.at", "new.at")).cast("int"))

@@ -206,6 +206,20 @@ def test_look_alikes_across_a_district_are_each_paired_with_their_own_building(s
     assert rows_of(links, "previous_listing_id", "listing_id") == [(n, -n) for n in range(1, 101)]
 
 
+def test_moved_look_alikes_and_a_licensed_home_further_off_keep_their_history(spark, tmp_path):
+    records = []
+    for number in range(1, 101):
+        north, east = 50 + number // 10 * 0.006, str(8 + number % 10 * 0.0094)
+        records += _seen(number, [WINTER], latitude=str(north), longitude=east)
+        records += _seen(-number, [SPRING], latitude=str(north + 0.0022), longitude=east)
+    licensed = {"license": "A-17", "name": "Tower room"}
+    records += _seen(101, [WINTER], **licensed, latitude="51")
+    records += _seen(-101, [SPRING], **licensed, latitude="51.004")
+    history = queries.home_history(spark, write_landing(tmp_path, raw_listings=raw_rows(*records)))
+    relisted = history.where("listing_id < 0")
+    assert rows_of(relisted, "home_id", "listing_id") == [(n, -n) for n in range(1, 102)]
+
+
 def test_identical_rooms_are_paired_one_to_one(spark):
     rooms = [row for number in range(500) for row in _seen(number, [WINTER])]
     relisted = [row for number in range(500, 800) for row in _seen(number, [SPRING])]
