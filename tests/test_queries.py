@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from staylake import catalog, crosscheck
+from staylake.schema import SNAPSHOT
 from tests.compare import assert_matches_sql
 
 QUERIES = catalog.all_queries()
@@ -51,3 +52,20 @@ def test_query_matches_its_statement(comparisons, name):
 
 def test_no_two_packages_share_a_query_name():
     assert len(QUERIES) == sum(len(catalog.queries_of(package)) for package in catalog.PACKAGES)
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("source_file_check", ["file_id"]),
+        ("approx_price_quantiles", SNAPSHOT),
+        ("approx_distinct_reviewers", ["level", *SNAPSHOT]),
+        ("like_for_like_price_index", SNAPSHOT),
+        ("price_imputation", [*SNAPSHOT, "listing_id"]),
+        ("delisting_risk", [*SNAPSHOT, "listing_id"]),
+        ("listing_segments", [*SNAPSHOT, "listing_id"]),
+    ],
+)
+def test_a_query_without_a_statement_has_one_row_per_key(spark, sample_folder, name, key):
+    rows = QUERIES[name](spark, sample_folder).toPandas()
+    assert len(rows) and not rows.duplicated(list(key)).any()
