@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -30,16 +32,20 @@ def ship_package(spark: SparkSession) -> None:
     A library that was itself imported from an archive has been shipped already.
     """
     context, package = spark.sparkContext, Path(staylake.__file__).parent
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
+    with _shipping:
+        if package.is_dir() and context.applicationId not in _supplied_applications:
+            path = f"{scratch_folder(spark, 'code').path}/{package.name}-modules.zip"
+            FileSystem(spark).write_bytes(path, _zipped(package))
+            context.addPyFile(path)
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code').path}/{package.name}-modules.zip"
-    FileSystem(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -37,11 +37,22 @@ NOT_WHITESPACE = ByteSet(set(range(256)) - set(WHITESPACE))
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Small runs of whole rows, each with its ``text`` column in UTF-8. Null counts as empty."""
+    """Small runs of whole rows, each with its ``text`` column in UTF-8.
+
+    Null counts as empty. Bytes that aren't UTF-8, which Spark lets through, become U+FFFD.
+    """
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
         for rows in portions(pc.binary_length(texts).to_numpy(), slice_bytes):
-            yield batch[rows], texts[rows].to_pylist()
+            yield batch[rows], _well_formed(texts[rows])
+
+
+def _well_formed(texts: pa.Array) -> list[bytes]:
+    try:
+        texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return [text.decode(errors="replace").encode() for text in texts.to_pylist()]
+    return texts.to_pylist()
 
 
 def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -7,13 +7,14 @@ from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staylake.llm.memo import WordMemo, WordResults
 from staylake.llm.queries import tokenizer_file
-from staylake.llm.texts import Words, span_hashes
+from staylake.llm.texts import Words, span_hashes, text_slices
 from staylake.llm.tokens import WordTokenizer
 from tests.llm.corpus import ODD_TEXTS, library_ids, shingle_set
 
@@ -54,6 +55,13 @@ def test_shingle_hashes_are_equal_just_where_the_shingles_are(texts):
     assert len(set(hashes)) == len(set().union(*expected))
 
 
+def test_slices_hold_whole_rows_of_well_formed_text():
+    # The stray byte is made up for the test.
+    texts = pa.array([b"one", None, b"a long one", b"\x80x"]).view(pa.string())
+    slices = text_slices([pa.record_batch({"text": texts})], slice_bytes=5)
+    assert [some for _, some in slices] == [[b"one", b""], [b"a long one"], ["\ufffdx".encode()]]
+
+
 def test_every_byte_of_a_span_counts_and_nothing_around_it():
     data = bytes(20) + b"abcdefgh12345678" * 2 + b"12345678abcdefgh"
     starts, ends = np.triu_indices(len(data) + 1)
