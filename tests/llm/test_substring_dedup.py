@@ -77,11 +77,13 @@ def test_cuts_leave_tidy_text_and_odd_rows_alone(spark):
         (None, passage),
         (2, f"{own} and {own}"),
     ]
+    one, two = f"ü {prose(Random(4), 20)}", prose(Random(5), 20)
     cut = {
-        (3, f"ü one {passage} two"): "ü one two",
-        (3, f"one\n{passage} two"): "one\ntwo",
-        (4, f"one {passage}\n\ntwo"): "one\n\ntwo",
-        (5, f" {passage} one {passage}\n"): "one",
+        (3, f"{one} {passage} {two}"): f"{one} {two}",
+        (3, f"one\n{passage} {two}"): f"one\n{two}",
+        (3, f"{one} {passage}\n\ntwo"): f"{one}\n\ntwo",
+        (4, f"above\n{passage} almost\nbelow"): "above\nbelow",
+        (5, f" {passage}\nbetween\n{passage}\n"): "between",
     }
     docs = rows_with_ids(spark, [*untouched, *cut, (6, passage)])
     result = without_repeats(docs)
