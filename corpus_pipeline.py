@@ -2,15 +2,20 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All stages but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm import exact_dedup, jaccard_join, queries, substring_dedup, toxicity
 from staylake.llm.runtime import workspace
+from staylake.session import build_session
 from staylake.sources.scratch import checkpointed
 
 
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = work.store(stage(spark, docs, sf_dir))
         return checkpointed(docs)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
