@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import broadcast_if_few
 from staylake.schema import SNAPSHOT
+from staylake.sources.scratch import checkpointed
 
 TRACKED = ["is_superhost", "host_response_time"]
 
@@ -17,8 +19,9 @@ def host_versions(hosts: DataFrame, steps: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_HOST).orderBy("snapshot_date")
     expected = F.struct(F.col("next_date").alias("snapshot_date"), *TRACKED)
     continues = F.struct("snapshot_date", *TRACKED).eqNullSafe(F.lag(expected).over(in_order))
+    steps = checkpointed(steps)
     return (
-        hosts.join(steps, SNAPSHOT, "left")
+        hosts.join(broadcast_if_few(steps, steps.count()), SNAPSHOT, "left")
         .withColumn("opens", ~continues)
         .withColumn("version", F.count_if("opens").over(in_order))
         .groupBy(*_HOST, "version", *TRACKED)

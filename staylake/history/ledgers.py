@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staylake.functions.dates import from_iso_text
+from staylake.operators.joins import skew_join
 from staylake.operators.snapshots import newest_first
 from staylake.schema import SNAPSHOT
 
@@ -65,7 +66,7 @@ def fold_reviews(stored: DataFrame, incoming: DataFrame, snapshots: DataFrame) -
     latest = snapshots.groupBy("city_slug").agg(F.max("snapshot_date").alias("latest"))
     folded = _fold(stored, incoming, "review_id", {"edited": edited})
     return (
-        folded.join(latest, "city_slug", "left")
+        skew_join(folded, latest, ["city_slug"], "left")
         .withColumn("vanished", F.col("latest") > F.col("last_seen"))
         .select(*folded.columns)
     )

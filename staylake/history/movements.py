@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.operators.joins import broadcast_if_few
 from staylake.operators.snapshots import beside_previous, timeline
 from staylake.schema import SNAPSHOT
 from staylake.sources.scratch import checkpointed
+from staylake.sources.scratch import checkpointed
 
 ABSENT_TIER = "absent"
 
@@ -87,8 +89,10 @@ def night_changes(calendar: DataFrame) -> DataFrame:
             F.coalesce(closed_value, F.lit(0.0)).alias("closed_value"),
         )
     )
+    totals = checkpointed(totals)
+    steps = checkpointed(timeline(totals))
     return (
         totals.where(F.col("nights_compared") > 0)
-        .join(timeline(totals), [*SNAPSHOT, "previous_date"])
+        .join(broadcast_if_few(steps, steps.count()), [*SNAPSHOT, "previous_date"])
         .select(*totals.columns)
     )
