@@ -1,46 +1,45 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Every block starts from a blank model, so blocks can be decoded in any order and damage stays within
-one. That also lets NumPy code many blocks in lockstep, one *lane* each.
-
-A block's bytes, little-endian but for the code:
-
-    uint32  CRC-32 of all that follows
-    uint32  CRC-32 of the ids as 32-bit integers
-    uint16  number of ids
-    uint16  number of distinct ids
-    uint8   bytes per distinct id, 2 or 4
-    ...     the distinct ids, in order of first appearance
-    ...     the range code of their positions in that list, the *symbols*, as 32-bit words
+one. A block is cut into *lanes* of consecutive ids. Each lane has a range coder of its own, while
+all share the model and advance in lockstep, so that NumPy takes one step for thousands of ids.
+
+A block's bytes, little-endian:
+
+    uint32    CRC-32 of all that follows
+    uint32    CRC-32 of the ids as 32-bit integers
+    uint32    number of ids
+    uint32    number of distinct ids
+    uint32[]  the distinct ids in ascending order; an id's position here is its *symbol*
+    uint16[]  the number of words of each lane
+    uint32[]  the lanes' range codes, each from its most significant word on
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections import defaultdict
-from collections.abc import Sequence
 
 import numpy as np
 
 from staylake.llm.arrays import offsets_of
 
-MAX_BLOCK_IDS = 16_000
-
 _CHECKSUM = struct.Struct("<I")
-_HEADER = struct.Struct("<IHHB")
+_HEADER = struct.Struct("<III")
+# A lane costs ten bytes, so a small block has just one.
+_SMALL_BLOCK_IDS, _IDS_PER_FURTHER_LANE = 4096, 512
 
-# Probabilities are fractions of _TOTAL. The range stays between 2**_LOW_BITS and 2**_HIGH_BITS.
-_TOTAL_BITS, _LOW_BITS, _HIGH_BITS = 22, 30, 62
-_TOTAL = 1 << _TOTAL_BITS
+# A lane's range stays between 2**_LOW_BITS and 2**_HIGH_BITS.
+_LOW_BITS, _HIGH_BITS = 30, 62
 _LOW_MASK = (1 << _LOW_BITS) - 1
 _WORD_BITS = _HIGH_BITS - _LOW_BITS
+_SPARE_BITS = _WORD_BITS - _LOW_BITS
 
-_FIRST_WEIGHT, _FULL_WEIGHT = _TOTAL // 32, np.int32(_TOTAL // 64 * 63)
-_ADAPTATION_SHIFT = 5
-_PAIR_SLOTS, _PAIR_MULTIPLIER = 4096, 2531
-# What a context's entry says of its guess: there is none yet, it is new, or it came true last time.
-_STANDINGS = 3
+_WEIGHT_BITS, _MAX_SLOT_BITS = 8, 18
+_PAIR_SLOTS, _PAIR_MULTIPLIER = 1 << 16, 40503
+# A context's entry is its guess, and in the low bits how far its hits are ahead of its misses.
+_TRUST_BITS = 3
+_FULL_TRUST = (1 << _TRUST_BITS) - 1
 
 
 class CorruptBlock(ValueError):
@@ -50,176 +49,155 @@ class CorruptBlock(ValueError):
 class _Mixture:
     """Each lane's distribution of the next symbol, as a weighted sum of three predictions.
 
-    Orders 1 and 2 each put their weight on the symbol that last followed the same one or two
-    symbols. The weights are learned as the block goes, apart for each pair of standings. Order 0
-    spreads the rest by the symbols' counts, and leaves a share for a new symbol (Witten and Bell).
+    Orders 1 and 2 each put their weight on the symbol that has lately followed the same one or two
+    symbols. The weights are their hit rates so far, kept apart for each pair of trust levels.
+    Order 0 spreads the rest over all symbols by their counts, in whole *slots*.
     """
 
-    def __init__(self, lanes: int, steps: int):
-        # Rows of a power of two in length would compete for the same cache lines.
-        width, lane = steps + 34, np.arange(lanes)
-        self._rows = lane * width
-        self._pair_rows = lanes * width + lane * (_PAIR_SLOTS + 32)
-        self._followers = np.zeros(lanes * (width + _PAIR_SLOTS + 32), np.uint16)
-        self._contexts = np.stack([self._rows, self._pair_rows])
-        self._last = np.zeros(lanes, np.uint16)
-
-        self._learned = np.full(2 * lanes * _STANDINGS**2, _FIRST_WEIGHT, np.int32)
-        self._learned_rows = np.arange(2 * lanes).reshape(2, lanes) * _STANDINGS**2
-
-        # A block's first symbol is always 0, so it is counted and not coded.
-        self._counts = np.zeros((lanes, width), np.uint16)
-        self._counts[:, 0] = 1
-        self._below = np.zeros((lanes, width), np.uint16)
-        self._known = np.ones(lanes, np.uint16)
-        self._step, self._steps = 1, steps
-        self._recount()
+    def __init__(self, lanes: int, symbols: int):
+        self._slot_bits = min(symbols.bit_length() + 4, _MAX_SLOT_BITS)
+        self.total_bits = self._slot_bits + _WEIGHT_BITS
+        self._entries = np.zeros(_PAIR_SLOTS + symbols, np.int32)
+        self._contexts = np.zeros((2, lanes), np.intp)
+        self._last = np.zeros(lanes, np.int32)
+        self._counts = np.zeros(symbols, np.int64)
+        self._outcomes = np.zeros((1 << 2 * _TRUST_BITS, 4), np.int64)
+        self._steps = 0
+        self._reweigh()
 
     def predict(self) -> None:
-        """Mix the predictions for the next symbol."""
-        entries = self._followers.take(self._contexts)
-        self._guesses, standings = entries >> 2, entries & 3
-        self._situation = self._learned_rows + (standings[0] * _STANDINGS + standings[1])
-        self._weights = weights = self._learned.take(self._situation)
-        self._unit = (_TOTAL - weights[0] - weights[1]) // (self._mass + self._known)
+        """Look up the guesses for the next symbols, and the weights of all three orders."""
+        entries = self._entries.take(self._contexts)
+        self._guesses, self._trust = entries >> _TRUST_BITS, entries & _FULL_TRUST
+        self._situations = self._trust[0] << _TRUST_BITS | self._trust[1]
+        weights = self._learned.take(self._situations, axis=1)
+        self._unit = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
+        self._spikes = weights << self._slot_bits
 
     def locate(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets."""
         if self._owners is None:
-            self._list_owners()
-        weights, first_is_lower = self._weights, self._guesses[0] <= self._guesses[1]
-        beyond = targets - self._unit * self._below.take(self._rows + self._guesses)
-        beyond[0] -= weights[1] * ~first_is_lower
-        beyond[1] -= weights[0] * first_is_lower
-        passed = np.minimum(np.maximum(beyond, 0, out=beyond), weights, out=beyond)
-        slots = np.minimum((targets - passed[0] - passed[1]) // self._unit, self._mass)
-        return self._owners.take(self._owner_rows + slots)
+            self._owners = np.arange(len(self._slots), dtype=np.int32).repeat(self._slots)
+        spikes, first_is_lower = self._spikes, self._guesses[0] <= self._guesses[1]
+        beyond = targets - self._unit * self._slots_below.take(self._guesses)
+        beyond[0] -= spikes[1] * ~first_is_lower
+        beyond[1] -= spikes[0] * first_is_lower
+        passed = np.minimum(np.maximum(beyond, 0, out=beyond), spikes, out=beyond)
+        return self._owners.take((targets - passed[0] - passed[1]) // self._unit)
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns from the symbols."""
-        places, weights, below = self._rows + symbols, self._weights, self._below.ravel()
-        hits, is_new = self._guesses == symbols, symbols == self._known
-        before, on = weights * (self._guesses < symbols), weights * hits
-        lower = below.take(places)
-        starts = self._unit * lower + before[0] + before[1]
-        sizes = self._unit * (below[1:].take(places) - lower) + on[0] + on[1]
-        np.maximum(sizes, (_TOTAL - starts) * is_new, out=sizes)
-
-        self._followers[self._contexts] = (symbols << 2) + 1 + hits
-        np.greater(hits[0], hits[1], out=hits[0])
-        weights += (hits * _FULL_WEIGHT - weights) >> _ADAPTATION_SHIFT
-        self._learned[self._situation] = weights
-        np.add.at(self._counts.ravel(), places, np.uint16(1))
-        self._known += is_new
-        self._mass += is_new
-
-        self._contexts[0] = places
-        pairs = (self._last * _PAIR_MULTIPLIER + symbols) & (_PAIR_SLOTS - 1)
-        np.add(self._pair_rows, pairs, out=self._contexts[1])
-        self._last, self._step = symbols, self._step + 1
-        if self._step == self._next_recount < self._steps:
-            self._recount()
+        places, ahead = symbols.astype(np.intp), self._guesses - symbols
+        hits = (ahead == 0).astype(np.int32)
+        before, on = self._spikes & ahead >> 31, self._spikes * hits
+        starts = self._unit * self._slots_below.take(places) + before[0] + before[1]
+        sizes = self._unit * self._slots.take(places) + on[0] + on[1]
+
+        # A miss at no trust makes the symbol the new guess.
+        trust = self._trust + 2 * hits - 1
+        is_spent = trust >> 31
+        trust -= trust >> _TRUST_BITS
+        self._entries.put(self._contexts, self._guesses - (ahead & is_spent) << _TRUST_BITS | trust)
+        outcomes = self._situations << 2 | hits[1] << 1 | hits[0]
+        self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+        np.add.at(self._counts, places, 1)
+
+        self._contexts[0] = places + _PAIR_SLOTS
+        self._contexts[1] = (self._last * _PAIR_MULTIPLIER + symbols) & (_PAIR_SLOTS - 1)
+        self._last, self._steps = symbols, self._steps + 1
+        if self._steps.bit_count() == 1:
+            self._reweigh()
         return starts, sizes
 
-    def _recount(self) -> None:
-        """Sum up the counts anew. Symbols that appear before the next time count once."""
-        pause = min(max(self._step, 31), 1024)
-        self._next_recount = self._step + pause
-        reach = min(int(self._known.max()) + pause, self._steps) + 1
-        self._shares, self._owners = np.maximum(self._counts[:, :reach], 1), None
-        np.cumsum(self._shares, axis=1, dtype=np.uint16, out=self._below[:, 1 : reach + 1])
-        self._mass = self._below.take(self._rows + self._known)
-
-    def _list_owners(self) -> None:
-        symbols = np.arange(self._shares.shape[1], dtype=np.uint16)
-        self._owners = np.concatenate([symbols.repeat(shares) for shares in self._shares])
-        self._owner_rows = offsets_of(self._below[:, len(symbols)])[:-1]
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """The bytes of each block of 1 to ``MAX_BLOCK_IDS`` ids."""
-    lanes, steps = len(blocks), max(map(len, blocks))
-    symbols, vocabularies, ending = np.zeros((lanes, steps), np.uint16), [], defaultdict(list)
-    first_seen = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.intp)
-    for lane, ids in enumerate(blocks):
-        places = np.arange(len(ids))
-        first_seen[ids[::-1]] = places[::-1]
-        firsts = first_seen.take(ids)
-        new = np.flatnonzero(firsts == places)
-        places[new] = np.arange(len(new))
-        symbols[lane, : len(ids)] = places.take(firsts)
-        vocabularies.append(ids[new])
-        ending[len(ids)].append(lane)
-    symbols = np.ascontiguousarray(symbols.T)
-
-    model, codes = _Mixture(lanes, steps), [b""] * lanes
+    def _reweigh(self) -> None:
+        """Turn the tallies into weights and slots. This happens whenever they have doubled."""
+        _, first_only, second_only, both = self._outcomes.T
+        hits = np.stack([first_only, second_only + both]) << _WEIGHT_BITS
+        self._learned = (hits // (self._outcomes.sum(axis=1) + 1)).astype(np.int32)
+
+        shares, symbols = offsets_of(2 * self._counts + 1), len(self._counts)
+        spare = (1 << self._slot_bits) - symbols
+        self._slots_below = (np.arange(symbols + 1) + shares * spare // shares[-1]).astype(np.int32)
+        self._slots, self._owners = np.diff(self._slots_below), None
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """The bytes of one or more ids, of which up to 262,144 may be distinct."""
+    is_used = np.bincount(ids) > 0
+    vocabulary = np.flatnonzero(is_used)
+    if not 0 < len(vocabulary) <= 1 << _MAX_SLOT_BITS:
+        raise ValueError(f"a block can't hold {len(vocabulary)} distinct ids")
+    lanes, steps = _shape(len(ids))
+    symbols = np.resize((np.cumsum(is_used, dtype=np.int32) - 1).take(ids), (lanes, steps))
+
+    model = _Mixture(lanes, len(vocabulary))
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _HIGH_BITS)
-    words, written = np.zeros((steps, lanes), np.int64), np.zeros(lanes, np.intp)
-    for step in range(1, steps):
+    words, writing = np.zeros((steps + 2) * lanes, np.int64), np.arange(lanes)
+    for column in np.ascontiguousarray(symbols.T):
         model.predict()
-        starts, sizes = model.observe(symbols[step])
-        span >>= _TOTAL_BITS
+        starts, sizes = model.observe(column)
+        span >>= model.total_bits
         low += span * starts
         span *= sizes
         narrow = (span <= _LOW_MASK).nonzero()[0]
-        settled, count = low[narrow], written[narrow]
-        words[count, narrow], written[narrow] = settled >> _LOW_BITS, count + 1
+        settled, places = low[narrow], writing[narrow]
+        words[places], writing[narrow] = settled >> _LOW_BITS, places + lanes
         low[narrow] = (settled & _LOW_MASK) << _WORD_BITS
         span[narrow] <<= _WORD_BITS
-        for lane in ending.get(step + 1, ()):
-            codes[lane] = _code(words[: written[lane], lane], int(low[lane]))
-    return [_framed(*parts) for parts in zip(blocks, vocabularies, codes)]
+    words[writing], words[writing + lanes] = low >> _LOW_BITS, (low & _LOW_MASK) << _SPARE_BITS
 
+    lengths = writing // lanes + 2
+    header = _HEADER.pack(zlib.crc32(ids.astype("<u4")), len(ids), len(vocabulary))
+    code = _codes(words.reshape(-1, lanes)[: lengths.max()], lengths)
+    body = b"".join([header, vocabulary.astype("<u4"), lengths.astype("<u2"), code])
+    return _CHECKSUM.pack(zlib.crc32(body)) + body
 
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. Raises :class:`CorruptBlock` if one is damaged."""
-    checksums, lengths, vocabularies, codes = zip(*map(_unframed, blocks))
-    lanes, steps = len(blocks), max(lengths)
-    words = np.frombuffer(b"".join([*codes, bytes(8)]), ">u4").astype(np.uint32)
-    reading = offsets_of([len(code) // 4 for code in codes])[:-1] + 2
-    value = words[reading - 2].astype(np.int64) << _WORD_BITS | words[reading - 1]
 
-    model, symbols = _Mixture(lanes, steps), np.zeros((steps, lanes), np.uint16)
-    span = np.full(lanes, 1 << _HIGH_BITS)
-    for step in range(1, steps):
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises :class:`CorruptBlock` if it is damaged."""
+    body = memoryview(block)[_CHECKSUM.size :]
+    if len(body) < _HEADER.size or _CHECKSUM.unpack_from(block)[0] != zlib.crc32(body):
+        raise CorruptBlock("a block's bytes don't match their checksum")
+    checksum, count, distinct = _HEADER.unpack_from(body)
+    lanes, steps = _shape(count)
+    vocabulary = np.frombuffer(body, "<u4", distinct, _HEADER.size)
+    lengths = np.frombuffer(body, "<u2", lanes, _HEADER.size + vocabulary.nbytes)
+    words = np.frombuffer(body[-4 * int(lengths.sum()) :], "<u4").copy()
+
+    model, symbols = _Mixture(lanes, distinct), np.empty((steps, lanes), np.int32)
+    reading, span = offsets_of(lengths)[:-1] + 2, np.full(lanes, 1 << _HIGH_BITS)
+    value = words[reading - 2].astype(np.int64) << _WORD_BITS | words[reading - 1]
+    for column in symbols:
         model.predict()
-        span >>= _TOTAL_BITS
-        # The mask and the clipping matter only to lanes that are past their end.
-        symbols[step] = model.locate((value // span).astype(np.int32) & (_TOTAL - 1))
-        starts, sizes = model.observe(symbols[step])
+        span >>= model.total_bits
+        column[:] = model.locate((value // span).astype(np.int32))
+        starts, sizes = model.observe(column)
         value -= span * starts
         span *= sizes
         narrow = (span <= _LOW_MASK).nonzero()[0]
         places = reading[narrow]
-        value[narrow] = value[narrow] << _WORD_BITS | words.take(places, mode="clip")
-        reading[narrow] = places + 1
+        value[narrow], reading[narrow] = value[narrow] << _WORD_BITS | words[places], places + 1
         span[narrow] <<= _WORD_BITS
 
-    by_lane = zip(vocabularies, np.ascontiguousarray(symbols.T), lengths)
-    decoded = [vocabulary.take(lane[:length]) for vocabulary, lane, length in by_lane]
-    if tuple(map(zlib.crc32, decoded)) != checksums:
+    ids = vocabulary.take(symbols.T.ravel()[:count])
+    if zlib.crc32(ids) != checksum:
         raise CorruptBlock("decoded ids don't match their checksum")
-    return decoded
+    return ids
 
 
-def _code(words: np.ndarray, low: int) -> bytes:
-    """The settled words and the rest as one number. A word's 33rd bit carries into the next."""
-    digits, carries = (int.from_bytes(part.astype(">u4")) for part in (words, words >> _WORD_BITS))
-    number = ((digits + (carries << _WORD_BITS)) << _HIGH_BITS) + low
-    return number.to_bytes(4 * len(words) + 8)
+def _shape(count: int) -> tuple[int, int]:
+    """The lanes and their length. An odd length spreads the lanes evenly over the caches."""
+    lanes = 1 + max(count - _SMALL_BLOCK_IDS, 0) // _IDS_PER_FURTHER_LANE
+    return lanes, -(-count // lanes) | 1
 
 
-def _framed(ids: np.ndarray, vocabulary: np.ndarray, code: bytes) -> bytes:
-    id_bytes = 2 if vocabulary.max() < 1 << 16 else 4
-    header = _HEADER.pack(zlib.crc32(ids.astype("<u4")), len(ids), len(vocabulary), id_bytes)
-    body = header + vocabulary.astype(f"<u{id_bytes}").tobytes() + code
-    return _CHECKSUM.pack(zlib.crc32(body)) + body
-
+def _codes(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The lanes' codes end to end, from one column of words per lane.
 
-def _unframed(block: bytes) -> tuple[int, int, np.ndarray, memoryview]:
-    body = memoryview(block)[_CHECKSUM.size :]
-    if len(body) < _HEADER.size or _CHECKSUM.unpack_from(block)[0] != zlib.crc32(body):
-        raise CorruptBlock("a block's bytes don't match their checksum")
-    checksum, length, distinct, id_bytes = _HEADER.unpack_from(body)
-    vocabulary = np.frombuffer(body, f"<u{id_bytes}", distinct, _HEADER.size).astype("<u4")
-    return checksum, length, vocabulary, body[_HEADER.size + distinct * id_bytes :]
+    A word's 33rd bit carries into the word before. Each code is then shifted so that its first two
+    words hold as many bits as the range has.
+    """
+    for row in range(len(words) - 1, 0, -1):
+        words[row - 1] += words[row] >> _WORD_BITS
+    digits = words.astype("<u4").T[np.arange(len(words)) < lengths[:, None]]
+    return np.roll(digits, 1) << _LOW_BITS | digits >> _SPARE_BITS

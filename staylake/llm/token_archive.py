@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import binary_column, list_column, offsets_of, portions
-from staylake.llm.range_coder import MAX_BLOCK_IDS, decode_blocks, encode_blocks
+from staylake.llm.range_coder import decode_block, encode_block
 from staylake.llm.runtime import Batches, join_side, map_batches
 from staylake.llm.texts import text_slices
 from staylake.llm.tokens import broadcast_definition, word_tokenizer
@@ -40,18 +40,15 @@ def write_archive(
     folder: str,
     tokenizer_path: str,
     end_id: int = 0,
-    block_ids: int = 4096,
-    segment_ids: int = 8_000_000,
+    block_ids: int = 2_000_000,
 ) -> None:
     """Tokenize each row's ``text``, add ``end_id``, and write a new archive.
 
-    A block has ``block_ids`` ids; longer ones compress better. A task holds one segment of about
-    ``segment_ids`` ids at a time. A null or empty text is the end id alone. Null ids come first.
-    Rows that share an id are all written, in an order that their texts fix. Other columns are
-    ignored, and an empty table gives an empty archive.
+    A block has about ``block_ids`` ids, and a segment is one block unless a document is longer.
+    A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
+    written, in an order that their texts fix. Other columns are ignored, and an empty table gives
+    an empty archive.
     """
-    if not 0 < block_ids <= MAX_BLOCK_IDS:
-        raise ValueError(f"a block holds 1 to {MAX_BLOCK_IDS} ids, not {block_ids}")
     spark = docs.sparkSession
     definition = broadcast_definition(spark, tokenizer_path)
 
@@ -60,7 +57,7 @@ def write_archive(
             _Documents(rows["doc_id"], *word_tokenizer(definition.value).encode(texts, end_id))
             for rows, texts in text_slices(batches)
         )
-        return _segments(tokenized, block_ids, segment_ids)
+        return _segments(tokenized, block_ids)
 
     # The last key only lets a row that repeats very often spread over several tasks.
     docs = docs.selectExpr(
@@ -69,7 +66,7 @@ def write_archive(
     ordered = docs.repartitionByRange("doc_id", "tie", "salt").sortWithinPartitions("doc_id", "tie")
     segments = map_batches(ordered.select("doc_id", "text"), encode, _SEGMENT_SCHEMA)
     writer = segments.withColumn("part", F.spark_partition_id()).write
-    writer.options(compression="none", maxRecordsPerFile=4).parquet(f"{folder}/segments")
+    writer.options(compression="none", maxRecordsPerFile=32).parquet(f"{folder}/segments")
 
     totals = _read_segments(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("total"))
     totals = totals.toArrow().sort_by("part")
@@ -93,10 +90,10 @@ def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"part int, {_SEGMENT_SCHEMA}").parquet(f"{folder}/segments")
 
 
-def _segments(tokenized: Iterable[_Documents], block_ids: int, segment_ids: int) -> Batches:
+def _segments(tokenized: Iterable[_Documents], block_ids: int) -> Batches:
     before = 0
-    for doc_ids, ids, offsets in _gathered(tokenized, segment_ids):
-        blocks = encode_blocks(np.split(ids, range(block_ids, len(ids), block_ids)))
+    for doc_ids, ids, offsets in _gathered(tokenized, block_ids):
+        blocks = list(map(encode_block, np.array_split(ids, max(len(ids) // block_ids, 1))))
         lists = {"doc_ids": doc_ids, "lengths": np.diff(offsets), "blocks": pa.array(blocks)}
         cells = {name: list_column(one, offsets_of([len(one)])) for name, one in lists.items()}
         yield pa.record_batch({"before": [before], "n_tokens": [len(ids)], **cells})
@@ -125,7 +122,8 @@ def _joined(doc_ids: list[int | None], ids: bytearray, lengths: list[int]) -> _D
 def _decode(batches: Batches) -> Batches:
     for batch in batches:
         for start, doc_ids, lengths, blocks in zip(*batch.columns):
-            ids, lengths = np.concatenate(decode_blocks(blocks.as_py())), lengths.values.to_numpy()
+            ids = np.concatenate([decode_block(block) for block in blocks.as_py()])
+            lengths = lengths.values.to_numpy()
             offsets = offsets_of(lengths)
             for some in portions(lengths, _IDS_PER_BATCH):
                 theirs = ids[offsets[some.start] : offsets[some.stop]]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from staylake.llm import queries
-from staylake.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
+from staylake.llm.range_coder import CorruptBlock, decode_block, encode_block
 from staylake.llm.token_archive import read_archive, write_archive
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, checksum, documents, library_ids, prose, rows_with_ids
@@ -18,22 +18,19 @@ TOKENIZER = "byte_bpe_50k.json"
 
 
 def _bits_per_id(ids: np.ndarray) -> float:
-    return 8 * len(encode_blocks([ids])[0]) / len(ids)
+    return 8 * len(encode_block(ids)) / len(ids)
 
 
-def test_blocks_of_every_kind_round_trip_and_do_not_depend_on_each_other():
+def test_blocks_of_every_kind_round_trip_in_any_order():
     random = np.random.default_rng(1)
     blocks = [
-        *(random.zipf(1.3, length) % 200_000 for length in (1, 2, 31, 32, 33, 64, 700, 5000)),
-        np.zeros(MAX_BLOCK_IDS, int),
-        np.arange(MAX_BLOCK_IDS),
+        *(random.zipf(1.3, length) % 200_000 for length in (1, 2, 32, 33, 700, 4608, 5000, 90_000)),
+        np.zeros(16_000, int),
+        np.arange(1 << 18),
         np.concatenate([np.arange(3000) % 7, random.integers(0, 9, 3000)]),
     ]
-    encoded = encode_blocks(blocks)
-    assert all(map(np.array_equal, decode_blocks(encoded[::-1]), blocks[::-1]))
-    for ids, block in list(zip(blocks, encoded))[:7]:
-        assert encode_blocks([ids]) == [block]
-        assert np.array_equal(decode_blocks([block])[0], ids)
+    encoded = list(map(encode_block, blocks))
+    assert all(map(np.array_equal, map(decode_block, encoded[::-1]), blocks[::-1]))
 
 
 def test_each_order_of_prediction_saves_bits():
@@ -48,11 +45,11 @@ def test_each_order_of_prediction_saves_bits():
 
 
 def test_damage_to_any_byte_is_detected():
-    (block,) = encode_blocks([np.arange(50) % 9])
+    block = encode_block(np.arange(50) % 9)
     for at in range(len(block)):
         for damaged in (block[:at], block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :]):
             with pytest.raises(CorruptBlock):
-                decode_blocks([damaged])
+                decode_block(damaged)
 
 
 def test_an_archive_returns_all_ids_in_the_order_of_the_documents(spark, tmp_path, settings):
@@ -61,7 +58,7 @@ def test_an_archive_returns_all_ids_in_the_order_of_the_documents(spark, tmp_pat
     texts = [*ODD_TEXTS, prose(random, 90_000), *(prose(random, 30) for _ in range(100))]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), (-5, "other"), *enumerate(texts)]
     docs = rows_with_ids(spark, random.sample(rows, len(rows)))
-    write_archive(docs, folder, queries.tokenizer_file(TOKENIZER), block_ids=300, segment_ids=500)
+    write_archive(docs, folder, queries.tokenizer_file(TOKENIZER), block_ids=9000)
 
     read = rows_of(read_archive(spark, folder), "start", "doc_id", "n_tokens", "ids")
     starts, doc_ids, lengths, ids = zip(*read)
