@@ -1,10 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-The method is the grouped prefix join of Bouros et al., "Spatio-textual Similarity Joins" (VLDB
-2012). With shingles ordered from rare to frequent, two similar sets must share one of their first
-few. Sets with the same size and prefix collapse into a group, pairs of groups are filtered by
-length and position, and only then are members expanded and verified.
-
+A first pass sets aside the documents with too many shingles of their own to resemble any other.
+The distinct sets of the rest go through the grouped prefix join of :mod:`~staylake.llm.linking`.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -19,14 +16,13 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import list_column, mix, owners_of
 from staylake.llm.linking import Threshold, similar_components
-from staylake.llm.runtime import Batches, map_batches, workspace
+from staylake.llm.runtime import Batches, join_side, map_batches, workspace
 from staylake.llm.texts import Words, text_slices
 from staylake.operators.joins import skew_join
 from staylake.sources.scratch import checkpointed
 
 # The first pass counts this many times a prefix's share of all shingles.
 _SCREEN_MARGIN = 1.5
-_GROUP_KEY = ["size", "shared", "prefix"]
 
 
 def jaccard_components(
@@ -54,16 +50,7 @@ def jaccard_components(
             F.first("shingles").alias("shingles"),
         )
         sets = work.store(sets)
-
-        prefixes = work.store(_prefixes(sets, least))
-        groups = prefixes.groupBy(*_GROUP_KEY).agg(F.min("node").alias("group"))
-        members = work.store(skew_join(prefixes, groups, _GROUP_KEY))
-        postings = (
-            members.where(F.col("node") == F.col("group"))
-            .select("group", "size", "shared", F.posexplode("prefix").alias("position", "bucket"))
-            .selectExpr("bucket", "group", "size", "shared - position AS reach")
-        )
-        linked = similar_components(sets, members.select("node", "group"), postings, least, work)
+        linked = join_side(similar_components(sets, least, work))
 
         nodes = sets.select("digest", "node", "first_id").join(linked, "node", "left")
         nodes = nodes.withColumn("component", F.coalesce("component", "node"))
@@ -148,23 +135,3 @@ def _shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _sets_of(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     return words.shingle_sets(words.offsets[:-1], words.offsets[1:], shingle_words)
-
-
-def _prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each set's count of ``shared`` shingles, and those of them that are in its ``prefix``.
-
-    A set's own shingles come first in the order and match nothing, so only their number matters.
-    That lets copies which differ in their own words fall into one group.
-    """
-    shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = shingles.groupBy("shingle").count().where("count > 1")
-    ordered = (
-        skew_join(shingles, frequencies, ["shingle"])
-        .repartition("node")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
-        .withColumn("shared", F.size("ordered"))
-    )
-    length = F.col("shared") - threshold.share_of(F.col("size")) + 1
-    prefix = F.slice("ordered.shingle", 1, length.cast("int")).alias("prefix")
-    return ordered.where(length > 0).select("node", "size", "shared", prefix)

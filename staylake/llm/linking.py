@@ -1,10 +1,13 @@
-"""Components of the sets that share a candidate bucket and reach a Jaccard threshold.
+"""The components of sets under a Jaccard threshold, exactly, by a grouped prefix join.
 
-A bucket may hold a third of all sets, so its pairs are never listed. Each set is first verified
-against its bucket's leader alone, which joins most of a bucket into one component. Pairs within a
-component can't change the result. So only the sets that stayed outside are then held against the
-others, and only pairs that an upper bound on their overlap lets through are verified. The
-components are the same as if every pair in every bucket had been verified.
+After Bouros et al., "Spatio-textual Similarity Joins" (VLDB 2012). With shingles ordered from rare
+to frequent, two similar sets must share one of their first few. Sets with the same size and prefix
+collapse into a group, pairs of groups are filtered by length and position, and only then are
+members expanded and verified.
+
+A third of all sets may share a shingle, so their pairs are never listed. Each set is first verified
+against a few leaders, which joins most near copies into one component. Pairs within a component
+can't change the result, so only the sets that stayed outside are then held against the others.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.runtime import Workspace
+from staylake.llm.runtime import Workspace, join_side
 from staylake.operators.components import connected_components
-from staylake.operators.joins import skew_join
+from staylake.operators.joins import broadcast_if_few, skew_join
+
+_GROUP_KEY = ["size", "shared", "prefix"]
 
 
 class Threshold:
@@ -29,7 +34,8 @@ class Threshold:
 
     def share_of(self, size: Column) -> Column:
         """The smallest whole number that is at least the threshold's share of ``size``."""
-        return F.call_function("div", size * self._above + self._below - 1, F.lit(self._below))
+        scaled = size.cast("bigint") * self._above + self._below - 1
+        return F.call_function("div", scaled, F.lit(self._below))
 
     def is_met(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether two sets with this overlap reach the threshold in Jaccard similarity."""
@@ -38,63 +44,102 @@ class Threshold:
 
 
 def similar_components(
-    sets: DataFrame, members: DataFrame, postings: DataFrame, threshold: Threshold, work: Workspace
+    sets: DataFrame, threshold: Threshold, work: Workspace, buckets: DataFrame | None = None
 ) -> DataFrame:
     """Each ``node`` that is similar to another, with the smallest node of its ``component``.
 
-    ``sets`` gives the ``shingles`` of each ``node``, and ``members`` its ``group``, which is named
-    after one of its nodes. ``postings`` lists each ``bucket`` of a ``group``, with the ``size`` of
-    the group's sets and their ``reach``: the most that one can share with a set found there.
+    ``sets`` gives the ``shingles`` of each ``node`` and their ``size``. A set's leaders are those
+    of its prefix's shingles, or those of each ``bucket`` that ``buckets`` lists for its ``node``.
     """
-    near_leaders = _pairs_with_leaders(members, postings, threshold)
-    links = work.store(_verified(near_leaders, sets, threshold))
-    components = connected_components(links, "node", "partner")
+    prefixes = work.store(_prefixes(sets, threshold))
+    count = prefixes.count()
+    groups = prefixes.groupBy(*_GROUP_KEY).agg(F.min("node").alias("group"))
+    grouped = work.store(skew_join(prefixes, groups, _GROUP_KEY))
+    members = grouped.select("node", "group")
+    postings = (
+        grouped.where(F.col("node") == F.col("group"))
+        .select("group", "size", "shared", F.posexplode("prefix").alias("position", "shingle"))
+        .selectExpr("shingle", "group", "size", "shared - position AS reach")
+    )
 
-    placed = members.join(components, "node", "left")
-    placed = work.store(placed.withColumn("component", F.coalesce("component", "node")))
-    open_pairs = work.store(_pairs_across_components(placed, postings, threshold))
+    if buckets is None:
+        led = skew_join(_leading_groups(postings, threshold), members, ["group"])
+    else:
+        led = _bucket_leaders(buckets, broadcast_if_few(prefixes.select("node", "rarest"), count))
+    led = led.where(F.col("node") != F.col("partner")).select("node", "partner")
+    components = _components(_verified(led, sets, threshold, work), work)
+
+    placed = members.join(broadcast_if_few(components, count), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    parts = broadcast_if_few(work.store(placed.select("group", "component").distinct()), count)
+    open_pairs = work.store(_pairs_across_components(parts, postings, threshold, work))
     if open_pairs.isEmpty():
         return components
-    bridges = work.store(_verified(_expanded(open_pairs, placed), sets, threshold))
-    if bridges.isEmpty():
-        return components
-    return connected_components(bridges.union(components), "node", "partner")
+    expanded = _expanded(open_pairs, broadcast_if_few(placed, count))
+    return _components(_verified(expanded, sets, threshold, work).union(components), work)
 
 
-def _pairs_with_leaders(members: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """Each node with the leaders of its buckets: the sets with the least that is theirs alone."""
-    slack = (F.col("size") - F.col("reach")).alias("slack")
-    leaders = postings.groupBy("bucket").agg(
-        F.min(F.struct(slack, "group", "size", "reach")).alias("other")
+def _prefixes(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each set's count of ``shared`` shingles, and those of them that are in its ``prefix``.
+
+    A set's own shingles come first in the order and match nothing, so only their number matters.
+    That lets copies which differ in their own words fall into one group. ``rarest`` is the
+    frequency of the set's very first shingle.
+    """
+    shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    frequencies = shingles.groupBy("shingle").count().where("count > 1")
+    ordered = (
+        skew_join(shingles, frequencies, ["shingle"])
+        .repartition("node")
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
+        .withColumn("shared", F.size("ordered"))
     )
-    led = skew_join(postings, leaders, ["bucket"], condition=_may_link(threshold))
-    group_pairs = led.select("group", F.col("other.group").alias("partner")).distinct()
-    pairs = skew_join(members, group_pairs, ["group"])
-    return pairs.where(F.col("node") != F.col("partner")).select("node", "partner")
+    length = F.col("shared") - threshold.share_of(F.col("size")) + 1
+    prefix = F.slice("ordered.shingle", 1, length.cast("int")).alias("prefix")
+    rarest = F.expr("if(shared < size, 1, ordered[0].count) AS rarest")
+    return ordered.where(length > 0).select("node", "size", "shared", prefix, rarest)
+
+
+def _leading_groups(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """For each group, the groups in whose prefixes one of its shingles stands furthest ahead."""
+    position = (F.col("size") - F.col("reach")).alias("position")
+    leaders = postings.groupBy("shingle").agg(
+        F.min(F.struct(position, "group", "size", "reach")).alias("other")
+    )
+    led = skew_join(postings, leaders, ["shingle"], condition=_may_link(threshold))
+    return led.select("group", F.col("other.group").alias("partner")).distinct()
+
+
+def _bucket_leaders(buckets: DataFrame, rarities: DataFrame) -> DataFrame:
+    """For each node, the most ordinary set of each of its buckets: the likely original."""
+    entries = buckets.join(rarities, "node")
+    leader = F.max(F.struct("rarest", "node"))["node"].alias("partner")
+    led = skew_join(entries, entries.groupBy("bucket").agg(leader), ["bucket"])
+    return led.select("node", "partner").distinct()
 
 
 def _pairs_across_components(
-    placed: DataFrame, postings: DataFrame, threshold: Threshold
+    parts: DataFrame, postings: DataFrame, threshold: Threshold, work: Workspace
 ) -> DataFrame:
-    """The parts of groups that share a bucket but no component, and pass the overlap bound."""
-    posted = skew_join(postings, placed.select("group", "component").distinct(), ["group"])
-    shares = posted.groupBy("bucket", "component").agg(
+    """The ``parts`` of groups that share a shingle but no component, and pass the filters."""
+    posted = skew_join(postings, parts, ["group"])
+    shares = posted.groupBy("shingle", "component").agg(
         F.count("*").alias("groups"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
-    mixed = shares.groupBy("bucket").agg(
+    mixed = shares.groupBy("shingle").agg(
         F.count("*").alias("components"),
         F.max(F.struct("groups", "component"))["component"].alias("largest"),
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("other"),
     )
     is_outside = (F.col("component") != F.col("largest")) & _may_link(threshold)
-    outsiders = skew_join(posted, mixed.where("components > 1"), ["bucket"], condition=is_outside)
+    outsiders = skew_join(posted, mixed.where("components > 1"), ["shingle"], condition=is_outside)
+    outsiders = join_side(work.store(outsiders.drop("other")))
 
-    others = posted.select("bucket", F.struct("group", "component", "size", "reach").alias("other"))
+    other = F.struct("group", "component", "size", "reach").alias("other")
     theirs = F.col("other.component")
-    is_open = (theirs == F.col("largest")) | (theirs < F.col("component"))
-    pairs = skew_join(
-        outsiders.drop("other"), others, ["bucket"], condition=is_open & _may_link(threshold)
-    )
+    is_open = ((theirs == F.col("largest")) | (theirs < F.col("component"))) & _may_link(threshold)
+    pairs = skew_join(posted.select("shingle", other), outsiders, ["shingle"], condition=is_open)
     return pairs.selectExpr(
         "group", "component", "other.group AS other_group", "other.component AS other_component"
     ).distinct()
@@ -109,13 +154,23 @@ def _expanded(group_pairs: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _may_link(threshold: Threshold) -> Column:
-    """The length and positional filters in one: the smaller reach must be overlap enough."""
+    """The length and positional filters in one. A ``reach`` is what is left from a shingle on."""
     return threshold.is_met(F.least("reach", "other.reach"), F.col("size"), F.col("other.size"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    ours = skew_join(pairs, sets.select("node", "shingles"), ["node"])
+def _verified(
+    pairs: DataFrame, sets: DataFrame, threshold: Threshold, work: Workspace
+) -> DataFrame:
+    """The pairs that are similar. Where pairs are few, only their own sets are shuffled."""
+    pairs = join_side(work.store(pairs))
+    ours = skew_join(sets.select("node", "shingles"), pairs, ["node"])
     partners = sets.selectExpr("node AS partner", "shingles AS theirs")
+    partners = partners.join(pairs, "partner", "left_semi")
     overlap = F.size(F.array_intersect("shingles", "theirs"))
     is_similar = threshold.is_met(overlap, F.size("shingles"), F.size("theirs"))
-    return skew_join(ours, partners, ["partner"], condition=is_similar).select("node", "partner")
+    similar = skew_join(ours, partners, ["partner"], condition=is_similar)
+    return work.store(similar.select("node", "partner"))
+
+
+def _components(links: DataFrame, work: Workspace) -> DataFrame:
+    return work.store(connected_components(links, "node", "partner", at_most=links.count()))

@@ -1,7 +1,8 @@
 """Removal of long text that repeats across documents, which stays only where it occurs first.
 
 Paragraphs are matched by MinHash banding. Those that collide in a band are verified by their exact
-Jaccard similarity and clustered into components, and a component stays in its first document.
+Jaccard similarity and clustered into components, and a component stays in its first document. A
+paragraph meets only the leaders of its bands, and a prefix filter finds any link that this misses.
 
 A passage pasted into the middle of a paragraph, or spread over several short ones, leaves no
 paragraph similar enough. So every window of words gets a single MinHash too, its *anchor*, which
@@ -26,7 +27,7 @@ from staylake.llm.arrays import list_column, mix, offsets_of, ranges, run_starts
 from staylake.llm.linking import Threshold, similar_components
 from staylake.llm.runtime import Batches, Workspace, map_batches, workspace
 from staylake.llm.texts import Words, text_slices
-from staylake.operators.joins import skew_join
+from staylake.operators.joins import broadcast_if_few, skew_join
 from staylake.sources.scratch import checkpointed
 
 _CONTENT = ["is_paragraph", "anchor", "digest"]
@@ -245,25 +246,14 @@ def _stretches(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray
 
 def _paragraph_owners(paragraphs: DataFrame, rules: RepeatRules, work: Workspace) -> DataFrame:
     """For each paragraph ``node`` with a near copy, the first document of its component."""
-    sets = paragraphs.selectExpr("node", "hashes AS shingles", "size(hashes) AS size", "bands")
-    own = (
-        sets.select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.max("node").alias("node"))
-        .where("sets = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    threshold, reach = Threshold(rules.threshold), F.col("size") - F.zeroifnull("own")
-    linkable = sets.join(own, "node", "left").where(reach >= threshold.share_of(F.col("size")))
-    linkable = work.store(
-        linkable.select("node", F.col("node").alias("group"), "size", reach.alias("reach"), "bands")
-    )
-    postings = linkable.select(F.explode("bands").alias("bucket"), "group", "size", "reach")
-    linked = similar_components(sets, linkable.select("node", "group"), postings, threshold, work)
-    owners = linked.join(paragraphs.select("node", "owner"), "node")
+    sets = paragraphs.selectExpr("node", "hashes AS shingles", "size(hashes) AS size")
+    buckets = paragraphs.select("node", F.explode("bands").alias("bucket"))
+    linked = similar_components(sets, Threshold(rules.threshold), work, buckets)
+    count = linked.count()
+    owners = paragraphs.select("node", "owner").join(broadcast_if_few(linked, count), "node")
     firsts = owners.groupBy("component").agg(F.min("owner").alias("cluster_owner"))
-    return skew_join(linked, firsts, ["component"]).select("node", "cluster_owner")
+    clusters = skew_join(linked, broadcast_if_few(firsts, count), ["component"])
+    return broadcast_if_few(clusters.select("node", "cluster_owner"), count)
 
 
 def _borrowed_windows(stretches: DataFrame) -> DataFrame:
