@@ -42,7 +42,9 @@ def jaccard_components(
     docs, least = docs.select(F.col("doc_id").cast("bigint"), "text"), Threshold(threshold)
     with workspace(docs.sparkSession, "jaccard-join") as work:
         loners = work.store(_loners(docs, shingle_words, threshold))
-        rest = skew_join(docs, loners.select("doc_id"), ["doc_id"], "left_anti")
+        others = docs.select("doc_id").distinct().join(loners, "doc_id", "left_anti")
+        others = join_side(work.store(others))
+        rest = docs.join(others, docs["doc_id"].eqNullSafe(others["doc_id"]), "left_semi")
         rows = work.store(_shingle_sets(rest, shingle_words))
         sets = rows.groupBy("digest", "size").agg(
             F.min("serial").alias("node"),
