@@ -3,6 +3,11 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All stages but the last return the columns that they were given.
 
+A null text counts as empty: it isn't toxic, one such document stays, and it is packed as the end id
+alone. Of repeated rows one stays, and ties go to the smallest id. A row with a null id can go as
+toxic or as an exact copy, but the later stages leave it as it is. Extra columns of any name pass
+through, texts of any length are read whole, and an empty table gives an empty result.
+
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
