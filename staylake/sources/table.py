@@ -22,6 +22,7 @@ _SCHEMA_FILE = "_schema.json"
 _SCOPE_FILE = "_scope.json"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_CATALOG_COMMENT = "An external table of a staylake lake"
 
 
 class Table:
@@ -77,12 +78,12 @@ class Table:
 
     def register(self, name: str) -> None:
         """Enter the table in Spark's catalog as an external one, with the columns it has now."""
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is taken by a table or view that the catalog owns")
+        catalog, location = self.spark.catalog, self._files.stat(self.path).path
+        if catalog.tableExists(name):
+            if catalog.getTable(name).description != _CATALOG_COMMENT:
+                raise ValueError(f"the catalog has another table named {name}")
             self.spark.sql(f"DROP TABLE {name}")
-        location = self._files.stat(self.path).path
-        self.spark.catalog.createTable(name, location, "parquet", self._stored_schema())
+        catalog.createTable(name, location, "parquet", self._stored_schema(), _CATALOG_COMMENT)
 
     def read_for_update(self) -> DataFrame:
         """The stored rows as the next write will find them, a stopped write being finished."""
@@ -137,7 +138,7 @@ class Table:
         """
         with self._writing():
             if not self.exists():
-                self._write_all(combine(incoming.limit(0), incoming))
+                self._update(incoming, self.partitions_of(incoming), combine)
                 return
             holding = self.read(among).join(incoming, key, "left_semi")
             if also:

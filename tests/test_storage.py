@@ -137,6 +137,16 @@ def test_another_pipelines_silver_and_gold_are_read_with_their_own_columns(spark
     assert foreign_silver(spark, str(tmp_path), "calendar") is None
 
 
+def test_registering_again_keeps_the_data_and_spares_other_tables(spark, tmp_path):
+    table = _table(spark, tmp_path)
+    for _ in range(2):
+        table.register("trial_ours")
+        assert rows_of(spark.table("trial_ours").where("city_slug = '007'"), "id") == [(2,), (3,)]
+    spark.range(1).write.saveAsTable("trial_theirs")
+    with pytest.raises(ValueError, match="another table"):
+        table.register("trial_theirs")
+
+
 def test_a_lake_needs_a_location(spark):
     with pytest.raises(ValueError, match="target location"):
         Lake(spark, " ")
