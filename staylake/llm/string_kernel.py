@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -93,11 +94,12 @@ class SubsequenceKernel:
                 yield from self._subsequences(characters, longer, length + 1, more)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class WordSvm:
     """A trained machine. Its margin is near 1 for positive words and at most -1 for negative."""
 
     kernel: SubsequenceKernel
+    keys: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -113,9 +115,8 @@ class WordSvm:
 
         Without landmarks, every word is negative.
         """
-        weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         if not landmarks:
-            return cls(kernel, weights, -1.0)
+            return cls(kernel, np.zeros(0, np.int32), np.zeros(0), -1.0)
         spectrum, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         is_sound = spectrum > 1e-3
         whitening = axes[:, is_sound] / np.sqrt(spectrum[is_sound])
@@ -124,19 +125,28 @@ class WordSvm:
         solution = _squared_hinge(points, costs.astype(np.float32))
 
         folded = kernel.features(landmarks)
-        np.add.at(weights, folded.keys, folded.values * (whitening @ solution[:-1])[folded.words])
-        return cls(kernel, weights, float(solution[-1]))
+        keys, places = np.unique(folded.keys, return_inverse=True)
+        weights = np.bincount(places, folded.values * (whitening @ solution[:-1])[folded.words])
+        return cls(kernel, keys.astype(np.int32), weights.astype(np.float32), float(solution[-1]))
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word."""
         margins = np.full(len(words), self.bias)
         for some in _word_portions(words):
             owners, keys, values = self.kernel.features(words[some])
-            terms = values * self.weights.take(keys)
+            terms = values * _weight_table(self).take(keys)
             margins[some] += np.bincount(owners, terms, some.stop - some.start)
         return margins
 
 
+@lru_cache(maxsize=1)
+def _weight_table(svm: WordSvm) -> np.ndarray:
+    """A weight for every possible key. It is mostly zeros, so it isn't sent to the executors."""
+    table = np.zeros(1 << _FEATURE_BITS, np.float32)
+    table[svm.keys] = svm.weights
+    return table
+
+
 def _word_portions(words: Sequence[str]) -> Iterator[slice]:
     return portions(np.fromiter(map(len, words), int) + 2, _CHARACTERS_AT_ONCE)
 
