@@ -2,14 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+import ctypes
+import gc
+import platform
+from collections.abc import Callable, Hashable
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
+import pyarrow as pa
 
 from staylake.llm.arrays import GOLDEN, offsets_of
 from staylake.llm.texts import span_hashes
 
+Built = TypeVar("Built")
+
+# A full memo of this many words takes about 50 MB.
+MEMO_WORDS = 1 << 20
+
+_kept_by_worker: dict[tuple, Any] = {}
+
+
+def worker_instance(build: Callable[..., Built], *arguments: Hashable) -> Built:
+    """What ``build`` returns, kept from task to task. A worker keeps one at a time."""
+    if (build, arguments) not in _kept_by_worker:
+        _kept_by_worker.clear()
+        _return_free_memory()
+        _kept_by_worker[build, arguments] = build(*arguments)
+    return _kept_by_worker[build, arguments]
+
+
+def _return_free_memory() -> None:
+    """The allocators hold on to what earlier tasks freed, which counts against the executor."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
 
 class HashIndex:
     """A map from unsigned 64-bit keys to positive numbers that is probed by whole arrays."""
@@ -65,7 +93,7 @@ class WordMemo:
 
     _IDS_PER_WORD = 8
 
-    def __init__(self, compute: Callable[[list[bytes]], WordResults], capacity: int = 1 << 21):
+    def __init__(self, compute: Callable[[list[bytes]], WordResults], capacity: int = MEMO_WORDS):
         self._compute = compute
         self._usual_capacity = capacity
         self._clear(capacity)

@@ -21,16 +21,21 @@ from staylake.sources.scratch import scratch_folder, temporary_folder
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_applications: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and have texts reach it in small batches.
 
     Functions that travel with their tasks would lose the workers' word memos after each task.
-    A library that was itself imported from an archive has been shipped already.
+    A library that was itself imported from an archive has been shipped already, and a batch size
+    that the session sets is left alone.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     context, package = spark.sparkContext, Path(staylake.__file__).parent
     with _shipping:
         if package.is_dir() and context.applicationId not in _supplied_applications:
@@ -50,7 +55,7 @@ def _zipped(package: Path) -> bytes:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses the library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -81,6 +86,6 @@ class Workspace:
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A workspace that is removed when the block ends. Checkpoint what must outlast it."""
-    ship_package(spark)
+    prepare_workers(spark)
     with temporary_folder(spark, label) as folder:
         yield Workspace(spark, folder)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import accumulate, islice, pairwise
 from pathlib import Path
 
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 
 from staylake.llm.arrays import list_column, offsets_of
 from staylake.llm.lattice import Lattice, Vocabulary
-from staylake.llm.memo import WordMemo, WordResults
-from staylake.llm.runtime import Batches, map_batches, ship_package
+from staylake.llm.memo import WordMemo, WordResults, worker_instance
+from staylake.llm.runtime import Batches, map_batches, prepare_workers
 from staylake.llm.texts import text_slices
 
 
@@ -44,7 +43,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3) -> DataFram
 
     def encode(batches: Batches) -> Batches:
         for rows, texts in text_slices(batches):
-            segmenter = _segmenter(model.value)
+            segmenter = worker_instance(Segmenter, model.value)
             numbers, ranks, scores, lists = zip(*segmenter.n_best(texts, n_best))
             ids = list_column(np.concatenate(lists), offsets_of([len(one) for one in lists]))
             round_trips = [back == texts[at] for back, at in zip(segmenter.decode(ids), numbers)]
@@ -62,11 +61,11 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
     Control pieces spell nothing, and stray bytes become U+FFFD. A list that is null or holds a
     null gives null. An id outside the vocabulary fails the job.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def spell(ids: pa.Array) -> pa.Array:
-        texts = _segmenter(model.value).decode(ids)
+        texts = worker_instance(Segmenter, model.value).decode(ids)
         return pa.array([text and text.decode(errors="replace") for text in texts], pa.string())
 
     return rows.withColumn("text", F.arrow_udf(spell, "string")("ids"))
@@ -114,12 +113,6 @@ class Segmenter:
         return WordResults(*Lattice(self._vocabulary, words).best_paths())
 
 
-@lru_cache(maxsize=1)
-def _segmenter(model: bytes) -> Segmenter:
-    """This worker's segmenter, which keeps the words it has met from task to task."""
-    return Segmenter(model)
-
-
 def _cut_into_words(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The texts end to end, the offsets of their words, and the first word of each text."""
     texts = [text and b" " + text for text in texts]

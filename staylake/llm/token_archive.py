@@ -41,10 +41,13 @@ def write_archive(
     tokenizer_path: str,
     end_id: int = 0,
     block_ids: int = 2_000_000,
+    memo_words: int = 1 << 21,
 ) -> None:
     """Tokenize each row's ``text``, add ``end_id``, and write a new archive.
 
     A block has about ``block_ids`` ids, and a segment is one block unless a document is longer.
+    Each worker remembers the ids of ``memo_words`` words, at about 50 bytes each.
+
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all
     written, in an order that their texts fix. Other columns are ignored, and an empty table gives
     an empty archive.
@@ -53,8 +56,9 @@ def write_archive(
     definition = broadcast_definition(spark, tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
+        tokenizer = word_tokenizer(definition.value, memo_words)
         tokenized = (
-            _Documents(rows["doc_id"], *word_tokenizer(definition.value).encode(texts, end_id))
+            _Documents(rows["doc_id"], *tokenizer.encode(texts, end_id))
             for rows, texts in text_slices(batches)
         )
         return _segments(tokenized, block_ids)

@@ -10,7 +10,6 @@ import os
 import re
 import string
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from staylake.llm.arrays import offsets_of, ranges
-from staylake.llm.memo import WordMemo, WordResults
+from staylake.llm.memo import MEMO_WORDS, WordMemo, WordResults, worker_instance
 from staylake.llm.texts import ByteSet
 
 _LETTERS = ByteSet(string.ascii_letters.encode())
@@ -40,12 +39,12 @@ class WordTokenizer:
     the cuts gets whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_words: int = MEMO_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, memo_words)
         self._divider_ids, _ = self._encode_singly([_DIVIDER])
         self._may_cut = True
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
@@ -95,11 +94,10 @@ def broadcast_definition(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, memo_words: int = MEMO_WORDS) -> WordTokenizer:
     """This worker's tokenizer, which keeps the words it has met from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(definition)
+    return worker_instance(WordTokenizer, definition, memo_words)
 
 
 def _mark_cuts(data: bytes, text_offsets: np.ndarray, is_cut: np.ndarray) -> None:

@@ -14,8 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.arrays import offsets_of, owners_of
-from staylake.llm.memo import WordMemo, WordResults
-from staylake.llm.runtime import Batches, map_batches, ship_package, workspace
+from staylake.llm.memo import WordMemo, WordResults, worker_instance
+from staylake.llm.runtime import Batches, map_batches, prepare_workers, workspace
 from staylake.llm.string_kernel import SubsequenceKernel, WordSvm
 from staylake.llm.texts import ByteSet, Words, text_slices
 from staylake.operators.frames import spread
@@ -60,15 +59,12 @@ class Training:
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
+@dataclass(frozen=True, eq=False)
 class ToxicityModel:
     """A machine for words, and the logistic weights that turn its margins into a text's score."""
 
-    def __init__(self, svm: WordSvm, weights: np.ndarray = _PRIOR_WEIGHTS):
-        self.svm = svm
-        self.weights = weights
-
-    def __reduce__(self):
-        return ToxicityModel, (self.svm, self.weights)
+    svm: WordSvm
+    weights: np.ndarray = field(default_factory=_PRIOR_WEIGHTS.copy)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -77,7 +73,8 @@ class ToxicityModel:
     def signals(self, texts: Sequence[bytes]) -> np.ndarray:
         """The inputs of the logistic function, one row per text."""
         data, starts, ends, offsets = _word_spans(texts)
-        margins = self._memo.scores(self._memo.entries(data, starts, ends))
+        memo = worker_instance(_margin_memo, self.svm)
+        margins = memo.scores(memo.entries(data, starts, ends))
         raised = np.flatnonzero(margins > -1)
         owners, margins = owners_of(offsets)[raised], margins[raised]
         top = np.full(len(texts), -1.0)
@@ -86,16 +83,6 @@ class ToxicityModel:
         logs = np.log(hits + 0.25), np.log(np.diff(offsets) + 25)
         return np.column_stack([np.ones(len(texts)), top, *logs])
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._score_words)
-
-    def _score_words(self, words: list[bytes]) -> WordResults:
-        parts = [_parts(_NOT_ALPHANUMERIC.sub("", word.decode().lower())) for word in words]
-        margins = self.svm.margins([part for some in parts for part in some])
-        firsts = offsets_of([len(some) for some in parts])[:-1]
-        return WordResults(scores=np.maximum.reduceat(margins, firsts))
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -141,7 +128,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -293,6 +280,16 @@ def _word_spans(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray,
     return words.data, starts, ends, np.searchsorted(starts, words.text_starts)
 
 
+def _margin_memo(svm: WordSvm) -> WordMemo:
+    def score_words(words: list[bytes]) -> WordResults:
+        parts = [_parts(_NOT_ALPHANUMERIC.sub("", word.decode().lower())) for word in words]
+        margins = svm.margins([part for some in parts for part in some])
+        firsts = offsets_of([len(some) for some in parts])[:-1]
+        return WordResults(scores=np.maximum.reduceat(margins, firsts))
+
+    return WordMemo(score_words)
+
+
 def _parts(word: str) -> list[str]:
     if len(word) <= _LONGEST_WORD:
         return [word]
