@@ -76,15 +76,15 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     total = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
     row = F.col("row").withField("removed_spans", F.col("spans"))
     row = row.withField("n_removed_words", total).alias("row")
-    return _cut_rows(docs, rules).select(row).select("row.*")
+    return _cut_rows(_with_spans(docs, rules)).select(row).select("row.*")
 
 
 def without_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """Like :func:`remove_repeats`, but adds no column and drops rows of which nothing is left."""
-    is_used_up = (F.size("spans") > 0) & (F.col("row.text") == "")
-    rows = _cut_rows(docs, rules).select(F.when(~is_used_up, F.array("row")).alias("kept"))
-    # A filter would be pushed below the cutting, which would then run twice.
-    return rows.select(F.inline("kept"))
+    # Filtering on the cut text would have Spark cut it twice, in a second Python worker.
+    span, words = F.get("spans", 0), F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]+"))
+    is_used_up = span["first_word"].eqNullSafe(0) & (span["end_word"] == words)
+    return _cut_rows(_with_spans(docs, rules).where(~is_used_up)).select("row.*")
 
 
 def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -119,10 +119,13 @@ def repeated_spans(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         return checkpointed(_merged(judged.select("doc_id", "version", F.inline(spans))))
 
 
-def _cut_rows(docs: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Each ``row`` as a struct with its shortened text, and the ``spans`` that were cut."""
+def _with_spans(docs: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Each ``row`` as a struct, and its ``spans`` if it has any."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
-    rows = rows.join(repeated_spans(docs, rules), ["doc_id", "version"], "left")
+    return rows.join(repeated_spans(docs, rules), ["doc_id", "version"], "left")
+
+
+def _cut_rows(rows: DataFrame) -> DataFrame:
     affected = F.when(F.isnotnull("spans"), F.col("row.text"))
     text = F.coalesce(F.arrow_udf(_cut_texts, "string")(affected, "spans"), "row.text")
     row = F.col("row").withField("text", text).alias("row")

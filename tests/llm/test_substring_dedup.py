@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from staylake.llm.substring_dedup import RepeatRules, remove_repeats, without_repeats
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -88,6 +88,7 @@ def test_cuts_leave_tidy_text_and_odd_rows_alone(spark):
     docs = rows_with_ids(spark, [*untouched, *cut, (6, passage)])
     result = without_repeats(docs)
     assert result.dtypes == docs.dtypes
+    assert plan_of(result).count(") ArrowEvalPython") == 1
     expected = [*untouched, *((doc_id, left) for (doc_id, _), left in cut.items())]
     assert_same_rows(result.select("doc_id", "text").collect(), expected)
 
