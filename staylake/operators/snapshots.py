@@ -55,8 +55,10 @@ def join_where_delivered(rows: DataFrame, figures: DataFrame, key: str, figure:
     snapshot without the file.
     """
     # The join and the subquery share one pass over the table behind the figures only if Spark plans
-    # it alike for both. Hence the filter that it would infer, and the figure that isn't needed.
-    figures = figures.select(*SNAPSHOT, key, figure).where(F.isnotnull(key))
+    # it alike for both. Hence the filters that it would infer, and the figure that isn't needed.
+    figures = figures.select(*SNAPSHOT, key, figure)
+    for name in (*SNAPSHOT, key):
+        figures = figures.where(F.isnotnull(name))
     snapshots = figures.groupBy(*SNAPSHOT).agg(F.max(figure).alias(figure))
     days = F.collect_list(F.struct("snapshot_date", figure)).alias("days")
     by_city = F.map_from_entries(F.collect_list(F.struct("city_slug", "days")))

@@ -37,11 +37,12 @@ def plan_of(result: DataFrame) -> str:
 
 
 def scans_of(result: DataFrame, column: str) -> int:
-    """Compute ``result``, and count the Parquet scans that it took which read ``column``."""
+    """Compute ``result``, and count its and its subqueries' Parquet scans that read ``column``."""
     result.collect()
-    final_tree, details = plan_of(result).split("== Initial Plan ==", 1)
-    scans = re.findall(r"Scan parquet +\((\d+)\)", final_tree)
-    return sum(bool(re.search(rf"\({scan}\) Scan.*\n.*\b{column}#", details)) for scan in scans)
+    plan = plan_of(result)
+    final_trees = "".join(re.findall(r"(?s)== Final Plan ==.*?== Initial Plan ==", plan))
+    scans = set(re.findall(r"Scan parquet +\((\d+)\)", final_trees))
+    return sum(bool(re.search(rf"\({scan}\) Scan.*\n.*\b{column}#", plan)) for scan in scans)
 
 
 def connect(folder: str):

@@ -63,7 +63,13 @@ def test_pricing_reads_a_stored_calendar_once(spark, lake):
 
 @pytest.mark.parametrize(
     ("name", "tables"),
-    [("fact_listings", 1), ("data_test_suite", 1), ("listing_reconciliation", 2)],
+    [
+        ("fact_listings", 1),
+        ("listing_enriched", 1),
+        ("property_history", 1),
+        ("data_test_suite", 1),
+        ("listing_reconciliation", 2),
+    ],
 )
 def test_the_raw_calendar_and_reviews_are_scanned_once_each(spark, messy_folder, name, tables):
     assert scans_of(catalog.all_queries()[name](spark, messy_folder), "listing_id") == tables
