@@ -2,6 +2,9 @@
 
 The filter is that of Fan et al., "Cuckoo Filter: Practically Better Than Bloom" (CoNEXT 2014). It
 takes two to four bytes per digest, never misses a live one, and is wrong about one in 8,000 others.
+
+A filter that overflows is rebuilt at twice the size from its shard's keys. An index that outgrows
+its shards is rebuilt with more of them, so that no shard outgrows a task.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,8 @@ _SLOTS_PER_BUCKET = 4
 _FIRST_BUCKETS = 64
 _MAX_KICKS = 250
 _ARRIVALS_AT_ONCE = 1024
-_SHARD_SCHEMA = "shard bigint, slots binary, keys binary"
+_BATCHES_AT_ONCE = 32
+_SHARD_SCHEMA = "shard bigint, live bigint, slots binary, keys binary"
 
 
 class CuckooFilter:
@@ -84,7 +88,7 @@ class Shard:
 
     def __init__(self, slots: bytes | None = None, keys: bytes = b""):
         self.filter = CuckooFilter(slots) if slots else CuckooFilter.empty()
-        self.keys = {keys[at : at + DIGEST_BYTES] for at in range(0, len(keys), DIGEST_BYTES)}
+        self.keys = set(_split_keys(keys))
 
     def insert(self, digests: list[bytes]) -> set[bytes]:
         """Make digests live. Returns those that the filter claimed to hold when they arrived."""
@@ -107,9 +111,10 @@ class Shard:
         self.filter.delete(sorted(live))
         self.keys -= live
 
-    def columns(self) -> dict[str, list[bytes]]:
+    def columns(self) -> dict[str, list]:
         """The shard as one row."""
-        return {"slots": [self.filter.table.tobytes()], "keys": [b"".join(sorted(self.keys))]}
+        slots, keys = self.filter.table.tobytes(), b"".join(sorted(self.keys))
+        return {"live": [len(self.keys)], "slots": [slots], "keys": [keys]}
 
 
 @dataclass(frozen=True)
@@ -125,7 +130,7 @@ class DigestIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, expected_digests: int) -> DigestIndex:
-        """An index whose shards stay at a few megabytes up to ``expected_digests``."""
+        """An index that takes ``expected_digests`` before it needs more shards."""
         needed = math.ceil(expected_digests / DIGESTS_PER_SHARD)
         shard_count = max(needed, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
         return cls(empty_frame(spark, _SHARD_SCHEMA), shard_count)
@@ -147,10 +152,7 @@ class DigestIndex:
 
         The hits are all digests that were live already or arrived twice, and a few false alarms.
         """
-        schema = f"{_SHARD_SCHEMA}, hits array<binary>"
-        shards = checkpointed(self._by_shard(self.shards, digests, _insert, schema))
-        hits = shards.select(F.explode("hits").alias("digest"))
-        return DigestIndex(shards.drop("hits"), self.shard_count), hits
+        return self._with_room_for(digests.count())._filled(digests)
 
     def delete(self, digests: DataFrame) -> DigestIndex:
         """The index without the digests."""
@@ -161,6 +163,20 @@ class DigestIndex:
         """The distinct digests that may be live. Only the filters are read, not the keys."""
         return self._by_shard(self.shards.drop("keys"), digests, _probe, "digest binary")
 
+    def _with_room_for(self, arrivals: int) -> DigestIndex:
+        total = arrivals + (self.shards.agg(F.sum("live")).first()[0] or 0)
+        if total <= self.shard_count * DIGESTS_PER_SHARD:
+            return self
+        stored = map_batches(self.shards.select("keys"), _single_keys, "digest binary")
+        wider, _ = DigestIndex.empty(self.shards.sparkSession, 2 * total)._filled(stored)
+        return wider
+
+    def _filled(self, digests: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        schema = f"{_SHARD_SCHEMA}, hits array<binary>"
+        shards = checkpointed(self._by_shard(self.shards, digests, _insert, schema))
+        hits = shards.select(F.explode("hits").alias("digest"))
+        return DigestIndex(shards.drop("hits"), self.shard_count), hits
+
     def _by_shard(
         self, shards: DataFrame, digests: DataFrame, function: Callable, schema: str
     ) -> DataFrame:
@@ -172,14 +188,25 @@ class DigestIndex:
 
 def _at_most_twice(batches: Batches) -> Batches:
     """Thin out a digest's repeats before the shuffle. A second arrival says all that more would."""
-    for batch in batches:
-        digests, counts = batch["digest"].value_counts().flatten()
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        digests, counts = pa.Table.from_batches(some)["digest"].value_counts().flatten()
         repeated = digests.filter(counts.to_numpy() > 1)
         yield pa.record_batch({"digest": pa.concat_arrays([digests, repeated])})
 
 
+def _split_keys(keys: bytes) -> list[bytes]:
+    return [keys[at : at + DIGEST_BYTES] for at in range(0, len(keys), DIGEST_BYTES)]
+
+
+def _single_keys(batches: Batches) -> Batches:
+    for batch in batches:
+        for keys in batch["keys"]:
+            yield pa.record_batch({"digest": pa.array(_split_keys(keys.as_py()), pa.binary())})
+
+
 def _stored_shard(rows: pa.Table) -> Shard:
-    return Shard(**rows.drop_columns("shard").to_pylist()[0]) if rows.num_rows else Shard()
+    stored = rows.drop_columns(["shard", "live"]).to_pylist()
+    return Shard(**stored[0]) if stored else Shard()
 
 
 def _insert(key: tuple, stored: pa.Table, arrivals: pa.Table) -> pa.Table:

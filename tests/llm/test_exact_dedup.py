@@ -104,6 +104,21 @@ def test_a_stored_index_screens_deliveries_until_a_text_is_deleted(spark, tmp_pa
     assert rows_of(drop_indexed(delivery, index, corpus), "text") == [("six",), ("two",)]
 
 
+def test_an_index_that_outgrows_its_shards_gets_more_and_keeps_its_digests(spark, monkeypatch):
+    monkeypatch.setattr("staylake.llm.cuckoo.DIGESTS_PER_SHARD", 50)
+    first, second = (
+        content_digests(documents(spark, map(str, numbers)))
+        for numbers in (range(1000), range(900, 3000))
+    )
+    small, _ = DigestIndex.empty(spark, 1000).insert(first)
+    grown, hits = small.insert(second)
+    sizes = [live for (live,) in rows_of(grown.shards, "live")]
+    assert grown.shard_count > small.shard_count
+    assert sum(sizes) == 3000 and max(sizes) <= 50
+    assert rows_of(hits) == sorted((digest,) for digest in _digests(range(900, 1000)))
+    assert grown.probe(first.union(second)).count() == 3000
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
