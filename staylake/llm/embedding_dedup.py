@@ -4,6 +4,9 @@ After Abbas et al., "SemDeDup" (2023). Each vector joins its few nearest cells,
 both sides of a border still meets. A cell is cut into blocks, and a task multiplies two blocks. It
 returns link counts and a spanning forest, never the pairs.
 
+The work within a cell grows with the square of its size, so a crowded cell is split by a k-means of
+its own. These second centroids are fitted and used in tasks, and never pass through one machine.
+
 The vectors within half the threshold's angle of a centroid are its *core*. They all link with each
 other, so they are counted and not compared. That keeps a huge group of near copies linear.
 """
@@ -36,6 +39,9 @@ class CellSettings:
     ``max_cells``. They are fitted in ``iterations`` steps on a sample of ``sample_per_cell``
     vectors each. Every vector then joins its ``probes`` nearest cells, and a task compares two
     blocks of about ``block_rows`` vectors.
+
+    A cell with over ``crowded_rows`` vectors outside any core is split into up to ``max_subcells``.
+    They are fitted on a sample of ``crowded_rows``, and every member joins ``probes`` of them.
     """
 
     probes: int = 4
@@ -43,6 +49,8 @@ class CellSettings:
     sample_per_cell: int = 64
     iterations: int = 4
     block_rows: int = 1024
+    crowded_rows: int = 16_384
+    max_subcells: int = 1024
 
 
 def embedding_duplicates(
@@ -68,6 +76,11 @@ def embedding_duplicates(
         vectors = work.store(vectors.withColumn("node", F.monotonically_increasing_id()))
         centroids = _apart(fit_centroids(vectors, settings), threshold**2)
         placed = work.store(_placed(vectors, centroids, threshold, settings.probes))
+        crowded = work.store(_crowded_cells(placed, settings))
+        if not crowded.isEmpty():
+            crowded, width = join_side(crowded), centroids.shape[1]
+            subcentroids = work.store(_fit_subcells(placed, crowded, width, threshold, settings))
+            placed = work.store(_placed_in_subcells(placed, crowded, subcentroids, width, settings))
         tiles = _tiles(placed, join_side(work.store(_cell_layout(placed, settings.block_rows))))
         found = work.store(_compared(tiles, threshold).union(_core_links(placed)))
 
@@ -128,11 +141,11 @@ def _apart(centroids: np.ndarray, closest: float) -> np.ndarray:
 def _placed(vectors: DataFrame, centroids: np.ndarray, threshold: float, probes: int) -> DataFrame:
     """Each vector with its nearest ``cells`` and the one whose ``core`` it is in."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-    probes, half_angle = min(probes, len(centroids)), math.sqrt((1 + threshold) / 2) + 1e-6
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-6
 
     def place(batches: Batches) -> Batches:
         for rows, units, cosines in _against(batches, shared.value):
-            nearest = np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]
+            nearest = _nearest(cosines, probes)
             is_whole = rows["vector"].value_lengths().to_numpy() == units.shape[1]
             is_core = is_whole & (cosines.max(axis=1) >= half_angle)
             cores = pa.array(np.where(is_core, cosines.argmax(axis=1), _NO_CORE))
@@ -142,6 +155,75 @@ def _placed(vectors: DataFrame, centroids: np.ndarray, threshold: float, probes:
     return map_batches(vectors, place, f"{vectors.schema.toDDL()}, cells array<long>, core long")
 
 
+def _crowded_cells(placed: DataFrame, settings: CellSettings) -> DataFrame:
+    """Each cell to split: its ``loose`` vectors, ``subcells``, and ``shares`` of a task's size."""
+    sizes = placed.select(F.explode("cells").alias("cell"), "core").groupBy("cell")
+    sizes = sizes.agg(
+        F.count_if(F.col("core") == _NO_CORE).alias("loose"),
+        F.ceil(F.count("*") / settings.crowded_rows).alias("shares"),
+    )
+    blocks = F.ceil(F.col("loose") * settings.probes / settings.block_rows)
+    subcells = F.least(blocks, F.lit(settings.max_subcells))
+    return sizes.where(F.col("loose") > settings.crowded_rows).withColumn("subcells", subcells)
+
+
+def _fit_subcells(
+    placed: DataFrame, crowded: DataFrame, width: int, threshold: float, settings: CellSettings
+) -> DataFrame:
+    """The ``centroid`` of each ``subcell`` of each crowded ``cell``."""
+
+    def fit(key: tuple, sample: pa.Table) -> pa.Table:
+        cell, subcells = (part.as_py() for part in key)
+        vectors = sample.sort_by("lot")["vector"].combine_chunks()
+        units = _unit_rows(vectors, width).astype(np.float32)
+        centroids = units[:subcells].copy()
+        for _ in range(settings.iterations):
+            sums = np.zeros_like(centroids)
+            np.add.at(sums, (units @ centroids.T).argmax(axis=1), units)
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            np.divide(sums, lengths, out=centroids, where=lengths > 0)
+        centroids = _apart(centroids, threshold**2)
+        cells, numbers = np.full(len(centroids), cell), np.arange(len(centroids))
+        return pa.table({"cell": cells, "subcell": numbers, "centroid": _row_lists(centroids)})
+
+    members = placed.where(F.col("core") == _NO_CORE).select(
+        F.explode("cells").alias("cell"), "vector", F.xxhash64("vector").alias("lot")
+    )
+    is_drawn = F.pmod("lot", "loose") < settings.crowded_rows
+    samples = skew_join(members, crowded, ["cell"], condition=is_drawn).groupBy("cell", "subcells")
+    return samples.applyInArrow(fit, "cell bigint, subcell bigint, centroid array<float>")
+
+
+def _placed_in_subcells(
+    placed: DataFrame, crowded: DataFrame, centroids: DataFrame, width: int, settings: CellSettings
+) -> DataFrame:
+    """``placed`` with its ``cells`` numbered anew, and the nearest subcells for a crowded one."""
+
+    def place(key: tuple, members: pa.Table, fitted: pa.Table) -> pa.Table:
+        if not members.num_rows:
+            return pa.table({"node": members["node"], "cells": pa.array([], pa.list_(pa.int64()))})
+        # A cell whose sample came out empty has no centroids, and stays whole.
+        units = np.zeros((max(fitted.num_rows, 1), width))
+        units[fitted["subcell"].to_numpy()] = _unit_rows(fitted["centroid"].combine_chunks(), width)
+        runs = _against(members.to_batches(), units)
+        nearest = np.vstack([_nearest(cosines, settings.probes) for *_, cosines in runs])
+        cells = key[0].as_py() * settings.max_subcells + nearest
+        return pa.table({"node": members["node"], "cells": _row_lists(cells)})
+
+    members = placed.select("node", "vector", F.explode("cells").alias("cell"))
+    staying = skew_join(members, crowded, ["cell"], "left_anti")
+    staying = staying.select("node", F.array(F.col("cell") * settings.max_subcells))
+    moving = skew_join(members, crowded, ["cell"])
+    moving = moving.withColumn("share", F.pmod(F.xxhash64("node"), "shares"))
+    supplied = skew_join(centroids, crowded, ["cell"]).selectExpr(
+        "cell", "explode(sequence(0, shares - 1)) AS share", "subcell", "centroid"
+    )
+    shares = moving.groupBy("cell", "share").cogroup(supplied.groupBy("cell", "share"))
+    moved = shares.applyInArrow(place, "node bigint, cells array<bigint>")
+    cells = F.flatten(F.collect_list("cells")).alias("cells")
+    return placed.drop("cells").join(moved.union(staying).groupBy("node").agg(cells), "node")
+
+
 def _cell_layout(placed: DataFrame, block_rows: int) -> DataFrame:
     """Each cell's largest core, and the numbers of blocks for that core and for the rest."""
     shares = placed.select(F.explode("cells").alias("cell"), "core").groupBy("cell", "core").count()
@@ -161,8 +243,7 @@ def _tiles(placed: DataFrame, layout: DataFrame) -> DataFrame:
     block = F.when(is_core, loose + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, loose))
     partners = F.when(is_core, loose).otherwise(loose + F.col("core_blocks"))
     return (
-        placed.withColumn("cell", F.explode("cells"))
-        .join(layout.where(loose > 0), "cell")
+        skew_join(placed.withColumn("cell", F.explode("cells")), layout.where(loose > 0), ["cell"])
         .withColumns({"block": block, "width": F.size("vector")})
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -176,7 +257,8 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         cell, width, low, high = (part.as_py() for part in key)
         nodes, copies, cores = (tile[name].to_numpy() for name in ("node", "copies", "core"))
-        cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        cells = tile["cells"].combine_chunks()
+        cells = _padded(cells, cells.value_lengths().to_numpy().max(), cell)
         units = _unit_rows(tile["vector"].combine_chunks(), width)
         ours, theirs = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
         left, right = np.nonzero(units[ours] @ units[theirs].T >= threshold)
@@ -185,8 +267,9 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
         # A pair counts once: in its core, or else in the first cell that both are in.
         counts_here = (cores[left] == _NO_CORE) | (cores[left] != cores[right])
         counts_here &= (left < right) | (low != high)
-        for probe in cells[left].T:
-            counts_here &= (probe >= cell) | (cells[right] != probe[:, None]).all(axis=1)
+        their_cells = cells[right]
+        for probe in (column[left] for column in cells.T):
+            counts_here &= (probe >= cell) | (their_cells != probe[:, None]).all(axis=1)
         left, right = left[counts_here], right[counts_here]
 
         links = np.zeros(len(nodes), np.int64)
@@ -215,11 +298,21 @@ def _against(batches: Batches, centroids: np.ndarray):
             yield rows, units, units @ centroids.T
 
 
+def _nearest(cosines: np.ndarray, probes: int) -> np.ndarray:
+    probes = min(probes, cosines.shape[1])
+    return np.argpartition(-cosines, probes - 1, axis=1)[:, :probes].copy()
+
+
+def _padded(lists: pa.ListArray, width: int, filler: int) -> np.ndarray:
+    """The lists as the rows of a matrix, cut or filled up to ``width``."""
+    lengths, axes = lists.value_lengths().to_numpy()[:, None], np.arange(width)
+    rows = lists.flatten().to_numpy().take(lengths.cumsum(axis=0) - lengths + axes, mode="clip")
+    return np.where(axes < lengths, rows, filler)
+
+
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors in double precision, cut or padded to ``width`` and scaled to length 1."""
-    lengths, axes = vectors.value_lengths().to_numpy()[:, None], np.arange(width)
-    values = vectors.flatten().to_numpy().astype(np.float64)
-    rows = values.take(lengths.cumsum(axis=0) - lengths + axes, mode="clip") * (axes < lengths)
+    rows = _padded(vectors, width, 0).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 0.5)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from staylake.llm import queries
+from staylake.llm import embedding_dedup, queries
 from staylake.llm.embedding_dedup import CellSettings, embedding_duplicates
 from tests.builders import frame
 from tests.compare import rows_of
@@ -50,6 +51,27 @@ def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below(spark):
     assert found.sum() >= 0.99 * true.sum() > 1000
 
 
+def test_crowded_cells_are_split_and_keep_their_links(spark, monkeypatch):
+    largest_cells, lay_out = [], embedding_dedup._cell_layout
+
+    def measure(placed, block_rows):
+        sizes = placed.select(F.explode("cells")).groupBy("col").count()
+        largest_cells.append(sizes.agg(F.max("count")).first()[0])
+        return lay_out(placed, block_rows)
+
+    monkeypatch.setattr(embedding_dedup, "_cell_layout", measure)
+    monkeypatch.setattr("staylake.operators.joins.MAX_BROADCAST_ROWS", 0)
+    vectors = _vectors([(100, 0.995), *[(2, 0.95)] * 2000])
+    settings = CellSettings(max_cells=8, block_rows=256, crowded_rows=1000)
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    result = embedding_duplicates(rows, settings=settings)
+    found = np.array(rows_of(result, "vec_id", "n_links"))[:, 1]
+    true = _all_links(vectors).sum(axis=1)
+    assert largest_cells[0] <= settings.crowded_rows
+    assert (found <= true).all() and (found[true > 1] == 99).all()
+    assert found[true == 1].mean() >= 0.99
+
+
 def test_unusable_vectors_link_with_nothing_and_scale_does_not_matter(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alike = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300])]
