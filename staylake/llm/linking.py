@@ -165,7 +165,8 @@ def _verified(
     pairs = join_side(work.store(pairs))
     ours = skew_join(sets.select("node", "shingles"), pairs, ["node"])
     partners = sets.selectExpr("node AS partner", "shingles AS theirs")
-    partners = partners.join(pairs, "partner", "left_semi")
+    # One leader may be in most pairs, and Spark can't split a hot key on this side of a semi join.
+    partners = partners.join(pairs.select("partner").distinct(), "partner", "left_semi")
     overlap = F.size(F.array_intersect("shingles", "theirs"))
     is_similar = threshold.is_met(overlap, F.size("shingles"), F.size("theirs"))
     similar = skew_join(ours, partners, ["partner"], condition=is_similar)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -20,7 +21,15 @@ def _write_corpus(spark, folder, texts: dict, labels: dict) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def joins(request, settings, monkeypatch) -> None:
+    """Run a test as on a small corpus, and as on one where no side of a join is small."""
+    if request.param == "shuffled":
+        settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr("staylake.operators.joins.MAX_BROADCAST_ROWS", -1)
+
+
+def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, joins):
     random = Random(1)
     clean = {doc_id: prose(random, 120) for doc_id in range(60)} | {60: None, None: "no id"}
     toxic = {doc_id: f"{prose(random, 60)}. You idiot. Stupid." for doc_id in range(100, 120)}
