@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from staylake.functions.columns import ColumnOrName, quoted
+from staylake.operators.shares import in_ranges
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 _DAYS_PER_BLOCK = 8
+# Groups are counted in this many buckets, however many groups there are.
+_CENSUS_BUCKETS = 1024
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -21,14 +25,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     fixed width are picked in a hash table. Text forces Spark to sort, and ranking whole rows is
     then cheaper than picking each column.
     """
-    values = [field for field in rows.schema if field.name not in key]
-    if not all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
+    if not _has_fixed_width(rows, key):
         return top_per_key(rows, key, [order], 1)
-    names = [quoted(field.name) for field in values]
+    names = [quoted(name) for name in rows.columns if name not in key]
     picks = [F.expr(f"min_by({name}, {quoted(order)}) AS {name}") for name in names]
     return rows.groupBy(*key).agg(*picks)
 
 
+def first_per_key_in_ranges(
+    rows: DataFrame, group: Sequence[str], key: Sequence[str], order: str, rows_per_task: int
+) -> DataFrame:
+    """:func:`first_per_key` for rows that are stored next: in even ranges, each sorted by ``key``.
+
+    One shuffle both brings the copies together and lays the rows out. Ranges are cut between values
+    of ``group``, the leading columns of the key. The rows are counted at once to size the tasks.
+    """
+    census = _Census.of(rows, group, rows_per_task)
+    ranges = in_ranges(census.thinned(rows, key, order), group, census.count, rows_per_task)
+    return _first_in_place(ranges, key, order).sortWithinPartitions(*key)
+
+
 def first_value_per_day(
     rows: DataFrame, key: Sequence[str], day: str, order: str, value: Column
 ) -> DataFrame:
@@ -66,3 +82,38 @@ def top_per_key(
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     first = rows.withColumn("_position", position).where(f"_position <= {count}")
     return first.withColumnRenamed("_position", rank) if rank else first.drop("_position")
+
+
+@dataclass(frozen=True)
+class _Census:
+    """The ``count`` of some rows, and which lie in a group too ``crowded`` for a task, if any."""
+
+    count: int
+    crowded: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Sequence[str], rows_per_task: int) -> _Census:
+        bucket = F.pmod(F.xxhash64(*group), F.lit(_CENSUS_BUCKETS))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        count = sum(sizes.values())
+        limit = count / _CENSUS_BUCKETS + rows_per_task
+        crowded = sorted(number for number, size in sizes.items() if size > limit)
+        return cls(count, bucket.isin(crowded) if crowded else None)
+
+    def thinned(self, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+        """The rows, with the copies in crowded groups dropped by the tasks that read them."""
+        if self.crowded is None:
+            return rows
+        firsts = first_per_key(rows.where(self.crowded), key, order)
+        return rows.where(~self.crowded).unionByName(firsts)
+
+
+def _first_in_place(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The choice of :func:`first_per_key` by a sort. ``min_by`` passes over a null ``order``."""
+    lowest_first = F.asc_nulls_last(order) if _has_fixed_width(rows, key) else F.asc(order)
+    return top_per_key(rows, key, [lowest_first], 1)
+
+
+def _has_fixed_width(rows: DataFrame, key: Sequence[str]) -> bool:
+    values = [field for field in rows.schema if field.name not in key]
+    return all(isinstance(field.dataType, _FIXED_WIDTH) for field in values)

@@ -18,7 +18,7 @@ from staylake.plans.concurrency import concurrently
 from staylake.quality.drift import drifted_files
 from staylake.quality.metrics import SNAPSHOT_TABLE, drop_rates, row_counts
 from staylake.schema import SNAPSHOT, TABLES
-from staylake.silver.cleaning import clean, rejected
+from staylake.silver.cleaning import arranged_without_repeats, rejected, valid_rows
 from staylake.silver.rules import RULES
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
@@ -156,8 +156,9 @@ def _with_tables(snapshots: Scope, tables: Iterable[str]) -> Scope:
 
 def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], replaced: Scope) -> None:
     def store(table: str) -> None:
-        rows = clean(raw[table], table).withColumn(INGESTED_AT, utc_now())
-        lake.silver(table).replace(rows, replaced.below(table))
+        clean = arranged_without_repeats(valid_rows(raw[table], table), table)
+        rows = clean.withColumn(INGESTED_AT, utc_now())
+        lake.silver(table).replace(rows, replaced.below(table), arranged=True)
 
     concurrently(lake.spark, [partial(store, table) for table in raw])
 

@@ -63,6 +63,9 @@ SOURCE_COLUMNS = {
 }
 TABLES = list(SOURCE_COLUMNS)
 
+# How many typed rows of each table one task sorts and writes. They take 100 to 200 MB of memory.
+ROWS_PER_TASK = {"listings": 125_000, "calendar": 1_000_000, "reviews": 500_000}
+
 # Older files lack these columns, and no layer depends on them.
 OPTIONAL_COLUMNS = ["description", "license"]
 

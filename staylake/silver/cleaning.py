@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.dedup import first_per_key
+from staylake.operators.dedup import first_per_key, first_per_key_in_ranges
 from staylake.operators.frames import columns_first, labelled_union, with_computed_once
 from staylake.operators.joins import skew_join
-from staylake.schema import SNAPSHOT, SOURCE_COLUMNS
+from staylake.schema import ROWS_PER_TASK, SNAPSHOT, SOURCE_COLUMNS
 from staylake.silver.rules import RULES
 
 
@@ -45,6 +45,14 @@ def without_repeats(valid: DataFrame, table: str) -> DataFrame:
     return columns_first(kept, silver_key(table))
 
 
+def arranged_without_repeats(valid: DataFrame, table: str) -> DataFrame:
+    """The rows of :func:`without_repeats`, laid out as the files of a silver table hold them."""
+    key = silver_key(table)
+    group = [*SNAPSHOT, RULES[table].key[0]]
+    kept = first_per_key_in_ranges(valid, group, key, "row_id", ROWS_PER_TASK[table])
+    return columns_first(kept, key)
+
+
 def clean(raw: DataFrame, table: str) -> DataFrame:
     """The silver rows of a raw table: typed, valid, and one per snapshot and key."""
     return without_repeats(valid_rows(raw, table), table)

@@ -156,7 +156,7 @@ def land_files(spark: SparkSession, files: CsvFiles, table: str, folder: str) ->
         return empty_frame(spark, INPUT_SCHEMAS[f"raw_{table}"]).drop("landed_at")
     file_count = sum(header.files for header in files.headers)
     landed = _named_records(spark, files, table, file_count)
-    landed.write.parquet(folder)
+    landed.write.parquet(folder, compression="zstd")
     rows = spark.read.schema(landed.schema).parquet(folder)
     if any(header.follows_blank_line or "row_id" not in header.names for header in files.headers):
         rows = _numbered(rows, file_count)
@@ -208,9 +208,13 @@ def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = text.where("_metadata.file_block_start = 0 AND value != ''").selectExpr(
         f"{_FILE_PATH} AS _url", "value", "monotonically_increasing_id() AS position"
     )
-    first = F.min(F.when(F.col("value") != "\r", F.struct("position", "value")))
+    is_blank = F.col("value") == "\r"
+    first = F.min(F.when(~is_blank, F.struct("position", "value")))
+    # With a set among the aggregates Spark keeps one entry per file. Without, it sorts every line.
+    has_blank = F.array_contains(F.collect_set(is_blank), True)
+    after_blank = has_blank & (first["position"] > F.min("position"))
     files = lines.groupBy("_url").agg(
-        first["value"].alias("_line"), (first["position"] > F.min("position")).alias("_after_blank")
+        first["value"].alias("_line"), after_blank.alias("_after_blank")
     )
     url = F.col("_url")
     piece = F.zeroifnull(F.regexp_extract(url, r"/piece=(-?\d+)/", 1).try_cast("bigint"))

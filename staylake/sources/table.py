@@ -101,10 +101,11 @@ class Table:
             self._extend_schema(rows)
             self._arranged(rows).write.parquet(self.path, "append", self.partition_by)
 
-    def replace(self, rows: DataFrame, scope: Scope | None) -> None:
+    def replace(self, rows: DataFrame, scope: Scope | None, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content of ``scope``, or of the table if there is none.
 
-        The scope covers either the leading partition columns, or all of them and more.
+        The scope covers either the leading partition columns, or all of them and more. Rows that
+        are already ``arranged`` in sorted ranges replace whole folders without another shuffle.
         """
 
         def keep_others(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ class Table:
             if scope is None:
                 self._write_all(rows)
             elif self._has_folders_for(scope):
-                self._write(rows, scope)
+                self._write(rows, scope, arranged)
             else:
                 self._update(rows, scope.project(self.partition_by), keep_others)
 
@@ -194,12 +195,13 @@ class Table:
         self._write(scope.select(self._located(Table(self.spark, staged).read())), scope)
         self._files.write_text(f"{staged}/{_PUBLISHED}", "")
 
-    def _write(self, rows: DataFrame, scope: Scope) -> None:
+    def _write(self, rows: DataFrame, scope: Scope, arranged: bool = False) -> None:
         self._extend_schema(rows)
         if not scope:
             return
         if self.partition_by:
-            replace_partitions(self._arranged(rows), self.path, self.partition_by, scope, "parquet")
+            laid_out = self._located(rows) if arranged else self._arranged(rows)
+            replace_partitions(laid_out, self.path, self.partition_by, scope, "parquet")
         else:
             self._write_all(rows)
 
