@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from staylake.plans import silver
-from staylake.schema import ROWS_PER_TASK, SOURCE_COLUMNS
+from staylake.schema import ROWS_PER_TASK, SOURCE_COLUMNS, TABLES
 from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
 from staylake.sources.partitions import replace_partitions
@@ -71,3 +71,8 @@ def test_copies_of_a_hot_key_are_dropped_before_the_rows_are_laid_out(spark, sma
     assert sorted(row.row_id for row in kept.collect()) == [1, 5001, 5002]
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(kept))
     assert max(map(float, shuffled)) <= spark.sparkContext.defaultParallelism + len(NIGHTS)
+
+
+def test_a_full_load_shuffles_each_table_once(spark, lake, silver_writes):
+    silver.load_silver(lake, _all_tables(spark))
+    assert silver_writes == [(1, 1)] * len(TABLES)
