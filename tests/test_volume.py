@@ -76,3 +76,9 @@ def test_copies_of_a_hot_key_are_dropped_before_the_rows_are_laid_out(spark, sma
 def test_a_full_load_shuffles_each_table_once(spark, lake, silver_writes):
     silver.load_silver(lake, _all_tables(spark))
     assert silver_writes == [(1, 1)] * len(TABLES)
+
+
+def test_the_tables_below_the_models_are_shuffled_once(spark, lake, silver_writes):
+    listings = raw(spark, "listings", {"id": 1}, {"id": 1})
+    silver.store_silver(lake, {"listings": listings, "calendar": raw(spark, "calendar", *NIGHTS)})
+    assert sorted(silver_writes) == [(1, 1), (1, 2)]
