@@ -82,3 +82,10 @@ def test_the_tables_below_the_models_are_shuffled_once(spark, lake, silver_write
     listings = raw(spark, "listings", {"id": 1}, {"id": 1})
     silver.store_silver(lake, {"listings": listings, "calendar": raw(spark, "calendar", *NIGHTS)})
     assert sorted(silver_writes) == [(1, 1), (1, 2)]
+
+
+def test_a_table_with_late_rows_is_shuffled_once_more(spark, lake, silver_writes):
+    silver.load_silver(lake, {"calendar": raw(spark, "calendar", NIGHTS[0])})
+    silver.reload_changed(lake, {"calendar": raw(spark, "calendar", *NIGHTS)})
+    assert silver_writes == [(1, 1), (1, 2)]
+    assert rows_of(lake.silver("calendar").read(), "price") == [(80,), (90,)]
