@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from staylake.ingestion.marks import UPLOADED
+from staylake.ingestion.registry import Registry
 from staylake.plans import silver
+from staylake.plans.refresh import refresh_pending
 from staylake.schema import ROWS_PER_TASK, SOURCE_COLUMNS, TABLES
 from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
 from staylake.sources.partitions import replace_partitions
-from tests.builders import csv_text, night, raw
+from staylake.sources.scope import Scope
+from tests.builders import WINTER, cities, csv_text, night, raw
 from tests.compare import plan_of, rows_of
 
 NIGHTS = [night(1, 0, 80), night(1, 1, 90), night(1, 0, 70)]
@@ -89,3 +93,11 @@ def test_a_table_with_late_rows_is_shuffled_once_more(spark, lake, silver_writes
     silver.reload_changed(lake, {"calendar": raw(spark, "calendar", *NIGHTS)})
     assert silver_writes == [(1, 1), (1, 2)]
     assert rows_of(lake.silver("calendar").read(), "price") == [(80,), (90,)]
+
+
+def test_a_resumed_load_shuffles_each_table_once(spark, lake, silver_writes):
+    tables = _all_tables(spark)
+    Registry(lake).mark(Scope.snapshots(("aria", WINTER)), UPLOADED)
+    silver.store_silver(lake, {"listings": tables["listings"]})
+    assert refresh_pending(lake, cities(spark), tables).completed
+    assert silver_writes == [(1, 1)] * (1 + len(TABLES))
