@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -101,3 +102,11 @@ def test_a_resumed_load_shuffles_each_table_once(spark, lake, silver_writes):
     silver.store_silver(lake, {"listings": tables["listings"]})
     assert refresh_pending(lake, cities(spark), tables).completed
     assert silver_writes == [(1, 1)] * (1 + len(TABLES))
+
+
+def test_a_large_snapshot_is_stored_in_sorted_files_of_bounded_size(spark, lake, small_shares):
+    silver.store_silver(lake, {"calendar": raw(spark, "calendar", *_many_nights())})
+    paths = Path(lake.silver("calendar").path).rglob("part-*")
+    files = [pq.read_table(path)["row_id"].to_pylist() for path in paths]
+    assert max(map(len, files)) <= 2 * SHARE
+    assert [row_id for file in sorted(files) for row_id in file] == list(range(1, 1001))
