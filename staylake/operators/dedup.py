@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from staylake.functions.columns import ColumnOrName, quoted
-from staylake.operators.shares import in_ranges
+from staylake.operators.shares import in_ranges, task_count
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 _DAYS_PER_BLOCK = 8
@@ -45,6 +45,21 @@ def first_per_key_in_ranges(
     return _first_in_place(ranges, key, order).sortWithinPartitions(*key)
 
 
+def first_per_key_in_groups(
+    rows: DataFrame, group: Sequence[str], key: Sequence[str], order: str, rows_per_task: int
+) -> DataFrame:
+    """:func:`first_per_key` for mostly distinct keys, more than the reading tasks can hold.
+
+    The rows of a ``group``, the leading columns of the key, go to one task and compress well on the
+    way. Later steps per group need no shuffle. The rows are counted at once to size the tasks.
+    """
+    census = _Census.of(rows, group, rows_per_task)
+    if census.count <= rows_per_task:
+        return first_per_key(rows, key, order)
+    tasks = task_count(rows.sparkSession, census.count, rows_per_task)
+    return _first_in_place(census.thinned(rows, key, order).repartition(tasks, *group), key, order)
+
+
 def first_value_per_day(
     rows: DataFrame, key: Sequence[str], day: str, order: str, value: Column
 ) -> DataFrame:

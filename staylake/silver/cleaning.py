@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.dedup import first_per_key, first_per_key_in_ranges
+from staylake.operators.dedup import first_per_key, first_per_key_in_groups, first_per_key_in_ranges
 from staylake.operators.frames import columns_first, labelled_union, with_computed_once
 from staylake.operators.joins import skew_join
 from staylake.schema import ROWS_PER_TASK, SNAPSHOT, SOURCE_COLUMNS
@@ -39,9 +39,16 @@ def without_repeats(valid: DataFrame, table: str) -> DataFrame:
     """Of the rows that share a key, the one that came first in its file.
 
     The choice doesn't depend on how rows are grouped, so stored and new rows can be merged by it.
+    A table with many rows to an id, like the calendar, is counted at once and gathered by its ids.
     """
     # Sorts decide most comparisons by the first key column alone, so the id goes first.
-    kept = first_per_key(valid, [*RULES[table].key, *SNAPSHOT], "row_id")
+    id_column, *within_id = RULES[table].key
+    group = [id_column, *SNAPSHOT]
+    if within_id:
+        key = [*group, *within_id]
+        kept = first_per_key_in_groups(valid, group, key, "row_id", ROWS_PER_TASK[table])
+    else:
+        kept = first_per_key(valid, group, "row_id")
     return columns_first(kept, silver_key(table))
 
 

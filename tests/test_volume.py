@@ -8,7 +8,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staylake import catalog
+from staylake.crosscheck import statement
 from staylake.ingestion.marks import UPLOADED
 from staylake.ingestion.registry import Registry
 from staylake.plans import silver
@@ -18,8 +21,8 @@ from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
 from staylake.sources.partitions import replace_partitions
 from staylake.sources.scope import Scope
-from tests.builders import WINTER, cities, csv_text, night, raw
-from tests.compare import plan_of, rows_of
+from tests.builders import WINTER, cities, csv_text, night, raw, raw_rows, write_landing
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 NIGHTS = [night(1, 0, 80), night(1, 1, 90), night(1, 0, 70)]
 SHARE = 100
@@ -110,3 +113,27 @@ def test_a_large_snapshot_is_stored_in_sorted_files_of_bounded_size(spark, lake,
     files = [pq.read_table(path)["row_id"].to_pylist() for path in paths]
     assert max(map(len, files)) <= 2 * SHARE
     assert [row_id for file in sorted(files) for row_id in file] == list(range(1, 1001))
+
+
+@pytest.fixture
+def large_calendar(tmp_path, small_shares) -> str:
+    """A landing folder whose calendar is many times a task's share."""
+    listings = raw_rows({"id": "1", "availability_30": "5"}, {"id": "500"})
+    reviews = raw_rows({"id": "1", "listing_id": "1"})
+    nights = raw_rows(*_many_nights())
+    return write_landing(tmp_path, raw_listings=listings, raw_calendar=nights, raw_reviews=reviews)
+
+
+def test_a_large_calendar_is_cleaned_in_bounded_shares(spark, large_calendar):
+    nights = catalog.all_queries()["clean_calendar"](spark, large_calendar)
+    assert "Aggregate" not in plan_of(nights)
+    shares = nights.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in shares.collect()) <= 2 * SHARE
+    assert_matches_sql(nights, statement("clean_calendar"), large_calendar)
+
+
+def test_a_dirty_calendar_is_cleaned_alike_in_shares(spark, messy_folder, monkeypatch):
+    monkeypatch.setitem(ROWS_PER_TASK, "calendar", 20)
+    nights = catalog.all_queries()["clean_calendar"](spark, messy_folder)
+    assert "REPARTITION_BY_NUM" in plan_of(nights)
+    assert_matches_sql(nights, statement("clean_calendar"), messy_folder)
