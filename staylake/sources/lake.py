@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from staylake.schema import SNAPSHOT
+from staylake.schema import ROWS_PER_TASK, SNAPSHOT
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import scratch_folder
 from staylake.sources.table import Table
@@ -51,7 +51,8 @@ class Lake:
 
     def silver(self, table: str) -> Table:
         """Clean ``listings``, ``calendar`` or ``reviews``."""
-        return self._table(f"silver/{table}", SNAPSHOT, _SILVER_ORDER[table])
+        order, share = _SILVER_ORDER[table], ROWS_PER_TASK[table]
+        return self._table(f"silver/{table}", SNAPSHOT, order, rows_per_task=share)
 
     def quarantine(self) -> Table:
         """The raw rows that cleaning dropped."""
@@ -92,8 +93,10 @@ class Lake:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         derived: Mapping[str, str] | None = None,
+        rows_per_task: int | None = None,
     ) -> Table:
         if path not in self._tables:
-            table = Table(self.spark, f"{self.root}/{path}", partition_by, sort_by, derived)
+            location = f"{self.root}/{path}"
+            table = Table(self.spark, location, partition_by, sort_by, derived, rows_per_task)
             self._tables.setdefault(path, table)
         return self._tables[path]

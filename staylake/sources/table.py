@@ -6,12 +6,14 @@ import json
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylake.functions.columns import quoted
+from staylake.operators.shares import in_ranges
 from staylake.sources.filesystem import FileSystem, WorkFolder
 from staylake.sources.partitions import folders, replace_partitions
 from staylake.sources.scope import Scope, limited_to
@@ -36,6 +38,8 @@ class Table:
 
     ``derived`` gives the SQL of partition columns that follow from the others. They exist only in
     the folder names; writers and readers never see them.
+
+    With ``rows_per_task``, staged rows are published in ranges of about that many rows.
     """
 
     def __init__(
@@ -45,12 +49,14 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         derived: Mapping[str, str] | None = None,
+        rows_per_task: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._derived = dict(derived or {})
+        self._rows_per_task = rows_per_task
         self._files = FileSystem(spark)
         parent, _, name = path.rpartition("/")
         self._staging = f"{parent}/_staging/{name}"
@@ -76,6 +82,11 @@ class Table:
         """The partitions in which ``rows`` belong."""
         return Scope.of(self._located(rows), self.partition_by)
 
+    def stored_among(self, scope: Scope) -> Scope:
+        """Those of the partitions in ``scope`` that have been written."""
+        written = map(self._files.exists, folders(self.path, self.partition_by, scope))
+        return Scope(scope.columns, frozenset(compress(scope, written)))
+
     def register(self, name: str) -> None:
         """Enter the table in Spark's catalog as an external one, with the columns it has now."""
         catalog, location = self.spark.catalog, self._files.stat(self.path).path
@@ -119,10 +130,15 @@ class Table:
             else:
                 self._update(rows, scope.project(self.partition_by), keep_others)
 
-    def update(self, incoming: DataFrame, scope: Scope, combine: Combine) -> None:
-        """Replace the partitions in ``scope`` by ``combine(their stored rows, incoming)``."""
+    def update(
+        self, incoming: DataFrame, scope: Scope, combine: Combine, *, arranged: bool = False
+    ) -> None:
+        """Replace the partitions in ``scope`` by ``combine(their stored rows, incoming)``.
+
+        ``arranged`` says that ``combine`` gives its rows in sorted ranges.
+        """
         with self._writing():
-            self._update(incoming, scope, combine)
+            self._update(incoming, scope, combine, arranged)
 
     def merge(
         self,
@@ -162,10 +178,12 @@ class Table:
                     self._publish(folder.path)
             yield
 
-    def _update(self, incoming: DataFrame, scope: Scope, combine: Combine) -> None:
+    def _update(
+        self, incoming: DataFrame, scope: Scope, combine: Combine, arranged: bool = False
+    ) -> None:
         targets = folders(self.path, self.partition_by, scope)
         if not (self.exists() and any(map(self._files.exists, targets))):
-            self._write(combine(incoming.limit(0), incoming), scope)
+            self._write(combine(incoming.limit(0), incoming), scope, arranged)
             return
         staging = self._files.work_folder(self._staging, "update")
         Table(self.spark, staging.path)._write_all(combine(self.read(scope), incoming))
@@ -192,7 +210,13 @@ class Table:
     def _publish(self, staged: str) -> None:
         members = json.loads(self._files.read_text(f"{staged}/{_SCOPE_FILE}"))
         scope = Scope(tuple(self.partition_by), frozenset(map(tuple, members)))
-        self._write(scope.select(self._located(Table(self.spark, staged).read())), scope)
+        rows = scope.select(self._located(Table(self.spark, staged).read()))
+        if self._rows_per_task:
+            order = [*self.partition_by, *self._sort_by]
+            ranges = in_ranges(rows, order, rows.count(), self._rows_per_task)
+            self._write(ranges.sortWithinPartitions(*order), scope, arranged=True)
+        else:
+            self._write(rows, scope)
         self._files.write_text(f"{staged}/{_PUBLISHED}", "")
 
     def _write(self, rows: DataFrame, scope: Scope, arranged: bool = False) -> None:

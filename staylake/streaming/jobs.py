@@ -20,7 +20,7 @@ from staylake.plans.history import PROPERTY_HISTORY, replace_versions
 from staylake.plans.silver import INGESTED_AT, store_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
 from staylake.schema import SNAPSHOT
-from staylake.silver.cleaning import valid_rows, without_repeats
+from staylake.silver.cleaning import arranged_without_repeats, valid_rows, without_repeats
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed
@@ -44,11 +44,17 @@ def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
     receipts = RunningCounts(lake.stream_table(stream, "receipts", []), SNAPSHOT, "raw_row_count")
 
     def first_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return without_repeats(stored.unionByName(incoming, allowMissingColumns=True), table)
+        both = stored.unionByName(incoming, allowMissingColumns=True)
+        return arranged_without_repeats(both, table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched, incoming = Scope.of(batch), valid_rows(batch, table)
-        lake.silver(table).update(incoming.withColumn(INGESTED_AT, utc_now()), touched, first_wins)
+        silver, touched = lake.silver(table), Scope.of(batch)
+        incoming = valid_rows(batch, table).withColumn(INGESTED_AT, utc_now())
+        # Only snapshots that are merged with stored rows need staging, so new ones go apart.
+        known = silver.stored_among(touched)
+        new = touched - known
+        for snapshots in [known, new] if known and new else [touched]:
+            silver.update(snapshots.select(incoming), snapshots, first_wins, arranged=True)
         raw_counts = touched.select(receipts.add(batch, batch_id))
         store_metrics(lake, raw_counts.withColumn("table_name", F.lit(table)), {table: touched})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,9 @@ from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
 from staylake.sources.partitions import replace_partitions
 from staylake.sources.scope import Scope
-from tests.builders import WINTER, cities, csv_text, night, raw, raw_rows, write_landing
+from staylake.streaming.jobs import silver_stream
+from staylake.streaming.replay import replay
+from tests.builders import SPRING, WINTER, cities, csv_text, night, raw, raw_rows, write_landing
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 NIGHTS = [night(1, 0, 80), night(1, 1, 90), night(1, 0, 70)]
@@ -137,3 +140,11 @@ def test_a_dirty_calendar_is_cleaned_alike_in_shares(spark, messy_folder, monkey
     nights = catalog.all_queries()["clean_calendar"](spark, messy_folder)
     assert "REPARTITION_BY_NUM" in plan_of(nights)
     assert_matches_sql(nights, statement("clean_calendar"), messy_folder)
+
+
+def test_a_stream_stages_only_the_snapshots_that_it_has_stored(spark, lake, silver_writes):
+    spring = [night(1, day, 60, snapshot_date=SPRING) for day in range(2)]
+    records = raw(spark, "calendar", *NIGHTS, night(1, 2, 50), *spring)
+    replay(records, "raw_calendar", ["row_id"], partial(silver_stream, lake, table="calendar"), 2)
+    assert silver_writes == [(1, 2), (1, 3), (1, 2)]
+    assert rows_of(lake.silver("calendar").read(), "row_id") == [(1,), (2,), (4,), (5,), (6,)]
