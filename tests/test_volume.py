@@ -148,3 +148,9 @@ def test_a_stream_stages_only_the_snapshots_that_it_has_stored(spark, lake, silv
     replay(records, "raw_calendar", ["row_id"], partial(silver_stream, lake, table="calendar"), 2)
     assert silver_writes == [(1, 2), (1, 3), (1, 2)]
     assert rows_of(lake.silver("calendar").read(), "row_id") == [(1,), (2,), (4,), (5,), (6,)]
+
+
+def test_runs_of_a_large_calendar_are_found_in_the_tasks_that_clean_it(spark, large_calendar):
+    runs = catalog.all_queries()["open_stay_runs"](spark, large_calendar)
+    assert _shuffles(runs) == 1
+    assert_matches_sql(runs, statement("open_stay_runs"), large_calendar)
