@@ -25,7 +25,7 @@ from staylake.sources.scope import Scope
 from staylake.streaming.jobs import silver_stream
 from staylake.streaming.replay import replay
 from tests.builders import SPRING, WINTER, cities, csv_text, night, raw, raw_rows, write_landing
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of, scans_of
 
 NIGHTS = [night(1, 0, 80), night(1, 1, 90), night(1, 0, 70)]
 SHARE = 100
@@ -154,3 +154,10 @@ def test_runs_of_a_large_calendar_are_found_in_the_tasks_that_clean_it(spark, la
     runs = catalog.all_queries()["open_stay_runs"](spark, large_calendar)
     assert _shuffles(runs) == 1
     assert_matches_sql(runs, statement("open_stay_runs"), large_calendar)
+
+
+def test_a_large_calendar_is_reconciled_without_a_hash_table_of_nights(spark, large_calendar):
+    report = catalog.all_queries()["listing_reconciliation"](spark, large_calendar)
+    assert "min_by" not in plan_of(report)
+    assert scans_of(report, "listing_id") == 2
+    assert_matches_sql(report, statement("listing_reconciliation"), large_calendar)
