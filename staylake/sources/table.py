@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,6 +17,7 @@ from staylake.operators.shares import in_ranges
 from staylake.sources.filesystem import FileSystem, WorkFolder
 from staylake.sources.partitions import folders, replace_partitions
 from staylake.sources.scope import Scope, limited_to
+from staylake.sources.splits import in_small_splits
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -39,7 +40,8 @@ class Table:
     ``derived`` gives the SQL of partition columns that follow from the others. They exist only in
     the folder names; writers and readers never see them.
 
-    With ``rows_per_task``, staged rows are published in ranges of about that many rows.
+    With ``rows_per_task``, staged rows are published in ranges of about that many rows, and a task
+    reads only a few such files.
     """
 
     def __init__(
@@ -71,12 +73,11 @@ class Table:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}: run the job that stores it first")
         schema = self._stored_schema()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
         values = [self._stored_value(field) for field in schema if field.name not in self._derived]
         if scope is not None and self._has_folders_for(scope):
             paths = filter(self._files.exists, folders(self.path, self.partition_by, scope))
-            return reader.parquet(*paths).selectExpr(*values)
-        return limited_to(reader.parquet(self.path).selectExpr(*values), scope)
+            return self._scan(schema, *paths).selectExpr(*values)
+        return limited_to(self._scan(schema, self.path).selectExpr(*values), scope)
 
     def partitions_of(self, rows: DataFrame) -> Scope:
         """The partitions in which ``rows`` belong."""
@@ -169,6 +170,12 @@ class Table:
                 staged.append(self.read(entered))
             self._commit(staging, changed)
 
+    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
+        def read(reader: DataFrameReader) -> DataFrame:
+            return reader.schema(schema).option("basePath", self.path).parquet(*paths)
+
+        return in_small_splits(self.spark, read) if self._rows_per_task else read(self.spark.read)
+
     @contextmanager
     def _writing(self) -> Iterator[None]:
         with self._lock:

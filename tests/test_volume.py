@@ -161,3 +161,28 @@ def test_a_large_calendar_is_reconciled_without_a_hash_table_of_nights(spark, la
     assert "min_by" not in plan_of(report)
     assert scans_of(report, "listing_id") == 2
     assert_matches_sql(report, statement("listing_reconciliation"), large_calendar)
+
+
+@pytest.fixture
+def full_splits(settings) -> None:
+    """Splits are filled as for a large table, each file counting as 4 MB."""
+    settings("spark.sql.files.minPartitionNum", "1")
+    settings("spark.sql.files.openCostInBytes", "4m")
+
+
+def _files_per_task(rows: DataFrame) -> list[int]:
+    placed = rows.select(F.spark_partition_id().alias("task"), F.input_file_name()).distinct()
+    return [count for _, count in placed.groupBy("task").count().collect()]
+
+
+@pytest.mark.parametrize(("split", "files"), [("128MB", 4), ("8m", 2)])
+def test_a_task_reads_few_files_of_a_stored_calendar(
+    spark, lake, small_shares, full_splits, settings, split, files
+):
+    settings("spark.sql.files.maxPartitionBytes", split)
+    silver.store_silver(lake, {"calendar": raw(spark, "calendar", *_many_nights())})
+    nights = lake.silver("calendar").read()
+    assert max(_files_per_task(nights)) == files
+    assert sorted(row.row_id for row in nights.collect()) == list(range(1, 1001))
+    assert nights.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
