@@ -12,8 +12,13 @@ from staylake.plans.concurrency import concurrently
 from staylake.plans.gold import stored_gold
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope, limited_to
+from staylake.sources.scratch import cached
 from staylake.warehouse import data_tests, marts
-from staylake.warehouse.enriched import enriched_from_star, with_properties
+from staylake.warehouse.enriched import (
+    enriched_from_star,
+    with_hosts_and_locations,
+    with_properties,
+)
 from staylake.warehouse.staging import staged
 
 NEIGHBOURHOOD_MART = "mart_neighbourhood_summary"
@@ -55,7 +60,8 @@ def run_models(lake: Lake, snapshots: Scope | None = None) -> list[Model]:
     """Register the six views, and store the two marts and the monitoring table.
 
     No row of these tables depends on another snapshot, so given ``snapshots`` are all that is read
-    and replaced. Without them the tables are built anew.
+    and replaced. Without them the tables are built anew. The marts share their largest join, that
+    of facts and properties.
     """
     views = register_views(lake)
 
@@ -67,14 +73,16 @@ def run_models(lake: Lake, snapshots: Scope | None = None) -> list[Model]:
         table.replace(rows, snapshots)
         return _named(Model(name, schema_name, "table", table.read()))
 
-    facts = view("stg_fact_listings")
-    listings = with_properties(facts, view("stg_dim_property"))
-    tables = [
-        (NEIGHBOURHOOD_MART, "gold", marts.neighbourhood_mart(view("int_listing_enriched"))),
-        (HOST_MART, "gold", marts.host_mart(listings, view("stg_dim_host"))),
-        (FACT_COMPLETENESS, "monitoring", marts.fact_completeness(facts)),
-    ]
-    stored = concurrently(lake.spark, [partial(store, *table) for table in tables])
+    facts, hosts = view("stg_fact_listings"), view("stg_dim_host")
+    joined = with_properties(facts, view("stg_dim_property"))
+    with cached(joined.select(*marts.LISTING_COLUMNS)) as listings:
+        enriched = with_hosts_and_locations(listings, hosts, view("stg_dim_location"))
+        tables = [
+            (NEIGHBOURHOOD_MART, "gold", marts.neighbourhood_mart(enriched)),
+            (HOST_MART, "gold", marts.host_mart(listings, hosts)),
+            (FACT_COMPLETENESS, "monitoring", marts.fact_completeness(facts)),
+        ]
+        stored = concurrently(lake.spark, [partial(store, *table) for table in tables])
     return [*views.values(), *stored]
 
 

@@ -53,15 +53,21 @@ _COLUMNS = [*SNAPSHOT, *_FROM_FACT, *_FROM_PROPERTY, *_FROM_HOST, *_FROM_LOCATIO
 
 def with_properties(facts: DataFrame, properties: DataFrame) -> DataFrame:
     """Each fact with the attributes of its property."""
-    return _attach(facts, properties, "property_key", _FROM_PROPERTY)
+    return _attach(facts, _never_broadcast(properties), "property_key", _FROM_PROPERTY)
+
+
+def with_hosts_and_locations(facts: DataFrame, hosts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each fact with the attributes of its host and its location."""
+    rows = _attach(facts, _never_broadcast(hosts), "host_key", _FROM_HOST)
+    return _attach(rows, locations, "location_key", _FROM_LOCATION)
 
 
 def enriched_from_star(
     facts: DataFrame, properties: DataFrame, hosts: DataFrame, locations: DataFrame
 ) -> DataFrame:
     """One wide row per fact. A missing dimension key leaves that dimension's columns null."""
-    rows = _attach(with_properties(facts, properties), hosts, "host_key", _FROM_HOST)
-    return _attach(rows, locations, "location_key", _FROM_LOCATION).select(*_COLUMNS)
+    rows = with_properties(facts, properties)
+    return with_hosts_and_locations(rows, hosts, locations).select(*_COLUMNS)
 
 
 def enriched_sql(staging_schema: str) -> str:
@@ -91,6 +97,11 @@ def hosted_listings(
     return _attach(grain, star.host_dimension(listings), "host_key", _FROM_HOST)
 
 
+def _never_broadcast(dimension: DataFrame) -> DataFrame:
+    """By the size of their files, Spark would broadcast a million rows that take hundreds of MB."""
+    return dimension.hint("merge")
+
+
 def _attach(rows: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     match = [*SNAPSHOT, key]
     return skew_join(rows, dimension.select(*match, *columns), match, "left")

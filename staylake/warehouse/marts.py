@@ -20,6 +20,21 @@ ROOM_TYPE_COUNTS = {
     "shared_room_listings": "Shared room",
 }
 
+# What the two marts need of a fact and its property.
+LISTING_COLUMNS = [
+    *SNAPSHOT,
+    "host_key",
+    "location_key",
+    "city",
+    "neighbourhood",
+    "review_scores_rating",
+    "review_scores_cleanliness",
+    "number_of_reviews",
+    "availability_365",
+    "room_type",
+    "accommodates",
+]
+
 _HOST_PROFILE = [
     "host_id",
     "host_name",

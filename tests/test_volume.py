@@ -15,13 +15,15 @@ from staylake import catalog
 from staylake.crosscheck import statement
 from staylake.ingestion.marks import UPLOADED
 from staylake.ingestion.registry import Registry
-from staylake.plans import silver
+from staylake.plans import silver, warehouse
+from staylake.plans.gold import build_gold
 from staylake.plans.refresh import refresh_pending
 from staylake.schema import ROWS_PER_TASK, SOURCE_COLUMNS, TABLES
 from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
 from staylake.sources.partitions import replace_partitions
 from staylake.sources.scope import Scope
+from staylake.sources.table import Table
 from staylake.streaming.jobs import silver_stream
 from staylake.streaming.replay import replay
 from tests.builders import SPRING, WINTER, cities, csv_text, night, raw, raw_rows, write_landing
@@ -186,3 +188,23 @@ def test_a_task_reads_few_files_of_a_stored_calendar(
     assert sorted(row.row_id for row in nights.collect()) == list(range(1, 1001))
     assert nights.sparkSession is spark
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_the_marts_share_one_join_of_facts_and_properties(spark, lake, monkeypatch):
+    listings = raw(spark, "listings", *({"id": n, "host_id": 7, "accommodates": n} for n in (1, 2)))
+    silver.store_silver(lake, {"listings": listings})
+    build_gold(lake, cities(spark))
+    plans, replace = {}, Table.replace
+
+    def recorded(table: Table, rows: DataFrame, scope: Scope | None) -> None:
+        plans[Path(table.path).name] = plan_of(rows)
+        replace(table, rows, scope)
+
+    monkeypatch.setattr(Table, "replace", recorded)
+    warehouse.run_models(lake)
+    for name in (warehouse.NEIGHBOURHOOD_MART, warehouse.HOST_MART):
+        assert "InMemoryRelation" in plans[name]
+        assert rows_of(lake.mart(name).read(), "total_listings") == [(2,)]
+    assert rows_of(lake.mart(warehouse.HOST_MART).read(), "max_accommodates") == [(2,)]
+    view = plan_of(spark.table("int_listing_enriched"))
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", view)) == 2
