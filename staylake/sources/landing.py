@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from staylake.schema import INPUT_SCHEMAS, TABLES
 from staylake.sources.filesystem import FileSystem
+from staylake.sources.splits import in_small_splits
+
+_READ_IN_SMALL_SPLITS = {"raw_calendar"}
 
 
 class Landing:
@@ -21,7 +24,13 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """Any input table, as it is stored."""
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+
+        def read(reader: DataFrameReader) -> DataFrame:
+            return reader.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+
+        if name in _READ_IN_SMALL_SPLITS:
+            return in_small_splits(self.spark, read)
+        return read(self.spark.read)
 
     def raw(self, table: str) -> DataFrame:
         """The landed records of ``listings``, ``calendar`` or ``reviews``."""

@@ -21,6 +21,7 @@ from staylake.plans.refresh import refresh_pending
 from staylake.schema import ROWS_PER_TASK, SOURCE_COLUMNS, TABLES
 from staylake.silver.cleaning import arranged_without_repeats, valid_rows
 from staylake.sources import bronze
+from staylake.sources.landing import Landing
 from staylake.sources.partitions import replace_partitions
 from staylake.sources.scope import Scope
 from staylake.sources.table import Table
@@ -208,3 +209,15 @@ def test_the_marts_share_one_join_of_facts_and_properties(spark, lake, monkeypat
     assert rows_of(lake.mart(warehouse.HOST_MART).read(), "max_accommodates") == [(2,)]
     view = plan_of(spark.table("int_listing_enriched"))
     assert len(re.findall(r"\(\d+\) SortMergeJoin", view)) == 2
+
+
+def _landed_in_twelve_files(spark, folder: Path, table: str) -> DataFrame:
+    records = raw(spark, table, *({"id": n, **night(n, 0, 80)} for n in range(120)))
+    records.coalesce(1).write.option("maxRecordsPerFile", 10).save(f"{folder}/raw_{table}.parquet")
+    return Landing(spark, str(folder)).raw(table)
+
+
+def test_a_task_reads_few_files_of_a_landed_calendar(spark, tmp_path, full_splits):
+    nights = _landed_in_twelve_files(spark, tmp_path, "calendar")
+    assert _files_per_task(nights) == [4, 4, 4]
+    assert nights.count() == 120
