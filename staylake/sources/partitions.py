@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +47,12 @@ def folders(root: str, partition_by: Sequence[str], scope: Scope) -> Iterator[st
 
 
 def replace_partitions(
-    rows: DataFrame, root: str, partition_by: Sequence[str], scope: Scope, file_format: str
+    rows: DataFrame,
+    root: str,
+    partition_by: Sequence[str],
+    scope: Scope,
+    file_format: str,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Make ``rows`` the whole content of the folders in ``scope``.
 
@@ -58,7 +63,7 @@ def replace_partitions(
     watch = _watch_partitions if len(scope.columns) == len(partition_by) else _watch_below
     untouched = watch(spark, members)
     writer = rows.write.format(file_format).option("partitionOverwriteMode", "dynamic")
-    writer.save(root, mode="overwrite", partitionBy=list(partition_by))
+    writer.save(root, mode="overwrite", partitionBy=list(partition_by), **(options or {}))
     for folder in untouched():
         rows.drop(*partition_by).limit(0).write.save(folder, file_format, "overwrite")
 

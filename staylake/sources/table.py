@@ -26,6 +26,8 @@ _SCOPE_FILE = "_scope.json"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 _CATALOG_COMMENT = "An external table of a staylake lake"
+# Snappy, the default, barely shrinks ids and hashed keys, which make up most of these tables.
+_FILE_OPTIONS = {"compression": "zstd"}
 
 
 class Table:
@@ -111,7 +113,8 @@ class Table:
         """Add ``rows``."""
         with self._writing():
             self._extend_schema(rows)
-            self._arranged(rows).write.parquet(self.path, "append", self.partition_by)
+            writer = self._arranged(rows).write.options(**_FILE_OPTIONS)
+            writer.parquet(self.path, "append", self.partition_by)
 
     def replace(self, rows: DataFrame, scope: Scope | None, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content of ``scope``, or of the table if there is none.
@@ -232,13 +235,15 @@ class Table:
             return
         if self.partition_by:
             laid_out = self._located(rows) if arranged else self._arranged(rows)
-            replace_partitions(laid_out, self.path, self.partition_by, scope, "parquet")
+            replace_partitions(
+                laid_out, self.path, self.partition_by, scope, "parquet", _FILE_OPTIONS
+            )
         else:
             self._write_all(rows)
 
     def _write_all(self, rows: DataFrame) -> None:
         writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", self.partition_by)
+        writer.options(**_FILE_OPTIONS).parquet(self.path, "overwrite", self.partition_by)
         self._extend_schema(rows)
 
     def _has_folders_for(self, scope: Scope) -> bool:

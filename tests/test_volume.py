@@ -221,3 +221,10 @@ def test_a_task_reads_few_files_of_a_landed_calendar(spark, tmp_path, full_split
     nights = _landed_in_twelve_files(spark, tmp_path, "calendar")
     assert _files_per_task(nights) == [4, 4, 4]
     assert nights.count() == 120
+
+
+def test_every_layer_of_a_load_is_stored_with_zstd(spark, lake):
+    Registry(lake).mark(Scope.snapshots(("aria", WINTER)), UPLOADED)
+    assert refresh_pending(lake, cities(spark), _all_tables(spark)).completed
+    files = [pq.read_metadata(path) for path in Path(lake.root).rglob("part-*")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
