@@ -13,9 +13,11 @@ from staylake.functions.keys import surrogate_key
 from staylake.functions.parsing import to_decimal, to_flag, to_id, to_integer, to_percent
 from staylake.gold.pricing import price_tier, with_gold_price
 from staylake.operators.dedup import first_per_key
-from staylake.schema import SNAPSHOT
+from staylake.operators.shares import in_ranges
+from staylake.schema import ROWS_PER_TASK, SNAPSHOT
 
-GOLD_TABLES = ["dim_date", "dim_host", "dim_location", "dim_property", "fact_listings"]
+GRAIN_TABLES = ["dim_property", "fact_listings"]
+GOLD_TABLES = ["dim_date", "dim_host", "dim_location", *GRAIN_TABLES]
 UNKNOWN_COUNTRY = "unknown"
 
 _HOST_ATTRIBUTES = [
@@ -84,17 +86,29 @@ def with_city(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
 
 
 def listing_grain(
-    listings: DataFrame, prices: DataFrame | None = None, cities: DataFrame | None = None
+    listings: DataFrame,
+    prices: DataFrame | None = None,
+    cities: DataFrame | None = None,
+    *,
+    arranged: bool = False,
 ) -> DataFrame:
     """Clean listings with their gold price, typed measures and the keys of all four dimensions.
 
     ``prices`` are the calendar's, if there is one. The property dimension and the fact table are
     both projections of these rows. As in the location dimension, ``country`` belongs to the
     neighbourhood and is null without one.
+
+    ``arranged`` counts the listings at once and lays them out in sorted ranges, ready to be stored.
+    The keys don't compress, so they are added after that shuffle.
     """
     priced = with_gold_price(listings, prices).withColumnsRenamed(
         {"id": "listing_id", "name": "listing_name", "neighbourhood_cleansed": "neighbourhood"}
     )
+    rows = with_city(priced, cities)
+    if arranged:
+        order = [*SNAPSHOT, "listing_id"]
+        ranges = in_ranges(rows, order, listings.count(), ROWS_PER_TASK["listings"])
+        rows = ranges.sortWithinPartitions(*order)
     listing_key = surrogate_key("listing_id", "snapshot_date")
     derived = {
         "fact_key": listing_key,
@@ -107,7 +121,7 @@ def listing_grain(
         **{name: to_integer(name) for name in _TEXT_MEASURES},
     }
     kept = dict.fromkeys([*_PROPERTY_COLUMNS, *_FACT_COLUMNS, "country"])
-    return with_city(priced, cities).withColumns(derived).select(*_snapshot_as_text(), *kept)
+    return rows.withColumns(derived).select(*_snapshot_as_text(), *kept)
 
 
 def star_tables(

@@ -24,9 +24,9 @@ def build_gold(lake: Lake, cities: DataFrame, snapshots: Scope | None = None) ->
     if lake.silver("calendar").exists():
         prices = calendar_prices(lake.silver("calendar").read(snapshots))
 
-    with cached(star.listing_grain(listings, prices, cities)) as grain:
+    with cached(star.listing_grain(listings, prices, cities, arranged=True)) as grain:
         stores = [
-            partial(lake.gold(table).replace, rows, snapshots)
+            partial(lake.gold(table).replace, rows, snapshots, arranged=table in star.GRAIN_TABLES)
             for table, rows in star.star_tables(listings, grain, cities).items()
         ]
         built, *_ = concurrently(lake.spark, [partial(Scope.of, listings), *stores])

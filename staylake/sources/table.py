@@ -128,7 +128,7 @@ class Table:
 
         with self._writing():
             if scope is None:
-                self._write_all(rows)
+                self._write_all(rows, arranged)
             elif self._has_folders_for(scope):
                 self._write(rows, scope, arranged)
             else:
@@ -241,8 +241,9 @@ class Table:
         else:
             self._write_all(rows)
 
-    def _write_all(self, rows: DataFrame) -> None:
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "static")
+    def _write_all(self, rows: DataFrame, arranged: bool = False) -> None:
+        laid_out = self._located(rows) if arranged else self._arranged(rows)
+        writer = laid_out.write.option("partitionOverwriteMode", "static")
         writer.options(**_FILE_OPTIONS).parquet(self.path, "overwrite", self.partition_by)
         self._extend_schema(rows)
 

@@ -228,3 +228,20 @@ def test_every_layer_of_a_load_is_stored_with_zstd(spark, lake):
     assert refresh_pending(lake, cities(spark), _all_tables(spark)).completed
     files = [pq.read_metadata(path) for path in Path(lake.root).rglob("part-*")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("snapshots", [None, Scope.snapshots(("aria", WINTER))])
+def test_facts_and_properties_are_stored_from_the_same_ranges(spark, lake, monkeypatch, snapshots):
+    monkeypatch.setitem(ROWS_PER_TASK, "listings", SHARE)
+    listings = raw(spark, "listings", *({"id": n} for n in range(900)))
+    silver.store_silver(lake, {"listings": listings})
+    build_gold(lake, cities(spark), snapshots)
+
+    def files(table: str) -> list[list[int]]:
+        paths = Path(lake.gold(table).path).rglob("part-*")
+        return sorted(pq.read_table(path)["listing_id"].to_pylist() for path in paths)
+
+    facts = files("fact_listings")
+    assert facts == files("dim_property")
+    assert max(map(len, facts)) <= 2 * SHARE
+    assert [listing for file in facts for listing in file] == list(range(900))
