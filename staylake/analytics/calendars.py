@@ -80,7 +80,8 @@ def weekend_premium(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 
 def open_runs(calendar: DataFrame) -> DataFrame:
     """The stretches of consecutive open nights, and whether each meets its minimum stay."""
-    in_order = Window.partitionBy(*_LISTING).orderBy("date")
+    # Cleaning leaves a large calendar sorted by id first, so this order takes no second sort.
+    in_order = Window.partitionBy("listing_id", *SNAPSHOT).orderBy("date")
     # Within a stretch, the date and the count of open nights so far rise in step.
     stretch = F.unix_date("date") - F.row_number().over(in_order)
     nights = F.count("*")

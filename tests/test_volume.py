@@ -245,3 +245,9 @@ def test_facts_and_properties_are_stored_from_the_same_ranges(spark, lake, monke
     assert facts == files("dim_property")
     assert max(map(len, facts)) <= 2 * SHARE
     assert [listing for file in facts for listing in file] == list(range(900))
+
+
+def test_the_nights_of_a_large_calendar_are_sorted_once_for_their_runs(spark, large_calendar):
+    runs = catalog.all_queries()["open_stay_runs"](spark, large_calendar)
+    assert len(re.findall(r"\(\d+\) Sort\b", plan_of(runs))) == 1
+    assert rows_of(runs, "nights", "total_price") == [(5, 410)] * 200
