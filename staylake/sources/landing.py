@@ -8,7 +8,7 @@ from staylake.schema import INPUT_SCHEMAS, TABLES
 from staylake.sources.filesystem import FileSystem
 from staylake.sources.splits import in_small_splits
 
-_READ_IN_SMALL_SPLITS = {"raw_calendar"}
+_READ_IN_SMALL_SPLITS = {f"raw_{table}" for table in TABLES}
 
 
 class Landing:

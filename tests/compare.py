@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -22,6 +23,9 @@ _DUCKDB_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
 }
 
+# All threads share stdout, and concurrent steps may ask for their plans at once.
+_STDOUT_LOCK = threading.Lock()
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples. Null comes first."""
@@ -31,7 +35,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text. It is the final one if ``result`` has been collected."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

@@ -251,3 +251,10 @@ def test_the_nights_of_a_large_calendar_are_sorted_once_for_their_runs(spark, la
     runs = catalog.all_queries()["open_stay_runs"](spark, large_calendar)
     assert len(re.findall(r"\(\d+\) Sort\b", plan_of(runs))) == 1
     assert rows_of(runs, "nights", "total_price") == [(5, 410)] * 200
+
+
+@pytest.mark.parametrize("table", ["listings", "reviews"])
+def test_a_task_sorts_few_files_of_landed_listings_or_reviews(spark, tmp_path, full_splits, table):
+    records = valid_rows(_landed_in_twelve_files(spark, tmp_path, table), table)
+    assert _files_per_task(records) == [4, 4, 4]
+    assert records.count() == 120
