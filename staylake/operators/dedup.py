stream_bronze_to_silver: count each batch in one pass

Symptom: A batch was read up to eight times: for its snapshots, for its receipts, and for the census, range sampling and shuffle of each of two writes.
Evidence: On 10.8 million raw rows the query read 133.9 million rows in 151 scans and 212 stages, with 484 s of task CPU, 400 MB shuffled and at most 101 MB in a task.
Fix: One histogram of the batch now gives its snapshots, exact row counts, hot ids and range borders, so only the writes read it again. A write of over 200 tasks still lets Spark sample its borders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4276 -> 3493 s, shuffle 3.79 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 13.48 -> 7.65 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 22825 -> 11818 s, shuffle 23.03 -> 23.06 GB, spill 4.38 -> 4.66 GB, read 82.89 -> 48.72 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 5301 -> 3198 s, shuffle 3.71 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 14.06 -> 8.00 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from staylake.functions.columns import ColumnOrName, quoted
-from staylake.operators.shares import in_ranges, task_count
+from staylake.operators.histograms import Histogram
+from staylake.operators.shares import TASK, in_ranges, task_count
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 _DAYS_PER_BLOCK = 8
@@ -33,16 +34,24 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def first_per_key_in_ranges(
-    rows: DataFrame, group: Sequence[str], key: Sequence[str], order: str, rows_per_task: int
+    rows: DataFrame,
+    group: Sequence[str],
+    key: Sequence[str],
+    order: str,
+    rows_per_task: int,
+    histogram: Histogram | None = None,
 ) -> DataFrame:
     """:func:`first_per_key` for rows that are stored next: in even ranges, each sorted by ``key``.
 
     One shuffle both brings the copies together and lays the rows out. Ranges are cut between values
-    of ``group``, the leading columns of the key. The rows are counted at once to size the tasks.
+    of ``group``, the leading columns of the key. Without their ``histogram`` over these columns,
+    the rows are counted at once to size the tasks, and read once more for the borders.
     """
-    census = _Census.of(rows, group, rows_per_task)
-    ranges = in_ranges(census.thinned(rows, key, order), group, census.count, rows_per_task)
-    return _first_in_place(ranges, key, order).sortWithinPartitions(*key)
+    census = _Census.of(rows, group, rows_per_task, histogram)
+    thinned = census.thinned(rows, key, order)
+    ranges = in_ranges(thinned, group, census.count, rows_per_task, histogram)
+    placed_key = [*key, TASK] if TASK in ranges.columns else key
+    return _first_in_place(ranges, placed_key, order).drop(TASK).sortWithinPartitions(*key)
 
 
 def first_per_key_in_groups(
@@ -107,7 +116,16 @@ class _Census:
     crowded: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], rows_per_task: int) -> _Census:
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        rows_per_task: int,
+        histogram: Histogram | None = None,
+    ) -> _Census:
+        if histogram is not None:
+            hashes = histogram.crowd_hashes
+            return cls(histogram.size, F.xxhash64(*group).isin(hashes) if hashes else None)
         bucket = F.pmod(F.xxhash64(*group), F.lit(_CENSUS_BUCKETS))
         sizes = dict(rows.groupBy(bucket).count().collect())
         count = sum(sizes.values())

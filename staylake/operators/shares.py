@@ -10,9 +10,19 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylake.operators.histograms import Histogram
+from staylake.operators.joins import MAX_BROADCAST_ROWS
+from staylake.sources.literals import typed_frame
+
+TASK = "_task"
 
 # To keep idle cores busy, a task's share is cut into at most this many.
 _MAX_CUTS = 8
+# For more tasks than this, Spark buffers the rows that it shuffles, and a task number on each would
+# take memory. It also bounds the ranges that a row is compared with.
+_MAX_NUMBERED_TASKS = 200
 
 
 def task_count(spark: SparkSession, count: int, rows_per_task: int) -> int:
@@ -21,6 +31,39 @@ def task_count(spark: SparkSession, count: int, rows_per_task: int) -> int:
     return max(1, ceil(needed), min(int(needed * _MAX_CUTS), spark.sparkContext.defaultParallelism))
 
 
-def in_ranges(rows: DataFrame, columns: Sequence[str], count: int, rows_per_task: int) -> DataFrame:
-    """About ``count`` rows, cut into even ranges of ``columns``. Equal values stay together."""
-    return rows.repartitionByRange(task_count(rows.sparkSession, count, rows_per_task), *columns)
+def in_ranges(
+    rows: DataFrame,
+    columns: Sequence[str],
+    count: int,
+    rows_per_task: int,
+    histogram: Histogram | None = None,
+) -> DataFrame:
+    """About ``count`` rows, cut into even ranges of ``columns``. Equal values stay together.
+
+    To find the borders, Spark computes all rows one more time. Their ``histogram`` saves that,
+    unless the tasks are very many. The rows then gain the column :data:`TASK`, by which the next
+    step must also group to avoid a shuffle.
+    """
+    tasks = task_count(rows.sparkSession, count, rows_per_task)
+    # One more column makes the rows wider, so that many more tasks share them.
+    numbered_tasks = tasks + ceil(tasks / len(rows.columns))
+    if histogram is not None and tasks > 1 and numbered_tasks <= _MAX_NUMBERED_TASKS:
+        ranges = list(histogram.ranges(numbered_tasks))
+        if len(ranges) <= MAX_BROADCAST_ROWS:
+            return _with_task(rows, columns, ranges).repartitionById(numbered_tasks, TASK)
+    return rows.repartitionByRange(tasks, *columns)
+
+
+def _with_task(rows: DataFrame, columns: Sequence[str], ranges: Sequence[tuple]) -> DataFrame:
+    """Add the task of each row's range. A row outside all ranges goes to the first task."""
+    *partition, (id_column, id_type) = rows.select(*columns).dtypes
+    types = {f"_range_{name}": data_type for name, data_type in partition}
+    types |= {"_low": id_type, "_high": id_type}
+    flat = [(*values, low, high, task) for values, low, high, task in ranges]
+    lookup = typed_frame(rows.sparkSession, types | {TASK: "int"}, flat)
+    inside = [
+        *(F.col(name).eqNullSafe(F.col(f"_range_{name}")) for name, _ in partition),
+        F.isnull("_low") | (F.col(id_column) >= F.col("_low")),
+        F.isnull("_high") | (F.col(id_column) < F.col("_high")),
+    ]
+    return rows.join(F.broadcast(lookup), inside, "left").drop(*types).fillna({TASK: 0})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.dedup import first_per_key, first_per_key_in_groups, first_per_key_in_ranges
 from staylake.operators.frames import columns_first, labelled_union, with_computed_once
+from staylake.operators.histograms import Histogram
 from staylake.operators.joins import skew_join
 from staylake.schema import ROWS_PER_TASK, SNAPSHOT, SOURCE_COLUMNS
 from staylake.silver.rules import RULES
@@ -52,14 +53,31 @@ def without_repeats(valid: DataFrame, table: str) -> DataFrame:
     return columns_first(kept, silver_key(table))
 
 
-def arranged_without_repeats(valid: DataFrame, table: str) -> DataFrame:
-    """The rows of :func:`without_repeats`, laid out as the files of a silver table hold them."""
-    key = silver_key(table)
-    group = [*SNAPSHOT, RULES[table].key[0]]
-    kept = first_per_key_in_ranges(valid, group, key, "row_id", ROWS_PER_TASK[table])
+def arranged_without_repeats(
+    valid: DataFrame, table: str, histogram: Histogram | None = None
+) -> DataFrame:
+    """The rows of :func:`without_repeats`, laid out as the files of a silver table hold them.
+
+    Given their ``histogram``, the rows needn't be read to plan that layout.
+    """
+    key, group = silver_key(table), _snapshot_and_id(table)
+    kept = first_per_key_in_ranges(valid, group, key, "row_id", ROWS_PER_TASK[table], histogram)
     return columns_first(kept, key)
 
 
+def id_histogram(typed: DataFrame, table: str) -> Histogram:
+    """Count typed rows by snapshot, and see how they spread over their ids."""
+    return Histogram.of(typed, _snapshot_and_id(table), ROWS_PER_TASK[table])
+
+
+def raw_histogram(raw: DataFrame, table: str) -> Histogram:
+    """Count all raw rows by snapshot, and see how the valid ones spread over their ids."""
+    rules = RULES[table]
+    checked = {check.column: rules.values[check.column] for check in rules.checks}
+    valid_id = F.when(rules.rejection.isNull(), F.col(rules.key[0]))
+    return id_histogram(raw.withColumns(checked).withColumn(rules.key[0], valid_id), table)
+
+
 def clean(raw: DataFrame, table: str) -> DataFrame:
     """The silver rows of a raw table: typed, valid, and one per snapshot and key."""
     return without_repeats(valid_rows(raw, table), table)
@@ -79,6 +97,10 @@ def rejected(raw: Mapping[str, DataFrame]) -> DataFrame:
     return labelled_union(dropped, "table_name")
 
 
+def _snapshot_and_id(table: str) -> list[str]:
+    return [*SNAPSHOT, RULES[table].key[0]]
+
+
 def _rejected(raw: DataFrame, table: str) -> DataFrame:
     key, names = silver_key(table), SOURCE_COLUMNS[table]
     repeated_keys = (

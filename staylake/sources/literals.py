@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,15 @@ def text_frame(
     return spark.createDataFrame(pa.table(arrays, names=list(columns)))
 
 
+def typed_frame(
+    spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence[object]]
+) -> DataFrame:
+    """A frame of texts, dates and whole numbers, given the SQL type of each column."""
+    texts = ([None if value is None else str(value) for value in row] for row in rows)
+    values = [F.col(name).cast(data_type) for name, data_type in types.items()]
+    return text_frame(spark, list(types), texts).select(*values)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, which Spark drops from any plan that it is part of."""
     nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")

@@ -7,6 +7,8 @@ tables, of which a batch works on only the snapshots or key buckets that it touc
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,11 +18,18 @@ from staylake.gold import star
 from staylake.gold.pricing import deduplicated_prices, with_gold_price
 from staylake.ingestion.marks import decisive_marks
 from staylake.ingestion.registry import Registry
+from staylake.operators.histograms import ROWS, Histogram
 from staylake.plans.history import PROPERTY_HISTORY, replace_versions
 from staylake.plans.silver import INGESTED_AT, store_metrics
 from staylake.plans.warehouse import NEIGHBOURHOOD_MART
 from staylake.schema import SNAPSHOT
-from staylake.silver.cleaning import arranged_without_repeats, valid_rows, without_repeats
+from staylake.silver.cleaning import (
+    arranged_without_repeats,
+    id_histogram,
+    raw_histogram,
+    valid_rows,
+    without_repeats,
+)
 from staylake.sources.lake import Lake
 from staylake.sources.scope import Scope
 from staylake.sources.scratch import checkpointed
@@ -43,19 +52,23 @@ def silver_stream(lake: Lake, raw: DataFrame, table: str) -> DataStreamWriter:
     stream = f"silver_{table}"
     receipts = RunningCounts(lake.stream_table(stream, "receipts", []), SNAPSHOT, "raw_row_count")
 
-    def first_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def first_wins(histogram: Histogram, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.unionByName(incoming, allowMissingColumns=True)
-        return arranged_without_repeats(both, table)
+        return arranged_without_repeats(both, table, id_histogram(stored, table) + histogram)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        silver, touched = lake.silver(table), Scope.of(batch)
+        # Every action on a batch reads all its rows and columns, so it is counted only once.
+        histogram = raw_histogram(batch, table)
+        tallies = histogram.tallies(lake.spark)
+        silver, touched = lake.silver(table), Scope.of(tallies)
         incoming = valid_rows(batch, table).withColumn(INGESTED_AT, utc_now())
         # Only snapshots that are merged with stored rows need staging, so new ones go apart.
         known = silver.stored_among(touched)
         new = touched - known
         for snapshots in [known, new] if known and new else [touched]:
-            silver.update(snapshots.select(incoming), snapshots, first_wins, arranged=True)
-        raw_counts = touched.select(receipts.add(batch, batch_id))
+            combine = partial(first_wins, histogram.within(snapshots))
+            silver.update(snapshots.select(incoming), snapshots, combine, arranged=True)
+        raw_counts = touched.select(receipts.add(tallies, batch_id, weight=ROWS))
         store_metrics(lake, raw_counts.withColumn("table_name", F.lit(table)), {table: touched})
 
     return for_each_batch(raw, lake, stream, apply)

@@ -50,10 +50,14 @@ class RunningCounts:
         self._key = key
         self._name = name
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Count a batch in, and return all counts of the partitions that it touched."""
+    def add(self, rows: DataFrame, batch_id: int, weight: str | None = None) -> DataFrame:
+        """Count a batch in, and return all counts of the partitions that it touched.
+
+        The column ``weight``, if given, says how many rows each one stands for.
+        """
+        count = F.sum(weight) if weight else F.count("*")
         counts = rows.groupBy(*self._key).agg(
-            F.count("*").alias(self._name), F.lit(batch_id).cast("bigint").alias("batch_id")
+            count.alias(self._name), F.lit(batch_id).cast("bigint").alias("batch_id")
         )
         touched = self._stored.partitions_of(rows)
         self._stored.update(counts, touched, self._add_once)
