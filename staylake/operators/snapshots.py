@@ -21,9 +21,13 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_date", from_iso_text("snapshot_date"))
 
 
-def count_per_snapshot(rows: DataFrame, name: str) -> DataFrame:
-    """The number of rows of each snapshot that has any, in the column ``name``."""
-    return rows.groupBy(*SNAPSHOT).agg(F.count("*").alias(name))
+def count_per_snapshot(rows: DataFrame, name: str, weight: str | None = None) -> DataFrame:
+    """The number of rows of each snapshot that has any, in the column ``name``.
+
+    The column ``weight``, if given, says how many rows each one stands for.
+    """
+    count = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(*SNAPSHOT).agg(count.alias(name))
 
 
 def totals_per_snapshot(figures: Iterable[DataFrame]) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from staylake.functions.dates import utc_now
 from staylake.operators.frames import union_all
+from staylake.operators.histograms import ROWS, Histogram
 from staylake.operators.snapshots import dated
 from staylake.plans.concurrency import concurrently
 from staylake.quality.drift import drifted_files
 from staylake.quality.metrics import SNAPSHOT_TABLE, drop_rates, row_counts
 from staylake.schema import SNAPSHOT, TABLES
-from staylake.silver.cleaning import arranged_without_repeats, rejected, valid_rows
+from staylake.silver.cleaning import arranged_without_repeats, raw_histogram, rejected, valid_rows
 from staylake.silver.rules import RULES
 from staylake.sources import bronze
 from staylake.sources.lake import Lake
@@ -110,7 +111,7 @@ def reload_changed(lake: Lake, raw: Mapping[str, DataFrame]) -> Scope:
     changed = Scope.of(grown, _SNAPSHOT_TABLES)
     if changed:
         affected = {table: changed.below(table).select(rows) for table, rows in raw.items()}
-        _store_tables(lake, affected, changed)
+        _store_tables(lake, affected, changed, histograms={})
         store_metrics(lake, grown, {table: changed.below(table) for table in raw})
     return changed
 
@@ -122,7 +123,7 @@ def quarantine_rejected(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
 
 def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
     """Like :func:`load_silver`, without the quality metrics and the columns."""
-    _store_tables(lake, raw, _with_tables(Scope.of(union_all(raw.values())), raw))
+    _store_tables(lake, raw, _with_tables(Scope.of(union_all(raw.values())), raw), histograms={})
 
 
 def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> None:
@@ -142,21 +143,32 @@ def stored_metrics(lake: Lake) -> DataFrame:
 
 def _load(lake: Lake, raw: Mapping[str, DataFrame], delivered: Scope) -> Scope:
     """Replace the snapshots that have rows, and those that were ``delivered`` without any."""
-    raw_counts = checkpointed(row_counts(raw, "raw_row_count"))
+    histograms = _histograms(lake, raw)
+    tallies = {table: histogram.tallies(lake.spark) for table, histogram in histograms.items()}
+    raw_counts = checkpointed(row_counts(tallies, "raw_row_count", weight=ROWS))
     received = Scope.of(raw_counts, _SNAPSHOT_TABLES)
     snapshots = received.project(SNAPSHOT) | delivered
-    _store_tables(lake, raw, _with_tables(snapshots, raw))
+    _store_tables(lake, raw, _with_tables(snapshots, raw), histograms)
     store_metrics(lake, raw_counts, dict.fromkeys(raw, snapshots))
     return received
 
 
+def _histograms(lake: Lake, raw: Mapping[str, DataFrame]) -> dict[str, Histogram]:
+    """One pass over each table, which gives its snapshots, its row counts and its layout."""
+    passes = [partial(raw_histogram, rows, table) for table, rows in raw.items()]
+    return dict(zip(raw, concurrently(lake.spark, passes)))
+
+
 def _with_tables(snapshots: Scope, tables: Iterable[str]) -> Scope:
     return reduce(operator.or_, (snapshots.within("table_name", table) for table in tables))
 
 
-def _store_tables(lake: Lake, raw: Mapping[str, DataFrame], replaced: Scope) -> None:
+def _store_tables(
+    lake: Lake, raw: Mapping[str, DataFrame], replaced: Scope, histograms: Mapping[str, Histogram]
+) -> None:
     def store(table: str) -> None:
-        clean = arranged_without_repeats(valid_rows(raw[table], table), table)
+        valid = valid_rows(raw[table], table)
+        clean = arranged_without_repeats(valid, table, histograms.get(table))
         rows = clean.withColumn(INGESTED_AT, utc_now())
         lake.silver(table).replace(rows, replaced.below(table), arranged=True)
 

@@ -15,9 +15,9 @@ from staylake.schema import SNAPSHOT, SOURCE_COLUMNS, TABLES
 SNAPSHOT_TABLE = [*SNAPSHOT, "table_name"]
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame], name: str, weight: str | None = None) -> DataFrame:
     """The rows of each snapshot and table that has any, counted in the column ``name``."""
-    counts = {table: count_per_snapshot(rows, name) for table, rows in tables.items()}
+    counts = {table: count_per_snapshot(rows, name, weight) for table, rows in tables.items()}
     return labelled_union(counts, "table_name")
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from staylake.operators import histograms, shares
 from staylake.plans import silver
-from staylake.schema import ROWS_PER_TASK, SNAPSHOT
+from staylake.schema import ROWS_PER_TASK, SNAPSHOT, SOURCE_COLUMNS
 from staylake.silver.cleaning import arranged_without_repeats, raw_histogram, valid_rows
+from staylake.sources import bronze
 from staylake.streaming import jobs
-from tests.builders import SPRING, SUMMER, WINTER, night, raw
+from tests.builders import SPRING, SUMMER, WINTER, csv_text, night, raw
 from tests.compare import assert_same_frames, plan_of, rows_of
 
 SHARE = 100
@@ -129,3 +130,34 @@ def test_rows_for_very_many_tasks_are_cut_by_spark(spark, monkeypatch):
     kept = _arranged(records)
     assert "rangepartitioning" in plan_of(kept)
     assert_same_frames(kept, _arranged_by_spark(records))
+
+
+def test_the_records_of_bronze_files_are_read_twice_once_landed(lake, monkeypatch):
+    file = Path(lake.raw_folder, "city=aria", f"snapshot_date={WINTER}", "calendar.csv")
+    file.parent.mkdir(parents=True)
+    file.write_text(csv_text(SOURCE_COLUMNS["calendar"], [*_nights(range(60)) * 2, {}]))
+    landed, land_files = [], bronze.land_files
+
+    def watched(spark, files: bronze.CsvFiles, table: str, folder: str) -> DataFrame:
+        rows = land_files(spark, files, table, folder)
+        if table != "calendar":
+            return rows
+        landed.append(Watched(rows))
+        return landed[0].rows
+
+    monkeypatch.setattr(bronze, "land_files", watched)
+    silver.load_silver_from_bronze(lake)
+    assert [each.passes for each in landed] == [2]
+    assert rows_of(silver.stored_metrics(lake), "raw_row_count", "clean_row_count") == [(601, 300)]
+
+
+def test_a_load_counts_null_keys_and_copies_and_skips_an_empty_table(spark, lake):
+    listings = [{"id": 1, "row_id": 1}, {"id": 1, "row_id": 1}, {}, {"id": 2, "price": -1}]
+    tables = {
+        "listings": raw(spark, "listings", *listings),
+        "calendar": raw(spark, "calendar", {}, {}),
+        "reviews": raw(spark, "reviews"),
+    }
+    silver.load_silver(lake, tables)
+    counts = rows_of(silver.stored_metrics(lake), "table_name", "raw_row_count", "clean_row_count")
+    assert counts == [("calendar", 2, 0), ("listings", 4, 1)]
