@@ -123,7 +123,9 @@ def quarantine_rejected(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
 
 def store_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> None:
     """Like :func:`load_silver`, without the quality metrics and the columns."""
-    _store_tables(lake, raw, _with_tables(Scope.of(union_all(raw.values())), raw), histograms={})
+    histograms = _histograms(lake, raw)
+    snapshots = Scope.of(union_all(each.tallies(lake.spark) for each in histograms.values()))
+    _store_tables(lake, raw, _with_tables(snapshots, raw), histograms)
 
 
 def store_metrics(lake: Lake, raw_counts: DataFrame, loaded: Mapping[str, Scope]) -> None:

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylake.ingestion.marks import UPLOADED
+from staylake.ingestion.registry import Registry
 from staylake.operators import histograms, shares
 from staylake.plans import silver
+from staylake.plans.refresh import refresh_pending
 from staylake.schema import ROWS_PER_TASK, SNAPSHOT, SOURCE_COLUMNS
 from staylake.silver.cleaning import arranged_without_repeats, raw_histogram, valid_rows
 from staylake.sources import bronze
+from staylake.sources.scope import Scope
 from staylake.streaming import jobs
-from tests.builders import SPRING, SUMMER, WINTER, csv_text, night, raw
+from tests.builders import SPRING, SUMMER, WINTER, cities, csv_text, night, raw
 from tests.compare import assert_same_frames, plan_of, rows_of
 
 SHARE = 100
@@ -161,3 +165,17 @@ def test_a_load_counts_null_keys_and_copies_and_skips_an_empty_table(spark, lake
     silver.load_silver(lake, tables)
     counts = rows_of(silver.stored_metrics(lake), "table_name", "raw_row_count", "clean_row_count")
     assert counts == [("calendar", 2, 0), ("listings", 4, 1)]
+
+
+def test_a_stopped_load_and_its_restart_each_read_a_table_twice(spark, lake, monkeypatch):
+    monkeypatch.setitem(ROWS_PER_TASK, "listings", SHARE)
+    listings = Watched(raw(spark, "listings", *({"id": n % 300} for n in range(400)), {}))
+    calendar = Watched(raw(spark, "calendar", *_nights(range(60))))
+    Registry(lake).mark(Scope.snapshots(("aria", WINTER)), UPLOADED)
+    silver.store_silver(lake, {"listings": listings.rows})
+    assert listings.passes == 2
+
+    refresh_pending(lake, cities(spark), {"listings": listings.rows, "calendar": calendar.rows})
+    assert (listings.passes, calendar.passes) == (4, 2)
+    assert rows_of(lake.silver("listings").read(), "row_id") == [(n,) for n in range(1, 301)]
+    assert lake.gold("fact_listings").read().count() == 300
